@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators.bronze_quality import (
-    NEWS_FEED,
-    QUOTE_FEED,
-    both_feeds,
-    file_verdicts,
-    fingerprints,
-)
+from tickerlake.operators.bronze_quality import both_feeds, file_verdicts, fingerprints
 from tickerlake.operators.quote_quality import BAR_FLAGS, flag_bars
 from tickerlake.operators.quotes import silver_quotes
 from tickerlake.session import run_together
 from tickerlake.sources import lake
 from tickerlake.sources.bronze import Bronze, Layout
-from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Partitioning, day_partitions
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
@@ -65,18 +58,13 @@ def backfill_silver_quotes(files: DataFrame, silver: str, first_day: date, last_
     table.rewrite(lambda _: bars, day_partitions(first_day, last_day))
 
 
-def packed_bronze(store: str) -> Bronze:
-    """A compacted store, as bronze that the other jobs can read."""
-    return Bronze(*(child(store, f"feed={feed}") for feed in (QUOTE_FEED, NEWS_FEED)), Layout.PACKED)
-
-
 def compact_bronze(spark: SparkSession, bronze: Bronze, store: str) -> DataFrame:
     """Pack raw files into Parquet by feed and ingest day, and return their stored fingerprints.
 
     Files that earlier runs packed stay, and the originals are left alone. The days that were
     written are read back and compared with the originals by length and SHA-256.
     """
-    packed = packed_bronze(store)
+    packed = Bronze.under(store, Layout.PACKED)
     quote_files, news_files = bronze.quote_files(spark), bronze.news_files(spark)
     written = run_together(
         spark, lambda: _pack(quote_files, packed.quotes), lambda: _pack(news_files, packed.news)

@@ -77,7 +77,7 @@ class Bronze:
             return _whole_files(spark, self.quotes, path_depth=3)
         if self.layout == Layout.PACKED:
             return read_table(spark, self.quotes, "quote_files")
-        return _existing_rows(landed_quotes(spark, self.quotes)).drop("response_id")
+        return landed_quotes(spark, self.quotes).read_existing().drop("response_id")
 
     def news_files(self, spark: SparkSession) -> DataFrame:
         """One row per news export file, with the same columns as ``quote_files``."""
@@ -90,7 +90,7 @@ class Bronze:
     def news_documents(self, spark: SparkSession) -> DataFrame:
         """One row per exported document, still in Extended JSON form, with its ingest_date."""
         if self.layout == Layout.LANDED:
-            return _existing_rows(landed_news(spark, self.news))
+            return landed_news(spark, self.news).read_existing()
         return unpack_exports(self.news_files(spark), "ingest_date")
 
     def check_readable(self, spark: SparkSession) -> None:
@@ -103,12 +103,6 @@ class Bronze:
                 reader.text(location).first()
 
 
-def _existing_rows(table: Table) -> DataFrame:
-    if not table.exists():
-        raise FileNotFoundError(f"No bronze at {table.location}")
-    return table.read()
-
-
 def _whole_files(spark: SparkSession, folder: str, path_depth: int) -> DataFrame:
     """Every JSON file below ``folder``, named by the last ``path_depth`` parts of its path."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")

@@ -45,10 +45,6 @@ class Table:
     keys: tuple[str, ...] = ()
     format: str = "parquet"
 
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return filesystem.exists(self.spark, self.location) or self._unpublished() is not None
-
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
         rows = self._load(self.location, self.format)
@@ -56,6 +52,12 @@ class Table:
             rows = rows.where(~self._within(note["partitions"])).unionByName(self._staged_rows())
         return rows.where(self._within(partitions)).select(self._no_rows.columns)
 
+    def read_existing(self) -> DataFrame:
+        """All rows, for a job to which this table is an input: a table never written raises."""
+        if not filesystem.exists(self.spark, self.location) and not self._unpublished():
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        return self.read()
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions to which ``rows`` belong."""
         if self.partitioning is None:
