@@ -79,6 +79,7 @@ ODD_ROWS = {
         bar(-11, None, None, None, volume=None),
         bar(-12, "", "2025-03-03", 1.0),
         *series(-200, "FLAT3.SA", [10.0] * 70),
+        *series(-300, "TICK3.SA", [900.0, 9.0, 9.1, 920.0, 9.3, 0.094, 9.5, 950.0]),
         *series(-400, "GROW3.SA", [2.0**power for power in range(70)]),
     ],
     "listing_pages": [

@@ -1,0 +1,15 @@
+"""Keyed operators under skew."""
+
+from pyspark.sql import functions as F
+
+from tests.compare import assert_same_rows
+from tickerlake.operators.keyed import join_group_summary
+
+
+def test_joining_hot_groups_apart_gives_the_plain_join(spark):
+    number = F.col("id")
+    key = F.when(number < 3000, -1).when(number < 7500, number % 1500).when(number < 7900, number)
+    rows = spark.range(8000).withColumn("key", key)
+    summary = rows.groupBy("key").count().where(F.col("key") != 7)
+    joined = join_group_summary(rows, summary, "key", size="count", hot_from=2)
+    assert_same_rows(joined, rows.join(summary, "key"))

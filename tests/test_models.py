@@ -107,16 +107,28 @@ def test_identical_symbols_share_one_cluster(spark):
     assert values(segments.cluster_symbols(history), "cluster") == [(0,), (0,)]
 
 
-def test_topics_recover_planted_themes(spark):
-    themes = ["safra soja plantio colheita", "juros inflação câmbio crédito", "chip nuvem dados rede"]
+def test_topics_recover_planted_themes_under_stock_phrases(spark):
+    themes = {
+        "safra soja plantio colheita grãos": "Agro",
+        "gado carne pasto abate frigorífico": "Agro",
+        "juros inflação câmbio crédito dívida": "Economia",
+        "chip nuvem dados rede servidor": None,
+    }
+    stock_phrases = ["segundo analistas ouvidos hoje", "entenda ponto por ponto aqui agora"]
     chance = random.Random(1)
     rows = [
-        {"theme": theme, "title": " para ".join(chance.sample(theme.upper().split(), 3))}
-        for theme in themes * 60
+        {
+            "theme": theme,
+            "category": category,
+            "title": " para ".join([*chance.sample(theme.upper().split(), 4), phrase]),
+        }
+        for theme, category in themes.items()
+        for phrase in stock_phrases * 30
     ]
-    rows += [{"theme": None, "title": title} for title in (None, "", "para 123")]
+    rows += [{"title": title} for title in (None, "", "para 123")]
+    headlines = frame(spark, "theme string, category string, title string", rows)
     found = defaultdict(set)
-    for row in records(topics.assign_topics(frame(spark, "theme string, title string", rows), 3)):
+    for row in records(topics.assign_topics(headlines, ["category"], 4)):
         found[row["theme"]].add(row["top_terms"] and frozenset(row["top_terms"].split()))
     assert found == {None: {None}, **{theme: {frozenset(theme.split())} for theme in themes}}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda start, _: start, finish=lambda bound: body(bound))
 
 
 def once(value: Column) -> Column:

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 # Tasks receive this module's code with the function, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    rf"""(<(?:!--.*?(?:-->|\Z)
-           |script(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</script\s*>|\Z)
-           |style(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</style\s*>|\Z)
-           |/?[a-z]{_TAG_BODY}>?
+    rf"""(<(?:(?i:script)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
+           |(?i:style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
+           |/?[a-zA-Z]{_TAG_BODY}>?
+           |!--.*?(?:-->|\Z)
            |[!?/][^>]*+>?))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

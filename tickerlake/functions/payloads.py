@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
+from tickerlake.functions.dates import parse_trade_date
 from tickerlake.functions.strict_json import object_members, parse_strict
 from tickerlake.schemas import (
     BAR_KEYS,
@@ -55,6 +56,13 @@ def series_length(members: Column) -> Column:
     return F.coalesce(F.array_size(date_keys), F.lit(0))
 
 
+def trade_dates(series: Column) -> Column:
+    """The distinct readable dates for which a decoded series has a bar; empty without a series."""
+    date_keys = F.map_keys(F.map_filter(series, lambda _, bar: bar.isNotNull()))
+    dates = F.array_distinct(F.array_compact(F.transform(date_keys, parse_trade_date)))
+    return F.coalesce(dates, F.array())
+
+
 def _decode_members(members: Column) -> Column:
     def decode_bar(_date_key: Column, bar: Column) -> Column:
         fields = F.when(bar.startswith("{"), bar).when(bar.isNotNull(), "{}")

@@ -1,12 +1,16 @@
-"""Topics found in the headlines themselves, whatever category their sites gave them.
+"""Topics found in the words of the headlines, finer than the sites' categories and across them.
 
-A headline is too short to mix topics, so each gets one, by spherical k-means over its words
-weighted by rarity.
+A headline is too short to mix topics, so each gets one, by spherical k-means over its words. Stock
+phrases such as "segundo analistas" would form the tightest clusters of all. They give themselves
+away by being equally common in every category and week, and get almost no weight.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,56 +20,90 @@ from tickerlake.operators.news import articles
 from tickerlake.sources.scratch import materialize
 
 # The vocabulary and the topic centres go to every executor, so their size is fixed.
-_VOCABULARY_SIZE = 10_000
-# A word describes a topic if it is in this range of shares of the articles.
-_MIN_SHARE, _MAX_SHARE = 0.002, 0.6
-_NAMING_TERMS = 6
+_VOCABULARY_SIZE = 5000
+_MIN_ARTICLES = 5
+_STOCK_PHRASE_WEIGHT = 0.05
+_NAMING_TERMS = 5
 
 
-def weekly_topic_shares(news: DataFrame, topics: int = 12, seed: int = 7) -> DataFrame:
+def weekly_topic_shares(news: DataFrame, topics: int = 30, seed: int = 7) -> DataFrame:
     """Per week and topic, the topic's ``top_terms``, its articles and their share of the week."""
+    headlines = articles(news, "title", "category").select(
+        "title", "category", monday_of("news_day").alias("week_start")
+    )
     counts = (
-        assign_topics(articles(news, "title").drop("link"), topics, seed)
-        .groupBy(monday_of("news_day").alias("week_start"), "topic", "top_terms")
+        assign_topics(headlines, ["category", "week_start"], topics, seed)
+        .groupBy("week_start", "topic", "top_terms")
         .agg(F.count("*").alias("article_count"))
     )
     week_total = F.sum("article_count").over(Window.partitionBy("week_start"))
     return counts.withColumn("share", F.col("article_count") / week_total)
 
 
-def assign_topics(headlines: DataFrame, topics: int, seed: int = 7) -> DataFrame:
+def assign_topics(
+    headlines: DataFrame, contexts: Sequence[str], topics: int, seed: int = 7
+) -> DataFrame:
     """Replace each row's ``title`` with a ``topic`` and its ``top_terms``.
 
-    Both are null for a title that has no word of the vocabulary.
+    ``contexts`` names the columns over which stock phrases spread evenly. A title with no word of
+    the vocabulary gets no topic.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
-    words = F.filter(terms(F.coalesce("title", F.lit(""))), lambda word: ~word.isin(stop_words))
+    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("portuguese"))
+    words = F.array_distinct(terms(F.coalesce("title", F.lit(""))))
     worded = materialize(headlines.withColumn("words", words).drop("title"))
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_SHARE,
-        maxDF=_MAX_SHARE,
-        binary=True,
-    ).fit(worded)
-    vocabulary = vectorizer.vocabulary
-    has_topic = F.exists("words", lambda word: word.isin(vocabulary))
-    unassigned = worded.where(~has_topic).drop("words")
-    unassigned = unassigned.withColumns(
-        {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
+    commonest = (
+        _word_weights(worded, contexts)
+        .where(~F.col("word").rlike(f"^(?:{stop_words})$"))
+        .orderBy(F.desc("articles"), "word")
+        .take(_VOCABULARY_SIZE)
     )
+    vocabulary = [row.word for row in commonest]
+    has_topic = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
+    no_topic = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
+    unassigned = worded.where(~has_topic).drop("words").withColumns(no_topic)
     if not vocabulary:
         return unassigned
 
-    counted = vectorizer.transform(worded.where(has_topic))
-    points = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic").fit(points)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    weights = Vectors.dense([row.weight for row in commonest])
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    points = weigher.transform(counter.transform(worded.where(has_topic)))
+    k_means = KMeans(k=topics, seed=seed, tol=1e-3, distanceMeasure="cosine", predictionCol="topic")
+    model = k_means.fit(points)
     names = [_name_topic(centre, vocabulary) for centre in model.clusterCenters()]
     assigned = model.transform(points).withColumn("top_terms", F.lit(names)[F.col("topic")])
     return assigned.select(unassigned.columns).unionByName(unassigned)
 
 
+def _word_weights(worded: DataFrame, contexts: Sequence[str]) -> DataFrame:
+    """Weigh each word by its rarity, times how unevenly it spreads over some context column.
+
+    Unevenness is the divergence of the word's contexts from those of all articles, less what
+    chance alone gives a sample of that size.
+    """
+    total = worded.count()
+    places = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in contexts))
+    placed = worded.select("words", F.posexplode(places).alias("kind", "context"))
+    usual = materialize(
+        placed.groupBy("kind", "context").agg((F.count("*") / total).alias("usual_share"))
+    )
+    count, uses = F.col("count"), F.sum("count")
+    divergence = F.sum(count * F.log(count / F.col("usual_share"))) / uses - F.log(uses)
+    by_chance = (F.count("*") - 1) / uses
+    unevenness = F.greatest(F.lit(_STOCK_PHRASE_WEIGHT), F.least(F.lit(1.0), F.max("excess")))
+    return (
+        placed.withColumn("word", F.explode("words"))
+        .groupBy("word", "kind", "context")
+        .count()
+        .join(usual, ["kind", "context"])
+        .groupBy("word", "kind")
+        .agg(uses.alias("articles"), (divergence - by_chance).alias("excess"))
+        .where(F.col("articles") >= _MIN_ARTICLES)
+        .groupBy("word", "articles")
+        .agg((unevenness * F.log1p(total / F.col("articles"))).alias("weight"))
+    )
+
+
 def _name_topic(centre: np.ndarray, vocabulary: list[str]) -> str:
     heaviest = np.argsort(-centre, kind="stable")[:_NAMING_TERMS]
     return " ".join(vocabulary[index] for index in heaviest if centre[index] > 0)

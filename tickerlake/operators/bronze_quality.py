@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import once
-from tickerlake.functions.dates import parse_trade_date
 from tickerlake.functions.identifiers import is_filed_under
 from tickerlake.functions.numbers import (
     NOT_PRICE_CHARACTER,
@@ -12,6 +11,7 @@ from tickerlake.functions.numbers import (
     clean_price,
     clean_volume,
 )
+from tickerlake.functions.payloads import trade_dates
 from tickerlake.functions.strict_json import array_elements, json_type, parse_strict
 from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.news import exported_news
@@ -150,8 +150,7 @@ def schema_drift(quote_files: DataFrame, news_files: DataFrame) -> DataFrame:
 def superseded_snapshots(quote_files: DataFrame) -> DataFrame:
     """Per file, the trade dates that it holds and those that no later file holds too."""
     file_order = ("ingest_date", "path")
-    with_bar = F.map_keys(F.map_filter("payload.series", lambda _, bar: bar.isNotNull()))
-    dates = F.array_distinct(F.array_compact(F.transform(with_bar, parse_trade_date)))
+    dates = trade_dates(F.col("payload.series"))
     held = materialize(
         decode_snapshots(quote_files, *file_order).select(
             *file_order,

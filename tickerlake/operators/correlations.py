@@ -28,8 +28,10 @@ def peer_correlations(
     """Pearson's correlation of every two peers over the days on which both have a return."""
     peers = watchlist.where(F.col("industry").isNotNull()).select("symbol", "industry")
     tile_counts = peers.groupBy("industry").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiled = peers.join(tile_counts, "industry").withColumn(
-        "tile", F.pmod(F.xxhash64("symbol"), "tiles")
+    tiled = (
+        peers.join(tile_counts.where(F.col("tiles") > 1), "industry", "left")
+        .fillna({"tiles": 1})
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
     )
     work = (
         daily_returns(history)

@@ -1,10 +1,11 @@
 """Iterative graph algorithms as joins and aggregations, with the state stored after each step."""
 
-from dataclasses import dataclass
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tickerlake.operators.keyed import group_for_sorting
 from tickerlake.sources.scratch import materialize
 
 
@@ -14,12 +15,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node joins the neighbour with the least hash, or stays, and the graph is
     contracted accordingly. It shrinks by a constant factor in expectation, so even a long chain
     takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    component analysis", 2020). The first step goes by the nodes' own order, which settles at once
+    every star around its least node.
     """
     steps = []
     edges = _simplify(edges.toDF("one", "other"))
     while not edges.isEmpty():
-        steps.append(materialize(_choose_groups(edges, seed=len(steps))))
+        steps.append(materialize(_choose_groups(edges, step=len(steps))))
         edges = _simplify(_relabel(_relabel(edges, "one", steps[-1]), "other", steps[-1]))
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for step in reversed(steps):
@@ -58,15 +60,17 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("holder"))
 
     offers = edges.select(
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("ticket"),
     )
-    return offers.groupBy("node").agg(F.min("ticket")["holder"].alias("component"))
+    choices = group_for_sorting(offers, "node").agg(F.min("ticket").alias("winner"))
+    return choices.select("node", F.col("winner.holder").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -92,14 +96,6 @@ def _neighbour_counts(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(further, "node", "left").select("node", neighbours.alias("neighbours"))
 
 
-@dataclass(frozen=True)
-class _Step:
-    """The scalars that one conjugate-gradient step hands to the next."""
-
-    energy: float
-    length: float
-
-
 def _page_rank(
     memberships: DataFrame, nodes: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
@@ -125,26 +121,28 @@ def _page_rank(
             "direction_image": F.lit(0.0),
         }
     )
-    step = None
+    correction_image = residual - damping * F.col("inflow")
+    measures = (
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(correction * residual).alias("energy"),
+        F.sum(correction * correction_image).alias("curvature"),
+    )
+    previous_energy = length = math.inf
     while True:
-        state = materialize(_with_inflow(state, memberships, correction))
-        correction_image = residual - damping * F.col("inflow")
-        worst, energy, curvature = state.agg(
-            F.max(F.abs(residual)),
-            F.sum(correction * residual),
-            F.sum(correction * correction_image),
-        ).first()
+        totals = Observation()
+        state = materialize(_with_inflow(state, memberships, correction).observe(totals, *measures))
+        worst, energy, curvature = (totals.get[name] for name in ("worst", "energy", "curvature"))
         if worst <= tolerance * teleport:
             return state.select("node", strength, (strength * F.col("flow")).alias("score"))
-        carry = energy / step.energy if step else 0.0
-        step = _Step(energy, energy / (curvature - (carry * energy / step.length if step else 0.0)))
+        carry, previous_energy = energy / previous_energy, energy
+        length = energy / (curvature - carry * energy / length)
         direction = correction + carry * F.col("direction")
         direction_image = correction_image + carry * F.col("direction_image")
         state = state.select(
             "node",
             strength,
-            (F.col("flow") + step.length * direction).alias("flow"),
-            (residual - step.length * direction_image).alias("residual"),
+            (F.col("flow") + length * direction).alias("flow"),
+            (residual - length * direction_image).alias("residual"),
             direction.alias("direction"),
             direction_image.alias("direction_image"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import monday_of
 from tickerlake.functions.text import normalise_title, terms
 from tickerlake.operators.graphs import connected_components
+from tickerlake.operators.keyed import group_for_sorting, join_group_summary
 from tickerlake.operators.news import COLLECTION_ORDER, articles
 from tickerlake.operators.ordered import SlicedRows
 from tickerlake.sources.scratch import materialize
@@ -60,9 +61,17 @@ def trending_terms(news: DataFrame, count: int = 20, min_articles: int = 5) -> D
 def edit_history(news: DataFrame) -> DataFrame:
     """Every document whose title differs from the one last seen for its source and link."""
     article = ("source", "link")
-    sightings = news.select(*article, *COLLECTION_ORDER, "title").dropna().distinct()
+    sightings = news.select(*article, *COLLECTION_ORDER, "title").dropna()
+    # Most articles keep their title and need no ordering. A hash collision only lets more through.
+    hashed = sightings.withColumn("article_hash", F.xxhash64(*article))
+    retitled = (
+        hashed.groupBy("article_hash")
+        .agg((F.min("title") != F.max("title")).alias("varies"), F.count("*").alias("sightings"))
+        .where("varies")
+    )
+    candidates = join_group_summary(hashed, retitled, "article_hash", size="sightings")
     edits = (
-        SlicedRows.of(sightings, article, COLLECTION_ORDER)
+        SlicedRows.of(candidates.select(sightings.columns).distinct(), article, COLLECTION_ORDER)
         .with_preceding("previous", F.max, F.struct(*COLLECTION_ORDER, "title"))
         .where(F.col("title") != F.col("previous.title"))
     )
@@ -94,21 +103,33 @@ def story_clusters(news: DataFrame) -> DataFrame:
     )
     titled = sightings.where(F.col("title") != "")
     shared_titles = (
-        titled.groupBy("title")
-        .agg(F.min("link").alias("least_link"), F.max("link").alias("greatest_link"))
+        group_for_sorting(titled, "title")
+        .agg(
+            F.min("link").alias("least_link"),
+            F.max("link").alias("greatest_link"),
+            F.count("*").alias("sightings"),
+        )
         .where(F.col("least_link") != F.col("greatest_link"))
     )
-    edges = titled.join(shared_titles, "title").select("link", "least_link")
-    components = connected_components(edges).withColumnRenamed("node", "link")
+    edges = join_group_summary(titled, shared_titles, "title", size="sightings")
+    components = connected_components(edges.select("link", "least_link"))
     members = materialize(
         sightings.select("link", "source")
+        .join(components.withColumnRenamed("node", "link"), "link", "left")
         .distinct()
-        .join(components, "link", "left")
-        .withColumn("component", F.coalesce("component", "link"))
     )
-    links = members.select("component", "link").distinct()
-    stories = links.groupBy("component").agg(
-        F.min("link").alias("story"), F.count("*").alias("link_count")
+    lone_links = (
+        members.where(F.col("component").isNull())
+        .groupBy("link")
+        .agg(F.count("source").alias("source_count"))
+        .select("link", F.col("link").alias("story"), F.lit(1).alias("link_count"), "source_count")
+    )
+    joined = members.where(F.col("component").isNotNull())
+    stories = group_for_sorting(joined, "component").agg(
+        F.min("link").alias("story"),
+        F.count_distinct("link").alias("link_count"),
+        F.count_distinct("source").alias("source_count"),
     )
-    sources = members.groupBy("component").agg(F.count_distinct("source").alias("source_count"))
-    return links.join(stories.join(sources, "component"), "component").drop("component")
+    links = joined.select("component", "link").distinct()
+    in_stories = join_group_summary(links, stories, "component", size="link_count")
+    return in_stories.select(lone_links.columns).unionByName(lone_links)

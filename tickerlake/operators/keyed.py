@@ -6,9 +6,13 @@ any number of copies sends one row per task into the shuffle.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickerlake.sources.scratch import materialize
+
+_BROADCAST_GROUPS = 1000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest values in the ``order`` columns."""
@@ -20,6 +24,32 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _extreme_per_key(rows, keys, order, F.min)
 
 
+def group_for_sorting(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` for an aggregate over text or structs, which Spark computes by sorting.
+
+    The sort compares the first eight bytes of the first key cheaply, and links all start alike.
+    Leading with a hash of the keys makes those bytes decide; the groups stay the same.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+
+
+def join_group_summary(
+    rows: DataFrame, summary: DataFrame, key: str, size: str, hot_from: int = 20_000
+) -> DataFrame:
+    """Inner-join rows to a summary with one row per ``key``, however unequal the groups are.
+
+    The summaries of up to a thousand groups whose ``size`` reaches ``hot_from`` are broadcast, so
+    their rows are never shuffled. Any other group is small, or under a thousandth of the rows.
+    """
+    summary = materialize(summary)
+    hot = summary.where(F.col(size) >= hot_from)
+    if hot.isEmpty():
+        return rows.join(summary, key)
+    hottest = F.broadcast(hot.orderBy(F.desc(size), key).limit(_BROADCAST_GROUPS))
+    in_other_groups = rows.join(hottest, key, "anti").join(summary, key)
+    return rows.join(hottest, key).unionByName(in_other_groups)
+
+
 def changed_rows(
     stored: DataFrame,
     incoming: DataFrame,
@@ -66,5 +96,5 @@ def _extreme_per_key(
     extreme: Callable[[Column], Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("winner"))
+    winners = group_for_sorting(rows, *keys).agg(extreme(F.struct(*order, *others)).alias("winner"))
     return winners.select(*keys, "winner.*").select(rows.columns)

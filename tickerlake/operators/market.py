@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import month_start
 from tickerlake.operators.prices import COMPARISON_DECIMALS
-from tickerlake.operators.quotes import daily_returns, priced_bars
+from tickerlake.operators.quotes import (
+    by_symbol_and_date,
+    daily_returns,
+    priced_bars,
+    with_daily_return,
+)
 
 UNKNOWN_GROUP = "unknown"
 
@@ -32,6 +37,31 @@ def top_movers(history: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def breadth(history: DataFrame) -> DataFrame:
+    """Per trading day, the symbols and volume that rose and fell, and the record closes."""
+    move, close = F.col("daily_return"), F.col("close")
+    earlier = by_symbol_and_date().rowsBetween(Window.unboundedPreceding, -1)
+
+    def volume_if(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("volume"))), F.lit(0))
+
+    return (
+        with_daily_return(priced_bars(history, "volume"))
+        .withColumns({"best": F.max(close).over(earlier), "worst": F.min(close).over(earlier)})
+        .where(move.isNotNull())
+        .groupBy("trade_date")
+        .agg(
+            F.count_if(move > 0).alias("advancers"),
+            F.count_if(move < 0).alias("decliners"),
+            F.count_if(move == 0).alias("unchanged"),
+            volume_if(move > 0).alias("up_volume"),
+            volume_if(move < 0).alias("down_volume"),
+            F.count_if(close > F.col("best")).alias("record_highs"),
+            F.count_if(close < F.col("worst")).alias("record_lows"),
+        )
+    )
+
+
 def turnover_rollup(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Monthly traded value per industry, per sector and for the whole market."""
     monthly = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import once
-from tickerlake.functions.dates import monday_of
+from tickerlake.functions.dates import monday_of, month_start
 from tickerlake.functions.tone import tone
 from tickerlake.operators.gold import weekly_figures
 from tickerlake.operators.graphs import co_occurrence_rank
@@ -111,6 +111,40 @@ def quote_known_at(history: DataFrame, news: DataFrame, watchlist: DataFrame) ->
     )
 
 
+def news_volume_lift(history: DataFrame, news: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watched symbol, how much more it trades on days with a new article than on others.
+
+    A day's volume is measured against the geometric mean of its month, so that a trend in trading
+    does not pass for an effect of the news. Only months in which the symbol was named count.
+    """
+    named_days = (
+        article_mentions(news, watchlist)
+        .select("symbol", F.col("news_day").alias("trade_date"), F.lit(True).alias("named"))
+        .distinct()
+    )
+    month = Window.partitionBy("symbol", month_start("trade_date"))
+    named, excess = F.col("named").isNotNull(), F.col("excess")
+    lift = F.exp(F.avg(F.when(named, excess)) - F.avg(F.when(~named, excess)))
+    return (
+        current_bars(history, "volume")
+        .where(F.col("volume") > 0)
+        .join(named_days, ["symbol", "trade_date"], "left")
+        .withColumns(
+            {
+                "excess": F.log("volume") - F.avg(F.log("volume")).over(month),
+                "covered": F.bool_or(named).over(month),
+            }
+        )
+        .where("covered")
+        .groupBy("symbol")
+        .agg(
+            F.count_if(named).alias("news_days"),
+            F.count_if(~named).alias("quiet_days"),
+            lift.alias("volume_lift"),
+        )
+    )
+
+
 def sentiment_index(news: DataFrame, watchlist: DataFrame, days: int = 7) -> DataFrame:
     """Per symbol and day with a mention, the tone of the articles that name it.
 

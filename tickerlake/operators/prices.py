@@ -1,12 +1,12 @@
 """Statistics of each symbol's own price history, counting every trading day once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import iso_year
 from tickerlake.operators.gold import weekly_figures
-from tickerlake.operators.ordered import Aggregate
 from tickerlake.operators.quotes import (
+    BAR_KEY,
     by_symbol_and_date,
     current_bars,
     priced_bars,
@@ -40,20 +40,35 @@ def weekly_candles(history: DataFrame) -> DataFrame:
 
 
 def rolling_stats(history: DataFrame) -> DataFrame:
-    """Daily return, 20- and 50-bar moving averages and 20-bar volatility of every priced bar."""
+    """Daily return, 20- and 50-bar moving averages and 20-bar volatility of every priced bar.
 
-    def trailing(statistic: Aggregate, name: str, length: int, first_value: int = 1) -> Column:
-        is_full = F.row_number().over(by_symbol_and_date()) >= first_value + length - 1
-        window = by_symbol_and_date().rowsBetween(1 - length, Window.currentRow)
-        return F.when(is_full, statistic(name).over(window))
+    Spark adds up a sliding frame anew for each row, so both averages are put together from one
+    short frame. Differences of a running total would be cheaper still, but a single absurd close
+    would then blur every later average.
+    """
+    in_order, block = by_symbol_and_date(), 10
+    bars_so_far = F.row_number().over(in_order)
 
-    return with_daily_return(priced_bars(history)).withColumns(
+    def last(count: int) -> WindowSpec:
+        return in_order.rowsBetween(1 - count, Window.currentRow)
+
+    def moving_average(count: int) -> Column:
+        return sum(F.lag("block_sum", back).over(in_order) for back in range(0, count, block)) / count
+
+    framed = with_daily_return(priced_bars(history)).withColumns(
         {
-            "sma_20": trailing(F.avg, "close", 20),
-            "sma_50": trailing(F.avg, "close", 50),
-            "volatility_20": trailing(F.stddev_samp, "daily_return", 20, first_value=2),
+            "block_sum": F.when(bars_so_far >= block, F.sum("close").over(last(block))),
+            "volatility_20": F.when(bars_so_far > 20, F.stddev_samp("daily_return").over(last(20))),
         }
     )
+    return framed.select(
+        *BAR_KEY,
+        "close",
+        "daily_return",
+        moving_average(20).alias("sma_20"),
+        moving_average(50).alias("sma_50"),
+        "volatility_20",
+    )
 
 
 def max_drawdown(history: DataFrame) -> DataFrame:

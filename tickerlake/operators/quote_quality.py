@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_usable_price
 from tickerlake.operators.gold import gold_week
-from tickerlake.operators.quotes import BAR_KEY, LOAD_ORDER, by_symbol_and_date, has_bar_key
+from tickerlake.operators.quotes import (
+    BAR_KEY,
+    LOAD_ORDER,
+    by_symbol_and_date,
+    has_bar_key,
+    priced_bars,
+)
 from tickerlake.schemas import PRICE_COLUMNS, VALUE_COLUMNS
 from tickerlake.sources.scratch import materialize
 
@@ -35,30 +41,23 @@ def flag_bars(history: DataFrame) -> DataFrame:
 
 
 def market_calendar(bars: DataFrame) -> DataFrame:
-    """The distinct trade dates, each with its ``day_number`` and its neighbours.
+    """The distinct trade dates, each with its neighbours and the number of ``days_after`` it.
 
-    Its size depends on the span of dates alone, about 250 rows a year, so it is safe to number in
-    one task and to broadcast.
+    Its size depends on the span of dates alone, about 250 rows a year, so it is safe to put in
+    order in one task and to broadcast.
     """
     days = F.col("days")
-    return (
-        bars.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
-        .select(
-            F.inline(
-                F.transform(
-                    days,
-                    lambda day, number: F.struct(
-                        day.alias("trade_date"),
-                        number.alias("day_number"),
-                        (F.size(days) - 1 - number).alias("days_after"),
-                        F.get(days, number - 1).alias("previous_day"),
-                        F.get(days, number + 1).alias("next_day"),
-                    ),
-                )
-            )
+
+    def describe(day: Column, index: Column) -> Column:
+        return F.struct(
+            day.alias("trade_date"),
+            (F.size(days) - 1 - index).alias("days_after"),
+            F.get(days, index - 1).alias("previous_day"),
+            F.get(days, index + 1).alias("next_day"),
         )
-        .hint("broadcast")
-    )
+
+    in_order = bars.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+    return F.broadcast(in_order.select(F.inline(F.transform(days, describe))))
 
 
 def symbol_freshness(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -87,8 +86,8 @@ def symbol_freshness(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
 def missing_trading_days(history: DataFrame) -> DataFrame:
     """The runs of market days that a symbol lacks between its own first and last bar."""
     days = history.where(has_bar_key()).select(*BAR_KEY)
-    calendar = market_calendar(days.select("trade_date").distinct())
-    skipped = F.col("day_number") - F.lag("day_number").over(by_symbol_and_date()) - 1
+    calendar = market_calendar(days)
+    skipped = F.lag("days_after").over(by_symbol_and_date()) - F.col("days_after") - 1
     return (
         days.distinct()
         .join(calendar, "trade_date")
@@ -102,6 +101,51 @@ def missing_trading_days(history: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(history: DataFrame, watchlist: DataFrame, compact_days: int = 100) -> DataFrame:
+    """Per watched symbol, the market days without a usable close since its first, and the remedy.
+
+    ``request`` is "compact" if the API's short output of ``compact_days`` bars reaches back to
+    the oldest of them, "full" if it does not or the symbol has no close at all, else "none".
+    """
+    days = materialize(priced_bars(history).select(*BAR_KEY))
+    follows = F.coalesce(F.lead("days_after").over(by_symbol_and_date()), F.lit(-1))
+    has_gap = F.col("skipped") > 0
+    gaps = (
+        days.join(market_calendar(days), "trade_date")
+        .withColumn("skipped", F.col("days_after") - follows - 1)
+        .groupBy("symbol")
+        .agg(
+            F.sum("skipped").alias("missing_days"),
+            F.min(F.when(has_gap, F.col("next_day"))).alias("oldest_missing"),
+            F.max(F.when(has_gap, F.col("days_after"))).alias("days_back"),
+        )
+    )
+    request = (
+        F.when(F.col("missing_days") == 0, "none")
+        .when(F.col("days_back") <= compact_days, "compact")
+        .otherwise("full")
+    )
+    return watchlist.select("symbol").join(gaps, "symbol", "left").withColumn("request", request)
+
+
+def suspect_ticks(history: DataFrame, factor: float = 5.0) -> DataFrame:
+    """The closes that lie ``factor`` times above or below both of their neighbours.
+
+    Such a bar is consistent in itself and passes validation; usually a decimal comma was deleted.
+    ``repaired_close`` moves the decimal point to where the neighbours have it.
+    """
+    close, previous, following = F.col("close"), F.col("previous_close"), F.col("next_close")
+    too_high = (close >= factor * previous) & (close >= factor * following)
+    too_low = (factor * close <= previous) & (factor * close <= following)
+    shift = F.round(F.log10(close) - (F.log10(previous) + F.log10(following)) / 2)
+    neighbours = {
+        "previous_close": F.lag(close).over(by_symbol_and_date()),
+        "next_close": F.lead(close).over(by_symbol_and_date()),
+    }
+    suspects = priced_bars(history).withColumns(neighbours).where(too_high | too_low)
+    return suspects.withColumn("repaired_close", close / F.pow(10.0, shift))
+
+
 def weekly_overcount(history: DataFrame) -> DataFrame:
     """Gold's weekly figures next to those that count each trading day once."""
     days = (

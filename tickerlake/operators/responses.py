@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let, once
 from tickerlake.functions.identifiers import quote_snapshot_path
-from tickerlake.functions.payloads import has_key, series_length
+from tickerlake.functions.payloads import has_key, series_length, trade_dates
 from tickerlake.functions.strict_json import object_members
 from tickerlake.functions.web import fetch_succeeded
 from tickerlake.operators.ordered import SlicedRows
+from tickerlake.operators.quotes import decode_snapshots
 from tickerlake.schemas import ERROR_KEY, SERIES_KEY
 
 ERROR_STATUSES = ("http_error", "malformed", "api_error")
@@ -63,6 +64,24 @@ def as_snapshots(admitted: DataFrame) -> DataFrame:
     )
 
 
+def admitted_payloads(responses: DataFrame) -> DataFrame:
+    """What each distinct admitted answer holds: whose bars, how many, and over which days."""
+    admitted = classify(responses).where("admitted").withColumnRenamed("body", "content")
+    identity = ("response_id", "symbol", "ingest_date")
+    decoded = decode_snapshots(admitted, *identity).select(
+        *identity,
+        F.col("payload.symbol").alias("payload_symbol"),
+        once(trade_dates(F.col("payload.series"))).alias("dates"),
+    )
+    return decoded.select(
+        *identity,
+        "payload_symbol",
+        F.size("dates").alias("trading_days"),
+        F.array_min("dates").alias("first_trade_date"),
+        F.array_max("dates").alias("last_trade_date"),
+    ).distinct()
+
+
 def failure_spans(responses: DataFrame) -> DataFrame:
     """Each unbroken run of a symbol's answers without data, and the time it took to recover.
 

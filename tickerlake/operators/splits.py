@@ -71,9 +71,9 @@ def _with_split_ratio(
         }
     )
 
-    def fits(ratio: float) -> Column:
+    def fits(ratio: Column) -> Column:
         def close_to_ratio(name: str, tolerance: float) -> Column:
-            return F.abs(F.col(name) - math.log(ratio)) <= math.log1p(tolerance)
+            return F.abs(F.col(name) - F.log(ratio)) <= math.log1p(tolerance)
 
         return (
             close_to_ratio("gap", gap_tolerance)
@@ -81,5 +81,7 @@ def _with_split_ratio(
             & close_to_ratio("far_shift", level_tolerance)
         )
 
-    split_ratio = F.coalesce(*(F.when(fits(ratio), float(ratio)) for ratio in ratios))
+    least_gap = min(abs(math.log(ratio)) for ratio in ratios) - math.log1p(gap_tolerance)
+    first_fit = F.get(F.filter(F.lit([float(ratio) for ratio in ratios]), fits), 0)
+    split_ratio = F.when(F.abs("gap") >= least_gap, first_fit)
     return shifts.select(*bars.columns, split_ratio.alias("split_ratio"))

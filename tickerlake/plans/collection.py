@@ -17,11 +17,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CollectionRefresh:
-    """What a refresh changed, and what it could not use."""
+    """The documents that a refresh removed and inserted, and what it could not use."""
 
     removed: int
     inserted: int
-    refreshed_sites: DataFrame
+    per_site: DataFrame
     rejected_cards: DataFrame
     pages_without_cards: DataFrame
 
@@ -42,22 +42,22 @@ def refresh_collection(
     collection = collection_table(pages.sparkSession, location)
     scrapes = materialize(scraping.scrape(pages, layout))
     documents = materialize(scraping.latest_documents(scrapes))
-    sites = documents.select("source").distinct()
-    yields = scraping.extraction_yield(scrapes)
-    refresh = CollectionRefresh(
-        removed=collection.read().join(sites, "source", "left_semi").count(),
-        inserted=documents.count(),
-        refreshed_sites=sites,
-        rejected_cards=scraping.rejected_cards(scrapes),
-        pages_without_cards=yields.where(F.col("outcome") == "no_cards"),
-    )
-    if refresh.inserted:
+    stored_counts = collection.read().groupBy("source").agg(F.count("*").alias("removed"))
+    new_counts = documents.groupBy("source").agg(F.count("*").alias("inserted"))
+    per_site = materialize(new_counts.join(stored_counts, "source", "left").fillna(0))
+    totals = per_site.agg(F.sum("removed"), F.sum("inserted")).first()
+    removed, inserted = (total or 0 for total in totals)
+    if inserted:
         collection.rewrite(
-            lambda stored: stored.join(sites, "source", "left_anti").unionByName(documents)
+            lambda stored: stored.join(per_site, "source", "anti").unionByName(documents)
         )
+    log.info("Removed %d documents and inserted %d.", removed, inserted)
+
+    yields = scraping.extraction_yield(scrapes)
     _log_losses(yields)
-    log.info("Removed %d documents and inserted %d.", refresh.removed, refresh.inserted)
-    return refresh
+    without_cards = yields.where(F.col("outcome") == "no_cards")
+    rejected = scraping.rejected_cards(scrapes)
+    return CollectionRefresh(removed, inserted, per_site, rejected, without_cards)
 
 
 def _log_losses(yields: DataFrame) -> None:

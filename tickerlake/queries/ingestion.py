@@ -11,7 +11,7 @@ from tickerlake.functions.strict_json import object_members
 from tickerlake.operators import responses
 from tickerlake.operators.keyed import with_actions
 from tickerlake.plans import landing
-from tickerlake.queries.shared_sql import CLASSIFIED, LANDED, SERIES_PATH
+from tickerlake.queries.shared_sql import CLASSIFIED, LANDED, SERIES_PATH, SYMBOL_PATH, bars_of
 from tickerlake.sources.bronze import Bronze, landed_news, landed_quotes
 from tickerlake.sources.inputs import read_input
 from tickerlake.sources.scratch import new_workspace
@@ -32,6 +32,24 @@ SELECT response_id, symbol, ingest_date, status, admitted, series_days FROM clas
 """
 
 
+def ingest_quote_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the admitted answers, to spot stale, short or mixed-up ones before they land."""
+    return responses.admitted_payloads(read_input(spark, folder, "quote_responses"))
+
+
+INGEST_QUOTE_RESPONSES_SQL = f"""
+WITH {CLASSIFIED},
+bodies AS (SELECT response_id, body AS content FROM classified WHERE admitted),
+{bars_of("bodies")},
+named AS (SELECT response_id, doc ->> {SYMBOL_PATH} AS payload_symbol FROM payloads)
+SELECT response_id, classified.symbol, ingest_date, payload_symbol,
+    count(DISTINCT trade_date)::INT AS trading_days, min(trade_date) AS first_trade_date,
+    max(trade_date) AS last_trade_date
+FROM classified JOIN named USING (response_id) LEFT JOIN bars USING (response_id)
+GROUP BY ALL
+"""
+
+
 def land_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Land the captured answers on the existing snapshots, and list what bronze then holds."""
     location = Bronze.under(new_workspace(spark, "bronze")).quotes

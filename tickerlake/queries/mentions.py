@@ -63,6 +63,33 @@ FROM mentions LEFT JOIN known USING (symbol, news_day)
 """
 
 
+def news_volume_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each symbol trades on the days on which a new article names it."""
+    history = read_input(spark, folder, "quote_history")
+    return mentions.news_volume_lift(history, *_news_and_watchlist(spark, folder))
+
+
+NEWS_VOLUME_LIFT_SQL = f"""
+WITH {CURRENT_BARS}, {ARTICLES}, {mentions_of("articles")},
+days AS (
+    SELECT symbol, trade_date, ln(volume) AS level,
+        EXISTS (FROM mentions WHERE mentions.symbol = bar.symbol AND news_day = trade_date) AS named
+    FROM current_bars AS bar
+    WHERE volume > 0
+),
+covered AS (
+    SELECT symbol, named, level - avg(level) OVER same_month AS excess
+    FROM days
+    WINDOW same_month AS (PARTITION BY symbol, date_trunc('month', trade_date))
+    QUALIFY bool_or(named) OVER same_month
+)
+SELECT symbol, count(*) FILTER (named) AS news_days, count(*) FILTER (NOT named) AS quiet_days,
+    exp(avg(excess) FILTER (named) - avg(excess) FILTER (NOT named)) AS volume_lift
+FROM covered
+GROUP BY symbol
+"""
+
+
 def headline_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
     """The tone of the headlines that name each symbol, as a daily index."""
     return mentions.sentiment_index(*_news_and_watchlist(spark, folder))

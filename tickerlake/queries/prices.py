@@ -106,6 +106,31 @@ QUALIFY place <= 10
 """
 
 
+def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """How widely each trading day's move was shared among the symbols."""
+    return market.breadth(read_input(spark, folder, "quote_history"))
+
+
+MARKET_BREADTH_SQL = f"""
+WITH {PRICED_BARS},
+compared AS (
+    SELECT *, close > max(close) OVER earlier AS is_high, close < min(close) OVER earlier AS is_low
+    FROM priced_bars
+    WINDOW earlier AS (
+        PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT trade_date, count(*) FILTER (daily_return > 0) AS advancers,
+    count(*) FILTER (daily_return < 0) AS decliners,
+    count(*) FILTER (daily_return = 0) AS unchanged,
+    coalesce(sum(volume) FILTER (daily_return > 0), 0)::BIGINT AS up_volume,
+    coalesce(sum(volume) FILTER (daily_return < 0), 0)::BIGINT AS down_volume,
+    count(*) FILTER (is_high) AS record_highs, count(*) FILTER (is_low) AS record_lows
+FROM compared
+WHERE daily_return IS NOT NULL
+GROUP BY trade_date
+"""
+
+
 def sector_turnover_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly traded value by industry, by sector and for the whole market."""
     return market.turnover_rollup(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators import quote_quality
 from tickerlake.operators.quotes import BAR_KEY, silver_quotes
 from tickerlake.plans import maintenance
-from tickerlake.queries.shared_sql import CURRENT_BARS, bars_of
+from tickerlake.queries.shared_sql import CURRENT_BARS, PRICED_BARS, bars_of
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.inputs import read_input
 from tickerlake.sources.scratch import new_workspace
@@ -119,6 +119,52 @@ GROUP BY symbol, run
 """
 
 
+def quote_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """For each watched symbol, the smallest API request that would complete its history."""
+    return quote_quality.refetch_plan(
+        read_input(spark, folder, "quote_history"), read_input(spark, folder, "watchlist")
+    )
+
+
+QUOTE_REFETCH_PLAN_SQL = f"""
+WITH {PRICED_BARS},
+calendar AS (
+    SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC)::INT AS recency
+    FROM priced_bars GROUP BY trade_date
+),
+gaps AS (
+    SELECT symbol, count(*) FILTER (close IS NULL) AS missing_days,
+        min(trade_date) FILTER (close IS NULL) AS oldest_missing,
+        max(recency) FILTER (close IS NULL) AS days_back
+    FROM (SELECT symbol, min(trade_date) AS listed FROM priced_bars GROUP BY symbol)
+    JOIN calendar ON trade_date >= listed
+    LEFT JOIN priced_bars USING (symbol, trade_date)
+    GROUP BY symbol
+)
+SELECT symbol, missing_days, oldest_missing, days_back,
+    CASE WHEN missing_days = 0 THEN 'none' WHEN days_back <= 100 THEN 'compact' ELSE 'full' END
+        AS request
+FROM watchlist LEFT JOIN gaps USING (symbol)
+"""
+
+
+def suspect_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-day price glitches that pass validation, each with its likely true close."""
+    return quote_quality.suspect_ticks(read_input(spark, folder, "quote_history"))
+
+
+SUSPECT_PRICE_TICKS_SQL = f"""
+WITH {PRICED_BARS}
+SELECT symbol, trade_date, close, lag(close) OVER days AS previous_close,
+    lead(close) OVER days AS next_close,
+    close / pow(10, round(log10(close / sqrt(previous_close * next_close)))) AS repaired_close
+FROM priced_bars
+WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)
+QUALIFY (close >= 5 * previous_close AND close >= 5 * next_close)
+    OR (5 * close <= previous_close AND 5 * close <= next_close)
+"""
+
+
 def weekly_overcount_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far overlapping snapshots and the year-week pairing distort the weekly gold figures."""
     return quote_quality.weekly_overcount(read_input(spark, folder, "quote_history"))

@@ -42,7 +42,7 @@ def refresh_news_collection(spark: SparkSession, folder: str) -> DataFrame:
     collection = collection_table(spark, child(new_workspace(spark, "news"), "collection"))
     collection.overwrite(read_input(spark, folder, "news_collection"))
     refresh = refresh_collection(read_input(spark, folder, "listing_pages"), collection.location)
-    refreshed = refresh.refreshed_sites.withColumn("is_new", F.lit(True))
+    refreshed = refresh.per_site.withColumn("is_new", F.lit(True))
     stored = collection.read()
     return stored.join(refreshed, "source", "left").select(*stored.columns, "is_new").fillna(False)
 

@@ -64,6 +64,6 @@ def _use_idle_cores(documents: DataFrame) -> DataFrame:
     split can hold seconds of parsing.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() * 2 >= cores:
+    if documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores, documents.columns[0])

@@ -11,6 +11,7 @@ from tickerlake.operators.responses import ERROR_STATUSES, NO_DATA_STATUSES, cla
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Partitioning
 from tickerlake.sources.table import Table
+from tickerlake.streaming.repeats import first_copies
 from tickerlake.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,7 @@ class ApiHealthStream:
         windows = (
             classify(responses)
             .select("response_id", "fetched_at", status)
-            .dropDuplicates(["response_id"])
+            .transform(first_copies, "response_id")
             .groupBy(F.window("fetched_at", self.window, self.slide))
             .agg(
                 F.count("*").alias("requests"),

@@ -79,7 +79,8 @@ class MentionBurstStream:
             named_spans = spans.withColumnRenamed("symbol", "span_symbol")
             return rows.join(named_spans, (F.col("symbol") == F.col("span_symbol")) & inside, how)
 
-        redone = bursts(against_spans(self.mentions.read(months), "collected_at", "semi"), self.gap)
+        affected = materialize(against_spans(self.mentions.read(months), "collected_at", "semi"))
+        redone = bursts(affected, self.gap)
         self.table.rewrite(
             lambda stored: against_spans(stored, "burst_start", "anti").unionByName(redone), months
         )

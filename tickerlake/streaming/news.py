@@ -14,6 +14,7 @@ from tickerlake.operators.scraping import FETCH_ORDER, scrape
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Partitioning
 from tickerlake.sources.table import Table
+from tickerlake.streaming.repeats import first_copies
 from tickerlake.streaming.runner import start_batches
 
 _DAY_KEY = ("partition_day", "category")
@@ -37,10 +38,10 @@ class DailyNewsStream:
         """Start or resume on a stream of raw news files."""
         rows = exported_news(files).select(*_DAY_KEY, "news_id")
         # A stream cannot count distinct values, so each document is passed on once more when new.
-        first_copies = rows.dropna(subset=["news_id"]).dropDuplicates()
+        new_documents = first_copies(rows.dropna(subset=["news_id"]), *rows.columns)
         counts = (
             rows.withColumn("is_new", F.lit(False))
-            .unionByName(first_copies.withColumn("is_new", F.lit(True)))
+            .unionByName(new_documents.withColumn("is_new", F.lit(True)))
             .groupBy(*_DAY_KEY)
             .agg(
                 F.count_if(~F.col("is_new")).alias("news_count"),
@@ -77,7 +78,7 @@ class SightingStream:
         links = (
             scrape(pages, self.layout)
             .select("source", *FETCH_ORDER, "headlines")
-            .dropDuplicates(["page_id"])
+            .transform(first_copies, "page_id")
             .select("source", *FETCH_ORDER, F.inline(_mark_first_per_link(F.col("headlines"))))
             .groupBy("source", "link")
             .agg(
