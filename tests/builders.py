@@ -46,7 +46,12 @@ def response(response_id: int, symbol: str, time: str, body: str | None, status=
 
 
 def raw_file(path: str, ingested: str, content: str) -> dict:
-    return {"path": path, "ingest_date": day(ingested), "landed_at": at(ingested), "content": content}
+    return {
+        "path": path,
+        "ingest_date": day(ingested),
+        "landed_at": at(ingested),
+        "content": content,
+    }
 
 
 def quote_file(symbol: str, ingested: str, content: str) -> dict:

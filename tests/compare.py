@@ -32,9 +32,9 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     if not actual:
         return
     assert list(actual[0]) == list(expected[0])
-    exact_first = sorted(actual[0], key=lambda name: any(isinstance(r[name], float) for r in actual))
-    for got, wanted in zip(values(actual, *exact_first), values(expected, *exact_first), strict=True):
-        assert all(map(_same, got, wanted)), f"{exact_first}: {got} != {wanted}"
+    order = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
+    for got, wanted in zip(values(actual, *order), values(expected, *order), strict=True):
+        assert all(map(_same, got, wanted)), f"{order}: {got} != {wanted}"
 
 
 def _sort_key(row: tuple) -> list[tuple]:

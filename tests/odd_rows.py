@@ -1,4 +1,4 @@
-"""Awkward rows that are added to the sample tables. All are made up, and many corrupt on purpose."""
+"""Awkward rows added to the sample tables. All are made up, and many corrupt on purpose."""
 
 import json
 import math
@@ -61,7 +61,7 @@ ODD_ROWS = {
         quote_file("ODD3.SA", "2026-01-06", ""),
         quote_file("ODD4.SA", "2026-01-02", payload(None, {"2025-12-30": raw_bar("1")})),
         quote_file("ODD4.SA", "2026-01-03", payload("ODD4.SA", "no series")),
-        quote_file("ODD4.SA", "2026-01-04", _GOOD.replace('"Meta Data": {', '"Meta Data": 1, "m": {')),
+        quote_file("ODD4.SA", "2026-01-04", _GOOD.replace('Data": {', 'Data": 1, "m": {')),
         quote_file("ODD4.SA", "2026-01-05", "null"),
         quote_file("1234", "2026-01-05", payload(1234, {"2025-12-30": raw_bar("1")})),
     ],

@@ -34,7 +34,7 @@ def stop_at(owner, name, replacement=None):
     def stop(*_):
         raise Stopped("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(owner, name, replacement or stop)
         yield
 

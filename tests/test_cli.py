@@ -11,11 +11,12 @@ def test_a_first_day_from_pages_and_responses_to_gold_and_metrics(spark, small_i
     responses = f"--responses={small_inputs}/quote_responses.parquet"
     main(["refresh-news", f"--pages={small_inputs}/listing_pages.parquet", collection])
     main(["daily-elt", responses, collection, f"--lake={tmp_path}/lake", "--day=2026-01-11"])
-    main(["monitor-volumes", responses, collection, f"--metrics={tmp_path}/m", "--run-date=2026-01-11"])
+    metrics = f"--metrics={tmp_path}/metrics"
+    main(["monitor-volumes", responses, collection, metrics, "--run-date=2026-01-11"])
 
     documents = spark.read.parquet(f"{tmp_path}/collection").count()
     days = spark.read.parquet(f"{tmp_path}/lake/gold/daily_news")
-    sites = spark.read.parquet(f"{tmp_path}/m").where("source = 'mongodb_noticias'")
+    sites = spark.read.parquet(f"{tmp_path}/metrics").where("source = 'mongodb_noticias'")
     assert days.groupBy().sum("news_count").first()[0] == documents
     assert sites.groupBy().sum("record_count").first()[0] == documents
     assert not spark.read.parquet(f"{tmp_path}/lake/gold/weekly_quotes").isEmpty()

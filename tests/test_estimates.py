@@ -38,8 +38,8 @@ def test_distinct_articles(spark, inputs, sql):
 def test_volume_quantiles(spark, inputs, sql):
     statement = f"""
         WITH {CURRENT_BARS}
-        SELECT coalesce(sector, 'unknown') AS sector, date_trunc('month', trade_date)::DATE AS month,
-            list(volume ORDER BY volume) AS volumes
+        SELECT coalesce(sector, 'unknown') AS sector,
+            date_trunc('month', trade_date)::DATE AS month, list(volume ORDER BY volume) AS volumes
         FROM current_bars LEFT JOIN watchlist USING (symbol)
         WHERE volume IS NOT NULL
         GROUP BY 1, 2
@@ -74,7 +74,8 @@ def test_frequent_terms(spark, inputs, sql):
 
 
 def test_frequent_terms_among_far_more_words_than_the_sketch_tracks(spark):
-    rare = F.concat(F.lit("rare"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    rare = F.concat(F.lit("rare"), letters)
     place = F.col("id") % 1000
     title = F.when(place < 10, "common").when(place < 17, "nearly").otherwise(rare)
     news = spark.range(300_000).select(

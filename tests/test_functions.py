@@ -94,7 +94,8 @@ def test_links_are_joined_to_the_origin_as_they_are(evaluate):
 
 def test_snapshot_paths_name_their_day(evaluate):
     path = "stock_data/symbol=A3.SA/A3.SA_2026-01-05.json"
-    built = evaluate(lambda s: identifiers.quote_snapshot_path(s, F.lit(day("2026-01-05"))), ["A3.SA"])
+    monday = F.lit(day("2026-01-05"))
+    built = evaluate(lambda symbol: identifiers.quote_snapshot_path(symbol, monday), ["A3.SA"])
     assert built == {"A3.SA": path}
     cases = {path: day("2026-01-05"), "news_data/notes.json": None}
     assert evaluate(identifiers.snapshot_day, cases) == cases
@@ -115,9 +116,10 @@ def test_a_file_cut_off_or_continued_anywhere_gives_nothing(evaluate, decode, wh
 
 
 def test_a_repeated_date_key_keeps_its_last_bar(evaluate):
-    repeated = '{"Time Series (Daily)": {"d": {"4. close": "1"}, "e": null, "d": {"4. close": "2"}}}'
+    repeated = payload("A", {"d": raw_bar("1"), "e": None, "f": raw_bar("2")}).replace('"f"', '"d"')
     entries = evaluate(lambda body: decode_payload(body)["series"], [repeated])[repeated]
-    assert sorted((key, bar and bar["4. close"]) for key, bar in entries) == [("d", "2"), ("e", None)]
+    closes = sorted((key, bar and bar["4. close"]) for key, bar in entries)
+    assert closes == [("d", "2"), ("e", None)]
 
 
 def test_terms_ignore_case_and_unicode_form_but_not_accents(evaluate):

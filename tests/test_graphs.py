@@ -25,7 +25,8 @@ def assert_ranks(ranks, groups):
     scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
 
     found = sorted(ranks.collect())
-    assert [row[:3] for row in found] == list(zip(nodes, (weights > 0).sum(0), strength, strict=True))
+    neighbours = (weights > 0).sum(axis=0)
+    assert [row[:3] for row in found] == list(zip(nodes, neighbours, strength, strict=True))
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-3)
     assert sum(row.score for row in found) == pytest.approx(1, abs=1e-9)
 
@@ -35,7 +36,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     random.Random(1).shuffle(chain)
     edges = list(zip(chain, chain[1:], strict=False))
     edges += [("star-hub", f"star-{number}") for number in range(500)] * 2
-    edges += [("ring-1", "ring-2"), ("ring-2", "ring-3"), ("ring-3", "ring-1"), ("ring-1", "ring-1")]
+    edges += [(f"ring-{a}", f"ring-{b}") for a, b in ((1, 2), (2, 3), (3, 1), (1, 1))]
     rows = frame(spark, "a string, b string", [{"a": a, "b": b} for a, b in edges])
     labels = records(connected_components(rows))
     assert len(labels) == 600 + 501 + 3

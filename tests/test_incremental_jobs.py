@@ -31,7 +31,11 @@ from tickerlake.sources.inputs import read_input
 from tickerlake.sources.table import Table
 
 SUNDAY = day("2026-01-11")
-HISTORY = [bar(1, "A", "2025-06-02", 1.0), bar(2, "A", "2025-12-01", 2.0), bar(3, "A", "2025-12-02", 4.0)]
+HISTORY = [
+    bar(1, "A", "2025-06-02", 1.0),
+    bar(2, "A", "2025-12-01", 2.0),
+    bar(3, "A", "2025-12-02", 4.0),
+]
 
 
 def snapshot(ingested, **closes):
@@ -43,11 +47,8 @@ def snapshot(ingested, **closes):
 def test_merging_the_same_snapshots_again_changes_no_bar(spark, tmp_path):
     location, unkeyed = str(tmp_path / "bars"), str(tmp_path / "unkeyed")
     current_quotes.load_current_quotes(frame(spark, "quote_history", HISTORY), location)
-    files = frame(
-        spark,
-        "quote_files",
-        [snapshot("2025-12-23", d01="3", d03="5", d99="7", d98="8"), snapshot("2025-12-03", d02="9")],
-    )
+    newer = snapshot("2025-12-23", d01="3", d03="5", d99="7", d98="8")
+    files = frame(spark, "quote_files", [newer, snapshot("2025-12-03", d02="9")])
     with stop_while_publishing():
         current_quotes.merge_snapshots(files, location, unkeyed)
     current_quotes.merge_snapshots(files, location, unkeyed)
@@ -100,6 +101,8 @@ def test_weekly_gold_counts_each_file_once_whenever_a_run_stops(spark, tmp_path,
         (49, 4, 5.0, 400, 2),
     ]
     assert june and june < data_files(table.location)
+    with pytest.raises(FileExistsError):
+        incremental_gold.load_weekly_gold(frame(spark, "quote_history", HISTORY), location)
 
 
 def test_a_backfill_replaces_its_range_and_no_other_day(spark, tmp_path):
@@ -107,7 +110,8 @@ def test_a_backfill_replaces_its_range_and_no_other_day(spark, tmp_path):
     history = frame(spark, "quote_history", [*HISTORY, bar(4, "A", None, 8.0)])
     table.overwrite(with_partition_day(history))
     outside = {name for name in data_files(table.location) if "=2025-12" not in name}
-    files = frame(spark, "quote_files", [snapshot("2025-12-23", d01="3", d03="5", d04="7", d99="9")])
+    reloaded = snapshot("2025-12-23", d01="3", d03="5", d04="7", d99="9")
+    files = frame(spark, "quote_files", [reloaded])
     arguments = files, str(tmp_path), day("2025-12-01"), day("2025-12-03")
     with stop_while_publishing():
         maintenance.backfill_silver_quotes(*arguments)

@@ -120,9 +120,10 @@ def test_a_rebuild_that_stopped_between_writes_is_simply_run_again(spark, tmp_pa
 def test_bad_bronze_fails_the_rebuild_before_any_write(spark, tmp_path, small_inputs, fault):
     if fault == "unreadable":
         (tmp_path / "news.parquet").write_text("not Parquet, on purpose")
-    bronze = Bronze(f"{small_inputs}/quote_files.parquet", str(tmp_path / "news.parquet"), Layout.PACKED)
+    quotes = f"{small_inputs}/quote_files.parquet"
+    bronze = Bronze(quotes, str(tmp_path / "news.parquet"), Layout.PACKED)
     with pytest.raises(Exception, match="news.parquet"):
-        rebuild.bronze_to_gold(spark, bronze, str(tmp_path / "out/silver"), str(tmp_path / "out/gold"))
+        rebuild.bronze_to_gold(spark, bronze, f"{tmp_path}/out/silver", f"{tmp_path}/out/gold")
     assert not (tmp_path / "out").exists()
 
 
@@ -162,7 +163,8 @@ def test_an_export_replaces_its_day_unless_the_collection_is_empty(spark, tmp_pa
     counts = [export("2026-01-05", rows), export("2026-01-06", rows)]
     counts += [export("2026-01-06", rows[1:]), export("2026-01-06", [])]
     assert counts == [2, 2, 1, 0]
-    assert_same_rows(silver_news(bronze.news_documents(spark)).drop("partition_day"), rows + rows[1:])
+    read_back = silver_news(bronze.news_documents(spark)).drop("partition_day")
+    assert_same_rows(read_back, rows + rows[1:])
     (written,) = (tmp_path / "news_data/ingest_date=2026-01-06").glob("*.json")
     assert json.loads(written.read_text()) == document(2, None, titulo=None)
 
@@ -172,7 +174,10 @@ def test_the_daily_run_transforms_only_after_both_landings_and_can_be_restarted(
 ):
     lake = tmp_path / "lake"
     landing.import_bronze(spark, folders, str(lake / "bronze"))
-    answers = [response(1, "A+ 3.SA", "2025-01-06", NOTICE), response(2, "B", "2025-01-06", None, 500)]
+    answers = [
+        response(1, "A+ 3.SA", "2025-01-06", NOTICE),
+        response(2, "B", "2025-01-06", None, 500),
+    ]
     responses = frame(spark, "quote_responses", answers)
     collection = frame(spark, "news_collection", [news(9, "new", "2025-10-17T08:00")])
     unreadable = collection.repartition(1).withColumn("title", F.raise_error("lost").cast("string"))

@@ -71,7 +71,10 @@ def test_the_forecast_beats_no_change_and_never_looks_ahead(spark, inputs, sql,
     other_future = history.withColumn("volume", F.col("volume") * scale)
     again = volume_forecast.forecast_with_saved(location, other_future, start)
     up_to_the_change = F.col("trade_date") <= changed_from
-    assert_same_rows(*(rows.where(up_to_the_change).drop("actual") for rows in (again, run.forecasts)))
+    assert_same_rows(
+        again.where(up_to_the_change).drop("actual"),
+        run.forecasts.where(up_to_the_change).drop("actual"),
+    )
 
 
 def test_with_nothing_to_fit_the_forecast_is_no_change(spark, tmp_path):
@@ -87,7 +90,8 @@ def test_symbol_clusters_are_tight(spark, inputs, sql):
         WITH {PRICED_BARS}
         SELECT symbol, median(move) AS movement, avg(ln(close * volume)) AS liquidity
         FROM (
-            SELECT *, abs(ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date))) AS move
+            SELECT *,
+                abs(ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date))) AS move
             FROM priced_bars WHERE volume > 0
         )
         GROUP BY symbol HAVING count(*) >= 30
@@ -103,7 +107,8 @@ def test_symbol_clusters_are_tight(spark, inputs, sql):
 
 
 def test_identical_symbols_share_one_cluster(spark):
-    history = frame(spark, "quote_history", series(1, "A", [1.0] * 30) + series(99, "B", [1.0] * 30))
+    closes = [1.0] * 30
+    history = frame(spark, "quote_history", series(1, "A", closes) + series(99, "B", closes))
     assert values(segments.cluster_symbols(history), "cluster") == [(0,), (0,)]
 
 

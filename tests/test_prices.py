@@ -55,14 +55,17 @@ def test_clipped_volume_baseline(spark, inputs, sql):
 
 
 def test_clipping_goes_on_as_long_as_needed_and_keeps_a_value_on_the_limit(spark):
-    volumes = {"LADDER": [1] * 300 + [4**power for power in range(1, 31)], "EDGE": [10] * 17 + [7, 13]}
-    rows = [
-        {**row, "volume": volume}
-        for number, (symbol, traded) in enumerate(volumes.items())
-        for row, volume in zip(series(1000 * number, symbol, [1.0] * len(traded)), traded, strict=True)
-    ]
+    def traded(first_id, symbol, volumes):
+        bars = series(first_id, symbol, [1.0] * len(volumes))
+        return [{**row, "volume": volume} for row, volume in zip(bars, volumes, strict=True)]
+
+    rows = traded(0, "EDGE", [10] * 17 + [7, 13])
+    rows += traded(100, "LADDER", [1] * 300 + [4**power for power in range(1, 31)])
     baseline = recurrences.clipped_volume_baseline(frame(spark, "quote_history", rows))
-    assert values(baseline, "symbol", "days_kept", "rounds") == [("EDGE", 19, 0), ("LADDER", 300, 15)]
+    assert values(baseline, "symbol", "days_kept", "rounds") == [
+        ("EDGE", 19, 0),
+        ("LADDER", 300, 15),
+    ]
 
 
 def test_correlations_are_the_same_when_an_industry_spans_many_tiles(spark, inputs, sql):

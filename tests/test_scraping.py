@@ -74,10 +74,12 @@ def test_layout_alerts(spark, inputs, pages):
     counts = defaultdict(list)
     for scraped in pages:
         if scraped["fetched"]:
-            counts[scraped["source"], scraped["fetched_at"].date()].append(len(scraped["headlines"]))
+            site_day = scraped["source"], scraped["fetched_at"].date()
+            counts[site_day].append(len(scraped["headlines"]))
     expected = []
     for (source, day), today in counts.items():
-        earlier = [n for key, found in counts.items() if key[0] == source and key[1] < day for n in found]
+        earlier_days = [key for key in counts if key[0] == source and key[1] < day]
+        earlier = [count for key in earlier_days for count in counts[key]]
         rate = sum(earlier) / len(earlier) if earlier else None
         is_low = rate is not None and sum(today) / len(today) < rate / 2
         expected.append(

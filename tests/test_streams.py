@@ -1,5 +1,6 @@
 """Every stream ends with the batch answer, for shuffled input, a crash and a restart."""
 
+import os
 import random
 import re
 from collections import defaultdict
@@ -24,7 +25,11 @@ from tickerlake.streaming.mentions import MentionBurstStream
 def deliver(folder, name: str, rows: pa.Table):
     arrivals = folder / f"{name}.parquet"
     arrivals.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
+    number = len(list(arrivals.iterdir()))
+    pq.write_table(rows, arrivals / f"{number}.parquet")
+    # Each delivery is dated a month before the last, as a file that was moved into place can be.
+    written = (at("2026-01-01") - timedelta(days=30 * number)).timestamp()
+    os.utime(arrivals / f"{number}.parquet", (written, written))
 
 
 @pytest.fixture
@@ -106,7 +111,9 @@ def test_landing_keeps_the_winning_bodies_and_sets_the_rejected_aside(replay, sm
     assert values(job.rejected.read(), *columns) == values(refused, *columns)
 
 
-def test_silver_is_appended_once_even_if_a_batch_is_replayed(spark, replay, small_inputs, sql, tmp_path):
+def test_silver_is_appended_once_even_if_a_batch_is_replayed(
+    spark, replay, small_inputs, sql, tmp_path
+):
     job = replay("silver-quotes", stop=nullcontext)
     written = data_files(job.table.location)
     # As if the job had died between writing its last batch and recording that it did.
@@ -137,7 +144,8 @@ def test_a_late_document_joins_two_bursts_across_a_month_end(spark, tmp_path):
         job.start(stream_input(spark, str(tmp_path), "news_history"), watchlist).awaitTermination()
         return values(job.read(), "burst_start", "burst_end", "document_count")
 
-    assert len(arrive(news(1, "AAAA3", "2025-10-31T20:00"), news(2, "AAAA3", "2025-11-01T08:00"))) == 2
+    apart = arrive(news(1, "AAAA3", "2025-10-31T20:00"), news(2, "AAAA3", "2025-11-01T08:00"))
+    assert len(apart) == 2
     joined = arrive(news(3, "AAAA3", "2025-11-01T02:00"))
     assert joined == [(at("2025-10-31T20:00"), at("2025-11-01T08:00"), 3)]
     assert arrive(news(4, "Nobody is named", "2025-11-01T03:00")) == joined

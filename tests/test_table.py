@@ -20,7 +20,8 @@ START = [("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", FEBRUARY, 3), (None, None,
 
 
 def rows(spark, *tuples):
-    return frame(spark, SCHEMA, [dict(zip(("name", "day", "amount"), t, strict=True)) for t in tuples])
+    names = ("name", "day", "amount")
+    return frame(spark, SCHEMA, [dict(zip(names, row, strict=True)) for row in tuples])
 
 
 def contents(table):

@@ -69,7 +69,9 @@ def cards_in(html):
     for card in builder.open[0].descendants():
         if card.tag == "div" and card.classes == ["basis-1/4", "px-6", "md:px-0"]:
             label = card.first("div", lambda e: "line-clamp-1" in e.classes)
-            label = label and label.first("div", lambda e: "!text-wl-brand-text" in " ".join(e.classes))
+            label = label and label.first(
+                "div", lambda e: "!text-wl-brand-text" in " ".join(e.classes)
+            )
             anchor = card.first("div", lambda e: "md:line-clamp-3" in e.classes)
             anchor = anchor and anchor.first("h2")
             anchor = anchor and anchor.first("a", lambda e: "href" in e.attributes)

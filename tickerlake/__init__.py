@@ -1,3 +1 @@
 """Spark jobs that turn raw stock quotes and news pages into clean tables and analytics."""
-
-__version__ = "0.1.0"

@@ -198,11 +198,17 @@ def compact_bronze(
 
 @command
 def stream(
-    spark: SparkSession, job: Literal[*STREAMS], inputs: str, location: str, every: str | None = None
+    spark: SparkSession,
+    job: Literal[*STREAMS],
+    inputs: str,
+    location: str,
+    every: str | None = None,
 ) -> None:
     """Start or resume a streaming job. Without an interval, it stops once it has caught up."""
     job_class, names = STREAMS[job]
-    tables = ((read_input if name == "watchlist" else stream_input)(spark, inputs, name) for name in names)
+    tables = [
+        (read_input if name == "watchlist" else stream_input)(spark, inputs, name) for name in names
+    ]
     job_class(spark, location).start(*tables, every=every).awaitTermination()
 
 

@@ -23,6 +23,7 @@ from tickerlake.sources.scratch import materialize
 _VOCABULARY_SIZE = 5000
 _MIN_ARTICLES = 5
 _STOCK_PHRASE_WEIGHT = 0.05
+_CLUSTERS_PER_TOPIC = 3
 _NAMING_TERMS = 5
 
 
@@ -68,13 +69,40 @@ def assign_topics(
     weights = Vectors.dense([row.weight for row in commonest])
     weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
     points = weigher.transform(counter.transform(worded.where(has_topic)))
-    k_means = KMeans(k=topics, seed=seed, tol=1e-3, distanceMeasure="cosine", predictionCol="topic")
-    model = k_means.fit(points)
-    names = [_name_topic(centre, vocabulary) for centre in model.clusterCenters()]
-    assigned = model.transform(points).withColumn("top_terms", F.lit(names)[F.col("topic")])
+    model = KMeans(
+        k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=10, distanceMeasure="cosine"
+    ).fit(points)
+    clusters = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(clusters)])
+    topic_of_cluster, centres = _merge_clusters(sizes[:, None] * clusters, topics)
+    names = [_name_topic(centre, vocabulary) for centre in centres]
+    topic = F.lit(topic_of_cluster)[F.col("prediction")]
+    labels = {"topic": topic, "top_terms": F.lit(names)[topic]}
+    assigned = model.transform(points).withColumns(labels)
     return assigned.select(unassigned.columns).unionByName(unassigned)
 
 
+def _merge_clusters(sums: np.ndarray, topics: int) -> tuple[list[int], np.ndarray]:
+    """Join clusters, given as the sums of their unit vectors, until ``topics`` are left.
+
+    K-means asked for just that many often fuses two themes and halves a third. Starting from
+    more clusters avoids that. Each step joins the two whose union loses the least cohesion.
+    """
+    topic_of_cluster = np.arange(len(sums))
+    while len(sums) > topics:
+        products = sums @ sums.T
+        squares = products.diagonal()
+        joined_length = np.sqrt(squares[:, None] + squares + 2 * products)
+        loss = np.sqrt(squares)[:, None] + np.sqrt(squares) - joined_length
+        np.fill_diagonal(loss, np.inf)
+        kept, absorbed = sorted(np.unravel_index(loss.argmin(), loss.shape))
+        sums[kept] += sums[absorbed]
+        sums = np.delete(sums, absorbed, axis=0)
+        topic_of_cluster[topic_of_cluster == absorbed] = kept
+        topic_of_cluster[topic_of_cluster > absorbed] -= 1
+    return topic_of_cluster.tolist(), sums
+
+
 def _word_weights(worded: DataFrame, contexts: Sequence[str]) -> DataFrame:
     """Weigh each word by its rarity, times how unevenly it spreads over some context column.
 

@@ -80,7 +80,7 @@ def date_coverage(quote_files: DataFrame) -> DataFrame:
 def number_cleaning_audit(quote_files: DataFrame) -> DataFrame:
     """Per ingest day and field, how many values were clean, altered, unreadable or missing."""
 
-    def judge(field: str) -> Column:
+    def assess(field: str) -> Column:
         text = F.col("bar")[BAR_KEYS[field]]
         if field == "volume":
             cleaned, deleted = clean_volume(text), NOT_VOLUME_CHARACTER
@@ -95,7 +95,7 @@ def number_cleaning_audit(quote_files: DataFrame) -> DataFrame:
         return F.struct(F.lit(field).alias("field"), outcome.alias("outcome"), text.alias("text"))
 
     values = raw_bars(quote_files, "ingest_date").select(
-        "ingest_date", F.inline(F.array(*map(judge, BAR_KEYS)))
+        "ingest_date", F.inline(F.array(*map(assess, BAR_KEYS)))
     )
     group = ("ingest_date", "field", "outcome")
     odd_text = F.when(F.col("outcome") != "clean", F.col("text")).alias("text")
@@ -135,7 +135,8 @@ def schema_drift(quote_files: DataFrame, news_files: DataFrame) -> DataFrame:
         .unionByName(news.drop("root"))
         .select("path", "ingest_date", F.inline_outer("objects"))
         .select("path", "ingest_date", "level", F.explode("fields").alias("field", "value"))
-        .groupBy("path", "ingest_date", "level", "field", json_type(F.col("value")).alias("json_type"))
+        .withColumn("json_type", json_type(F.col("value")))
+        .groupBy("path", "ingest_date", "level", "field", "json_type")
         .count()
         .groupBy("level", "field", "json_type")
         .agg(

@@ -51,9 +51,8 @@ def peer_correlations(
     def correlate(returns: pa.Table) -> pa.Table:
         return _correlate_tiles(returns, min_days)
 
-    pairs = work.groupBy("industry", "first_tile", "second_tile").applyInArrow(
-        correlate, "one string, other string, industry string, common_days bigint, correlation double"
-    )
+    schema = "one string, other string, industry string, common_days bigint, correlation double"
+    pairs = work.groupBy("industry", "first_tile", "second_tile").applyInArrow(correlate, schema)
     return pairs.select(
         F.least("one", "other").alias("symbol_a"),
         F.greatest("one", "other").alias("symbol_b"),

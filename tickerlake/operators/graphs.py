@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.keyed import group_for_sorting
+from tickerlake.operators.keyed import group_by_long_text
 from tickerlake.sources.scratch import materialize
 
 
@@ -69,7 +69,7 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("ticket"),
     )
-    choices = group_for_sorting(offers, "node").agg(F.min("ticket").alias("winner"))
+    choices = group_by_long_text(offers, "node").agg(F.min("ticket").alias("winner"))
     return choices.select("node", F.col("winner.holder").alias("component"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import monday_of
 from tickerlake.functions.text import normalise_title, terms
 from tickerlake.operators.graphs import connected_components
-from tickerlake.operators.keyed import group_for_sorting, join_group_summary
+from tickerlake.operators.keyed import group_by_long_text, join_group_summary
 from tickerlake.operators.news import COLLECTION_ORDER, articles
 from tickerlake.operators.ordered import SlicedRows
 from tickerlake.sources.scratch import materialize
@@ -103,7 +103,7 @@ def story_clusters(news: DataFrame) -> DataFrame:
     )
     titled = sightings.where(F.col("title") != "")
     shared_titles = (
-        group_for_sorting(titled, "title")
+        group_by_long_text(titled, "title")
         .agg(
             F.min("link").alias("least_link"),
             F.max("link").alias("greatest_link"),
@@ -125,7 +125,7 @@ def story_clusters(news: DataFrame) -> DataFrame:
         .select("link", F.col("link").alias("story"), F.lit(1).alias("link_count"), "source_count")
     )
     joined = members.where(F.col("component").isNotNull())
-    stories = group_for_sorting(joined, "component").agg(
+    stories = group_by_long_text(joined, "component").agg(
         F.min("link").alias("story"),
         F.count_distinct("link").alias("link_count"),
         F.count_distinct("source").alias("source_count"),

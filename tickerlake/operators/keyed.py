@@ -16,21 +16,18 @@ _BROADCAST_GROUPS = 1000
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest values in the ``order`` columns."""
-    return _extreme_per_key(rows, keys, order, F.max)
-
-
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row with the least values in the ``order`` columns."""
-    return _extreme_per_key(rows, keys, order, F.min)
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("winner"))
+    return winners.select(*keys, "winner.*").select(rows.columns)
 
 
-def group_for_sorting(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group by ``keys`` for an aggregate over text or structs, which Spark computes by sorting.
+def group_by_long_text(rows: DataFrame, key: str) -> GroupedData:
+    """Group by a link or title for an aggregate over text or structs, for which Spark sorts.
 
     The sort compares the first eight bytes of the first key cheaply, and links all start alike.
-    Leading with a hash of the keys makes those bytes decide; the groups stay the same.
+    Leading with a hash of the key makes those bytes decide; the groups stay the same.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+    return rows.groupBy(F.xxhash64(key).alias("key_hash"), key)
 
 
 def join_group_summary(
@@ -87,14 +84,3 @@ def with_actions(
     """``rows`` with the ``action`` that ``changes`` records for their key, or ``untouched``."""
     labelled = rows.join(changes.select(*keys, "action"), list(keys), "left")
     return labelled.select(*rows.columns, F.coalesce("action", F.lit(untouched)).alias("action"))
-
-
-def _extreme_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[[Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = group_for_sorting(rows, *keys).agg(extreme(F.struct(*order, *others)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(rows.columns)

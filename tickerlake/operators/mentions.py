@@ -42,7 +42,8 @@ class TickerMatcher:
             .agg(F.array_join(F.collect_set("col"), ""), F.min("length"), F.max("length"))
             .first()
         )
-        token = f"(?<!{_TOKEN_CHARACTER})[{alphabet}]{{{shortest},{longest}}}+(?!{_TOKEN_CHARACTER})"
+        run = f"[{alphabet}]{{{shortest},{longest}}}+"
+        token = f"(?<!{_TOKEN_CHARACTER}){run}(?!{_TOKEN_CHARACTER})"
         return cls(tickers, token if alphabet else _MATCHES_NOTHING)
 
     def mentions(self, titled: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def weekly_quotes_with_news(history: DataFrame, news: DataFrame, watchlist: Data
 def price_reaction(history: DataFrame, news: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per mention, the move from the last close before its day to the first close after it."""
     closes = priced_bars(history).select(
-        "symbol", F.col("trade_date").alias("news_day"), F.struct("trade_date", "close").alias("value")
+        "symbol",
+        F.col("trade_date").alias("news_day"),
+        F.struct("trade_date", "close").alias("value"),
     )
     return _around_mentions(closes, news, watchlist).select(
         "link",

@@ -11,7 +11,7 @@ from tickerlake.functions.extended_json import (
     wrap_date,
     wrap_object_id,
 )
-from tickerlake.operators.keyed import earliest_per_key
+from tickerlake.operators.keyed import group_by_long_text
 
 COLLECTION_ORDER = ("collected_at", "news_id")
 
@@ -61,6 +61,10 @@ def is_sighting() -> Column:
 
 def articles(news: DataFrame, *values: str) -> DataFrame:
     """One row per link, with the UTC ``news_day`` and the named columns of its first sighting."""
-    sightings = news.where(is_sighting()).select("link", *COLLECTION_ORDER, *values)
-    first = earliest_per_key(sightings, ["link"], COLLECTION_ORDER)
-    return first.select("link", utc_day("collected_at").alias("news_day"), *values)
+    first_sighting = F.min(F.struct(*COLLECTION_ORDER, *values)).alias("first")
+    return (
+        group_by_long_text(news.where(is_sighting()), "link")
+        .agg(first_sighting)
+        .select("link", "first.*")
+        .select("link", utc_day("collected_at").alias("news_day"), *values)
+    )

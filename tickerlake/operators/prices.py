@@ -53,7 +53,8 @@ def rolling_stats(history: DataFrame) -> DataFrame:
         return in_order.rowsBetween(1 - count, Window.currentRow)
 
     def moving_average(count: int) -> Column:
-        return sum(F.lag("block_sum", back).over(in_order) for back in range(0, count, block)) / count
+        blocks = (F.lag("block_sum", back).over(in_order) for back in range(0, count, block))
+        return sum(blocks) / count
 
     framed = with_daily_return(priced_bars(history)).withColumns(
         {

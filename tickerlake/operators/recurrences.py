@@ -22,7 +22,7 @@ _RSI_PERIOD = 14
 
 
 def exponential_indicators(history: DataFrame) -> DataFrame:
-    """The 12- and 26-bar exponential averages and Wilder's 14-bar relative strength of every bar."""
+    """Every bar's 12- and 26-bar exponential averages and Wilder's 14-bar relative strength."""
     schema = (
         "symbol string, trade_date date, close double, ema_12 double, ema_26 double, rsi_14 double"
     )

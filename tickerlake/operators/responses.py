@@ -27,7 +27,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """
     answered = fetch_succeeded(F.col("http_status"))
 
-    def judge(members: Column) -> Column:
+    def assess(members: Column) -> Column:
         refused = has_key(members, ERROR_KEY)
         status = (
             F.when(~answered, "http_error")
@@ -40,7 +40,7 @@ def classify(responses: DataFrame) -> DataFrame:
         series_days = F.when(~refused, series_length(members))
         return F.struct(status.alias("status"), series_days.alias("series_days"))
 
-    verdict = let(object_members(F.when(answered, F.col("body"))), judge)
+    verdict = let(object_members(F.when(answered, F.col("body"))), assess)
     return (
         responses.withColumn("verdict", once(verdict))
         .select(*responses.columns, "verdict.*")

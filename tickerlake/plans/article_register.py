@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.keyed import changed_rows, group_for_sorting
+from tickerlake.operators.keyed import changed_rows, group_by_long_text
 from tickerlake.operators.news import is_sighting
 from tickerlake.sources.partitioning import Partitioning
 from tickerlake.sources.scratch import materialize
@@ -45,7 +45,7 @@ def _summarise(news: DataFrame) -> DataFrame:
     sightings = news.where(is_sighting()).withColumnsRenamed(
         {"collected_at": "first_seen", "news_id": "first_news_id"}
     )
-    links = group_for_sorting(sightings, "link").agg(
+    links = group_by_long_text(sightings, "link").agg(
         F.min(_sighting_order(F.struct(*_FIRST_SIGHTING))).alias("first"),
         F.max("first_seen").alias("last_seen"),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.gold import gold_week
 from tickerlake.operators.quotes import silver_quotes
-from tickerlake.sources.filesystem import child
+from tickerlake.sources.filesystem import child, exists
 from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
 _WEEK_KEY = ("symbol", "year", "week")
@@ -37,8 +38,11 @@ def ledger_table(spark: SparkSession, location: str) -> Table:
 
 def load_weekly_gold(bars: DataFrame, location: str) -> None:
     """Start a new table, as load 0, from stored silver quotes."""
+    spark = bars.sparkSession
+    if exists(spark, ledger_table(spark, location).location):
+        raise FileExistsError(f"The table at {location} has already received snapshots.")
     weeks = _week_sums(bars).withColumn("last_load", F.lit(0))
-    weekly_table(bars.sparkSession, location).overwrite(_with_average(weeks))
+    weekly_table(spark, location).overwrite(_with_average(weeks))
 
 
 def add_snapshots(files: DataFrame, location: str) -> int | None:
@@ -55,7 +59,8 @@ def add_snapshots(files: DataFrame, location: str) -> int | None:
     if not days:
         return None
     # Applied files are dropped by day and then as bars, so that raw content is never shuffled.
-    bars = silver_quotes(files.where(F.col("ingest_date").isin(days)), "path")
+    day = F.col("ingest_date")
+    bars = silver_quotes(files.where(day.isin(days) | day.isNull()), "path")
     entries = _week_sums(bars.join(applied, "path", "left_anti")).unionByName(
         new_files.select("path"), allowMissingColumns=True
     )
@@ -66,23 +71,17 @@ def add_snapshots(files: DataFrame, location: str) -> int | None:
 
 def _apply_load(weekly: Table, ledger: Table, load: int) -> None:
     additions = ledger.read([str(load)]).where(F.col("path").isNull())
-
-    def add(stored: DataFrame) -> DataFrame:
-        is_stored = F.col("last_load").isNotNull()
-        has_load = F.max("last_load") >= load
-        sums = (
-            F.when(has_load, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-            for name in _SUMS
-        )
-        return _with_average(
-            stored.unionByName(additions, allowMissingColumns=True)
-            .groupBy(*_WEEK_KEY)
-            .agg(*sums, F.max(F.coalesce("last_load", "load")).alias("last_load"))
+    outstanding = (
+        weekly.read(weekly.partitions_of(additions))
+        .unionByName(additions, allowMissingColumns=True)
+        .groupBy(*_WEEK_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            (F.max("load") > F.coalesce(F.max("last_load"), F.lit(0))).alias("is_due"),
         )
-
-    received = weekly.read(weekly.partitions_of(additions)).where(F.col("last_load") >= load)
-    outstanding = additions.select(*_WEEK_KEY).subtract(received.select(*_WEEK_KEY))
-    weekly.rewrite(add, weekly.partitions_of(outstanding))
+        .where("is_due")
+    )
+    weekly.upsert(materialize(_with_average(outstanding).withColumn("last_load", F.lit(load))))
 
 
 def _week_sums(bars: DataFrame) -> DataFrame:

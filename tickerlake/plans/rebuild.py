@@ -30,7 +30,8 @@ class Gold:
 
 def build_silver_quotes(files: DataFrame, silver: str, table_format: str = "parquet") -> DataFrame:
     """Overwrite silver quotes from raw snapshots and return the stored table."""
-    return _store(silver_quotes(files), lake.silver_quotes(files.sparkSession, silver, table_format))
+    table = lake.silver_quotes(files.sparkSession, silver, table_format)
+    return _store(silver_quotes(files), table)
 
 
 def build_silver_news(
@@ -43,7 +44,8 @@ def build_silver_news(
 
 def build_weekly_quotes(bars: DataFrame, gold: str, table_format: str = "parquet") -> DataFrame:
     """Overwrite the weekly gold table from silver quotes and return it as stored."""
-    return _store(weekly_quotes(bars), lake.gold_weekly_quotes(bars.sparkSession, gold, table_format))
+    table = lake.gold_weekly_quotes(bars.sparkSession, gold, table_format)
+    return _store(weekly_quotes(bars), table)
 
 
 def build_daily_news(news: DataFrame, gold: str, table_format: str = "parquet") -> DataFrame:
@@ -62,10 +64,12 @@ def bronze_to_gold(
     bronze.check_readable(spark)
 
     def quote_tables() -> DataFrame:
-        return build_weekly_quotes(build_silver_quotes(files, silver, table_format), gold, table_format)
+        bars = build_silver_quotes(files, silver, table_format)
+        return build_weekly_quotes(bars, gold, table_format)
 
     def news_tables() -> DataFrame:
-        return build_daily_news(build_silver_news(documents, silver, table_format), gold, table_format)
+        news = build_silver_news(documents, silver, table_format)
+        return build_daily_news(news, gold, table_format)
 
     return Gold(*run_together(spark, quote_tables, news_tables))
 

@@ -72,7 +72,7 @@ raw_values AS (
     FROM series_entries
     WHERE json_type(bar) <> 'NULL'
 ),
-judged AS (
+assessed AS (
     SELECT *, regexp_replace(raw, if(field = 'volume', '[^0-9]', '[^0-9.]'), '', 'g') AS cleaned,
         CASE
             WHEN raw IS NULL THEN 'missing'
@@ -85,7 +85,7 @@ judged AS (
 )
 SELECT ingest_date, field, outcome, count(*) AS value_count,
     min(raw) FILTER (outcome <> 'clean') AS example
-FROM judged
+FROM assessed
 GROUP BY 1, 2, 3
 """
 

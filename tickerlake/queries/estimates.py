@@ -11,7 +11,8 @@ from tickerlake.sources.scratch import new_workspace
 def approx_distinct_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct articles per site and week and for all their totals, from stored sketches."""
     news = read_input(spark, folder, "news_history")
-    return sketches.distinct_link_totals(store_link_sketches(news, new_workspace(spark, "sketches")))
+    stored = store_link_sketches(news, new_workspace(spark, "sketches"))
+    return sketches.distinct_link_totals(stored)
 
 
 def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,9 @@ def daily_new_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_NEW_ARTICLES_SQL = f"""
 WITH {ARTICLES},
-span AS (SELECT generate_series(min(news_day), max(news_day), INTERVAL 1 DAY) AS days FROM articles),
+span AS (
+    SELECT generate_series(min(news_day), max(news_day), INTERVAL 1 DAY) AS days FROM articles
+),
 grid AS (
     SELECT unnest((SELECT days FROM span))::DATE AS day, category
     FROM (SELECT DISTINCT category FROM articles)
@@ -84,7 +86,8 @@ def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
 STORY_CLUSTERS_SQL = r"""
 WITH RECURSIVE sightings AS (
     SELECT DISTINCT link, source,
-        trim(regexp_replace(lower(nfc_normalize(title)), '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g')) AS title
+        trim(regexp_replace(lower(nfc_normalize(title)), '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g'))
+            AS title
     FROM news_history
     WHERE link IS NOT NULL
 ),

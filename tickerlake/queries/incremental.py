@@ -94,7 +94,8 @@ def incremental_weekly_gold(spark: SparkSession, folder: str) -> DataFrame:
     load = incremental_gold.add_snapshots(read_input(spark, folder, "quote_files"), location)
     refreshed = F.col("last_load").eqNullSafe(load).alias("refreshed")
     weeks = incremental_gold.weekly_table(spark, location).read()
-    return weeks.select("symbol", "year", "week", "row_count", "avg_close", "total_volume", refreshed)
+    figures = ("row_count", "avg_close", "total_volume")
+    return weeks.select("symbol", "year", "week", *figures, refreshed)
 
 
 INCREMENTAL_WEEKLY_GOLD_SQL = f"""
@@ -107,7 +108,10 @@ GROUP BY 1, 2, 3
 
 
 def backfill_silver_quotes(
-    spark: SparkSession, folder: str, first_day: date = BACKFILL_START, last_day: date = BACKFILL_END
+    spark: SparkSession,
+    folder: str,
+    first_day: date = BACKFILL_START,
+    last_day: date = BACKFILL_END,
 ) -> DataFrame:
     """Reload a range of trading days from bronze, and compare each day's rows before and after."""
     silver = new_workspace(spark, "silver")

@@ -40,7 +40,9 @@ recorded AS (
 )"""
 
 
-def monitor_source_volumes(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def monitor_source_volumes(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Append this week's counts to the metric log, and return it with the new rows marked."""
     table = monitoring.metric_log(spark, child(new_workspace(spark, "monitoring"), "metrics"))
     earlier = read_input(spark, folder, "volume_metrics")
@@ -139,4 +141,5 @@ WHERE weeks.row_count IS DISTINCT FROM 1
 
 
 def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, folder, "quote_responses"), read_input(spark, folder, "news_collection")
+    responses = read_input(spark, folder, "quote_responses")
+    return responses, read_input(spark, folder, "news_collection")

@@ -49,7 +49,8 @@ QUOTE_REVISION_HISTORY_SQL = """
 WITH daily AS (
     SELECT *, row(open, high, low, close, volume) AS bar FROM quote_history
     WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date, ingest_date ORDER BY bar_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, trade_date, ingest_date ORDER BY bar_id DESC) = 1
 ),
 marked AS (
     SELECT *,
@@ -73,7 +74,8 @@ GROUP BY symbol, trade_date, version, open, high, low, close, volume
 def symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Which symbols are up to date, behind or never quoted, counting bars not yet loaded."""
     unloaded = silver_quotes(read_input(spark, folder, "quote_files"))
-    bars = read_input(spark, folder, "quote_history").unionByName(unloaded, allowMissingColumns=True)
+    history = read_input(spark, folder, "quote_history")
+    bars = history.unionByName(unloaded, allowMissingColumns=True)
     return quote_quality.symbol_freshness(bars, read_input(spark, folder, "watchlist"))
 
 

@@ -29,7 +29,8 @@ def extraction_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents each scrape would remove from and insert into its site's collection."""
-    return scraping.load_audit(_scrapes(spark, folder), read_input(spark, folder, "news_collection"))
+    collection = read_input(spark, folder, "news_collection")
+    return scraping.load_audit(_scrapes(spark, folder), collection)
 
 
 def scraper_layout_alerts(spark: SparkSession, folder: str) -> DataFrame:

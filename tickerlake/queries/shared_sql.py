@@ -26,7 +26,8 @@ classified AS (
 LANDED = f"""
 {CLASSIFIED},
 landed AS (
-    SELECT 'stock_data/symbol=' || symbol || '/' || symbol || '_' || ingest_date || '.json' AS path, *
+    SELECT *,
+        'stock_data/symbol=' || symbol || '/' || symbol || '_' || ingest_date || '.json' AS path
     FROM classified
     WHERE admitted
     QUALIFY row_number() OVER (
@@ -64,7 +65,8 @@ def mentions_of(titled: str) -> str:
     return f"""
 mentions AS (
     SELECT * FROM (
-        SELECT *, unnest(list_distinct(regexp_extract_all(title, '[A-Za-z0-9]+'))) || '.SA' AS symbol
+        SELECT *,
+            unnest(list_distinct(regexp_extract_all(title, '[A-Za-z0-9]+'))) || '.SA' AS symbol
         FROM {titled}
     ) WHERE symbol IN (SELECT symbol FROM watchlist)
 )"""

@@ -32,7 +32,8 @@ days AS (
     SELECT symbol, ingest_date, count(*) AS attempts, count(*) FILTER (NOT admitted) AS rejected
     FROM classified GROUP BY symbol, ingest_date
 )
-SELECT days.*, response_id, status, series_days FROM days LEFT JOIN landed USING (symbol, ingest_date)
+SELECT days.*, response_id, status, series_days
+FROM days LEFT JOIN landed USING (symbol, ingest_date)
 """
 
 

@@ -38,6 +38,7 @@ def landed_quotes(spark: SparkSession, location: str) -> Table:
         Partitioning.by_value("ingest_date"),
         keys=("ingest_date", "path"),
         format="json",
+        compression="lz4",
     )
 
 
@@ -105,7 +106,9 @@ class Bronze:
 
 def _whole_files(spark: SparkSession, folder: str, path_depth: int) -> DataFrame:
     """Every JSON file below ``folder``, named by the last ``path_depth`` parts of its path."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    files = spark.read.text(
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+    )
     uri_tail = F.substring_index("_metadata.file_path", "/", -path_depth)
     # url_decode reads form data, in which a plus sign stands for a space.
     path = F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B")))

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file is there."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isFile(path)
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is none."""
     filesystem, path = resolve(spark, location)

@@ -1,11 +1,9 @@
 """Readers for the input tables: captures, raw files, stored silver, metrics and the watchlist."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
-from tickerlake.sources.filesystem import child
+from tickerlake.sources.filesystem import child, is_file
 
 INPUT_SCHEMAS = {
     "quote_responses": schemas.QUOTE_RESPONSES,
@@ -22,7 +20,7 @@ INPUT_SCHEMAS = {
 # Tables whose rows hold a whole JSON or HTML document.
 _DOCUMENT_TABLES = frozenset({"quote_responses", "quote_files", "listing_pages", "news_files"})
 
-_BYTES_PER_CORE_AND_BATCH = 128 << 20
+_BYTES_PER_CORE = 128 << 20
 
 
 def input_location(folder: str, name: str) -> str:
@@ -50,11 +48,16 @@ def read_table(
 
 def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet files at ``location`` as they arrive, in batches sized to the cluster."""
-    batch_bytes = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    # The file source insists on a folder unless it is given a pattern, which may match one file.
-    pattern = re.sub(r"(\w)/*\Z", r"[\1]", location)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    if is_file(spark, location):
+        # The file source insists on a folder or a pattern, but a pattern may match a single file.
+        location = f"{location[:-1]}[{location[-1]}]"
+    return (
+        spark.readStream.schema(INPUT_SCHEMAS[name])
+        .option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        # By default, a file is ignored if it is dated a week before the newest one.
+        .option("maxFileAge", "36500d")
+        .parquet(location)
+    )
 
 
 def _use_idle_cores(documents: DataFrame) -> DataFrame:

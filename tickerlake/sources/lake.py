@@ -7,19 +7,21 @@ from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Partitioning
 from tickerlake.sources.table import Table
 
-_BY_PARTITION_DAY = Partitioning.by_value("partition_day")
+# A day is written as a date, which sorts faster than text, and read back as text.
+BY_TRADING_DAY = Partitioning.by_day("trade_date")
+BY_COLLECTION_DAY = Partitioning.by_utc_day("collected_at")
 
 
 def silver_quotes(spark: SparkSession, silver: str, table_format: str = "parquet") -> Table:
     """One row per bar and snapshot, partitioned by trading day."""
     schema = f"{schemas.BAR}, partition_day string"
-    return Table(spark, child(silver, "quotes"), schema, _BY_PARTITION_DAY, format=table_format)
+    return Table(spark, child(silver, "quotes"), schema, BY_TRADING_DAY, format=table_format)
 
 
 def silver_news(spark: SparkSession, silver: str, table_format: str = "parquet") -> Table:
     """One row per document and export, partitioned by collection day."""
     schema = f"{schemas.NEWS}, partition_day string"
-    return Table(spark, child(silver, "news"), schema, _BY_PARTITION_DAY, format=table_format)
+    return Table(spark, child(silver, "news"), schema, BY_COLLECTION_DAY, format=table_format)
 
 
 def gold_weekly_quotes(spark: SparkSession, gold: str, table_format: str = "parquet") -> Table:

@@ -23,6 +23,11 @@ class Partitioning:
         """One partition per value of a column, such as a day or a load number."""
         return cls(column, (column,), lambda value: value)
 
+    @classmethod
+    def by_day(cls, date_column: str) -> "Partitioning":
+        """One partition per day of a date column, which also stays in the files."""
+        return cls("partition_day", (date_column,), lambda day: day)
+
     @classmethod
     def by_month(cls, date_column: str) -> "Partitioning":
         """One partition per month of a date column, named by its first day."""

@@ -20,13 +20,15 @@ Edit = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FORMAT_OPTIONS = {
+_FILE_FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
     "json": {
         "mode": "FAILFAST",
         "ignoreNullFields": "false",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    }
+    },
 }
 
 
@@ -44,13 +46,14 @@ class Table:
     partitioning: Partitioning | None = None
     keys: tuple[str, ...] = ()
     format: str = "parquet"
+    compression: str | None = None
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
         rows = self._load(self.location, self.format)
         if note := self._unpublished():
             rows = rows.where(~self._within(note["partitions"])).unionByName(self._staged_rows())
-        return rows.where(self._within(partitions)).select(self._no_rows.columns)
+        return self._conform(rows.where(self._within(partitions)))
 
     def read_existing(self) -> DataFrame:
         """All rows, for a job to which this table is an input: a table never written raises."""
@@ -105,7 +108,7 @@ class Table:
         Only the partitions that gain or lose a row are rewritten. ``rows`` is read several
         times, so it should be cheap to compute.
         """
-        rows = rows.select(self._no_rows.columns)
+        rows = self._conform(rows)
         affected = rows
         if self.partitioning and not set(self.partitioning.sources) <= set(self.keys):
             affected = rows.unionByName(self._join_on_keys(self.read(), rows, "left_semi"))
@@ -114,13 +117,14 @@ class Table:
             self.partitions_of(affected),
         )
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._no_rows.columns).to(self._no_rows.schema)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's columns and types, and its partition column."""
-        fields = self._no_rows.schema
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+        """``rows`` as they are stored: with the table's columns and its partition column."""
         if self.partitioning is None:
-            return rows
-        return rows.withColumn(self.partitioning.name, self.partitioning.value())
+            return self._conform(rows)
+        return self._conform(rows).withColumn(self.partitioning.name, self.partitioning.value())
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         """Rebalancing gives each partition few files, and splits a large one over many tasks."""
@@ -130,7 +134,9 @@ class Table:
             writer = rows.hint("rebalance", name).write.partitionBy(name)
         else:
             writer = rows.write
-        options = _FORMAT_OPTIONS.get(self.format, {})
+        if self.compression:
+            writer.option("compression", self.compression)
+        options = _FILE_FORMAT_OPTIONS.get(self.format, {})
         return writer.format(self.format).mode(mode).options(path=self.location, **options)
 
     def _replace_all(self, rows: DataFrame) -> None:
@@ -178,15 +184,18 @@ class Table:
     def _staged_rows(self) -> DataFrame:
         return self._load(self._staging("rows"), "parquet")
 
-    def _load(self, location: str, file_format: str) -> DataFrame:
+    def _load(self, location: str, table_format: str) -> DataFrame:
         no_rows = self._arrange(self._no_rows)
         if not filesystem.exists(self.spark, location):
             return no_rows
-        reader = self.spark.read.format(file_format).schema(no_rows.schema)
+        reader = self.spark.read.format(table_format)
+        # Formats with a log of their own know their schema and refuse to be given one.
+        if table_format in _FILE_FORMAT_OPTIONS:
+            reader.schema(no_rows.schema).options(**_FILE_FORMAT_OPTIONS[table_format])
         # By default Spark starts one task per partition folder merely to list its files.
         cores = self.spark.sparkContext.defaultParallelism
         with default_setting(self.spark, _LISTING_TASKS, str(cores)):
-            return reader.options(**_FORMAT_OPTIONS.get(file_format, {})).load(location)
+            return reader.load(location)
 
     @cached_property
     def _no_rows(self) -> DataFrame:

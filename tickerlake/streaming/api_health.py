@@ -35,8 +35,8 @@ class ApiHealthStream:
             "window_start timestamp, requests bigint, errors bigint, no_data bigint, "
             "failure_rate double, alert boolean"
         )
-        by_month = Partitioning.by_utc_month("window_start")
-        return Table(self.spark, child(self.location, "windows"), schema, by_month, ("window_start",))
+        by_month, keys = Partitioning.by_utc_month("window_start"), ("window_start",)
+        return Table(self.spark, child(self.location, "windows"), schema, by_month, keys)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of quote responses."""

@@ -5,6 +5,7 @@ comes later. These jobs store what has arrived instead, and work out again only
 that a batch can affect.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -151,19 +152,19 @@ class NextQuoteStream:
         pairs, quotes = self.table, self.quotes
         new_quotes = events.dropna(subset=["response_id"]).select(*_QUOTE_COLUMNS).distinct()
         quotes.upsert(new_quotes)
-        reopened = pairs.read(_days_in_reach(quotes.partitions_of(new_quotes), -self.patience)).join(
-            new_quotes.select("symbol").distinct(), "symbol", "semi"
-        )
-        sightings = (
-            events.dropna(subset=["page_id"]).unionByName(reopened).select(*_SIGHTING_COLUMNS)
-        )
-        candidates = quotes.read(_days_in_reach(pairs.partitions_of(sightings), self.patience))
+        reach = timedelta(days=math.ceil(self.patience / timedelta(days=1)))
+
+        quoted_symbols = materialize(new_quotes.select("symbol").distinct())
+        waiting = pairs.read(_days_around(quotes.partitions_of(new_quotes), before=reach))
+        reopened = waiting.join(quoted_symbols, "symbol", "semi")
+        new_sightings = events.dropna(subset=["page_id"])
+        sightings = new_sightings.unionByName(reopened).select(*_SIGHTING_COLUMNS)
+        candidates = quotes.read(_days_around(pairs.partitions_of(sightings), after=reach))
         pairs.upsert(materialize(with_next_quote(sightings.distinct(), candidates, self.patience)))
 
 
-def _days_in_reach(days: list[str], reach: timedelta) -> list[str]:
-    """The days that lie between any instant of ``days`` and that instant plus ``reach``."""
-    whole_days = timedelta(days=-(-abs(reach) // timedelta(days=1)))
-    before, after = (whole_days, timedelta(0)) if reach < timedelta(0) else (timedelta(0), whole_days)
+def _days_around(
+    days: list[str], before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+) -> list[str]:
     spans = (day_partitions(day - before, day + after) for day in map(date.fromisoformat, days))
     return sorted({day for span in spans for day in span})

@@ -70,8 +70,8 @@ class SightingStream:
             "source string, link string, first_seen timestamp, last_seen timestamp, "
             "page_count bigint, best_position int, latest_title string"
         )
-        by_month = Partitioning.by_utc_month("first_seen")
-        return Table(self.spark, child(self.location, "links"), schema, by_month, ("source", "link"))
+        by_month, keys = Partitioning.by_utc_month("first_seen"), ("source", "link")
+        return Table(self.spark, child(self.location, "links"), schema, by_month, keys)
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of listing pages."""

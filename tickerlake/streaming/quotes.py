@@ -13,6 +13,7 @@ from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.quotes import BAR_KEY, LOAD_ORDER, has_bar_key, silver_quotes
 from tickerlake.operators.responses import ARRIVAL_ORDER, classify
 from tickerlake.sources.filesystem import child
+from tickerlake.sources.lake import BY_TRADING_DAY
 from tickerlake.sources.partitioning import Partitioning
 from tickerlake.sources.table import Table
 from tickerlake.streaming.runner import start, start_batches
@@ -32,13 +33,13 @@ class SilverQuoteStream:
     def table(self) -> Table:
         """Silver quotes, with the ``path`` of the snapshot that each bar came from."""
         schema = f"path string, {schemas.BAR}, partition_day string"
-        by_day = Partitioning.by_value("partition_day")
-        return Table(self.spark, child(self.location, "quotes"), schema, by_day)
+        return Table(self.spark, child(self.location, "quotes"), schema, BY_TRADING_DAY)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw quote files."""
-        bars = silver_quotes(files, "path").hint("rebalance", "partition_day")
-        writer = bars.writeStream.format("parquet").partitionBy("partition_day")
+        day = BY_TRADING_DAY.name
+        bars = silver_quotes(files, "path").withColumn(day, BY_TRADING_DAY.value())
+        writer = bars.hint("rebalance", day).writeStream.format("parquet").partitionBy(day)
         return start(self.spark, writer.option("path", self.table.location), self.location, every)
 
     def read(self) -> DataFrame:
