@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,13 @@ def news_file(prefix: str, ingested: str, content: str) -> dict:
     return raw_file(f"news_data/{prefix}_news_{ingested}.json", ingested, content)
 
 
+def write_files(root: Path, *files: dict) -> None:
+    for file in files:
+        path = root / file["path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"].encode())
+
+
 def document(number: int, collected: object, **fields: object) -> dict:
     return {
         "_id": {"$oid": f"{number:024x}"},

@@ -1,7 +1,11 @@
 """The command line, from an empty folder to gold."""
 
+import json
+
 import pytest
 
+from tests.builders import at, document, news_file, payload, quote_file, raw_bar, write_files
+from tests.compare import values
 from tickerlake.cli import build_parser, main
 from tickerlake.commands import COMMANDS
 
@@ -12,7 +16,9 @@ def test_a_first_day_from_pages_and_responses_to_gold_and_metrics(spark, small_i
     main(["refresh-news", f"--pages={small_inputs}/listing_pages.parquet", collection])
     main(["daily-elt", responses, collection, f"--lake={tmp_path}/lake", "--day=2026-01-11"])
     metrics = f"--metrics={tmp_path}/metrics"
-    main(["monitor-volumes", responses, collection, metrics, "--run-date=2026-01-11"])
+    report = f"--report={tmp_path}/report"
+    main(["monitor-volumes", responses, collection, metrics, report, "--run-date=2026-01-11"])
+    assert not spark.read.parquet(f"{tmp_path}/report/failed_probes").isEmpty()
 
     documents = spark.read.parquet(f"{tmp_path}/collection").count()
     days = spark.read.parquet(f"{tmp_path}/lake/gold/daily_news")
@@ -22,6 +28,37 @@ def test_a_first_day_from_pages_and_responses_to_gold_and_metrics(spark, small_i
     assert not spark.read.parquet(f"{tmp_path}/lake/gold/weekly_quotes").isEmpty()
 
 
+def test_incremental_commands_agree_with_a_full_rebuild(spark, tmp_path):
+    for ingested, close in (("2026-01-05", "2"), ("2026-01-06", "4")):
+        body = payload("A", {"2026-01-02": raw_bar(close)})
+        export = json.dumps([document(1, f"{ingested}T00:00:00Z")])
+        files = quote_file("A", ingested, body), news_file("a", ingested, export)
+        write_files(tmp_path / "old", *files)
+
+    def run(command, *flags, **folders):
+        main([command, *flags, *(f"--{key}={tmp_path}/{name}" for key, name in folders.items())])
+
+    def stored(name, *columns):
+        return values(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
+    run("validate-bronze", bronze="old", quarantine="quarantine")
+    run("compact-bronze", bronze="old", store="packed")
+    run("import-bronze", "--layout=packed", source="packed", bronze="bronze")
+    run("bronze-to-gold", bronze="bronze", silver="silver", gold="gold")
+    run("add-to-gold", "--since=2026-01-06", bronze="bronze", gold="added")
+    run("add-to-gold", bronze="bronze", gold="added")
+    run("backfill", "--first-day=2026-01-01", "--last-day=2026-01-02", bronze="bronze", silver="s")
+    run("merge-quotes", bronze="bronze", table="current", unkeyed="unkeyed")
+    run("merge-articles", bronze="bronze", register="register")
+
+    for gold in ("gold", "added"):
+        assert stored(f"{gold}/weekly_quotes", "avg_close", "total_volume") == [(3.0, 200)]
+    assert stored("s/quotes", "close") == stored("silver/quotes", "close") == [(2.0,), (4.0,)]
+    assert stored("current", "close") == [(4.0,)]
+    assert stored("register", "first_seen", "last_seen") == [(at("2026-01-05"), at("2026-01-06"))]
+    assert stored("quarantine", "path") == []
+
+
 def test_exporting_a_collection_that_is_not_there_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["export-news", f"--collection={tmp_path}/absent", f"--bronze={tmp_path}/bronze"])

@@ -154,7 +154,7 @@ def test_strict_monitoring_records_nothing_if_a_probe_failed(tmp_path, sources):
 
 def test_upserting_the_same_run_again_changes_no_count(tmp_path, sources):
     location = str(tmp_path / "metrics")
-    assert monitoring.upsert_volumes(*sources, location, SUNDAY).count() == 2
+    assert monitoring.upsert_volumes(*sources, location, SUNDAY).metrics.count() == 2
     written = data_files(location)
-    assert monitoring.upsert_volumes(*sources, location, SUNDAY).isEmpty()
+    assert monitoring.upsert_volumes(*sources, location, SUNDAY).metrics.isEmpty()
     assert data_files(location) == written

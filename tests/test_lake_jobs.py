@@ -16,6 +16,7 @@ from tests.builders import (
     quote_file,
     raw_bar,
     response,
+    write_files,
 )
 from tests.compare import assert_same_rows, records, values
 from tests.stops import data_files, stop_at, stop_while_publishing
@@ -56,10 +57,7 @@ DAYS = [("2025-10-15", "Mercados", 2), ("2025-10-16", "Mercados", 2), (None, Non
 
 @pytest.fixture
 def folders(tmp_path):
-    for file in FILES:
-        path = tmp_path / "files" / file["path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["content"].encode())
+    write_files(tmp_path / "files", *FILES)
     return Bronze.under(str(tmp_path / "files"), Layout.FILES)
 
 
@@ -127,6 +125,15 @@ def test_bad_bronze_fails_the_rebuild_before_any_write(spark, tmp_path, small_in
     assert not (tmp_path / "out").exists()
 
 
+def test_a_read_that_fails_later_leaves_the_old_silver(spark, tmp_path, folders):
+    files = folders.quote_files(spark)
+    rebuild.build_silver_quotes(files, str(tmp_path / "silver"))
+    failing = files.where(F.assert_true(F.col("content") != NOTICE, "lost block").isNull())
+    with pytest.raises(Exception, match="lost block"):
+        rebuild.build_silver_quotes(failing, str(tmp_path / "silver"))
+    assert spark.read.parquet(str(tmp_path / "silver/quotes")).count() == 6
+
+
 def test_landing_replaces_only_its_own_symbol_days(spark, tmp_path, caplog):
     bronze = Bronze.under(str(tmp_path))
     first, second = payload("A", FIRST_SERIES), payload("A", SECOND_SERIES)

@@ -57,6 +57,13 @@ def test_a_row_that_moves_leaves_its_old_partition(spark, table):
     assert contents(table) == [("a", MARCH, 1), *START[1:3], (None, MARCH, 4)]
 
 
+def test_inserting_skips_stored_keys_and_rewrites_nothing(spark, table):
+    before = data_files(table.location)
+    table.insert_missing(rows(spark, *START, *[("d", FEBRUARY, 5)] * 2))
+    assert [amount for *_, amount in contents(table)] == [1, 2, 3, 5, 4]
+    assert before < data_files(table.location)
+
+
 def test_a_failing_edit_changes_nothing(table):
     with pytest.raises(Exception, match="bad edit"):
         table.rewrite(lambda stored: stored.where(F.raise_error("bad edit").isNull()))

@@ -1,6 +1,7 @@
 """The jobs as commands that take only locations and plain values.
 
-Each parameter after ``spark`` becomes an option of the command line.
+Each parameter after ``spark`` becomes an option of the command line. Jobs log a summary of the
+input that they could not use; given a ``report`` folder, they write all of it there.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,7 @@ from tickerlake.plans import (
 from tickerlake.plans.collection import collection_table, refresh_collection
 from tickerlake.queries.catalog import all_queries
 from tickerlake.sources.bronze import Bronze, Layout
+from tickerlake.sources.filesystem import child
 from tickerlake.sources.inputs import read_input, read_table, stream_input
 from tickerlake.streaming.api_health import ApiHealthStream
 from tickerlake.streaming.landing import QuoteLandingStream
@@ -53,15 +55,21 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def refresh_news(spark: SparkSession, pages: str, collection: str) -> None:
+def refresh_news(
+    spark: SparkSession, pages: str, collection: str, report: str | None = None
+) -> None:
     """Replace each site's documents with the headlines on its last usable page."""
-    refresh_collection(read_table(spark, pages, "listing_pages"), collection)
+    run = refresh_collection(read_table(spark, pages, "listing_pages"), collection)
+    _report(report, rejected_cards=run.rejected_cards, pages_without_cards=run.pages_without_cards)
 
 
 @command
-def land_quotes(spark: SparkSession, responses: str, bronze: str) -> None:
+def land_quotes(
+    spark: SparkSession, responses: str, bronze: str, report: str | None = None
+) -> None:
     """Land captured API answers in bronze, one snapshot per symbol and day."""
-    landing.land_quotes(_responses(spark, responses), Bronze.under(bronze).quotes)
+    run = landing.land_quotes(_responses(spark, responses), Bronze.under(bronze).quotes)
+    _report(report, skipped_responses=run.skipped)
 
 
 @command
@@ -114,10 +122,12 @@ def monitor_volumes(
     run_date: date,
     strict: bool = False,
     upsert: bool = False,
+    report: str | None = None,
 ) -> None:
     """Count what each source offers, and append or upsert the counts."""
+    inputs = _responses(spark, responses), _collection(spark, collection)
     record = monitoring.upsert_volumes if upsert else monitoring.append_volumes
-    record(_responses(spark, responses), _collection(spark, collection), metrics, run_date, strict)
+    _report(report, failed_probes=record(*inputs, metrics, run_date, strict).failed_probes)
 
 
 @command
@@ -232,6 +242,12 @@ def _collection(spark: SparkSession, location: str) -> DataFrame:
     return collection_table(spark, location).read_existing()
 
 
+def _report(location: str | None, **tables: DataFrame) -> None:
+    if location:
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(child(location, name))
+
+
 def _ingested_since(rows: DataFrame, day: date | None) -> DataFrame:
     return rows.where(F.col("ingest_date") >= day) if day else rows
 

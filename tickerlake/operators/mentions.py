@@ -176,6 +176,7 @@ def sentiment_index(news: DataFrame, watchlist: DataFrame, days: int = 7) -> Dat
 
 def co_mention_rank(news: DataFrame, watchlist: DataFrame) -> DataFrame:
     """How central each symbol is among those that articles name together, by PageRank."""
+    # An article has one title, so its list of symbols is no longer than a row of the input.
     named_together = (
         article_mentions(news, watchlist)
         .groupBy("link")

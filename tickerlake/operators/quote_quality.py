@@ -56,7 +56,8 @@ def market_calendar(bars: DataFrame) -> DataFrame:
             F.get(days, index + 1).alias("next_day"),
         )
 
-    in_order = bars.agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+    dates = bars.select("trade_date").distinct()
+    in_order = dates.agg(F.sort_array(F.collect_list("trade_date")).alias("days"))
     return F.broadcast(in_order.select(F.inline(F.transform(days, describe))))
 
 

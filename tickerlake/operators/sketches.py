@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size, which each task builds before the shuffle."""
+"""Estimates from summaries of bounded size.
+
+Where there are few groups, sketches are merged in two steps, by shard and then by group. In one
+step, a single task would have to take in a sketch from every task of the cluster.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -16,7 +20,8 @@ _HLL_BITS = 13
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 5000
 # A frequent-items sketch of this size miscounts by under 0.05% of all occurrences.
-_TRACKED_TERMS = 10_000
+_TRACKED_TERMS = 6000
+_SHARDS = 256
 
 
 def link_sketches(news: DataFrame) -> DataFrame:
@@ -50,7 +55,9 @@ def volume_quantiles(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("volume", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         with_sector(current_bars(history, "volume").dropna(subset=["volume"]), watchlist)
-        .groupBy("sector", month_start("trade_date").alias("month"))
+        .withColumn("month", month_start("trade_date"))
+        .repartition("sector", "month", F.pmod(F.xxhash64("symbol"), F.lit(_SHARDS)))
+        .groupBy("sector", "month")
         .agg(
             F.count("*").alias("bar_count"),
             *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
@@ -66,14 +73,18 @@ def frequent_terms(news: DataFrame, share: float = 0.01) -> DataFrame:
     cut = 0.9 * share
     most_above_cut = int(1 / cut) + 1
     tracked = max(_TRACKED_TERMS, 50 * most_above_cut)
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(most_above_cut), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most_above_cut))
     return (
         news.select("news_id", "category", "title")
         .dropna(subset=["category", "title"])
         .distinct()
         .select("category", F.explode(terms("title")).alias("term"))
+        .groupBy("category", _shard_of_task())
+        .agg(sketch.alias("sketch"), F.count("*").alias("terms"))
         .groupBy("category")
-        .agg(top.alias("top"), F.count("*").alias("total_terms"))
+        .agg(top.alias("top"), F.sum("terms").alias("total_terms"))
         .select("category", F.inline("top").alias("term", "approx_count"), "total_terms")
         .where(F.col("approx_count") >= cut * F.col("total_terms"))
     )
@@ -81,22 +92,37 @@ def frequent_terms(news: DataFrame, share: float = 0.01) -> DataFrame:
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and roughly the distinct values of every column, in one scan per table."""
+    profiles = (
+        _profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile(rows: DataFrame) -> DataFrame:
+    def summarise(name: str) -> Column:
+        nulls = F.count_if(F.col(name).isNull()).alias("nulls")
+        return F.struct(F.count("*").alias("rows"), nulls, _distinct_sketch(name).alias("sketch"))
 
-    def profile(name: str) -> Column:
+    def merge(name: str) -> Column:
+        shard = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            F.sum(shard["rows"]).alias("row_count"),
+            F.sum(shard["nulls"]).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(shard["sketch"])).alias("approx_distinct"),
         )
 
-    profiles = (
-        rows.agg(F.array(*map(profile, rows.columns)).alias("columns")).select(
-            F.lit(table_name).alias("table_name"), F.inline("columns")
-        )
-        for table_name, rows in tables.items()
+    return (
+        rows.groupBy(_shard_of_task())
+        .agg(*(summarise(name).alias(name) for name in rows.columns))
+        .agg(F.array(*map(merge, rows.columns)).alias("columns"))
+        .select(F.inline("columns"))
+        .fillna(0)
     )
-    return reduce(DataFrame.unionByName, profiles)
+
+
+def _shard_of_task() -> Column:
+    return (F.spark_partition_id() % _SHARDS).alias("_shard")
 
 
 def _distinct_sketch(name: str) -> Column:

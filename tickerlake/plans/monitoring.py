@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +79,15 @@ def append_volumes(
 
 def upsert_volumes(
     responses: DataFrame, collection: DataFrame, location: str, run_date: date, strict: bool = False
-) -> DataFrame:
-    """Record both sources' counts so that a rerun replaces them, and return those that changed.
+) -> Measurement:
+    """Record both sources' counts so that a rerun replaces them.
 
-    A symbol whose probe failed keeps whatever an earlier attempt recorded.
+    The metrics that are returned are those that changed, each with its ``action``. A symbol whose
+    probe failed keeps whatever an earlier attempt recorded.
     """
     table = current_metrics(responses.sparkSession, location)
-    measured = measure_volumes(responses, collection, run_date, strict).metrics
+    run = measure_volumes(responses, collection, run_date, strict)
     stored = table.read().where(F.col("reference_date") == run_date)
-    changes = materialize(changed_rows(stored, measured, table.keys, lambda _, new: new))
+    changes = materialize(changed_rows(stored, run.metrics, table.keys, lambda _, new: new))
     table.upsert(changes)
-    return changes
+    return replace(run, metrics=changes)

@@ -4,6 +4,7 @@ Every table is overwritten from the layer below it, so a run that stopped anywhe
 again.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +20,8 @@ from tickerlake.sources.bronze import Bronze
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Gold:
@@ -58,10 +61,12 @@ def bronze_to_gold(
 ) -> Gold:
     """Rebuild all four tables. Gold is built from the written silver, so bronze is parsed once.
 
-    Both feeds are opened first: if either is missing or unreadable, nothing is written.
+    A row of each feed is read first: if either is missing or unreadable, nothing is written.
     """
     files, documents = bronze.quote_files(spark), bronze.news_documents(spark)
-    bronze.check_readable(spark)
+    for location, rows in ((bronze.quotes, files), (bronze.news, documents)):
+        if rows.isEmpty():
+            log.warning("The bronze at %s is empty.", location)
 
     def quote_tables() -> DataFrame:
         bars = build_silver_quotes(files, silver, table_format)

@@ -61,8 +61,8 @@ def upsert_volume_metrics(spark: SparkSession, folder: str, run_date: date = RUN
     """Merge this week's counts into a table with one count per date, source and subject."""
     table = monitoring.current_metrics(spark, child(new_workspace(spark, "monitoring"), "metrics"))
     table.overwrite(volumes.one_count_per_run(read_input(spark, folder, "volume_metrics")))
-    changes = monitoring.upsert_volumes(*_sources(spark, folder), table.location, run_date)
-    return with_actions(table.read(), changes, table.keys)
+    run = monitoring.upsert_volumes(*_sources(spark, folder), table.location, run_date)
+    return with_actions(table.read(), run.metrics, table.keys)
 
 
 UPSERT_VOLUME_METRICS_SQL = f"""

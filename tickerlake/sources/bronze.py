@@ -94,15 +94,6 @@ class Bronze:
             return landed_news(spark, self.news).read_existing()
         return unpack_exports(self.news_files(spark), "ingest_date")
 
-    def check_readable(self, spark: SparkSession) -> None:
-        """Raise unless a first record of each feed can be read, if it has any."""
-        for location in (self.quotes, self.news):
-            reader = spark.read.option("recursiveFileLookup", True)
-            if self.layout == Layout.PACKED:
-                reader.schema("path string").parquet(location).first()
-            else:
-                reader.text(location).first()
-
 
 def _whole_files(spark: SparkSession, folder: str, path_depth: int) -> DataFrame:
     """Every JSON file below ``folder``, named by the last ``path_depth`` parts of its path."""

@@ -83,6 +83,16 @@ class Table:
         self._finish_stopped_rewrite()
         self._writer(rows, "append").save()
 
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append the distinct rows whose keys are not stored yet, rewriting nothing.
+
+        Rows with equal keys must be equal. ``rows`` is read twice.
+        """
+        rows = self._conform(rows)
+        self._finish_stopped_rewrite()
+        stored = self.read(self.partitions_of(rows))
+        self._writer(self._join_on_keys(rows.distinct(), stored, "left_anti"), "append").save()
+
     def rewrite(self, edit: Edit, partitions: Partitions = None) -> None:
         """Replace the rows of ``partitions`` with ``edit(those rows)``, which must stay in them.
 
@@ -207,6 +217,6 @@ class Table:
         value = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(""))
         return value.isin([partition or "" for partition in partitions])
 
-    def _join_on_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        return stored.alias("stored").join(rows.alias("new"), reduce(and_, same_key), how)
+    def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in self.keys]
+        return rows.alias("rows").join(others.alias("others"), reduce(and_, same_key), how)

@@ -68,8 +68,8 @@ class QuoteLandingStream:
         run_together(
             self.spark,
             lambda: self._land(as_snapshots(answers.where("admitted"))),
-            lambda: self.rejected.upsert(answers.where(~F.col("admitted")).distinct()),
-            lambda: self.receipts.upsert(answers.drop("body").distinct()),
+            lambda: self.rejected.insert_missing(answers.where(~F.col("admitted"))),
+            lambda: self.receipts.insert_missing(answers),
         )
 
     def _land(self, arrived: DataFrame) -> None:
@@ -83,5 +83,4 @@ class QuoteLandingStream:
 
     def _response_table(self, name: str, schema: str) -> Table:
         by_day = Partitioning.by_value("ingest_date")
-        keys = ("ingest_date", "response_id")
-        return Table(self.spark, child(self.location, name), schema, by_day, keys)
+        return Table(self.spark, child(self.location, name), schema, by_day, ("response_id",))

@@ -52,7 +52,7 @@ class MentionBurstStream:
         """Every document that has arrived, once per symbol that it names."""
         schema = "symbol string, news_id string, collected_at timestamp, link string"
         by_month = Partitioning.by_utc_month("collected_at")
-        keys = ("symbol", "news_id", "collected_at")
+        keys = ("symbol", "news_id")
         return Table(self.spark, child(self.location, "mentions"), schema, by_month, keys)
 
     def start(
@@ -68,7 +68,7 @@ class MentionBurstStream:
         return self.table.read()
 
     def _store(self, arrived: DataFrame) -> None:
-        self.mentions.upsert(arrived.distinct())
+        self.mentions.insert_missing(arrived)
         spans = materialize(self._spans_to_redo(arrived))
         first_day, last_day = spans.agg(utc_day(F.min("since")), utc_day(F.max("until"))).first()
         if first_day is None:
@@ -129,7 +129,7 @@ class NextQuoteStream:
         """Every good answer that has arrived, without its body."""
         schema = "symbol string, response_id bigint, quoted_at timestamp"
         by_day = Partitioning.by_utc_day("quoted_at")
-        return Table(self.spark, child(self.location, "quotes"), schema, by_day, _QUOTE_COLUMNS)
+        return Table(self.spark, child(self.location, "quotes"), schema, by_day, ("response_id",))
 
     def start(
         self, pages: DataFrame, responses: DataFrame, watchlist: DataFrame, every: str | None = None
@@ -150,8 +150,8 @@ class NextQuoteStream:
 
     def _store(self, events: DataFrame) -> None:
         pairs, quotes = self.table, self.quotes
-        new_quotes = events.dropna(subset=["response_id"]).select(*_QUOTE_COLUMNS).distinct()
-        quotes.upsert(new_quotes)
+        new_quotes = events.dropna(subset=["response_id"]).select(*_QUOTE_COLUMNS)
+        quotes.insert_missing(new_quotes)
         reach = timedelta(days=math.ceil(self.patience / timedelta(days=1)))
 
         quoted_symbols = materialize(new_quotes.select("symbol").distinct())
