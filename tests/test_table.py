@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, frame
 from tests.compare import values
 from tests.stops import data_files, stop_while_publishing
-from tickerlake.session import default_setting, run_together
+from tickerlake.session import default_settings, run_together
 from tickerlake.sources.partitioning import Partitioning, month_partitions
 from tickerlake.sources.scratch import materialize, new_workspace, temporary_scratch
 from tickerlake.sources.table import Table
@@ -64,6 +64,14 @@ def test_inserting_skips_stored_keys_and_rewrites_nothing(spark, table):
     assert before < data_files(table.location)
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, table):
+    new = rows(spark, ("d", FEBRUARY, 5))
+    finished_task = f"{table.location}/_temporary/0/task_202501010000_0001_m_000000"
+    new.write.parquet(f"{finished_task}/partition_month=2025-02-01")
+    table.insert_missing(new)
+    assert [amount for *_, amount in contents(table)] == [1, 2, 3, 5, 4]
+
+
 def test_a_failing_edit_changes_nothing(table):
     with pytest.raises(Exception, match="bad edit"):
         table.rewrite(lambda stored: stored.where(F.raise_error("bad edit").isNull()))
@@ -106,8 +114,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_default_settings_yield_to_the_owner_and_do_not_linger(spark):
-    with default_setting(spark, "spark.sql.shuffle.partitions", "3"):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    with default_setting(spark, "spark.sql.files.maxRecordsPerFile", "3"):
-        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "3"
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "3", unset: "3"}):
+        with default_settings(spark, {unset: "3"}):
+            assert spark.conf.get(chosen) == "8"
+        assert spark.conf.get(unset) == "3"
+    assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "0")

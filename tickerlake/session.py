@@ -1,10 +1,13 @@
-"""Session settings. Every job also gives the same results on a session built elsewhere."""
+"""Building and sharing a session. Every job gives the same results on one built elsewhere."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = Lock()
+_setting_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,16 +39,26 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting inside the block, unless the session's owner has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the SQL ``settings`` that the session's owner has not chosen, for a block.
+
+    They must affect only speed, as other threads see them too. Of overlapping blocks, the last to
+    end takes a setting back.
+    """
+    with _lock:
+        users = _setting_users.setdefault(spark, Counter())
+        ours = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+        users.update(ours)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _lock:
+            users.subtract(ours)
+            for key in ours:
+                if not users[key]:
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,15 +1,16 @@
 """Stored tables: a location with a declared schema, and the ways in which jobs write to it."""
 
 import json
+import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.session import default_setting
+from tickerlake.session import default_settings
 from tickerlake.sources import filesystem
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Partitioning
@@ -18,6 +19,9 @@ from tickerlake.sources.partitioning import Partitioning
 Partitions = Sequence[str | None] | None
 Edit = Callable[[DataFrame], DataFrame]
 
+# A partitioned write pays per file, so it should keep all cores busy even with few bytes.
+PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_FORMAT_OPTIONS = {
@@ -50,7 +54,7 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
-        rows = self._load(self.location, self.format)
+        rows = self._published_rows()
         if note := self._unpublished():
             rows = rows.where(~self._within(note["partitions"])).unionByName(self._staged_rows())
         return self._conform(rows.where(self._within(partitions)))
@@ -81,7 +85,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows in one Spark write, which shows none of them if it fails."""
         self._finish_stopped_rewrite()
-        self._writer(rows, "append").save()
+        # Hadoop commits all task output under the attempt's number, even that of a killed job.
+        attempt = str(random.SystemRandom().randrange(1, 2**31))
+        self._write(rows, "append", **{"mapreduce.job.application.attempt.id": attempt})
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the distinct rows whose keys are not stored yet, rewriting nothing.
@@ -91,7 +97,7 @@ class Table:
         rows = self._conform(rows)
         self._finish_stopped_rewrite()
         stored = self.read(self.partitions_of(rows))
-        self._writer(self._join_on_keys(rows.distinct(), stored, "left_anti"), "append").save()
+        self.append(self._join_on_keys(rows.distinct(), stored, "left_anti"))
 
     def rewrite(self, edit: Edit, partitions: Partitions = None) -> None:
         """Replace the rows of ``partitions`` with ``edit(those rows)``, which must stay in them.
@@ -136,24 +142,24 @@ class Table:
             return self._conform(rows)
         return self._conform(rows).withColumn(self.partitioning.name, self.partitioning.value())
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         """Rebalancing gives each partition few files, and splits a large one over many tasks."""
-        rows = self._arrange(rows)
-        if self.partitioning:
-            name = self.partitioning.name
-            writer = rows.hint("rebalance", name).write.partitionBy(name)
-        else:
-            writer = rows.write
+        options |= _FILE_FORMAT_OPTIONS.get(self.format, {})
         if self.compression:
-            writer.option("compression", self.compression)
-        options = _FILE_FORMAT_OPTIONS.get(self.format, {})
-        return writer.format(self.format).mode(mode).options(path=self.location, **options)
+            options["compression"] = self.compression
+        if self.partitioning is None:
+            self._arrange(rows).write.options(**options).save(self.location, self.format, mode)
+            return
+        name = self.partitioning.name
+        writer = self._arrange(rows).hint("rebalance", name).write.partitionBy(name)
+        with default_settings(self.spark, PARALLEL_WRITES):
+            writer.options(**options).save(self.location, self.format, mode)
 
     def _replace_all(self, rows: DataFrame) -> None:
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save()
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def _publish(self, partitions: Partitions) -> None:
         staged = self._staged_rows()
@@ -192,20 +198,21 @@ class Table:
         return child(self.location.rstrip("/") + "_staging", name)
 
     def _staged_rows(self) -> DataFrame:
-        return self._load(self._staging("rows"), "parquet")
+        schema = self._arrange(self._no_rows).schema
+        return self.spark.read.schema(schema).parquet(self._staging("rows"))
 
-    def _load(self, location: str, table_format: str) -> DataFrame:
+    def _published_rows(self) -> DataFrame:
         no_rows = self._arrange(self._no_rows)
-        if not filesystem.exists(self.spark, location):
+        if not filesystem.exists(self.spark, self.location):
             return no_rows
-        reader = self.spark.read.format(table_format)
+        reader = self.spark.read.format(self.format)
         # Formats with a log of their own know their schema and refuse to be given one.
-        if table_format in _FILE_FORMAT_OPTIONS:
-            reader.schema(no_rows.schema).options(**_FILE_FORMAT_OPTIONS[table_format])
+        if self.format in _FILE_FORMAT_OPTIONS:
+            reader.schema(no_rows.schema).options(**_FILE_FORMAT_OPTIONS[self.format])
         # By default Spark starts one task per partition folder merely to list its files.
         cores = self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS, str(cores)):
-            return reader.load(location)
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.load(self.location)
 
     @cached_property
     def _no_rows(self) -> DataFrame:

@@ -5,17 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickerlake.session import default_setting
+from tickerlake.session import default_settings
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.scratch import materialize, temporary_scratch
+from tickerlake.sources.table import PARALLEL_WRITES
 
-# State that no watermark expires belongs on disk, not on the executors' heaps.
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
-# Lets a small batch of well-compressed documents be parsed by several tasks.
-_SMALL_SPLITS = ("spark.sql.files.openCostInBytes", "128k")
+# A query keeps the settings with which it was started.
+_SETTINGS = {
+    # State that no watermark expires belongs on disk, not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Lets a small batch of well-compressed documents be parsed by several tasks.
+    "spark.sql.files.openCostInBytes": "128k",
+    **PARALLEL_WRITES,
+}
 
 
 def start(
@@ -28,7 +32,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", child(location, "checkpoint"))
-    with default_setting(spark, *_STATE_ON_DISK), default_setting(spark, *_SMALL_SPLITS):
+    with default_settings(spark, _SETTINGS):
         return writer.start()
 
 
