@@ -234,3 +234,11 @@ def test_compaction_notices_a_file_that_was_not_stored(spark, tmp_path, folders,
 def test_compaction_writes_a_file_per_day_for_small_days(spark, tmp_path, inputs):
     stored = maintenance.compact_bronze(spark, Bronze.among_inputs(inputs), str(tmp_path))
     assert len(data_files(tmp_path)) == stored.select("feed", "ingest_date").distinct().count()
+
+
+def test_compaction_packs_one_days_many_files_into_one(spark, tmp_path):
+    notices = [quote_file(f"S{number}", "2026-01-05", NOTICE) for number in range(100)]
+    write_files(tmp_path / "files", *notices, news_file("site", "2026-01-05", "[]"))
+    bronze = Bronze.under(str(tmp_path / "files"), Layout.FILES)
+    assert maintenance.compact_bronze(spark, bronze, str(tmp_path / "store")).count() == 101
+    assert len(data_files(tmp_path / "store")) == 2

@@ -1 +1,5 @@
-"""Transformations: each takes DataFrames and returns a DataFrame."""
+"""Transformations: each takes DataFrames and returns a DataFrame.
+
+Most only build a plan. One that needs a result twice, or iterates, computes it at once and keeps
+it as a scratch table.
+"""

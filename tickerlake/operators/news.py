@@ -12,20 +12,20 @@ from tickerlake.functions.extended_json import (
     wrap_object_id,
 )
 from tickerlake.operators.keyed import group_by_long_text
+from tickerlake.schemas import DOCUMENT_FIELDS
 
 COLLECTION_ORDER = ("collected_at", "news_id")
 
-# The text columns of a news row, and their field names in an exported document.
-_DOCUMENT_FIELDS = {"title": "titulo", "link": "link", "category": "categoria", "source": "fonte"}
-
 
 def as_documents(news: DataFrame) -> DataFrame:
     """News rows in the form in which they are exported."""
-    return news.select(
-        wrap_object_id(F.col("news_id")).alias("_id"),
-        *(F.col(column).alias(field) for column, field in _DOCUMENT_FIELDS.items()),
-        wrap_date(F.col("collected_at")).alias("data_coleta"),
+    wrapped = news.select(*DOCUMENT_FIELDS).withColumns(
+        {
+            "news_id": wrap_object_id(F.col("news_id")),
+            "collected_at": wrap_date(F.col("collected_at")),
+        }
     )
+    return wrapped.withColumnsRenamed(DOCUMENT_FIELDS)
 
 
 def unpack_exports(files: DataFrame, *carried: str) -> DataFrame:
@@ -35,11 +35,12 @@ def unpack_exports(files: DataFrame, *carried: str) -> DataFrame:
 
 def silver_news(documents: DataFrame, *carried: str) -> DataFrame:
     """Exported documents as typed rows. None is dropped; what cannot be read becomes null."""
-    news = documents.select(
-        *carried,
-        unwrap_object_id(F.col("_id")).alias("news_id"),
-        *(F.col(field).alias(column) for column, field in _DOCUMENT_FIELDS.items()),
-        parse_instant(unwrap_date(F.col("data_coleta"))).alias("collected_at"),
+    renamed = (F.col(field).alias(column) for column, field in DOCUMENT_FIELDS.items())
+    news = documents.select(*carried, *renamed).withColumns(
+        {
+            "news_id": unwrap_object_id(F.col("news_id")),
+            "collected_at": parse_instant(unwrap_date(F.col("collected_at"))),
+        }
     )
     return with_partition_day(news)
 

@@ -14,8 +14,8 @@ QUOTE_SOURCE = "api_acoes"
 NEWS_SOURCE = "mongodb_noticias"
 
 UNKNOWN_SITE = "unknown"
-SERIES_KEY = ("source", "subject")
-METRIC_KEY = ("reference_date", *SERIES_KEY)
+SUBJECT_KEY = ("source", "subject")
+METRIC_KEY = ("reference_date", *SUBJECT_KEY)
 
 # Keeps rounding noise from flagging a count that equals a constant baseline.
 _TOLERANCE = 1e-6
@@ -44,6 +44,13 @@ def news_volumes(collection: DataFrame, run_date: date) -> DataFrame:
     return _as_metrics(counts, run_date, NEWS_SOURCE, F.col("site"), F.col("count"))
 
 
+def source_totals(metrics: DataFrame) -> DataFrame:
+    """A run's counts added up over all symbols and over all sites: one row per source."""
+    return metrics.groupBy("reference_date", "source").agg(
+        F.count("*").alias("subjects"), F.sum("record_count").alias("record_count")
+    )
+
+
 def one_count_per_run(metrics: DataFrame) -> DataFrame:
     """Reduce the reruns of a date to the greatest count that they recorded."""
     return metrics.groupBy(*METRIC_KEY).agg(F.max("record_count").alias("record_count"))
@@ -55,11 +62,11 @@ def anomaly_flags(
     """Flag each count that lies more than ``deviations`` from the mean of the runs before it."""
     count = F.col("record_count")
     baseline = (
-        Window.partitionBy(*SERIES_KEY).orderBy("reference_date").rowsBetween(-baseline_runs, -1)
+        Window.partitionBy(*SUBJECT_KEY).orderBy("reference_date").rowsBetween(-baseline_runs, -1)
     )
     runs = F.count("*").over(baseline).cast("int")
     scored = one_count_per_run(metrics).select(
-        *SERIES_KEY,
+        *SUBJECT_KEY,
         "reference_date",
         count,
         runs.alias("baseline_runs"),
@@ -80,13 +87,13 @@ def anomaly_flags(
 def run_gaps(metrics: DataFrame) -> DataFrame:
     """The weeks in which a series has no row or several, up to the table's last week."""
     week_start = F.col("week_start")
-    weeks = metrics.groupBy(*SERIES_KEY, sunday_of("reference_date").alias("week_start")).agg(
+    weeks = metrics.groupBy(*SUBJECT_KEY, sunday_of("reference_date").alias("week_start")).agg(
         F.count("*").alias("row_count"),
         F.min("record_count").alias("min_count"),
         F.max("record_count").alias("max_count"),
     )
     last_week = metrics.agg(sunday_of(F.max("reference_date"))).scalar()
-    next_recorded = F.lead(week_start).over(Window.partitionBy(*SERIES_KEY).orderBy(week_start))
+    next_recorded = F.lead(week_start).over(Window.partitionBy(*SUBJECT_KEY).orderBy(week_start))
     every_week = weeks.withColumn(
         "covers_until", F.coalesce(F.date_sub(next_recorded, 7), last_week)
     ).withColumn(
@@ -100,7 +107,7 @@ def run_gaps(metrics: DataFrame) -> DataFrame:
         .when(F.col("row_count") > 1, "repeated")
     )
     return every_week.where(problem.isNotNull()).select(
-        *SERIES_KEY,
+        *SUBJECT_KEY,
         F.date_add(week_start, F.col("days_later")).alias("week_start"),
         F.when(recorded, F.col("row_count")).otherwise(0).alias("row_count"),
         problem.alias("problem"),

@@ -77,7 +77,13 @@ def compact_bronze(spark: SparkSession, bronze: Bronze, store: str) -> DataFrame
 
 
 def _pack(files: DataFrame, location: str) -> DataFrame:
-    by_day = Partitioning.by_value("ingest_date")
-    table = Table(files.sparkSession, location, schemas.RAW_FILES, by_day, ("ingest_date", "path"))
+    table = Table(
+        files.sparkSession,
+        location,
+        schemas.RAW_FILES,
+        Partitioning.by_value("ingest_date"),
+        keys=("ingest_date", "path"),
+        always_rebalance=True,
+    )
     table.upsert(files)
     return table.read(table.partitions_of(files))

@@ -40,6 +40,20 @@ recorded AS (
 )"""
 
 
+def source_volume_totals(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The records that the quote API and the news collection each offer in all."""
+    run = monitoring.measure_volumes(*_sources(spark, folder), run_date)
+    return volumes.source_totals(run.metrics)
+
+
+SOURCE_VOLUME_TOTALS_SQL = f"""
+WITH {_MEASURED}
+SELECT reference_date, source, count(*) AS subjects, sum(record_count)::BIGINT AS record_count
+FROM measured
+GROUP BY reference_date, source
+"""
+
+
 def monitor_source_volumes(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -13,6 +13,21 @@ BAR_KEYS = {
     "volume": "5. volume",
 }
 
+# Our column names, and those of the document store and of the metrics database.
+DOCUMENT_FIELDS = {
+    "news_id": "_id",
+    "title": "titulo",
+    "link": "link",
+    "category": "categoria",
+    "source": "fonte",
+    "collected_at": "data_coleta",
+}
+METRIC_FIELDS = {
+    "reference_date": "data_referencia",
+    "source": "fonte",
+    "record_count": "volumetria_registros",
+}
+
 PRICE_COLUMNS = ("open", "high", "low", "close")
 VALUE_COLUMNS = (*PRICE_COLUMNS, "volume")
 
@@ -24,6 +39,9 @@ NEWS_DOCUMENT = (
     "_id struct<`$oid`: string>, titulo string, link string, categoria string, fonte string, "
     "data_coleta struct<`$date`: string>"
 )
+STORED_DOCUMENT = (
+    "_id string, titulo string, link string, categoria string, fonte string, data_coleta timestamp"
+)
 
 # Captures: what the fetchers saw. A null http_status means that no answer came.
 QUOTE_RESPONSES = (

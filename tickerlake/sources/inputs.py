@@ -38,11 +38,9 @@ def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_table(spark, input_location(folder, name), name)
 
 
-def read_table(
-    spark: SparkSession, location: str, name: str, table_format: str = "parquet"
-) -> DataFrame:
-    """The data at ``location``, with the declared schema of the input table ``name``."""
-    rows = spark.read.format(table_format).schema(INPUT_SCHEMAS[name]).load(location)
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet at ``location``, with the declared schema of the input table ``name``."""
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
     return _use_idle_cores(rows) if name in _DOCUMENT_TABLES else rows
 
 

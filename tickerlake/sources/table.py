@@ -22,6 +22,7 @@ Edit = Callable[[DataFrame], DataFrame]
 # A partitioned write pays per file, so it should keep all cores busy even with few bytes.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+_FEW_PARTITIONS = 8
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_FORMAT_OPTIONS = {
@@ -51,6 +52,8 @@ class Table:
     keys: tuple[str, ...] = ()
     format: str = "parquet"
     compression: str | None = None
+    # For rows that are read from many small files, and would be written as many again.
+    always_rebalance: bool = False
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
@@ -112,7 +115,7 @@ class Table:
             return
         edited = edit(self.read(partitions))
         if partitions is not None and not any(map(self._has_partition, partitions)):
-            self._replace_partitions(edited)
+            self._replace_partitions(edited, partitions)
             return
         self._arrange(edited).write.mode("overwrite").parquet(self._staging("rows"))
         self._set_note(json.dumps({"partitions": partitions}))
@@ -142,31 +145,38 @@ class Table:
             return self._conform(rows)
         return self._conform(rows).withColumn(self.partitioning.name, self.partitioning.value())
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Rebalancing gives each partition few files, and splits a large one over many tasks."""
+    def _write(
+        self, rows: DataFrame, mode: str, partitions: Partitions = None, **options: str
+    ) -> None:
+        """Rebalancing gives each partition few files, and splits a large one over many tasks.
+
+        Rows known to fall into only a few ``partitions`` make large files without that shuffle.
+        """
         options |= _FILE_FORMAT_OPTIONS.get(self.format, {})
         if self.compression:
             options["compression"] = self.compression
+        rows = self._arrange(rows)
         if self.partitioning is None:
-            self._arrange(rows).write.options(**options).save(self.location, self.format, mode)
+            rows.write.options(**options).save(self.location, self.format, mode)
             return
         name = self.partitioning.name
-        writer = self._arrange(rows).hint("rebalance", name).write.partitionBy(name)
+        if self.always_rebalance or partitions is None or len(partitions) > _FEW_PARTITIONS:
+            rows = rows.hint("rebalance", name)
         with default_settings(self.spark, PARALLEL_WRITES):
-            writer.options(**options).save(self.location, self.format, mode)
+            rows.write.partitionBy(name).options(**options).save(self.location, self.format, mode)
 
     def _replace_all(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def _replace_partitions(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        self._write(rows, "overwrite", partitions, partitionOverwriteMode="dynamic")
 
     def _publish(self, partitions: Partitions) -> None:
         staged = self._staged_rows()
         if partitions is None:
             self._replace_all(staged)
         else:
-            self._replace_partitions(staged)
+            self._replace_partitions(staged, partitions)
             for value in set(partitions) - set(self.partitions_of(staged)):
                 self._empty_partition(value)
         self._set_note("")
