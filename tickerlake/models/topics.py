@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import monday_of
 from tickerlake.functions.text import terms
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.news import articles
 from tickerlake.sources.scratch import materialize
 
@@ -123,7 +124,7 @@ def _word_weights(worded: DataFrame, contexts: Sequence[str]) -> DataFrame:
         placed.withColumn("word", F.explode("words"))
         .groupBy("word", "kind", "context")
         .count()
-        .join(usual, ["kind", "context"])
+        .transform(join_lookup, usual, "kind", "context")
         .groupBy("word", "kind")
         .agg(uses.alias("articles"), (divergence - by_chance).alias("excess"))
         .where(F.col("articles") >= _MIN_ARTICLES)

@@ -13,7 +13,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.quotes import daily_returns
+from tickerlake.sources.scratch import materialize
 
 # Tasks receive this module's code with the function, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,8 +30,9 @@ def peer_correlations(
     """Pearson's correlation of every two peers over the days on which both have a return."""
     peers = watchlist.where(F.col("industry").isNotNull()).select("symbol", "industry")
     tile_counts = peers.groupBy("industry").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    large_industries = materialize(tile_counts.where(F.col("tiles") > 1))
     tiled = (
-        peers.join(tile_counts.where(F.col("tiles") > 1), "industry", "left")
+        join_lookup(peers, large_industries, "industry", how="left")
         .fillna({"tiles": 1})
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), "tiles"))
     )

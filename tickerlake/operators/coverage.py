@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import micros
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.ordered import SlicedRows
+from tickerlake.sources.scratch import materialize
 
 
 def bursts(mentions: DataFrame, gap: timedelta) -> DataFrame:
@@ -18,14 +20,14 @@ def bursts(mentions: DataFrame, gap: timedelta) -> DataFrame:
     slotted = mentions.withColumn("slot", F.floor(F.unix_micros("collected_at") / micros(gap)))
     in_order = Window.partitionBy("symbol").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    slots = (
+    slots = materialize(
         slotted.groupBy("symbol", "slot")
         .agg(F.min("collected_at").alias("first"), F.max("collected_at").alias("last"))
         .withColumn("start", F.when(pause.isNull() | (pause > micros(gap)), F.col("first")))
         .select("symbol", "slot", F.max("start").over(in_order).alias("burst_start"))
     )
     return (
-        slotted.join(slots, ["symbol", "slot"])
+        join_lookup(slotted, slots, "symbol", "slot")
         .groupBy("symbol", "burst_start")
         .agg(
             F.max("collected_at").alias("burst_end"),

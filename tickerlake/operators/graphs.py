@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.keyed import group_by_long_text
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simplify(_relabel(_relabel(edges, "one", steps[-1]), "other", steps[-1]))
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for step in reversed(steps):
-        labels = _relabel(step, "component", labels)
+        labels = materialize(_relabel(step, "component", labels))
     return labels
 
 
@@ -75,8 +76,8 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("label", column))
-    return relabelled.select(rows.columns)
+    labelled = join_lookup(rows, lookup, column, how="left")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
 def _neighbour_counts(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _neighbour_counts(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
     largest = nodes.select("node", F.col("largest.group").alias("largest_group"))
     fellows = memberships.select("group", F.col("node").alias("fellow"))
     further = (
-        memberships.join(largest, "node")
+        join_lookup(memberships, largest, "node")
         .where(F.col("group") != F.col("largest_group"))
         .join(fellows, "group")
         .select("node", F.col("largest_group").alias("group"), "fellow")
@@ -152,7 +153,7 @@ def _with_inflow(state: DataFrame, memberships: DataFrame, value: Column) -> Dat
     """Add each node's ``inflow``: its neighbours' ``value``, summed with the edge weights."""
     from_fellows = F.sum("value").over(Window.partitionBy("group")) - F.col("value")
     inflow = (
-        memberships.join(state.select("node", value.alias("value")), "node")
+        join_lookup(memberships, state.select("node", value.alias("value")), "node")
         .select("node", (F.col("weight") * from_fellows).alias("share"))
         .groupBy("node")
         .agg(F.sum("share").alias("inflow"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import monday_of
 from tickerlake.functions.text import normalise_title, terms
 from tickerlake.operators.graphs import connected_components
-from tickerlake.operators.keyed import group_by_long_text, join_group_summary
+from tickerlake.operators.keyed import group_by_long_text
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.news import COLLECTION_ORDER, articles
 from tickerlake.operators.ordered import SlicedRows
 from tickerlake.sources.scratch import materialize
@@ -64,12 +65,12 @@ def edit_history(news: DataFrame) -> DataFrame:
     sightings = news.select(*article, *COLLECTION_ORDER, "title").dropna()
     # Most articles keep their title and need no ordering. A hash collision only lets more through.
     hashed = sightings.withColumn("article_hash", F.xxhash64(*article))
-    retitled = (
+    retitled = materialize(
         hashed.groupBy("article_hash")
-        .agg((F.min("title") != F.max("title")).alias("varies"), F.count("*").alias("sightings"))
+        .agg((F.min("title") != F.max("title")).alias("varies"))
         .where("varies")
     )
-    candidates = join_group_summary(hashed, retitled, "article_hash", size="sightings")
+    candidates = join_lookup(hashed, retitled, "article_hash", how="semi")
     edits = (
         SlicedRows.of(candidates.select(sightings.columns).distinct(), article, COLLECTION_ORDER)
         .with_preceding("previous", F.max, F.struct(*COLLECTION_ORDER, "title"))
@@ -102,16 +103,13 @@ def story_clusters(news: DataFrame) -> DataFrame:
         .withColumn("title", normalise_title("title"))
     )
     titled = sightings.where(F.col("title") != "")
-    shared_titles = (
+    shared_titles = materialize(
         group_by_long_text(titled, "title")
-        .agg(
-            F.min("link").alias("least_link"),
-            F.max("link").alias("greatest_link"),
-            F.count("*").alias("sightings"),
-        )
+        .agg(F.min("link").alias("least_link"), F.max("link").alias("greatest_link"))
         .where(F.col("least_link") != F.col("greatest_link"))
+        .select("title", "least_link")
     )
-    edges = join_group_summary(titled, shared_titles, "title", size="sightings")
+    edges = join_lookup(titled, shared_titles, "title")
     components = connected_components(edges.select("link", "least_link"))
     members = materialize(
         sightings.select("link", "source")
@@ -131,5 +129,5 @@ def story_clusters(news: DataFrame) -> DataFrame:
         F.count_distinct("source").alias("source_count"),
     )
     links = joined.select("component", "link").distinct()
-    in_stories = join_group_summary(links, stories, "component", size="link_count")
+    in_stories = join_lookup(links, materialize(stories), "component")
     return in_stories.select(lone_links.columns).unionByName(lone_links)

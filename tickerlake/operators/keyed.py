@@ -9,10 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickerlake.sources.scratch import materialize
-
-_BROADCAST_GROUPS = 1000
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest values in the ``order`` columns."""
@@ -30,23 +26,6 @@ def group_by_long_text(rows: DataFrame, key: str) -> GroupedData:
     return rows.groupBy(F.xxhash64(key).alias("key_hash"), key)
 
 
-def join_group_summary(
-    rows: DataFrame, summary: DataFrame, key: str, size: str, hot_from: int = 20_000
-) -> DataFrame:
-    """Inner-join rows to a summary with one row per ``key``, however unequal the groups are.
-
-    The summaries of up to a thousand groups whose ``size`` reaches ``hot_from`` are broadcast, so
-    their rows are never shuffled. Any other group is small, or under a thousandth of the rows.
-    """
-    summary = materialize(summary)
-    hot = summary.where(F.col(size) >= hot_from)
-    if hot.isEmpty():
-        return rows.join(summary, key)
-    hottest = F.broadcast(hot.orderBy(F.desc(size), key).limit(_BROADCAST_GROUPS))
-    in_other_groups = rows.join(hottest, key, "anti").join(summary, key)
-    return rows.join(hottest, key).unionByName(in_other_groups)
-
-
 def changed_rows(
     stored: DataFrame,
     incoming: DataFrame,

@@ -10,6 +10,7 @@ from tickerlake.functions.dates import monday_of, month_start
 from tickerlake.functions.tone import tone
 from tickerlake.operators.gold import weekly_figures
 from tickerlake.operators.graphs import co_occurrence_rank
+from tickerlake.operators.lookups import fits_broadcast, join_lookup
 from tickerlake.operators.news import articles
 from tickerlake.operators.ordered import with_adjacent_days
 from tickerlake.operators.quotes import LOAD_ORDER, current_bars, has_bar_key, priced_bars
@@ -33,7 +34,7 @@ class TickerMatcher:
         """Prepare for one watchlist.
 
         Its tickers' alphabet and lengths rule out nearly every ordinary word before the join, so
-        the join stays cheap when the watchlist is too large for Spark to broadcast.
+        the join stays cheap when the watchlist is too large to broadcast.
         """
         ticker = F.regexp_extract("symbol", rf"\A({_TOKEN_CHARACTER}+)\Q{suffix}\E\z", 1)
         tickers = watchlist.select("symbol", ticker.alias("ticker")).where(F.col("ticker") != "")
@@ -46,16 +47,23 @@ class TickerMatcher:
         token = f"(?<!{_TOKEN_CHARACTER}){run}(?!{_TOKEN_CHARACTER})"
         return cls(tickers, token if alphabet else _MATCHES_NOTHING)
 
-    def mentions(self, titled: DataFrame) -> DataFrame:
-        """Each row once for every ``symbol`` that its ``title`` names."""
-        candidates = F.regexp_extract_all("title", F.lit(self.candidate_pattern), 0)
-        tokens = titled.withColumn("ticker", F.explode(F.array_distinct(candidates)))
-        return tokens.join(self.tickers, "ticker").drop("ticker")
+    def candidates(self, titled: DataFrame) -> DataFrame:
+        """Each row of a table or stream, once per token in its title that may be a ``ticker``."""
+        tokens = F.regexp_extract_all("title", F.lit(self.candidate_pattern), 0)
+        return titled.withColumn("ticker", F.explode(F.array_distinct(tokens)))
+
+    def watched(self, tokens: DataFrame) -> DataFrame:
+        """The candidates that are on the watchlist, with the ``symbol`` in place of the ticker."""
+        if not fits_broadcast(self.tickers):
+            tokens = materialize(tokens)
+        return join_lookup(tokens, self.tickers, "ticker").drop("ticker")
 
 
 def article_mentions(news: DataFrame, watchlist: DataFrame, *values: str) -> DataFrame:
     """One row per article and symbol that its first title names, with the named columns."""
-    return TickerMatcher.of(watchlist).mentions(articles(news, "title", *values))
+    matcher = TickerMatcher.of(watchlist)
+    candidates = matcher.candidates(articles(news, *dict.fromkeys(("title", *values))))
+    return matcher.watched(candidates.select("link", "news_day", "ticker", *values))
 
 
 def weekly_quotes_with_news(history: DataFrame, news: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -155,7 +163,7 @@ def sentiment_index(news: DataFrame, watchlist: DataFrame, days: int = 7) -> Dat
     all articles of the last ``days`` calendar days, which is steadier for thinly covered symbols.
     """
     daily = (
-        article_mentions(news, watchlist)
+        article_mentions(news, watchlist, "title")
         .select("symbol", "news_day", once(tone("title")).alias("tone"))
         .groupBy("symbol", "news_day")
         .agg(
@@ -186,5 +194,5 @@ def co_mention_rank(news: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def _around_mentions(series: DataFrame, news: DataFrame, watchlist: DataFrame) -> DataFrame:
-    mentions = materialize(article_mentions(news, watchlist).drop("title"))
+    mentions = materialize(article_mentions(news, watchlist))
     return with_adjacent_days(mentions, series, "symbol", "news_day")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.sources.scratch import materialize
 
 # An aggregate that can be applied again to its own partial results: min, max or sum.
@@ -83,4 +84,5 @@ def with_adjacent_days(events: DataFrame, series: DataFrame, key: str, day: str)
     adjacent = timeline.withColumns(
         {"before": last_passed(F.asc(day)), "after": last_passed(F.desc(day))}
     )
-    return events.join(adjacent.where("_asked").select(key, day, "before", "after"), [key, day])
+    answers = materialize(adjacent.where("_asked").select(key, day, "before", "after"))
+    return join_lookup(events, answers, key, day)

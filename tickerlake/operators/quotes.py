@@ -26,9 +26,8 @@ def unpivot_series(files: DataFrame, *carried: str) -> DataFrame:
 
     The symbol is the one inside the payload, never the one in the path.
     """
-    return decode_snapshots(files, *carried).select(
-        *carried, "payload.symbol", F.explode("payload.series").alias("date_key", "bar")
-    )
+    payloads = decode_snapshots(files, *carried).select(*carried, "payload.*")
+    return payloads.select(*carried, "symbol", F.explode("series").alias("date_key", "bar"))
 
 
 def raw_bars(files: DataFrame, *carried: str) -> DataFrame:

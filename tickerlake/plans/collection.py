@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardLayout
 from tickerlake.operators import scraping
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -49,7 +50,7 @@ def refresh_collection(
     removed, inserted = (total or 0 for total in totals)
     if inserted:
         collection.rewrite(
-            lambda stored: stored.join(per_site, "source", "anti").unionByName(documents)
+            lambda old: join_lookup(old, per_site, "source", how="anti").unionByName(documents)
         )
     log.info("Removed %d documents and inserted %d.", removed, inserted)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import scraping
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.plans.collection import collection_table, refresh_collection
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.inputs import read_input
@@ -45,7 +46,8 @@ def refresh_news_collection(spark: SparkSession, folder: str) -> DataFrame:
     refresh = refresh_collection(read_input(spark, folder, "listing_pages"), collection.location)
     refreshed = refresh.per_site.withColumn("is_new", F.lit(True))
     stored = collection.read()
-    return stored.join(refreshed, "source", "left").select(*stored.columns, "is_new").fillna(False)
+    marked = join_lookup(stored, refreshed, "source", how="left")
+    return marked.select(*stored.columns, "is_new").fillna(False)
 
 
 def _scrapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small operations on whichever Hadoop file system a location names."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named by an encoded URI as ``DataFrame.inputFiles`` gives it."""
+    filesystem, path = resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(path).getLen()
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is none."""
     filesystem, path = resolve(spark, location)

@@ -8,14 +8,16 @@ that a batch can affect.
 import math
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardLayout
 from tickerlake.functions.dates import micros, utc_day
 from tickerlake.operators.coverage import bursts, with_next_quote
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.mentions import TickerMatcher
 from tickerlake.operators.responses import classify
 from tickerlake.operators.scraping import scrape
@@ -59,15 +61,17 @@ class MentionBurstStream:
         self, news: DataFrame, watchlist: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on a stream of silver news and a static watchlist."""
-        named = TickerMatcher.of(watchlist).mentions(news.dropna(subset=["collected_at"]))
-        rows = named.select("symbol", "news_id", "collected_at", "link")
-        return start_batches(rows, self._store, self.location, every)
+        matcher = TickerMatcher.of(watchlist)
+        candidates = matcher.candidates(news.dropna(subset=["collected_at"]))
+        rows = candidates.select("ticker", "news_id", "collected_at", "link")
+        return start_batches(rows, partial(self._store, matcher), self.location, every)
 
     def read(self) -> DataFrame:
         """The stored bursts, including each symbol's last one, which may still grow."""
         return self.table.read()
 
-    def _store(self, arrived: DataFrame) -> None:
+    def _store(self, matcher: TickerMatcher, candidates: DataFrame) -> None:
+        arrived = matcher.watched(candidates)
         self.mentions.insert_missing(arrived)
         spans = materialize(self._spans_to_redo(arrived))
         first_day, last_day = spans.agg(utc_day(F.min("since")), utc_day(F.max("until"))).first()
@@ -75,16 +79,18 @@ class MentionBurstStream:
             return
         months = month_partitions(first_day, last_day)
 
-        def against_spans(rows: DataFrame, time: str, how: str) -> DataFrame:
-            inside = F.col(time).between(F.col("since"), F.col("until"))
-            named_spans = spans.withColumnRenamed("symbol", "span_symbol")
-            return rows.join(named_spans, (F.col("symbol") == F.col("span_symbol")) & inside, how)
+        def inside_span(time: str) -> Column:
+            return F.coalesce(F.col(time).between(F.col("since"), F.col("until")), F.lit(False))
 
-        affected = materialize(against_spans(self.mentions.read(months), "collected_at", "semi"))
-        redone = bursts(affected, self.gap)
-        self.table.rewrite(
-            lambda stored: against_spans(stored, "burst_start", "anti").unionByName(redone), months
-        )
+        nearby = join_lookup(self.mentions.read(months), spans, "symbol")
+        redone = bursts(materialize(nearby.where(inside_span("collected_at"))), self.gap)
+
+        def replace_bursts(stored: DataFrame) -> DataFrame:
+            with_spans = join_lookup(stored, spans, "symbol", how="left")
+            kept = with_spans.where(~inside_span("burst_start")).select(stored.columns)
+            return kept.unionByName(redone)
+
+        self.table.rewrite(replace_bursts, months)
 
     def _spans_to_redo(self, arrived: DataFrame) -> DataFrame:
         """Per symbol, the time span of its new documents and of the bursts that they can reach."""
@@ -138,17 +144,18 @@ class NextQuoteStream:
         headlines = scrape(pages, self.layout).select(
             "page_id", F.col("fetched_at").alias("seen_at"), F.inline("headlines")
         )
-        sightings = TickerMatcher.of(watchlist).mentions(headlines).select(*_SIGHTING_COLUMNS)
+        matcher = TickerMatcher.of(watchlist)
+        sightings = matcher.candidates(headlines).drop("title", "category")
         good = classify(responses).where(F.col("status") == "ok")
         quotes = good.withColumnRenamed("fetched_at", "quoted_at").select(*_QUOTE_COLUMNS)
         events = sightings.unionByName(quotes, allowMissingColumns=True)
-        return start_batches(events, self._store, self.location, every)
+        return start_batches(events, partial(self._store, matcher), self.location, every)
 
     def read(self) -> DataFrame:
         """The stored pairs."""
         return self.table.read()
 
-    def _store(self, events: DataFrame) -> None:
+    def _store(self, matcher: TickerMatcher, events: DataFrame) -> None:
         pairs, quotes = self.table, self.quotes
         new_quotes = events.dropna(subset=["response_id"]).select(*_QUOTE_COLUMNS)
         quotes.insert_missing(new_quotes)
@@ -156,8 +163,8 @@ class NextQuoteStream:
 
         quoted_symbols = materialize(new_quotes.select("symbol").distinct())
         waiting = pairs.read(_days_around(quotes.partitions_of(new_quotes), before=reach))
-        reopened = waiting.join(quoted_symbols, "symbol", "semi")
-        new_sightings = events.dropna(subset=["page_id"])
+        reopened = join_lookup(waiting, quoted_symbols, "symbol", how="semi")
+        new_sightings = matcher.watched(events.dropna(subset=["page_id"]).drop("symbol"))
         sightings = new_sightings.unionByName(reopened).select(*_SIGHTING_COLUMNS)
         candidates = quotes.read(_days_around(pairs.partitions_of(sightings), after=reach))
         pairs.upsert(materialize(with_next_quote(sightings.distinct(), candidates, self.patience)))
