@@ -73,7 +73,8 @@ def predict_with_saved(model_location: str, headlines: DataFrame) -> DataFrame:
 def train_and_evaluate(news: DataFrame, model_location: str, test_from: date) -> CategoryRun:
     """Learn from the articles before ``test_from``, save the model and test it on the later ones.
 
-    Without anything to learn from, no model is saved and every prediction is null.
+    ``model_location`` must be new. Without anything to learn from, no model is saved and every
+    prediction is null.
     """
     rows = materialize(labelled_articles(news, test_from))
     examples = rows.where(F.col("split") == "train")
@@ -81,7 +82,7 @@ def train_and_evaluate(news: DataFrame, model_location: str, test_from: date) ->
         log.warning("No labelled articles before %s; nothing was trained.", test_from)
         return CategoryRun(rows.withColumn("predicted", F.lit(None).cast("string")), None)
     model = train(examples)
-    model.write().overwrite().save(model_location)
+    model.save(model_location)
     predictions = predict(model, rows)
     is_right = (F.col("predicted") == F.col("label")).cast("double")
     accuracy = predictions.where(F.col("split") == "test").agg(F.avg(is_right)).first()[0]

@@ -82,11 +82,14 @@ def forecast_with_saved(model_location: str, history: DataFrame, start: date) ->
 
 
 def train_and_evaluate(history: DataFrame, model_location: str, test_from: date) -> ForecastRun:
-    """Fit on the bars before ``test_from``, save the model and forecast the later ones."""
+    """Fit on the bars before ``test_from``, save the model and forecast the later ones.
+
+    ``model_location`` must be new.
+    """
     features = materialize(volume_features(history))
     held_out = F.col("trade_date") >= test_from
     model = train(features.where(~held_out))
-    model.write().overwrite().save(model_location)
+    model.save(model_location)
     forecasts = forecast(model, features.where(held_out))
 
     def error_of(name: str) -> Column:

@@ -36,8 +36,8 @@ def co_occurrence_rank(
     """The ``neighbours``, ``strength`` and PageRank ``score`` of each ``node`` in any group.
 
     Each row's ``members`` is an array of distinct nodes, and adds 1 to the weight of the edge
-    between every two of them. The edges are never listed: scores flow from nodes to groups and
-    back. Every score is within ``tolerance`` of the exact one, relatively.
+    between every two of them. Scores flow from nodes to groups and back, not along listed edges.
+    Every score is within ``tolerance`` of the exact one, relatively.
     """
     memberships = materialize(
         groups.where(F.size("members") > 1)
@@ -89,9 +89,10 @@ def _neighbour_counts(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
         .where(F.col("group") != F.col("largest_group"))
         .join(fellows, "group")
         .select("node", F.col("largest_group").alias("group"), "fellow")
+        .distinct()
         .join(fellows, ["group", "fellow"], "left_anti")
         .groupBy("node")
-        .agg(F.count_distinct("fellow").alias("further"))
+        .agg(F.count("*").alias("further"))
     )
     neighbours = F.col("largest.size") - 1 + F.coalesce("further", F.lit(0))
     return nodes.join(further, "node", "left").select("node", neighbours.alias("neighbours"))
@@ -104,8 +105,8 @@ def _page_rank(
 
     ``W`` holds the edge weights and the diagonal ``S`` the strengths. On an undirected graph this
     system is symmetric and positive definite, so conjugate gradients, preconditioned with ``S``,
-    need about ten passes where power iteration needs fifty. The variant of Chronopoulos and Gear
-    (1989) gets by with one product and one reduction per pass. Once no residual exceeds
+    need far fewer passes than power iteration. The variant of Chronopoulos and Gear (1989) gets
+    by with one product and one reduction per pass. Once no residual exceeds
     ``tolerance * teleport``, no score is off by more than ``tolerance`` times itself.
     """
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()

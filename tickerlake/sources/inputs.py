@@ -67,4 +67,4 @@ def _use_idle_cores(documents: DataFrame) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() >= cores:
         return documents
-    return documents.repartition(cores, documents.columns[0])
+    return documents.repartition(cores)
