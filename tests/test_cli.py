@@ -72,6 +72,20 @@ def test_streams_and_queries_run_by_name(spark, small_inputs, tmp_path):
     assert "trough_date" in spark.read.parquet(f"{tmp_path}/drawdowns").columns
 
 
+def test_saved_models_score_other_rows(spark, small_inputs, tmp_path):
+    news = f"--news={small_inputs}/news_history.parquet"
+    collection = f"--news={small_inputs}/news_collection.parquet"
+    model = f"--model={tmp_path}/categories"
+    main(["train-categories", news, model, "--test-from=2025-12-01"])
+    main(["predict-categories", collection, model, f"--output={tmp_path}/labelled"])
+    history, model = f"--history={small_inputs}/quote_history.parquet", f"--model={tmp_path}/volume"
+    main(["train-forecast", history, model, "--test-from=2025-07-01"])
+    main(["forecast-volume", history, model, "--start=2025-12-01", f"--output={tmp_path}/expected"])
+    for output in ("labelled", "expected"):
+        predicted = values(spark.read.parquet(f"{tmp_path}/{output}"), "predicted")
+        assert predicted and (None,) not in predicted
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.models import categories, volume_forecast
 from tickerlake.operators.news import silver_news
 from tickerlake.plans import (
     article_register,
@@ -206,6 +207,35 @@ def compact_bronze(
     maintenance.compact_bronze(spark, Bronze.under(bronze, layout), store)
 
 
+@command
+def train_categories(spark: SparkSession, news: str, model: str, test_from: date) -> None:
+    """Train the category model, save it to a new location and log its held-out accuracy."""
+    categories.train_and_evaluate(read_table(spark, news, "news_history"), model, test_from)
+
+
+@command
+def predict_categories(spark: SparkSession, news: str, model: str, output: str) -> None:
+    """Write news rows with the category that a saved model predicts for each."""
+    headlines = read_table(spark, news, "news_history")
+    categories.predict_with_saved(model, headlines).write.parquet(output)
+
+
+@command
+def train_forecast(spark: SparkSession, history: str, model: str, test_from: date) -> None:
+    """Fit the volume forecast, save it to a new location and log its held-out error."""
+    bars = read_table(spark, history, "quote_history")
+    volume_forecast.train_and_evaluate(bars, model, test_from)
+
+
+@command
+def forecast_volume(
+    spark: SparkSession, history: str, model: str, start: date, output: str
+) -> None:
+    """Write the log volume that a saved model expected for each bar from a day on."""
+    bars = read_table(spark, history, "quote_history")
+    volume_forecast.forecast_with_saved(model, bars, start).write.parquet(output)
+
+
 @command
 def stream(
     spark: SparkSession,

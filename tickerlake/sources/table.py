@@ -57,7 +57,7 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
-        rows = self._published_rows()
+        rows = self._published_rows(partitions)
         if note := self._unpublished():
             rows = rows.where(~self._within(note["partitions"])).unionByName(self._staged_rows())
         return self._conform(rows.where(self._within(partitions)))
@@ -211,18 +211,23 @@ class Table:
         schema = self._arrange(self._no_rows).schema
         return self.spark.read.schema(schema).parquet(self._staging("rows"))
 
-    def _published_rows(self) -> DataFrame:
+    def _published_rows(self, partitions: Partitions) -> DataFrame:
+        """Only the folders of the given partitions are listed, however many the table has."""
         no_rows = self._arrange(self._no_rows)
-        if not filesystem.exists(self.spark, self.location):
+        wanted = [self.location] if partitions is None else map(self._partition_folder, partitions)
+        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        if not folders:
             return no_rows
         reader = self.spark.read.format(self.format)
+        if partitions is not None:
+            reader.option("basePath", self.location)
         # Formats with a log of their own know their schema and refuse to be given one.
         if self.format in _FILE_FORMAT_OPTIONS:
             reader.schema(no_rows.schema).options(**_FILE_FORMAT_OPTIONS[self.format])
         # By default Spark starts one task per partition folder merely to list its files.
         cores = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
-            return reader.load(self.location)
+            return reader.load(folders)
 
     @cached_property
     def _no_rows(self) -> DataFrame:
