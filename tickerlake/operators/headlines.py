@@ -1,9 +1,11 @@
 """What the headlines say over time: new articles, rising words, edits and syndicated stories."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.dates import monday_of
+from tickerlake.functions.dates import micros, monday_of
 from tickerlake.functions.text import normalise_title, terms
 from tickerlake.operators.graphs import connected_components
 from tickerlake.operators.keyed import group_by_long_text
@@ -131,3 +133,31 @@ def story_clusters(news: DataFrame) -> DataFrame:
     links = joined.select("component", "link").distinct()
     in_stories = join_lookup(links, materialize(stories), "component")
     return in_stories.select(lone_links.columns).unionByName(lone_links)
+
+
+def source_originality(news: DataFrame) -> DataFrame:
+    """Per source, the stories that only it had, had first or followed, and how late it followed.
+
+    Times are collection times, so a site that is scraped rarely also looks slow.
+    """
+    story_of_link = materialize(story_clusters(news).select("link", "story"))
+    sightings = news.select("link", "source", "collected_at").dropna()
+    pickups = materialize(
+        join_lookup(sightings, story_of_link, "link")
+        .groupBy("story", "source")
+        .agg(F.min(F.unix_micros("collected_at")).alias("picked_up"))
+    )
+    stories = pickups.groupBy("story").agg(
+        F.min("picked_up").alias("broke"), (F.count("*") > 1).alias("shared")
+    )
+    shared, lag = F.col("shared"), F.col("picked_up") - F.col("broke")
+    return (
+        join_lookup(pickups, materialize(stories), "story")
+        .groupBy("source")
+        .agg(
+            F.count_if(~shared).alias("exclusive_stories"),
+            F.count_if(shared & (lag == 0)).alias("first_stories"),
+            F.count_if(lag > 0).alias("followed_stories"),
+            F.avg(F.when(lag > 0, lag / micros(timedelta(hours=1)))).alias("mean_lag_hours"),
+        )
+    )

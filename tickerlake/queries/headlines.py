@@ -108,3 +108,26 @@ stories AS (
 )
 SELECT link, story, link_count, source_count FROM members JOIN stories USING (story)
 """
+
+
+def source_originality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites break stories and which copy them, to decide which are worth scraping."""
+    return headlines.source_originality(read_input(spark, folder, "news_history"))
+
+
+SOURCE_ORIGINALITY_SQL = f"""
+WITH pickups AS (
+    SELECT source, count(*) OVER (PARTITION BY story) AS sources,
+        min(epoch_us(collected_at)) - min(min(epoch_us(collected_at))) OVER (PARTITION BY story)
+            AS delay
+    FROM news_history JOIN ({STORY_CLUSTERS_SQL}) USING (link)
+    WHERE source IS NOT NULL AND collected_at IS NOT NULL
+    GROUP BY story, source
+)
+SELECT source, count(*) FILTER (sources = 1) AS exclusive_stories,
+    count(*) FILTER (sources > 1 AND delay = 0) AS first_stories,
+    count(*) FILTER (delay > 0) AS followed_stories,
+    avg(delay / 3600e6) FILTER (delay > 0) AS mean_lag_hours
+FROM pickups
+GROUP BY source
+"""
