@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.keyed import group_by_long_text
-from tickerlake.operators.lookups import join_lookup
-from tickerlake.sources.scratch import materialize
+from tickerlake.operators.lookups import fits_broadcast, join_lookup
+from tickerlake.sources.scratch import discard, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every star around its least node.
     """
     steps = []
-    edges = _simplify(edges.toDF("one", "other"))
-    while not edges.isEmpty():
+    edges, edge_count = _simplify(edges.toDF("one", "other"))
+    while edge_count:
         steps.append(materialize(_choose_groups(edges, step=len(steps))))
-        edges = _simplify(_relabel(_relabel(edges, "one", steps[-1]), "other", steps[-1]))
-    labels = steps.pop() if steps else edges.toDF("node", "component")
-    for step in reversed(steps):
-        labels = materialize(_relabel(step, "component", labels))
-    return labels
+        contracted, edge_count = _simplify(_contract(edges, steps[-1]))
+        discard(edges)
+        edges = contracted
+    return _compose(steps) if steps else edges.toDF("node", "component")
 
 
 def co_occurrence_rank(
@@ -56,9 +55,9 @@ def co_occurrence_rank(
     return _neighbour_counts(memberships, nodes).join(scores, "node")
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
+def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = (F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    return materialize(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return materialize_counted(edges.where(F.col("one") != F.col("other")).select(*ends).distinct())
 
 
 def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
@@ -70,13 +69,38 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("ticket"),
     )
-    choices = group_by_long_text(offers, "node").agg(F.min("ticket").alias("winner"))
-    return choices.select("node", F.col("winner.holder").alias("component"))
+    choices = group_by_long_text(offers, "node").agg(
+        F.min("ticket").alias("winner"), F.count("*").alias("degree")
+    )
+    return choices.select("node", F.col("winner.holder").alias("component"), "degree")
+
+
+def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes' degrees tell which keys are hot, so the edges are not counted again."""
+    for end in ("one", "other"):
+        degrees = groups.select(F.col("node").alias(end), F.col("degree").alias("count"))
+        edges = _relabel(edges, end, groups, degrees)
+    return edges
+
+
+def _compose(steps: list[DataFrame]) -> DataFrame:
+    """Follow each node through all steps, from the last back. Small steps share one job."""
+    labels, spent = steps[-1], list(steps)
+    for step in reversed(steps[:-1]):
+        if labels is not steps[-1] and not fits_broadcast(labels):
+            labels = materialize(labels)
+            spent.append(labels)
+        labels = _relabel(step, "component", labels)
+    labels = materialize(labels.select("node", "component"))
+    discard(*spent)
+    return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(
+    rows: DataFrame, column: str, labels: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    labelled = join_lookup(rows, lookup, column, how="left")
+    labelled = join_lookup(rows, lookup, column, how="left", counts=counts)
     return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
 
 
@@ -130,9 +154,12 @@ def _page_rank(
         F.sum(correction * correction_image).alias("curvature"),
     )
     previous_energy = length = math.inf
+    spent = ()
     while True:
         totals = Observation()
         state = materialize(_with_inflow(state, memberships, correction).observe(totals, *measures))
+        discard(*spent)
+        spent = (state,)
         worst, energy, curvature = (totals.get[name] for name in ("worst", "energy", "curvature"))
         if worst <= tolerance * teleport:
             return state.select("node", strength, (strength * F.col("flow")).alias("score"))

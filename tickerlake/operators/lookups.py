@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.sources.filesystem import file_size
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize_counted
 
 BROADCAST_BYTES = 8 << 20
 HOT_KEY_ROWS = 1000
@@ -20,19 +20,28 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return bool(files) and all(total <= BROADCAST_BYTES for total in running_total)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join to a stored table that has one row per key.
 
     A small lookup is broadcast whole. Of a large one, only the entries for the commonest keys of
     ``rows`` are, so those rows are never shuffled; each key that is left holds few rows, or under
-    a thousandth of them. Finding those keys reads ``rows`` again.
+    a thousandth of them. Finding those keys reads ``rows`` again, unless ``counts`` already has
+    each key's ``count`` of rows.
     """
     on = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    common = rows.groupBy(on).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot = F.broadcast(materialize(common.orderBy(F.desc("count")).limit(HOT_KEYS).select(on)))
-    if hot.isEmpty():
+    counts = rows.groupBy(on).count() if counts is None else counts
+    common = counts.where(F.col("count") >= HOT_KEY_ROWS)
+    hot, hot_count = materialize_counted(common.orderBy(F.desc("count")).limit(HOT_KEYS).select(on))
+    if not hot_count:
         return rows.join(lookup, on, how)
+    hot = F.broadcast(hot)
     hot_part = rows.join(hot, on, "semi").join(F.broadcast(lookup.join(hot, on, "semi")), on, how)
     return hot_part.unionByName(rows.join(hot, on, "anti").join(lookup, on, how))

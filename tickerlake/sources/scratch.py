@@ -6,13 +6,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tickerlake.session import default_settings
 from tickerlake.sources.filesystem import child, resolve
 
 _SETTING = "spark.checkpoint.dir"
+# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
@@ -29,8 +35,25 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     location = new_workspace(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    _own_tables[stored] = location
+    return stored
+
+
+def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize(rows)`` and their number or total ``weight``, taken while they are written."""
+    seen = Observation()
+    total = F.count("*") if weight is None else F.sum(weight)
+    return materialize(rows.observe(seen, total.alias("total"))), seen.get["total"] or 0
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned, once nothing reads them."""
+    for table in tables:
+        filesystem, path = resolve(table.sparkSession, _own_tables.pop(table))
+        filesystem.delete(path, True)
 
 
 @contextmanager
