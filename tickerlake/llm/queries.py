@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tickerlake.llm import spans
 from tickerlake.llm.corpus import read_corpus_table
 from tickerlake.llm.decontamination import find_benchmark_text
+from tickerlake.llm.near_duplicates import Similarity, group_near_duplicates
 from tickerlake.llm.packing import pack_documents
 from tickerlake.llm.quality_rules import apply_quality_rules
+from tickerlake.llm.repeated_spans import remove_repeated_spans
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -47,6 +49,12 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return group_near_duplicates(documents, Similarity(shingle_words=4))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 4096 tokens."""
     return training_sequences(read_corpus_table(spark, sf_dir, "documents")).select(
@@ -62,6 +70,17 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document goes when all repeated 200-byte strings are removed."""
+    return remove_repeated_spans(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        spans.covered(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the word-level tokenizer in a folder, by default ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
