@@ -6,19 +6,40 @@ texts, ids or lists, its query reports counts and digests, which are cheap to st
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import spans
+from tickerlake.llm import spans, toxicity
 from tickerlake.llm.corpus import read_corpus_table
 from tickerlake.llm.decontamination import find_benchmark_text
+from tickerlake.llm.language_id import train_language_model
 from tickerlake.llm.near_duplicates import Similarity, group_near_duplicates
 from tickerlake.llm.packing import pack_documents
+from tickerlake.llm.pii import find_personal_data
+from tickerlake.llm.quality_classifier import train_quality_classifier
 from tickerlake.llm.quality_rules import apply_quality_rules
 from tickerlake.llm.repeated_spans import remove_repeated_spans
+from tickerlake.llm.subword_classifier import SubwordClassifier
+from tickerlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, seed_examples
 
+QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# Words in the names of advertising, adult, gambling and spam hosts.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a model that never saw the ``held_out`` fifth."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    model = train_quality_classifier(documents, training_labels(spark, sf_dir))
+    return _predictions(documents, model, QUALITY_THRESHOLD)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,6 +59,45 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the ``held_out`` quarter."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    held_out = _fold(4) == 2
+    verdict = train_language_model(documents.where(~held_out)).identify(F.col("text"))
+    return documents.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        verdict["language"].alias("lang_pred"),
+        verdict["score"].alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that never saw the ``held_out`` fifth."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    model = toxicity.train_toxicity_classifier(documents, training_labels(spark, sf_dir))
+    return _predictions(documents, model, toxicity.THRESHOLD)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document as ``kind:start:end``, with counts of the base kinds."""
+
+    def listing(chosen: Column) -> Column:
+        entries = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda one: one["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda one: one["is_base"])
+    return find_personal_data(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the base rules and the cutoffs calibrated for their language."""
     verdicts = apply_quality_rules(
@@ -57,17 +117,14 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 4096 tokens."""
-    return training_sequences(read_corpus_table(spark, sf_dir, "documents")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "context_size",
-        "step_id",
-    )
+    return training_sequences(read_corpus_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or by a model seeded from the crawl."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    judged = judge_urls(pages, seed_examples(pages, URL_RULES, UNWANTED_HOST_WORDS), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "rejection")
 
 
 def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,7 +138,25 @@ def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from: all but a fifth, which is left to test them."""
+    return read_corpus_table(spark, sf_dir, "labels").where(_fold(5) != 0)
+
+
 def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents with the word-level tokenizer in a folder, by default ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(documents, tokenizer, END_OF_DOCUMENT, word_level=True)
+    pieces = pack_documents(documents, tokenizer, END_OF_DOCUMENT, word_level=True)
+    origin = ("doc_id", "start", "length")
+    return pieces.select(*origin, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*origin).columns)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predictions(documents: DataFrame, model: SubwordClassifier, threshold: float) -> DataFrame:
+    scored = documents.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), model.probability(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
