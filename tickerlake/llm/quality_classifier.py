@@ -9,7 +9,7 @@ from tickerlake.llm.texts import WHITE_SPACE
 
 # Capitals, punctuation and the order of words are evidence of quality, so all of them stay.
 FEATURES = Subwords(WHITE_SPACE, fold_case=False, ngram_sizes=range(2, 5), word_pairs=True)
-TRAINING = Training(sample_bytes=16 << 20, epochs=1, min_steps=200)
+TRAINING = Training(sample_bytes=16 << 20, epochs=1, min_steps=200, shrinkage=3.5)
 
 
 def train_quality_classifier(

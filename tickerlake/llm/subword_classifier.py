@@ -37,10 +37,10 @@ class Training:
     texts_per_label: int = 8
     epochs: int = 2
     min_steps: int = 300
-    embedding_rate: float = 3.0
+    embedding_rate: float = 30.0
     output_rate: float = 1.0
     bias_rate: float = 0.5
-    shrinkage: float = 2.0
+    shrinkage: float = 3.0
     prior: float = 0.5
     seed: int = 0
 

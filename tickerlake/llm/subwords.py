@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerlake.llm.arrays import mix, owners_of, sum_lists
+from tickerlake.llm.arrays import mix, owners_of, run_starts, sum_lists
 from tickerlake.llm.texts import Words, character_ngrams
 
 
@@ -16,13 +16,15 @@ class Subwords:
 
     The features are its words, their character n-grams and, with ``word_pairs``, each two
     neighbouring words. A pair is hashed by the difference of its words' hashes, which gives all
-    doubled words one vector.
+    doubled words one vector. Without pairs, a word said several times in a row counts once. Every
+    mean takes in ``padding`` zero vectors, so that a few words cannot make a verdict certain.
     """
 
     separators: bytes
     fold_case: bool
     ngram_sizes: range
     word_pairs: bool = False
+    padding: int = 100
     hash_bits: int = 20
 
     def bags(self, texts: pa.Array) -> "Bags":
@@ -38,10 +40,13 @@ class Subwords:
             pairs = len(vocabulary) + np.arange(len(places))
             kinds.append((_pair_hashes(word_hashes[places], bounds), pairs))
             places, bounds = np.column_stack([places, pairs]).ravel(), 2 * bounds
+        else:
+            firsts = np.flatnonzero(run_starts(places, owners_of(words.counts)))
+            places, bounds = places[firsts], np.searchsorted(firsts, bounds)
         hashes, entries = (np.concatenate(parts) for parts in zip(*kinds, strict=True))
         sizes = sum_lists(np.bincount(entries)[places], bounds)
         features = (hashes >> (64 - self.hash_bits)).view(np.int64)
-        return Bags(features, entries, places, bounds, np.maximum(sizes, 1))
+        return Bags(features, entries, places, bounds, sizes + self.padding)
 
 
 def _pair_hashes(word_hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:

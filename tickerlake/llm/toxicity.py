@@ -14,9 +14,9 @@ from tickerlake.llm.texts import NOT_ALPHANUMERIC
 THRESHOLD = 0.5
 
 # Capitals and punctuation only disguise a word here, so both go.
-FEATURES = Subwords(NOT_ALPHANUMERIC, fold_case=True, ngram_sizes=range(3, 6))
+FEATURES = Subwords(NOT_ALPHANUMERIC, fold_case=True, ngram_sizes=range(3, 6), padding=500)
 # A few words in a hundred must outweigh the rest of a text: that takes few but long vectors.
-TRAINING = Training(embedding_rate=30.0, shrinkage=2.5, prior=0.1)
+TRAINING = Training(embedding_rate=200.0, prior=0.1)
 
 
 def train_toxicity_classifier(
