@@ -50,3 +50,8 @@ def sample_rows(scale: str, table: str = "documents", key: str = "doc_id") -> li
 
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
+
+
+def runs_python(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -24,7 +24,8 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_key(documents: DataFrame) -> Column:
     """What identifies a document in joins: its id or, if that is null, a hash of its text."""
-    return F.coalesce(documents["doc_id"].cast("long"), F.xxhash64(documents["text"]))
+    text = F.coalesce(documents["text"], F.lit(""))
+    return F.coalesce(documents["doc_id"].cast("long"), F.xxhash64(text))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

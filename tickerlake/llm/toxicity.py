@@ -16,7 +16,8 @@ THRESHOLD = 0.5
 # Capitals and punctuation only disguise a word here, so both go.
 FEATURES = Subwords(NOT_ALPHANUMERIC, fold_case=True, ngram_sizes=range(3, 6), padding=500)
 # A few words in a hundred must outweigh the rest of a text: that takes few but long vectors.
-TRAINING = Training(embedding_rate=200.0, prior=0.1)
+# The bias stays low, so that text unlike anything in the sample counts as harmless.
+TRAINING = Training(embedding_rate=200.0, bias_rate=0.3, prior=0.05)
 
 
 def train_toxicity_classifier(
