@@ -111,6 +111,7 @@ def test_snapshot_paths_name_their_day(evaluate):
 def test_a_file_cut_off_or_continued_anywhere_gives_nothing(evaluate, decode, whole):
     damaged = [whole[:length] for length in range(len(whole))]
     damaged += [whole + tail for tail in ("}", "]", ",", " x", whole, ", null")]
+    damaged += [whole + tail for tail in (", null]} junk", ', "a": null}} junk', ', "a": null')]
     decoded = evaluate(decode, [whole, *damaged])
     assert [source for source, result in decoded.items() if result is not None] == [whole]
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import format_instant
-from tickerlake.functions.strict_json import array_elements, parse_strict
+from tickerlake.functions.strict_json import decode_object, parse_strict, tagged_elements
 from tickerlake.schemas import NEWS_DOCUMENT
 
 
@@ -16,7 +16,7 @@ def decode_documents(text: Column) -> Column:
     """
     return F.coalesce(
         parse_strict(text, f"array<struct<{NEWS_DOCUMENT}>>"),
-        F.transform(array_elements(text), lambda element: F.from_json(element, NEWS_DOCUMENT)),
+        F.transform(tagged_elements(text), lambda element: decode_object(element, NEWS_DOCUMENT)),
     )
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
 from tickerlake.functions.dates import parse_trade_date
-from tickerlake.functions.strict_json import object_members, parse_strict
+from tickerlake.functions.strict_json import (
+    decode_object,
+    last_value_per_key,
+    members_of,
+    parse_strict,
+    tagged_members,
+)
 from tickerlake.schemas import (
     BAR_KEYS,
     META_KEY,
@@ -30,10 +36,12 @@ def decode_payload(text: Column) -> Column:
     A payload of the usual shape takes one pass. Any other is taken apart level by level, so that
     one value of the wrong type does not cost the file's other bars.
     """
-    payload = F.coalesce(
-        parse_strict(text, QUOTE_PAYLOAD), let(object_members(text), _decode_members)
-    )
-    return let(payload, _name_parts)
+
+    def decode(body: Column) -> Column:
+        by_level = let(tagged_members(body), _decode_members)
+        return F.coalesce(parse_strict(body, QUOTE_PAYLOAD), by_level)
+
+    return let(let(text, decode), _name_parts)
 
 
 def keep_number_text(text: Column) -> Column:
@@ -50,10 +58,10 @@ def has_key(members: Column, key: str) -> Column:
     return F.map_contains_key(members, key)
 
 
-def series_length(members: Column) -> Column:
-    """The number of date keys in a payload; 0 if it has no series object."""
-    date_keys = F.array_distinct(F.json_object_keys(members[SERIES_KEY]))
-    return F.coalesce(F.array_size(date_keys), F.lit(0))
+def series_length(text: Column) -> Column:
+    """The number of date keys in a payload; 0 if it is invalid or has no series object."""
+    series = parse_strict(text, f"struct<`{SERIES_KEY}`: map<string, string>>")[SERIES_KEY]
+    return F.coalesce(F.array_size(F.array_distinct(F.map_keys(series))), F.lit(0))
 
 
 def trade_dates(series: Column) -> Column:
@@ -64,13 +72,10 @@ def trade_dates(series: Column) -> Column:
 
 
 def _decode_members(members: Column) -> Column:
-    def decode_bar(_date_key: Column, bar: Column) -> Column:
-        fields = F.when(bar.startswith("{"), bar).when(bar.isNotNull(), "{}")
-        return F.from_json(fields, RAW_BAR)
-
+    series = members_of(members[SERIES_KEY])
     payload = F.struct(
-        F.from_json(members[META_KEY], RAW_META).alias(META_KEY),
-        F.transform_values(object_members(members[SERIES_KEY]), decode_bar).alias(SERIES_KEY),
+        decode_object(members[META_KEY], RAW_META).alias(META_KEY),
+        F.transform_values(series, lambda _, bar: decode_object(bar, RAW_BAR)).alias(SERIES_KEY),
     )
     return F.when(members.isNotNull(), payload)
 
@@ -78,18 +83,6 @@ def _decode_members(members: Column) -> Column:
 def _name_parts(payload: Column) -> Column:
     parts = F.struct(
         payload[META_KEY][SYMBOL_KEY].alias("symbol"),
-        _last_value_per_key(payload[SERIES_KEY]).alias("series"),
+        last_value_per_key(payload[SERIES_KEY]).alias("series"),
     )
     return F.when(payload.isNotNull(), parts)
-
-
-def _last_value_per_key(entries: Column) -> Column:
-    """JSON may repeat a key, and ``from_json`` then keeps every occurrence."""
-    keys = F.map_keys(entries)
-    last_first = F.reverse(keys)
-    survivors = F.filter(
-        F.reverse(F.map_entries(entries)),
-        lambda entry, index: F.array_position(last_first, entry["key"]) == index + 1,
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.map_from_entries(survivors)).otherwise(entries)

@@ -1,4 +1,9 @@
-"""All-or-nothing JSON parsing, so that a damaged file never yields part of its rows."""
+"""All-or-nothing JSON parsing, so that a damaged file never yields part of its rows.
+
+Taken apart level by level, JSON yields each value as text, and a string that holds JSON then looks
+like an object. So such text is first *tagged*: every string, keys included, gets a letter in front.
+The first character of a tagged value tells its type.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,20 +15,37 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_TYPES_BY_FIRST_CHARACTER = {
+    "{": "object",
+    "[": "array",
+    "s": "string",
+    "t": "boolean",
+    "f": "boolean",
+}
 
 
 def parse_strict(text: Column, data_type: str) -> Column:
     """Parse ``text`` as ``data_type``; null unless it is one valid JSON value of that shape.
 
-    ``from_json`` alone stops after the first value and ignores whatever follows. Here the text
-    is read as the first of two array elements, which makes trailing content a syntax error.
+    ``from_json`` alone stops after the first value and ignores whatever follows. Here the text is
+    the first of two members of an object, which makes trailing content a syntax error. Both keys
+    are the text's own hash, which it cannot contain, so it cannot close or reopen that object.
     """
-    framed = F.concat(F.lit('{"frame": ['), text, F.lit(", null]}"))
-    parsed = F.from_json(framed, f"frame array<{data_type}>, rejected string", _OPTIONS)
-    return let(
-        parsed,
-        lambda row: F.when(row["rejected"].isNull() & (F.size(row["frame"]) == 2), row["frame"][0]),
-    )
+
+    def parse(seal: Column) -> Column:
+        framed = F.concat(
+            F.lit('{"frame": {"'), seal, F.lit('": '), text, F.lit(', "'), seal, F.lit('": null}}')
+        )
+
+        def unframe(row: Column) -> Column:
+            is_intact = row["rejected"].isNull() & (F.map_keys(row["frame"]) == F.array(seal, seal))
+            return F.when(is_intact, F.map_values(row["frame"])[0])
+
+        schema = f"frame map<string, {data_type}>, rejected string"
+        return let(F.from_json(framed, schema, _OPTIONS), unframe)
+
+    return let(F.sha1(text), parse)
 
 
 def object_members(text: Column) -> Column:
@@ -36,15 +58,53 @@ def array_elements(text: Column) -> Column:
     return parse_strict(text, "array<string>")
 
 
-def json_type(value: Column) -> Column:
-    """Name a variant's JSON type: object, array, string, boolean, null or number."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-    }
-    lookup = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
+def tagged_members(text: Column) -> Column:
+    """A JSON object as a map from key to tagged value; null if it is not a valid object."""
+    return let(object_members(_tag_strings(text)), _by_plain_key)
+
+
+def tagged_elements(text: Column) -> Column:
+    """A JSON array's tagged values; null if it is not a valid array."""
+    return array_elements(_tag_strings(text))
+
+
+def members_of(tagged: Column) -> Column:
+    """A tagged value as a map from key to tagged value; null unless it is an object."""
+    members = F.from_json(F.when(tagged.startswith("{"), tagged), "map<string, string>")
+    return let(members, _by_plain_key)
+
+
+def decode_object(tagged: Column, schema: str) -> Column:
+    """A tagged value as a struct. Any value but an object has no fields; null stays null."""
+    plain = F.regexp_replace(tagged, f'"s{_REST_OF_STRING}', '"$1')
+    return F.from_json(F.when(tagged.startswith("{"), plain).when(tagged.isNotNull(), "{}"), schema)
+
+
+def json_type(tagged: Column) -> Column:
+    """Name a tagged value's type: object, array, string, boolean, null or number."""
+    name = F.when(tagged.isNull(), "null")
+    for character, type_name in _TYPES_BY_FIRST_CHARACTER.items():
+        name = name.when(tagged.startswith(character), type_name)
+    return name.otherwise("number")
+
+
+def last_value_per_key(entries: Column) -> Column:
+    """JSON may repeat a key, and ``from_json`` then keeps every occurrence."""
+    keys = F.map_keys(entries)
+    survivors = let(
+        F.reverse(keys),
+        lambda last_first: F.filter(
+            F.reverse(F.map_entries(entries)),
+            lambda entry, index: F.array_position(last_first, entry["key"]) == index + 1,
+        ),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.map_from_entries(survivors)).otherwise(entries)
+
+
+def _tag_strings(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', '"s$1')
+
+
+def _by_plain_key(members: Column) -> Column:
+    return F.transform_keys(last_value_per_key(members), lambda key, _: F.substr(key, F.lit(2)))

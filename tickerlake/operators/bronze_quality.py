@@ -12,7 +12,13 @@ from tickerlake.functions.numbers import (
     clean_volume,
 )
 from tickerlake.functions.payloads import trade_dates
-from tickerlake.functions.strict_json import array_elements, json_type, parse_strict
+from tickerlake.functions.strict_json import (
+    array_elements,
+    json_type,
+    members_of,
+    tagged_elements,
+    tagged_members,
+)
 from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.news import exported_news
 from tickerlake.operators.quotes import BAR_KEY, decode_snapshots, raw_bars, unpivot_series
@@ -21,6 +27,7 @@ from tickerlake.sources.scratch import materialize
 
 QUOTE_FEED = "quotes"
 NEWS_FEED = "news"
+FEED_KEY = ("feed", "path", "ingest_date")
 
 _FILE_COLUMNS = ("path", "ingest_date", "landed_at", "content")
 
@@ -109,27 +116,26 @@ def number_cleaning_audit(quote_files: DataFrame) -> DataFrame:
 
 
 def schema_drift(quote_files: DataFrame, news_files: DataFrame) -> DataFrame:
-    """Every field and JSON type at each level of the two formats, with when it was seen."""
+    """Every field and JSON type at each level of the two formats, with when it was seen.
 
-    def members(value: Column) -> Column:
-        return value.try_cast("map<string, variant>")
+    Of a key that an object repeats, the last value counts.
+    """
 
     def at_level(level: str, fields: Column) -> Column:
         return F.struct(F.lit(level).alias("level"), fields.alias("fields"))
 
-    def parsed(files: DataFrame, data_type: str) -> DataFrame:
-        root = once(parse_strict(F.col("content"), data_type))
-        return files.select("path", "ingest_date", root.alias("root"))
+    def parsed(files: DataFrame, root: Column) -> DataFrame:
+        return files.select("path", "ingest_date", once(root).alias("root"))
 
-    root = F.col("root")
-    bars = F.coalesce(F.map_values(members(root[SERIES_KEY])), F.array())
+    root, content = F.col("root"), F.col("content")
+    bars = F.coalesce(F.map_values(members_of(root[SERIES_KEY])), F.array())
     quote_objects = F.concat(
-        F.array(at_level("payload", root), at_level("meta", members(root[META_KEY]))),
-        F.transform(bars, lambda bar: at_level("bar", members(bar))),
+        F.array(at_level("payload", root), at_level("meta", members_of(root[META_KEY]))),
+        F.transform(bars, lambda bar: at_level("bar", members_of(bar))),
     )
-    news_objects = F.transform(root, lambda document: at_level("document", members(document)))
-    quotes = parsed(quote_files, "map<string, variant>").withColumn("objects", quote_objects)
-    news = parsed(news_files, "array<variant>").withColumn("objects", news_objects)
+    news_objects = F.transform(root, lambda document: at_level("document", members_of(document)))
+    quotes = parsed(quote_files, tagged_members(content)).withColumn("objects", quote_objects)
+    news = parsed(news_files, tagged_elements(content)).withColumn("objects", news_objects)
     return (
         quotes.drop("root")
         .unionByName(news.drop("root"))

@@ -37,7 +37,7 @@ def classify(responses: DataFrame) -> DataFrame:
             .when(~has_key(members, SERIES_KEY), "no_series")
             .otherwise("ok")
         )
-        series_days = F.when(~refused, series_length(members))
+        series_days = F.when(~refused, series_length(F.col("body")))
         return F.struct(status.alias("status"), series_days.alias("series_days"))
 
     verdict = let(object_members(F.when(answered, F.col("body"))), assess)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.extended_json import unwrap_date, unwrap_object_id
 from tickerlake.functions.payloads import series_length
-from tickerlake.functions.strict_json import object_members
 from tickerlake.operators import responses
 from tickerlake.operators.keyed import with_actions
 from tickerlake.plans import landing
@@ -56,7 +55,7 @@ def land_quote_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     landing.import_quote_files(read_input(spark, folder, "quote_files"), location)
     run = landing.land_quotes(read_input(spark, folder, "quote_responses"), location)
     bronze = landed_quotes(spark, location)
-    series_days = series_length(object_members(F.col("content")))
+    series_days = series_length(F.col("content"))
     stored = bronze.read().withColumn("series_days", series_days)
     return with_actions(stored, run.landed, bronze.keys, untouched="kept").select(
         "path", "ingest_date", "response_id", "action", "series_days"
