@@ -1,9 +1,11 @@
 """Comparison of results as bags of rows."""
 
 import math
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 Rows = DataFrame | pa.Table | list[dict]
@@ -16,6 +18,13 @@ def records(rows: Rows) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else rows
 
 
+def sample_folder(scale: str) -> str:
+    """Where the sample tables of one scale are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def input_records(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

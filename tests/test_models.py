@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame, news, series
-from tests.compare import assert_same_rows, records, values
+from tests.compare import assert_same_rows, records, sample_folder, values
+from tickerlake.functions.tone import clauses_naming, tone
 from tickerlake.models import categories, segments, topics, volume_forecast
 from tickerlake.operators.mentions import sentiment_index
 from tickerlake.queries import models
@@ -51,6 +52,26 @@ def test_categories_from_one_label_or_none(spark, tmp_path, category, predicted)
     assert values(run.predictions, "predicted") == [(predicted,)] * 2
 
 
+def made_up_word(number):
+    return "zz" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_thousands_of_labels_each_keep_their_own_words(spark, tmp_path):
+    rows = [{"title": f"{made_up_word(n)} {made_up_word(n // 9)}x", "label": f"{n}"} for n in range(9000)]
+    examples = frame(spark, "title string, label string", rows)
+    predicted = categories.predict(categories.train(examples, str(tmp_path / "model")), examples)
+    assert predicted.where("predicted = label").count() == len(rows)
+
+
+def test_the_forecast_is_fitted_to_real_bars_alone(spark):
+    doubling = [row | {"volume": 2**row["bar_id"]} for row in series(1, "A", [1.0] * 24)]
+    features = volume_forecast.volume_features(frame(spark, "quote_history", doubling))
+    model = volume_forecast.train(features)
+    assert model.summary.numInstances == 4
+    for row in records(volume_forecast.forecast(model, features)):
+        assert row["predicted"] == pytest.approx(row["actual"])
+
+
 def test_the_forecast_beats_no_change_and_never_looks_ahead(spark, inputs, sql, tmp_path):
     history, location = read_input(spark, inputs, "quote_history"), str(tmp_path / "model")
     start, changed_from = day("2025-07-01"), day("2025-09-01")
@@ -138,6 +159,37 @@ def test_topics_recover_planted_themes_under_stock_phrases(spark):
     assert found == {None: {None}, **{theme: {frozenset(theme.split())} for theme in themes}}
 
 
+def test_every_worded_title_gets_a_topic_however_large_the_vocabulary(spark):
+    titles = [f"{made_up_word(2 * number)} {made_up_word(2 * number + 1)}" for number in range(9000)]
+    headlines = frame(spark, "category string, title string", [{"title": t} for t in titles])
+    found = topics.assign_topics(headlines, ["category"], 3)
+    assert found.dropna(subset=["topic", "top_terms"]).count() == len(titles)
+
+
+def test_each_symbol_gets_the_tone_of_its_own_clause(spark):
+    titles = {
+        "AAAA3 dispara e BBBB4 despenca": (1.0, -1.0),
+        "Alfa (AAAA3) cai, enquanto Beta Sul (BBBB4) troca diretoria": (-1.0, 0.0),
+        "Alfa (AAAA3) e Beta (BBBB4) sobem": (1.0, 1.0),
+        "AAAA3, como BBBB4, sobe e analistas pedem cautela": (0.75, 0.75),
+    }
+    rows = [news(number, title, f"2025-10-0{number}") for number, title in enumerate(titles, 1)]
+    watchlist = frame(spark, "watchlist", [{"symbol": "AAAA3.SA"}, {"symbol": "BBBB4.SA"}])
+    index = sentiment_index(frame(spark, "news_history", rows), watchlist)
+    tones = [tone for *_, tone in values(index, "news_day", "symbol", "sentiment")]
+    assert tones == [tone for pair in titles.values() for tone in pair]
+
+
+def test_clauses_agree_with_hand_ratings_more_often_than_whole_titles(spark):
+    ratings = spark.read.parquet(f"{sample_folder('sf0.01')}/tone_labels.parquet").dropna()
+    own_clauses = clauses_naming("title", F.substring_index("symbol", ".", 1))
+    signs = ratings.where("tone <> 0").select(
+        *((F.signum(tone(text)) == F.col("tone")).cast("int") for text in (own_clauses, "title"))
+    )
+    by_clause, by_title = np.mean(signs.collect(), axis=0)
+    assert by_clause > max(0.75, by_title + 0.05)
+
+
 def test_weekly_topic_shares_cover_every_article(spark, small_inputs, sql):
     weeks = models.headline_topics(spark, small_inputs).groupBy("week_start")
     statement = f"""

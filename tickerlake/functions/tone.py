@@ -34,6 +34,21 @@ NEGATORS = ("não", "nem", "nunca", "sem")
 _WEIGHTS = {cue: weight for weight, cues in LEXICON.items() for cue in cues.split(", ")}
 _NEGATION = rf"(?:{'|'.join(NEGATORS)}) (?:\p{{L}}+ )??"
 _CUE = rf"(?<!\p{{L}})(?:{_NEGATION})?(?:{'|'.join(_WEIGHTS)})(?!\p{{L}})"
+# A conjunction starts a clause if a ticker, perhaps behind its company's name, follows it. An "e"
+# between two tickers only lists them.
+_CLAUSE_BREAK = (
+    r"(?:;|\h(?iu:mas|enquanto|já)|(?<![A-Z][0-9]{1,2}\)?)\h[eE])\h++"
+    r"(?=(?:\p{Lu}\H*+\h++){0,3}\(?[A-Z]{4,}+[0-9])"
+)
+
+
+def clauses_naming(title: Column | str, ticker: Column) -> Column:
+    """The clauses of a title in which a ticker stands as a whole token."""
+
+    def names_ticker(clause: Column) -> Column:
+        return F.array_contains(F.split(clause, "[^A-Za-z0-9]+"), ticker)
+
+    return F.array_join(F.filter(F.split(title, _CLAUSE_BREAK), names_ticker), "; ")
 
 
 def tone(title: Column | str) -> Column:

@@ -1,26 +1,42 @@
-"""A naive Bayes model that tells a headline's category from its words."""
+"""A naive Bayes model that tells a headline's category from its words.
+
+The model is two stored tables, and titles are scored by joining to them. So it keeps every word
+and every label, however many there are, and neither passes through one machine.
+"""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.text import terms
 from tickerlake.functions.unicode_forms import fold_text
+from tickerlake.operators.lookups import fits_broadcast, join_lookup
 from tickerlake.operators.news import articles
+from tickerlake.sources.filesystem import child
 from tickerlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The model goes to every executor and has a weight per label and feature. With very many labels,
-# it gets fewer features rather than growing.
-_MAX_FEATURES = 1 << 16
-_MAX_WEIGHTS = 1 << 23
+_SMOOTHING = 0.1
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """Log probabilities: each label's ``prior`` and that of a word ``unseen`` under it.
+
+    ``weights`` has, for each word and label seen together, the ``gain`` over an unseen word.
+    """
+
+    labels: DataFrame
+    weights: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "CategoryModel":
+        """The model that ``train`` stored."""
+        return cls(*(spark.read.parquet(child(location, name)) for name in ("labels", "weights")))
 
 
 @dataclass(frozen=True)
@@ -47,48 +63,75 @@ def labelled_articles(news: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a model to at least one row of ``title`` and ``label``."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
-    labels = indexer.labels
-    features = max(1, min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels)))
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(labelCol="label_index", smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(_with_words(examples)))
+def train(examples: DataFrame, location: str) -> CategoryModel:
+    """Count the words of each row's ``title`` under its ``label``, into a new ``location``."""
+    counts = materialize(examples.select("label", _each_word()).groupBy("word", "label").count())
+    vocabulary = max(counts.select("word").distinct().count(), 1)
+    smoothed_words = F.coalesce(F.sum("count"), F.lit(0)) + _SMOOTHING * vocabulary
+    labels = (
+        counts.unionByName(examples.select("label"), allowMissingColumns=True)
+        .groupBy("label")
+        .agg(
+            F.log(F.count_if(F.col("word").isNull())).alias("prior"),
+            F.log(_SMOOTHING / smoothed_words).alias("unseen"),
+        )
+    )
+    weights = counts.select("word", "label", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+    weights.write.parquet(child(location, "weights"))
+    labels.write.parquet(child(location, "labels"))
+    return CategoryModel.load(examples.sparkSession, location)
+
 
+def predict(model: CategoryModel, headlines: DataFrame) -> DataFrame:
+    """Add the category ``predicted`` from each row's ``title``; null if nothing was learned.
 
-def predict(model: PipelineModel, headlines: DataFrame) -> DataFrame:
-    """Add the category ``predicted`` from each row's ``title``."""
-    return model.transform(_with_words(headlines)).select(*headlines.columns, "predicted")
+    It is the likeliest label that has seen one of the title's words, or else the commonest label.
+    Each distinct title is scored once. Adaptive execution splits the join of a hot word.
+    """
+    keyed = headlines.withColumn("title_key", F.md5(F.coalesce("title", F.lit(""))))
+    words = materialize(
+        keyed.select("title_key", "title").distinct().select("title_key", _each_word())
+    )
+    known = join_lookup(words, materialize(model.weights.select("word").distinct()), "word")
+    counted = known.withColumn("known", F.count("*").over(Window.partitionBy("title_key")))
+    weights = F.broadcast(model.weights) if fits_broadcast(model.weights) else model.weights
+    score = F.round(F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain"), 9)
+    gains = materialize(
+        materialize(counted)
+        .join(weights, "word")
+        .groupBy("title_key", "known", "label")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    best = materialize(
+        join_lookup(gains, model.labels, "label").groupBy("title_key").agg(_best_label(score))
+    )
+    commonest = model.labels.agg(_best_label(F.col("prior"))).first().predicted
+    predicted = F.coalesce("predicted", F.lit(commonest)).alias("predicted")
+    return join_lookup(keyed, best, "title_key", how="left").select(*headlines.columns, predicted)
 
 
 def predict_with_saved(model_location: str, headlines: DataFrame) -> DataFrame:
     """Like ``predict``, with the model that ``train_and_evaluate`` saved."""
-    return predict(PipelineModel.load(model_location), headlines)
+    return predict(CategoryModel.load(headlines.sparkSession, model_location), headlines)
 
 
 def train_and_evaluate(news: DataFrame, model_location: str, test_from: date) -> CategoryRun:
     """Learn from the articles before ``test_from``, save the model and test it on the later ones.
 
-    ``model_location`` must be new. Without anything to learn from, no model is saved and every
-    prediction is null.
+    ``model_location`` must be new. Without anything to learn from, every prediction is null.
     """
     rows = materialize(labelled_articles(news, test_from))
-    examples = rows.where(F.col("split") == "train")
-    if examples.isEmpty():
-        log.warning("No labelled articles before %s; nothing was trained.", test_from)
-        return CategoryRun(rows.withColumn("predicted", F.lit(None).cast("string")), None)
-    model = train(examples)
-    model.save(model_location)
-    predictions = predict(model, rows)
+    predictions = predict(train(rows.where(F.col("split") == "train"), model_location), rows)
     is_right = (F.col("predicted") == F.col("label")).cast("double")
     accuracy = predictions.where(F.col("split") == "test").agg(F.avg(is_right)).first()[0]
     log.info("Category accuracy on the articles from %s on: %s", test_from, accuracy)
     return CategoryRun(predictions, accuracy)
 
 
-def _with_words(headlines: DataFrame) -> DataFrame:
-    return headlines.withColumn("words", terms(F.coalesce("title", F.lit(""))))
+def _each_word() -> Column:
+    return F.explode(F.array_distinct(terms("title"))).alias("word")
+
+
+def _best_label(score: Column) -> Column:
+    """The label with the greatest score; on a tie, the first in the alphabet."""
+    return F.min(F.struct(-score, "label"))["label"].alias("predicted")

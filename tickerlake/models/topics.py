@@ -11,21 +11,24 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import monday_of
 from tickerlake.functions.text import terms
 from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.news import articles
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, materialize_counted
 
-# The vocabulary and the topic centres go to every executor, so their size is fixed.
-_VOCABULARY_SIZE = 5000
-_MIN_ARTICLES = 5
+# The topic centres go to every executor, so words are hashed into a space of fixed size.
+_FEATURES = 1 << 14
+# A word's unevenness counts half once it has been used this often.
+_USES_FOR_HALF_TRUST = 5
 _STOCK_PHRASE_WEIGHT = 0.05
 _CLUSTERS_PER_TOPIC = 3
 _NAMING_TERMS = 5
+# K-means stops as soon as no centre moves any more; this only guards against a cycle.
+_MAX_ITERATIONS = 500
 
 
 def weekly_topic_shares(news: DataFrame, topics: int = 30, seed: int = 7) -> DataFrame:
@@ -47,43 +50,47 @@ def assign_topics(
 ) -> DataFrame:
     """Replace each row's ``title`` with a ``topic`` and its ``top_terms``.
 
-    ``contexts`` names the columns over which stock phrases spread evenly. A title with no word of
-    the vocabulary gets no topic.
+    ``contexts`` names the columns over which stock phrases spread evenly. Every title with a word
+    that is not a stop word gets a topic.
     """
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("portuguese"))
-    words = F.array_distinct(terms(F.coalesce("title", F.lit(""))))
-    worded = materialize(headlines.withColumn("words", words).drop("title"))
-    commonest = (
-        _word_weights(worded, contexts)
-        .where(~F.col("word").rlike(f"^(?:{stop_words})$"))
-        .orderBy(F.desc("articles"), "word")
-        .take(_VOCABULARY_SIZE)
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("portuguese"))
+    words = F.array_except(terms(F.coalesce("title", F.lit(""))), stop_words)
+    worded = materialize(
+        headlines.withColumn("words", words)
+        .withColumn("slots", F.array_distinct(F.transform("words", _slot)))
+        .drop("title")
     )
-    vocabulary = [row.word for row in commonest]
-    has_topic = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
     no_topic = {"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-    unassigned = worded.where(~has_topic).drop("words").withColumns(no_topic)
-    if not vocabulary:
+    unassigned = worded.where(F.size("words") == 0).drop("words", "slots").withColumns(no_topic)
+    weights, slot_count = materialize_counted(_slot_weights(worded, contexts))
+    if not slot_count:
         return unassigned
+    assigned = materialize(_cluster(worded.where(F.size("words") > 0), weights, topics, seed))
+    named = join_lookup(assigned, materialize(_topic_names(assigned, weights)), "topic")
+    return named.select(unassigned.columns).unionByName(unassigned)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    weights = Vectors.dense([row.weight for row in commonest])
-    weigher = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-    points = weigher.transform(counter.transform(worded.where(has_topic)))
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_FEATURES)).cast("string")
+
+
+def _cluster(worded: DataFrame, weights: DataFrame, topics: int, seed: int) -> DataFrame:
+    slots, scales = zip(*sorted(weights.collect()), strict=True)
+    counter = CountVectorizerModel.from_vocabulary(list(slots), "slots", "counts")
+    weigher = ElementwiseProduct(
+        scalingVec=Vectors.dense(scales), inputCol="counts", outputCol="features"
+    )
+    points = weigher.transform(counter.transform(worded))
     model = KMeans(
-        k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=10, distanceMeasure="cosine"
+        k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=_MAX_ITERATIONS, distanceMeasure="cosine"
     ).fit(points)
     clusters = np.array(model.clusterCenters())
     sizes = np.array(model.summary.clusterSizes[: len(clusters)])
-    topic_of_cluster, centres = _merge_clusters(sizes[:, None] * clusters, topics)
-    names = [_name_topic(centre, vocabulary) for centre in centres]
-    topic = F.lit(topic_of_cluster)[F.col("prediction")]
-    labels = {"topic": topic, "top_terms": F.lit(names)[topic]}
-    assigned = model.transform(points).withColumns(labels)
-    return assigned.select(unassigned.columns).unionByName(unassigned)
+    topic = F.lit(_merge_clusters(sizes[:, None] * clusters, topics))[F.col("prediction")]
+    return model.transform(points).select(*worded.columns, topic.alias("topic"))
 
 
-def _merge_clusters(sums: np.ndarray, topics: int) -> tuple[list[int], np.ndarray]:
+def _merge_clusters(sums: np.ndarray, topics: int) -> list[int]:
     """Join clusters, given as the sums of their unit vectors, until ``topics`` are left.
 
     K-means asked for just that many often fuses two themes and halves a third. Starting from
@@ -101,38 +108,51 @@ def _merge_clusters(sums: np.ndarray, topics: int) -> tuple[list[int], np.ndarra
         sums = np.delete(sums, absorbed, axis=0)
         topic_of_cluster[topic_of_cluster == absorbed] = kept
         topic_of_cluster[topic_of_cluster > absorbed] -= 1
-    return topic_of_cluster.tolist(), sums
+    return topic_of_cluster.tolist()
 
 
-def _word_weights(worded: DataFrame, contexts: Sequence[str]) -> DataFrame:
-    """Weigh each word by its rarity, times how unevenly it spreads over some context column.
+def _slot_weights(worded: DataFrame, contexts: Sequence[str]) -> DataFrame:
+    """Weigh each hashed word by its rarity, times how unevenly it spreads over some context column.
 
     Unevenness is the divergence of the word's contexts from those of all articles, less what
     chance alone gives a sample of that size.
     """
     total = worded.count()
     places = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in contexts))
-    placed = worded.select("words", F.posexplode(places).alias("kind", "context"))
+    placed = worded.select("slots", F.posexplode(places).alias("kind", "context"))
     usual = materialize(
         placed.groupBy("kind", "context").agg((F.count("*") / total).alias("usual_share"))
     )
     count, uses = F.col("count"), F.sum("count")
     divergence = F.sum(count * F.log(count / F.col("usual_share"))) / uses - F.log(uses)
     by_chance = (F.count("*") - 1) / uses
-    unevenness = F.greatest(F.lit(_STOCK_PHRASE_WEIGHT), F.least(F.lit(1.0), F.max("excess")))
+    trust = F.col("articles") / (F.col("articles") + _USES_FOR_HALF_TRUST)
+    unevenness = F.greatest(F.lit(_STOCK_PHRASE_WEIGHT), trust * F.least(F.lit(1), F.max("excess")))
     return (
-        placed.withColumn("word", F.explode("words"))
-        .groupBy("word", "kind", "context")
+        placed.withColumn("slot", F.explode("slots"))
+        .groupBy("slot", "kind", "context")
         .count()
         .transform(join_lookup, usual, "kind", "context")
-        .groupBy("word", "kind")
+        .groupBy("slot", "kind")
         .agg(uses.alias("articles"), (divergence - by_chance).alias("excess"))
-        .where(F.col("articles") >= _MIN_ARTICLES)
-        .groupBy("word", "articles")
+        .groupBy("slot", "articles")
         .agg((unevenness * F.log1p(total / F.col("articles"))).alias("weight"))
+        .drop("articles")
     )
 
 
-def _name_topic(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:_NAMING_TERMS]
-    return " ".join(vocabulary[index] for index in heaviest if centre[index] > 0)
+def _topic_names(assigned: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each topic's ``top_terms``: the words whose uses in it weigh the most."""
+    heaviest = Window.partitionBy("topic").orderBy(F.desc(F.col("count") * F.col("weight")), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        assigned.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .count()
+        .withColumn("slot", _slot(F.col("word")))
+        .transform(join_lookup, weights, "slot")
+        .withColumn("rank", F.row_number().over(heaviest))
+        .where(F.col("rank") <= _NAMING_TERMS)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_terms"))
+    )

@@ -59,20 +59,26 @@ def volume_features(history: DataFrame) -> DataFrame:
     return features.where(seen >= MIN_HISTORY).drop("seen", "total")
 
 
-def train(features: DataFrame) -> LinearRegressionModel:
-    """Fit the change from the previous volume. With no rows, the model predicts no change."""
+def train(features: DataFrame) -> LinearRegressionModel | None:
+    """Fit the change from the previous volume. With no rows there is no model."""
+    if features.isEmpty():
+        return None
     examples = features.select(*_FEATURES, (F.col("actual") - F.col("naive")).alias("change"))
-    at_rest = features.sparkSession.range(0, 1, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in examples.columns)
-    )
     regression = LinearRegression(labelCol="change", regParam=1e-4, solver="normal")
-    return regression.fit(_assemble(examples.unionByName(at_rest)))
+    return regression.fit(_assemble(examples))
+
 
+def forecast(model: LinearRegressionModel | None, features: DataFrame) -> DataFrame:
+    """The ``predicted`` log volume of each bar, next to the ``actual`` and ``naive`` one.
 
-def forecast(model: LinearRegressionModel, features: DataFrame) -> DataFrame:
-    """The ``predicted`` log volume of each bar, next to the ``actual`` and ``naive`` one."""
+    Without a model, the forecast is that nothing changes.
+    """
+    if model is None:
+        changes = features.withColumn("prediction", F.lit(0.0))
+    else:
+        changes = model.transform(_assemble(features))
     predicted = (F.col("naive") + F.col("prediction")).alias("predicted")
-    return model.transform(_assemble(features)).select(*BAR_KEY, "actual", "naive", predicted)
+    return changes.select(*BAR_KEY, "actual", "naive", predicted)
 
 
 def forecast_with_saved(model_location: str, history: DataFrame, start: date) -> DataFrame:
@@ -89,7 +95,10 @@ def train_and_evaluate(history: DataFrame, model_location: str, test_from: date)
     features = materialize(volume_features(history))
     held_out = F.col("trade_date") >= test_from
     model = train(features.where(~held_out))
-    model.save(model_location)
+    if model is None:
+        log.warning("No bars to fit before %s; no model was saved.", test_from)
+    else:
+        model.save(model_location)
     forecasts = forecast(model, features.where(held_out))
 
     def error_of(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import once
 from tickerlake.functions.dates import monday_of, month_start
-from tickerlake.functions.tone import tone
+from tickerlake.functions.tone import clauses_naming, tone
 from tickerlake.operators.gold import weekly_figures
 from tickerlake.operators.graphs import co_occurrence_rank
 from tickerlake.operators.lookups import fits_broadcast, join_lookup
@@ -157,14 +157,15 @@ def news_volume_lift(history: DataFrame, news: DataFrame, watchlist: DataFrame)
 
 
 def sentiment_index(news: DataFrame, watchlist: DataFrame, days: int = 7) -> DataFrame:
-    """Per symbol and day with a mention, the tone of the articles that name it.
+    """Per symbol and day with a mention, the tone of the clauses that name it.
 
     ``sentiment`` is the day's mean tone, from -1 to 1. ``trailing_sentiment`` is the mean over
     all articles of the last ``days`` calendar days, which is steadier for thinly covered symbols.
     """
+    own_clauses = clauses_naming("title", F.substring_index("symbol", ".", 1))
     daily = (
         article_mentions(news, watchlist, "title")
-        .select("symbol", "news_day", once(tone("title")).alias("tone"))
+        .select("symbol", "news_day", once(tone(own_clauses)).alias("tone"))
         .groupBy("symbol", "news_day")
         .agg(
             F.count("*").alias("article_count"),
