@@ -41,8 +41,8 @@ def test_incremental_commands_agree_with_a_full_rebuild(spark, tmp_path):
     def stored(name, *columns):
         return values(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
 
-    run("validate-bronze", bronze="old", quarantine="quarantine")
-    run("compact-bronze", bronze="old", store="packed")
+    run("validate-bronze", "--layout=files", bronze="old", quarantine="quarantine")
+    run("compact-bronze", "--layout=files", bronze="old", store="packed")
     run("import-bronze", "--layout=packed", source="packed", bronze="bronze")
     run("bronze-to-gold", bronze="bronze", silver="silver", gold="gold")
     run("add-to-gold", "--since=2026-01-06", bronze="bronze", gold="added")

@@ -1,16 +1,65 @@
-"""The database adapters, with Parquet standing in for both connectors."""
+"""The database adapters, with file formats standing in for both connectors."""
 
-from tests.builders import day, frame, metric, news
-from tests.compare import assert_same_rows
+import json
+
+from tests.builders import card, day, frame, metric, news, page
+from tests.compare import assert_same_rows, values
+from tests.stops import Stopped, stop_at
+from tickerlake.cli import main
 from tickerlake.operators.volumes import source_totals
-from tickerlake.sources.connectors import append_to_database, read_document_store
+from tickerlake.plans.collection import collection_table, refresh_store
+from tickerlake.sources.connectors import Connector, append_to_database
+from tickerlake.sources.table import Table
 
 
 def test_stored_documents_become_news_rows(spark, tmp_path):
     rows = [news(1, "Ações sobem", "2026-01-05T04:25:37.390"), news(2, None, None)]
     fields = ("_id", "titulo", "link", "categoria", "fonte", "data_coleta")
     frame(spark, "news_collection", rows).toDF(*fields).write.parquet(f"{tmp_path}/store")
-    assert_same_rows(read_document_store(spark, "parquet", {"path": f"{tmp_path}/store"}), rows)
+    connector = Connector("parquet", {"path": f"{tmp_path}/store"})
+    assert_same_rows(collection_table(spark, f"{tmp_path}/work", connector).read_existing(), rows)
+
+
+def test_a_refresh_that_stopped_after_emptying_the_store_loses_no_site(spark, tmp_path):
+    store = collection_table(spark, f"{tmp_path}/work", Connector("orc", {"path": f"{tmp_path}/db"}))
+    store.overwrite(frame(spark, "news_collection", [news(1, "kept", "2026-01-05", source="Other")]))
+    pages = frame(spark, "listing_pages", [page(1, "Example", "2026-01-06", card("new"))])
+
+    def lose_old_rows(table, _partitions):
+        table._replace_all(table.read([]))
+        raise Stopped("stopped on purpose")
+
+    with stop_at(Table, "_publish", lose_old_rows):
+        refresh_store(pages, store)
+    refresh_store(pages, store)
+    assert values(spark.read.orc(f"{tmp_path}/db"), "titulo") == [("kept",), ("new",)]
+
+
+def test_the_commands_work_through_both_connectors(spark, small_inputs, tmp_path):
+    def through(store, folder):
+        options = json.dumps({"path": f"{tmp_path}/{folder}"})
+        return [f"--{store}-connector=orc", f"--{store}-options={options}"]
+
+    documents, database = through("collection", "documents"), through("metrics", "counts")
+    collection = [f"--collection={tmp_path}/lake/collection", *documents]
+    pages = f"--pages={small_inputs}/listing_pages.parquet"
+    responses = f"--responses={small_inputs}/quote_responses.parquet"
+    lake = [f"--lake={tmp_path}/lake", "--day=2026-01-11"]
+    monitor = ["monitor-volumes", responses, *collection, f"--metrics={tmp_path}/metrics"]
+    main(["refresh-news", pages, *collection])
+    main(["scrape-to-gold", pages, *lake, *documents, *database])
+    main(["export-news", *collection, f"--bronze={tmp_path}/lake/bronze", "--day=2026-01-10"])
+    main(["daily-elt", responses, *collection, *lake])
+    main([*monitor, "--run-date=2026-01-18", *database])
+    main([*monitor, "--run-date=2026-01-18", "--totals-only", *through("metrics", "totals")])
+
+    stored = spark.read.orc(f"{tmp_path}/documents").count()
+    days = spark.read.parquet(f"{tmp_path}/lake/gold/daily_news")
+    assert days.groupBy().sum("news_count").first()[0] == 2 * stored > 0
+    for folder, runs in (("counts", 2), ("totals", 1)):
+        sites = spark.read.orc(f"{tmp_path}/{folder}").where("fonte = 'mongodb_noticias'")
+        assert [row[1] for row in sites.groupBy("data_referencia").sum().collect()] == [stored] * runs
+    assert not (tmp_path / "lake/collection").exists()
 
 
 def test_each_run_appends_one_total_per_source(spark, tmp_path):

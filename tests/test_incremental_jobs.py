@@ -105,6 +105,26 @@ def test_weekly_gold_counts_each_file_once_whenever_a_run_stops(spark, tmp_path,
         incremental_gold.load_weekly_gold(frame(spark, "quote_history", HISTORY), location)
 
 
+@pytest.mark.parametrize("stop", [stop_while_publishing, lambda: stop_at(Table, "delete")])
+def test_a_replaced_file_counts_with_its_new_content_only(spark, tmp_path, stop):
+    location = str(tmp_path)
+    table = incremental_gold.weekly_table(spark, location)
+
+    def add(*files):
+        incremental_gold.add_snapshots(frame(spark, "quote_files", list(files)), location)
+        return values(table.read(), "week", "row_count", "avg_close", "last_load")
+
+    incremental_gold.load_weekly_gold(frame(spark, "quote_history", HISTORY), location)
+    other = snapshot("2025-12-24", d16="7")
+    add(snapshot("2025-12-23", d01="9" * 21, d08="5", d15="5", d99="5"), other)
+    revised = snapshot("2025-12-23", d01="6", d22="8")
+    with stop():
+        add(revised)
+    assert add(revised, other) == [(23, 1, 1.0, 0), (49, 3, 4.0, 2), (51, 1, 7.0, 2), (52, 1, 8.0, 2)]
+    notice = quote_file("A", "2025-12-23", NOTICE)
+    assert add(notice) == [(23, 1, 1.0, 0), (49, 2, 3.0, 3), (51, 1, 7.0, 2)]
+
+
 def test_a_backfill_replaces_its_range_and_no_other_day(spark, tmp_path):
     table = lake.silver_quotes(spark, str(tmp_path))
     history = frame(spark, "quote_history", [*HISTORY, bar(4, "A", None, 8.0)])
@@ -146,10 +166,15 @@ def test_monitoring_appends_on_every_run_and_names_failed_probes(spark, tmp_path
     assert stored == [("api_acoes", "A", 2)] * 2 + [("mongodb_noticias", "unknown", 0)] * 2
 
 
-def test_strict_monitoring_records_nothing_if_a_probe_failed(tmp_path, sources):
-    with pytest.raises(monitoring.FailedProbeError, match="B"):
-        monitoring.append_volumes(*sources, str(tmp_path / "log"), SUNDAY, strict=True)
-    assert not any(Path(tmp_path).iterdir())
+def test_strict_monitoring_lists_every_failed_probe_and_records_no_count(spark, tmp_path, sources):
+    failures = [response(number, f"S{number}", "2026-01-11", None, 500) for number in range(25)]
+    responses = frame(spark, "quote_responses", failures)
+    for _ in range(2):
+        with pytest.raises(monitoring.FailedProbeError, match="25 quote probes.*log_failed_probes"):
+            monitoring.append_volumes(responses, sources[1], f"{tmp_path}/log", SUNDAY, strict=True)
+    listed = spark.read.parquet(f"{tmp_path}/log_failed_probes")
+    assert values(listed, "symbol") == values(failures, "symbol")
+    assert not Path(tmp_path, "log").exists()
 
 
 def test_upserting_the_same_run_again_changes_no_count(tmp_path, sources):

@@ -125,6 +125,22 @@ def test_bad_bronze_fails_the_rebuild_before_any_write(spark, tmp_path, small_in
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("feed", ["stock_data", "news_data"])
+def test_a_cut_off_last_line_in_landed_bronze_leaves_all_four_tables(spark, tmp_path, folders, feed):
+    bronze = landing.import_bronze(spark, folders, str(tmp_path / "bronze"))
+    locations = f"{tmp_path}/out/silver", f"{tmp_path}/out/gold"
+    rebuild.bronze_to_gold(spark, bronze, *locations)
+    written = data_files(tmp_path / "out")
+    bucket, line = ("bucket=0", {"content": NOTICE}) if feed == "stock_data" else ("", EXPORT[0])
+    # Cut off on purpose.
+    damaged = (json.dumps(line) + "\n") * 5000 + json.dumps(line)[:20]
+    path = f"bronze/{feed}/ingest_date=2026-01-01/{bucket}/part-0.json"
+    write_files(tmp_path, {"path": path, "content": damaged})
+    with pytest.raises(Exception, match="part-0.json"):
+        rebuild.bronze_to_gold(spark, bronze, *locations)
+    assert data_files(tmp_path / "out") == written
+
+
 def test_a_read_that_fails_later_leaves_the_old_silver(spark, tmp_path, folders):
     files = folders.quote_files(spark)
     rebuild.build_silver_quotes(files, str(tmp_path / "silver"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, frame, news
+from tests.builders import at, frame, news, payload, raw_bar, response
 from tests.compare import assert_same_rows, input_records, values
 from tests.stops import data_files, stop_while_publishing
 from tests.tree_scraper import scraped_pages
@@ -135,6 +135,27 @@ def test_next_quotes(spark, replay, small_inputs, inputs, sql):
     assert_same_rows(at_once, expected_next_quotes(inputs, sql))
 
 
+@pytest.mark.parametrize(("job_name", "table"), [("current-quotes", "bars"), ("land-quotes", "stock_data")])
+def test_a_batch_rewrites_only_the_bucket_that_it_changes(spark, tmp_path, job_name, table):
+    job = STREAMS[job_name][0](spark, str(tmp_path / "job"))
+
+    def arrive(*rows):
+        deliver(tmp_path, "quote_responses", frame(spark, "quote_responses", list(rows)).toArrow())
+        job.start(stream_input(spark, str(tmp_path), "quote_responses")).awaitTermination()
+        return data_files(tmp_path / "job" / table)
+
+    def answer(number, symbol, time):
+        return response(number, symbol, time, payload(symbol, {"2026-01-02": raw_bar(str(number))}))
+
+    first = arrive(*(answer(number, f"S{number}", "2026-01-05T10:00") for number in range(40)))
+    assert len(first) == 8
+    repeated, older = answer(3, "S3", "2026-01-05T10:00"), answer(50, "S4", "2026-01-05T09:00")
+    assert arrive(repeated, older) == first
+    revised = arrive(answer(51, "S3", "2026-01-05T11:00"))
+    assert len(first - revised) == len(revised - first) == 1
+    assert revised < arrive(answer(52, "NEW", "2026-01-05T11:00"))
+
+
 def test_a_late_document_joins_two_bursts_across_a_month_end(spark, tmp_path):
     job = MentionBurstStream(spark, str(tmp_path / "job"))
     watchlist = frame(spark, "watchlist", [{"symbol": "AAAA3.SA"}])

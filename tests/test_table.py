@@ -10,11 +10,12 @@ from tests.builders import day, frame
 from tests.compare import values
 from tests.stops import data_files, stop_while_publishing
 from tickerlake.session import default_settings, run_together
-from tickerlake.sources.partitioning import Partitioning, month_partitions
+from tickerlake.sources.partitioning import Buckets, Partitioning, month_partitions
 from tickerlake.sources.scratch import materialize, new_workspace, temporary_scratch
-from tickerlake.sources.table import Table
+from tickerlake.sources.table import BUCKET_FACTOR, Table
 
 SCHEMA = "name string, day date, amount int"
+KEYS = ("name", "day")
 JANUARY, FEBRUARY, MARCH = day("2025-01-15"), day("2025-02-15"), day("2025-03-15")
 START = [("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", FEBRUARY, 3), (None, None, 4)]
 
@@ -86,6 +87,28 @@ def test_a_rewrite_that_stopped_is_read_whole_and_finished_by_the_next_write(spa
     assert values(spark.read.parquet(table.location), "amount") == [(1,), (3,), (4,), (5,), (20,)]
 
 
+def test_a_finished_rewrite_leaves_no_staged_copy(spark, table):
+    table.upsert(rows(spark, ("b", FEBRUARY, 20)))
+    assert not data_files(f"{table.location}_staging")
+
+
+def test_a_table_keeps_its_bucket_count_and_rewrites_only_a_changed_bucket(spark, tmp_path):
+    def bucketed():
+        by_month = Partitioning.by_month("day")
+        return Table(spark, str(tmp_path / "t"), SCHEMA, by_month, KEYS, buckets=Buckets("name", 2))
+
+    start = [(f"name{number}", JANUARY, number) for number in range(60)] + [START[-1]]
+    with default_settings(spark, {BUCKET_FACTOR: "3"}):
+        bucketed().overwrite(rows(spark, *start))
+    before = data_files(tmp_path)
+    assert len(before) == 6 + 1
+    bucketed().upsert_changed(rows(spark, *start))
+    assert data_files(tmp_path) == before
+    bucketed().upsert_changed(rows(spark, *start[1:], ("name0", JANUARY, 99), ("new", None, 7)))
+    assert len(before - data_files(tmp_path)) == 1
+    assert sorted(amount for *_, amount in contents(bucketed())) == sorted([*range(1, 60), 4, 7, 99])
+
+
 def test_a_missing_input_table_raises(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent"), SCHEMA).read_existing()

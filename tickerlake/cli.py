@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -49,4 +50,4 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {**option, "choices": get_args(kind), "metavar": "NAME", "help": "%(choices)s"}
     if issubclass(kind, Enum):
         return {**option, "type": kind, "choices": list(kind)}
-    return {**option, "type": date.fromisoformat if kind is date else kind}
+    return {**option, "type": {date: date.fromisoformat, dict: json.loads}.get(kind, kind)}

@@ -2,6 +2,9 @@
 
 Each parameter after ``spark`` becomes an option of the command line. Jobs log a summary of the
 input that they could not use; given a ``report`` folder, they write all of it there.
+
+The news collection and the metrics are files, unless a Spark connector is named for them, with its
+options as a JSON object. Their location then only holds what a job keeps beside the store.
 """
 
 from collections.abc import Callable
@@ -13,21 +16,29 @@ from pyspark.sql import functions as F
 
 from tickerlake.models import categories, volume_forecast
 from tickerlake.operators.news import silver_news
+from tickerlake.operators.volumes import source_totals
 from tickerlake.plans import (
+    analytics,
     article_register,
     current_quotes,
     incremental_gold,
     landing,
     maintenance,
     monitoring,
+    news_feed,
     rebuild,
+    upkeep,
 )
-from tickerlake.plans.collection import collection_table, refresh_collection
+from tickerlake.plans.collection import collection_table, refresh_store
+from tickerlake.plans.incremental_lake import IncrementalLake
 from tickerlake.queries.catalog import all_queries
 from tickerlake.sources.bronze import Bronze, Layout
+from tickerlake.sources.connectors import Connector, append_to_database
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.inputs import read_input, read_table, stream_input
+from tickerlake.sources.table import Table
 from tickerlake.streaming.api_health import ApiHealthStream
+from tickerlake.streaming.landed_silver import LandedSilverStream
 from tickerlake.streaming.landing import QuoteLandingStream
 from tickerlake.streaming.mentions import MentionBurstStream, NextQuoteStream
 from tickerlake.streaming.news import DailyNewsStream, SightingStream
@@ -57,10 +68,16 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def refresh_news(
-    spark: SparkSession, pages: str, collection: str, report: str | None = None
+    spark: SparkSession,
+    pages: str,
+    collection: str,
+    report: str | None = None,
+    collection_connector: str | None = None,
+    collection_options: dict | None = None,
 ) -> None:
     """Replace each site's documents with the headlines on its last usable page."""
-    run = refresh_collection(read_table(spark, pages, "listing_pages"), collection)
+    store = _collection(spark, collection, collection_connector, collection_options)
+    run = refresh_store(read_table(spark, pages, "listing_pages"), store)
     _report(report, rejected_cards=run.rejected_cards, pages_without_cards=run.pages_without_cards)
 
 
@@ -74,9 +91,17 @@ def land_quotes(
 
 
 @command
-def export_news(spark: SparkSession, collection: str, bronze: str, day: date | None = None) -> None:
+def export_news(
+    spark: SparkSession,
+    collection: str,
+    bronze: str,
+    day: date | None = None,
+    collection_connector: str | None = None,
+    collection_options: dict | None = None,
+) -> None:
     """Export the news collection to bronze as the snapshot of a day, by default today."""
-    landing.export_news(_collection(spark, collection), Bronze.under(bronze).news, day or _today())
+    store = _collection(spark, collection, collection_connector, collection_options)
+    landing.export_news(store.read_existing(), Bronze.under(bronze).news, day or _today())
 
 
 @command
@@ -108,12 +133,34 @@ def daily_elt(
     lake: str,
     day: date | None = None,
     table_format: str = "parquet",
+    collection_connector: str | None = None,
+    collection_options: dict | None = None,
 ) -> None:
     """Land both feeds in the lake's bronze, then rebuild its silver and gold."""
-    inputs = _responses(spark, responses), _collection(spark, collection)
+    store = _collection(spark, collection, collection_connector, collection_options)
+    inputs = _responses(spark, responses), store.read_existing()
     rebuild.daily_elt(*inputs, lake, day or _today(), table_format)
 
 
+@command
+def scrape_to_gold(
+    spark: SparkSession,
+    pages: str,
+    lake: str,
+    day: date | None = None,
+    collection_connector: str | None = None,
+    collection_options: dict | None = None,
+    metrics_connector: str | None = None,
+    metrics_options: dict | None = None,
+) -> None:
+    """Refresh the news collection, export it, rebuild the lake's news and record the counts."""
+    store = _collection(spark, child(lake, "collection"), collection_connector, collection_options)
+    database = _connector(metrics_connector, metrics_options)
+    metrics = monitoring.metric_log(spark, child(lake, "metrics"), database)
+    fetched = read_table(spark, pages, "listing_pages")
+    news_feed.scrape_to_gold(fetched, store, metrics, lake, day or _today())
+
+
 @command
 def monitor_volumes(
     spark: SparkSession,
@@ -124,11 +171,63 @@ def monitor_volumes(
     strict: bool = False,
     upsert: bool = False,
     report: str | None = None,
+    collection_connector: str | None = None,
+    collection_options: dict | None = None,
+    metrics_connector: str | None = None,
+    metrics_options: dict | None = None,
+    totals_only: bool = False,
+) -> None:
+    """Count what each source offers, and append or upsert the counts.
+
+    With --totals-only, the counts stay in files and the connector gets one row per source.
+    """
+    store = _collection(spark, collection, collection_connector, collection_options)
+    arguments = _responses(spark, responses), store.read_existing(), metrics, run_date, strict
+    database = None if totals_only else _connector(metrics_connector, metrics_options)
+    if upsert and database:
+        raise ValueError("A connector can only be appended to; leave out --upsert.")
+    if upsert:
+        run = monitoring.upsert_volumes(*arguments)
+    else:
+        run = monitoring.append_volumes(*arguments, database)
+    if totals_only and metrics_connector:
+        append_to_database(source_totals(run.metrics), metrics_connector, metrics_options or {})
+    _report(report, failed_probes=run.failed_probes)
+
+
+@command
+def bronze_to_analytics(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    gold: str,
+    history: str | None = None,
+    layout: Layout = Layout.LANDED,
 ) -> None:
-    """Count what each source offers, and append or upsert the counts."""
-    inputs = _responses(spark, responses), _collection(spark, collection)
-    record = monitoring.upsert_volumes if upsert else monitoring.append_volumes
-    _report(report, failed_probes=record(*inputs, metrics, run_date, strict).failed_probes)
+    """Load bronze quotes into a silver history, and publish each symbol's figures from it."""
+    earlier = read_table(spark, history, "quote_history") if history else None
+    analytics.bronze_to_analytics(spark, Bronze.under(bronze, layout), silver, gold, earlier)
+
+
+@command
+def seed_tables(spark: SparkSession, quote_history: str, news_history: str, tables: str) -> None:
+    """Start current quotes, the article register and weekly gold from silver history."""
+    bars = read_table(spark, quote_history, "quote_history")
+    IncrementalLake(spark, tables).seed(bars, read_table(spark, news_history, "news_history"))
+
+
+@command
+def catch_up(
+    spark: SparkSession,
+    bronze: str,
+    tables: str,
+    since: date | None = None,
+    layout: Layout = Layout.LANDED,
+) -> None:
+    """Apply the bronze snapshots that are new or were replaced to the three seeded tables."""
+    source = Bronze.under(bronze, layout)
+    feeds = source.quote_files(spark), source.news_files(spark)
+    IncrementalLake(spark, tables).catch_up(*(_ingested_since(files, since) for files in feeds))
 
 
 @command
@@ -187,7 +286,7 @@ def backfill(
 
 @command
 def validate_bronze(
-    spark: SparkSession, bronze: str, quarantine: str, layout: Layout = Layout.FILES
+    spark: SparkSession, bronze: str, quarantine: str, layout: Layout = Layout.LANDED
 ) -> None:
     """Copy corrupt, empty and misfiled raw files to a quarantine."""
     maintenance.validate_bronze(spark, Bronze.under(bronze, layout), quarantine)
@@ -201,12 +300,32 @@ def validate_bars(spark: SparkSession, history: str, clean: str, quarantine: str
 
 @command
 def compact_bronze(
-    spark: SparkSession, bronze: str, store: str, layout: Layout = Layout.FILES
+    spark: SparkSession, bronze: str, store: str, layout: Layout = Layout.LANDED
 ) -> None:
     """Pack small raw files into few large, splittable ones, and verify them."""
     maintenance.compact_bronze(spark, Bronze.under(bronze, layout), store)
 
 
+@command
+def maintain_bronze(
+    spark: SparkSession,
+    bronze: str,
+    quarantine: str,
+    store: str,
+    silver: str,
+    report: str | None = None,
+) -> None:
+    """Validate and compact landed bronze, and stream its quotes into silver."""
+    _report(report, snapshots=upkeep.maintain_bronze(spark, bronze, quarantine, store, silver))
+
+
+@command
+def stream_bronze(spark: SparkSession, bronze: str, silver: str, every: str | None = None) -> None:
+    """Follow landed bronze into silver quotes. Without an interval, stop once caught up."""
+    files = Bronze.under(bronze).landing_quote_files(spark)
+    LandedSilverStream(spark, silver).start(files, every).awaitTermination()
+
+
 @command
 def train_categories(spark: SparkSession, news: str, model: str, test_from: date) -> None:
     """Train the category model, save it to a new location and log its held-out accuracy."""
@@ -268,8 +387,14 @@ def _responses(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "quote_responses")
 
 
-def _collection(spark: SparkSession, location: str) -> DataFrame:
-    return collection_table(spark, location).read_existing()
+def _collection(
+    spark: SparkSession, location: str, connector: str | None, options: dict | None
+) -> Table:
+    return collection_table(spark, location, _connector(connector, options))
+
+
+def _connector(name: str | None, options: dict | None) -> Connector | None:
+    return Connector(name, options or {}) if name else None
 
 
 def _report(location: str | None, **tables: DataFrame) -> None:

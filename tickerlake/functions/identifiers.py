@@ -13,6 +13,11 @@ def quote_snapshot_path(symbol: Column, day: Column) -> Column:
     return F.format_string("stock_data/symbol=%s/%s_%s.json", symbol, symbol, day_text(day))
 
 
+def news_export_path(day: Column) -> Column:
+    """The logical bronze path of one day's export of the whole news collection."""
+    return F.format_string("news_data/all_news_%s.json", day_text(day))
+
+
 def snapshot_day(path: Column) -> Column:
     """The day with which a bronze file name ends; null if there is none."""
     return F.regexp_extract(path, r"_(\d{4}-\d{2}-\d{2})\.json\z", 1).try_cast("date")

@@ -57,6 +57,11 @@ def changed_rows(
     return paired.where(~merged.eqNullSafe(old)).select(*keys, "merged.*", action.alias("action"))
 
 
+def replaces_stored_row() -> Column:
+    """Whether a row of ``changed_rows`` has a key that is stored already."""
+    return F.col("action") != "inserted"
+
+
 def with_actions(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], untouched: str = "unchanged"
 ) -> DataFrame:

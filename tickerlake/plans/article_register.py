@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.keyed import changed_rows, group_by_long_text
+from tickerlake.operators.keyed import changed_rows, group_by_long_text, replaces_stored_row
 from tickerlake.operators.news import is_sighting
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.partitioning import Buckets
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -19,7 +19,7 @@ def register_table(spark: SparkSession, location: str) -> Table:
         "link string, title string, category string, source string, "
         "first_seen timestamp, last_seen timestamp, first_news_id string"
     )
-    return Table(spark, location, schema, Partitioning.by_utc_month("first_seen"), ("link",))
+    return Table(spark, location, schema, keys=("link",), buckets=Buckets("link", 32))
 
 
 def load_register(news: DataFrame, location: str) -> None:
@@ -31,13 +31,13 @@ def merge_articles(news: DataFrame, location: str) -> DataFrame:
     """Merge news rows into the register and return the articles that changed.
 
     The register ends up as if it had been built from all rows at once, so applying the same rows
-    again changes nothing.
+    again changes nothing. Only the buckets of the incoming links are read.
     """
     table = register_table(news.sparkSession, location)
-    changes = materialize(
-        changed_rows(table.read(), _summarise(news), table.keys, _combine, ["first_news_id"])
-    )
-    table.upsert(changes)
+    incoming = materialize(_summarise(news))
+    stored = table.read(table.partitions_of(incoming))
+    changes = materialize(changed_rows(stored, incoming, table.keys, _combine, ["first_news_id"]))
+    table.upsert(changes, replaces_stored_row())
     return changes
 
 

@@ -10,6 +10,7 @@ from tickerlake import schemas
 from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardLayout
 from tickerlake.operators import scraping
 from tickerlake.operators.lookups import join_lookup
+from tickerlake.sources.connectors import Connector, ExternalTable
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -27,20 +28,31 @@ class CollectionRefresh:
     pages_without_cards: DataFrame
 
 
-def collection_table(spark: SparkSession, location: str) -> Table:
-    """The documents of each site's last scrape that found any."""
-    return Table(spark, location, schemas.NEWS)
+def collection_table(
+    spark: SparkSession, location: str, connector: Connector | None = None
+) -> Table:
+    """The documents of each site's last scrape that found any, in files or in a document store."""
+    if connector is None:
+        return Table(spark, location, schemas.NEWS)
+    names = schemas.DOCUMENT_FIELDS
+    return ExternalTable(spark, location, schemas.NEWS, connector=connector, field_names=names)
 
 
 def refresh_collection(
     pages: DataFrame, location: str, layout: CardLayout = LATEST_NEWS_LAYOUT
+) -> CollectionRefresh:
+    """``refresh_store`` for a collection that is kept as files at ``location``."""
+    return refresh_store(pages, collection_table(pages.sparkSession, location), layout)
+
+
+def refresh_store(
+    pages: DataFrame, collection: Table, layout: CardLayout = LATEST_NEWS_LAYOUT
 ) -> CollectionRefresh:
     """Replace each site's documents with the headlines of its last usable page.
 
     A site whose pages all failed or gave nothing keeps its documents. Ids are derived from the
     pages, so a rerun stores the same documents again.
     """
-    collection = collection_table(pages.sparkSession, location)
     scrapes = materialize(scraping.scrape(pages, layout))
     documents = materialize(scraping.latest_documents(scrapes))
     stored_counts = collection.read().groupBy("source").agg(F.count("*").alias("removed"))

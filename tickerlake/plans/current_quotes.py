@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators.keyed import changed_rows, latest_per_key
+from tickerlake.operators.keyed import changed_rows, latest_per_key, replaces_stored_row
 from tickerlake.operators.quotes import BAR_KEY, current_bars, has_bar_key, silver_quotes
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -16,7 +16,8 @@ _SNAPSHOT_ORDER = ("ingest_date", "path", "date_key")
 def current_quotes_table(spark: SparkSession, location: str) -> Table:
     """The bars, each with the day on which its values were first ingested."""
     schema = f"{schemas.BAR}, ingest_date date"
-    return Table(spark, location, schema, Partitioning.by_month("trade_date"), BAR_KEY)
+    by_month = Partitioning.by_month("trade_date")
+    return Table(spark, location, schema, by_month, BAR_KEY, buckets=Buckets("symbol"))
 
 
 def unkeyed_bars_table(spark: SparkSession, location: str) -> Table:
@@ -34,7 +35,7 @@ def load_current_quotes(history: DataFrame, location: str) -> None:
 def merge_snapshots(files: DataFrame, location: str, unkeyed_location: str) -> DataFrame:
     """Merge raw snapshots into the table and return the bars that were inserted or updated.
 
-    Snapshots mostly repeat what is stored, so only months with a real change are rewritten.
+    Snapshots mostly repeat what is stored, so only buckets with a revised bar are rewritten.
     Applying the same files again changes nothing.
     """
     spark = files.sparkSession
@@ -43,12 +44,12 @@ def merge_snapshots(files: DataFrame, location: str, unkeyed_location: str) -> D
     bars = silver_quotes(files, *_SNAPSHOT_ORDER).drop("partition_day")
     bars = bars.withColumn("origin", F.when(~has_bar_key(), F.struct("path", "date_key")))
     newest = materialize(latest_per_key(bars, [*BAR_KEY, "origin"], _SNAPSHOT_ORDER))
-    unkeyed_bars_table(spark, unkeyed_location).upsert(newest.where(~has_bar_key()))
+    unkeyed_bars_table(spark, unkeyed_location).upsert_changed(newest.where(~has_bar_key()))
 
     incoming = newest.where(has_bar_key())
     stored = table.read(table.partitions_of(incoming))
     changes = materialize(changed_rows(stored, incoming, BAR_KEY, _revised_bar))
-    table.upsert(changes)
+    table.upsert(changes, replaces_stored_row())
     return changes
 
 

@@ -1,7 +1,7 @@
-"""The job that adds newly landed snapshots to the weekly gold table.
+"""The job that adds newly landed and replaced snapshots to the weekly gold table.
 
-Adding is not idempotent, so it takes two steps. What new files contribute is first recorded in a
-ledger, under the next load number. That load is then added to the gold rows that have not seen
+Adding is not idempotent, so it takes two steps. What each file contributes is first recorded in a
+ledger, under the next load number. That load is then applied to the gold rows that have not seen
 its number yet. A run that stopped between or during the steps is completed by the next one.
 """
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.gold import gold_week
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.quotes import silver_quotes
-from tickerlake.sources.filesystem import child, exists
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.filesystem import child, read_note, write_note
+from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -27,65 +28,112 @@ def weekly_table(spark: SparkSession, location: str) -> Table:
     """The weekly figures with the sums behind them, and the last load that each week received."""
     schema = f"{_WEEK_SUMS_SCHEMA}, avg_close double, last_load int"
     by_quarter = Partitioning("partition_quarter", ("year", "week"), _quarter)
-    return Table(spark, child(location, "weekly_quotes"), schema, by_quarter, _WEEK_KEY)
+    folder = child(location, "weekly_quotes")
+    return Table(spark, folder, schema, by_quarter, _WEEK_KEY, buckets=Buckets("symbol", 4))
 
 
 def ledger_table(spark: SparkSession, location: str) -> Table:
-    """Per load, a row with the ``path`` of each of its files and a row with each week's sums."""
-    schema = f"load int, path string, {_WEEK_SUMS_SCHEMA}"
+    """Per load and file, a row with the file's ``digest`` and a row with each week's sums.
+
+    ``replaces`` is the load that had an earlier version of the file. Load 0 is the history.
+    """
+    schema = f"load int, path string, digest string, replaces int, {_WEEK_SUMS_SCHEMA}"
     return Table(spark, child(location, "loads"), schema, Partitioning.by_value("load"))
 
 
+def last_load(spark: SparkSession, location: str) -> int:
+    """The number of the latest load of snapshots; 0 if there was none."""
+    return max(map(int, ledger_table(spark, location).stored_partitions()), default=0)
+
+
 def load_weekly_gold(bars: DataFrame, location: str) -> None:
     """Start a new table, as load 0, from stored silver quotes."""
     spark = bars.sparkSession
-    if exists(spark, ledger_table(spark, location).location):
+    if last_load(spark, location):
         raise FileExistsError(f"The table at {location} has already received snapshots.")
-    weeks = _week_sums(bars).withColumn("last_load", F.lit(0))
-    weekly_table(spark, location).overwrite(_with_average(weeks))
+    ledger = ledger_table(spark, location)
+    ledger.overwrite(_as_load(ledger, 0, _week_sums(bars)))
+    weekly_table(spark, location).overwrite(_as_gold(ledger.read(), 0))
 
 
 def add_snapshots(files: DataFrame, location: str) -> int | None:
-    """Add the files whose path is not in the ledger. Returns their load, or None without any."""
-    spark = files.sparkSession
-    weekly, ledger = weekly_table(spark, location), ledger_table(spark, location)
-    last_load = ledger.read().agg(F.max("load")).first()[0] or 0
-    if last_load:
-        _apply_load(weekly, ledger, last_load)
+    """Apply the files that are new or have new content. Returns their load, or None without any.
 
-    applied = ledger.read().select("path").dropna()
-    new_files = files.select("path", "ingest_date").join(applied, "path", "left_anti")
-    days = [row.ingest_date for row in new_files.select("ingest_date").distinct().collect()]
+    New content takes the place of all that its path contributed before.
+    """
+    spark = files.sparkSession
+    ledger, load = ledger_table(spark, location), last_load(spark, location) + 1
+    _apply_load(spark, location, load - 1)
+
+    applied = (
+        ledger.read()
+        .where(F.col("digest").isNotNull())
+        .groupBy("path")
+        .agg(F.max("load").alias("replaces"), F.max_by("digest", "load").alias("applied"))
+    )
+    changed = materialize(
+        files.select("path", "ingest_date", F.sha2("content", 256).alias("digest"))
+        .join(applied, "path", "left")
+        .where(~F.col("digest").eqNullSafe(F.col("applied")))
+    )
+    days = [row.ingest_date for row in changed.select("ingest_date").distinct().collect()]
     if not days:
         return None
-    # Applied files are dropped by day and then as bars, so that raw content is never shuffled.
+    # Applied files are dropped by day and then as sums, so that raw content is never shuffled.
     day = F.col("ingest_date")
-    bars = silver_quotes(files.where(day.isin(days) | day.isNull()), "path")
-    entries = _week_sums(bars.join(applied, "path", "left_anti")).unionByName(
-        new_files.select("path"), allowMissingColumns=True
-    )
-    ledger.overwrite_partitions(entries.withColumn("load", F.lit(last_load + 1)))
-    _apply_load(weekly, ledger, last_load + 1)
-    return last_load + 1
+    sums = _week_sums(silver_quotes(files.where(day.isin(days) | day.isNull()), "path"), "path")
+    entries = sums.join(changed, "path", "semi").unionByName(changed, allowMissingColumns=True)
+    ledger.overwrite_partitions(_as_load(ledger, load, entries))
+    _apply_load(spark, location, load)
+    return load
 
 
-def _apply_load(weekly: Table, ledger: Table, load: int) -> None:
-    additions = ledger.read([str(load)]).where(F.col("path").isNull())
+def _apply_load(spark: SparkSession, location: str, load: int) -> None:
+    progress = child(location, "_applied_load")
+    if load <= int(read_note(spark, progress) or 0):
+        return
+    weekly, ledger = weekly_table(spark, location), ledger_table(spark, location)
+    entries = ledger.read([str(load)])
+    _recount_losing_weeks(weekly, ledger, entries, load)
+    additions = entries.where(F.col("digest").isNull())
     outstanding = (
         weekly.read(weekly.partitions_of(additions))
         .unionByName(additions, allowMissingColumns=True)
         .groupBy(*_WEEK_KEY)
-        .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            (F.max("load") > F.coalesce(F.max("last_load"), F.lit(0))).alias("is_due"),
-        )
-        .where("is_due")
+        .agg(*_totals(), F.max("load").alias("load"), F.max("last_load").alias("seen"))
+        .where(F.col("load") > F.coalesce("seen", F.lit(0)))
+    )
+    weekly.upsert(materialize(_as_gold(outstanding, load)), is_stored=F.col("seen").isNotNull())
+    write_note(spark, progress, str(load))
+
+
+def _recount_losing_weeks(weekly: Table, ledger: Table, entries: DataFrame, load: int) -> None:
+    """Sum the weeks of replaced files anew from the ledger, and drop those that have nothing left.
+
+    Subtracting instead would be cheaper, but one absurd close would wipe out the other digits.
+    """
+    earlier_loads = ledger.partitions_of(_superseded(entries))
+    if not earlier_loads:
+        return
+    is_sum, version, week = F.col("digest").isNull(), ["path", "load"], F.struct(*_WEEK_KEY)
+    withdrawn = ledger.read(earlier_loads).where(is_sum).join(_superseded(entries), version, "semi")
+    losing = materialize(withdrawn.select(week.alias("key")).distinct())
+    recounted = materialize(
+        join_lookup(ledger.read().where(is_sum).withColumn("key", week), losing, "key", how="semi")
+        .join(_superseded(ledger.read()), version, "anti")
+        .groupBy("key")
+        .agg(*_totals())
     )
-    weekly.upsert(materialize(_with_average(outstanding).withColumn("last_load", F.lit(load))))
+    weekly.upsert(_as_gold(recounted.select("key.*", *_SUMS), load))
+    weekly.delete(losing.join(recounted, "key", "anti").select("key.*"))
+
+
+def _superseded(entries: DataFrame) -> DataFrame:
+    return entries.select("path", F.col("replaces").alias("load")).dropna()
 
 
-def _week_sums(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("symbol", *gold_week()).agg(
+def _week_sums(bars: DataFrame, *origin: str) -> DataFrame:
+    return bars.groupBy(*origin, "symbol", *gold_week()).agg(
         F.count("*").alias("row_count"),
         F.sum("close").alias("close_sum"),
         F.count("close").alias("close_count"),
@@ -93,8 +141,18 @@ def _week_sums(bars: DataFrame) -> DataFrame:
     )
 
 
-def _with_average(weeks: DataFrame) -> DataFrame:
-    return weeks.withColumn("avg_close", F.try_divide("close_sum", "close_count"))
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _as_load(ledger: Table, load: int, entries: DataFrame) -> DataFrame:
+    all_columns = ledger.read([]).unionByName(entries, allowMissingColumns=True)
+    return all_columns.withColumn("load", F.lit(load))
+
+
+def _as_gold(weeks: DataFrame, load: int) -> DataFrame:
+    average = F.try_divide("close_sum", "close_count")
+    return weeks.withColumns({"avg_close": average, "last_load": F.lit(load)})
 
 
 def _quarter(year: Column, week: Column) -> Column:

@@ -1,21 +1,35 @@
 """Jobs that put raw data into bronze."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from operator import ne
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.identifiers import news_export_path
+from tickerlake.operators.bronze_quality import both_feeds
 from tickerlake.operators.keyed import latest_per_key
+from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.news import as_documents
-from tickerlake.operators.responses import ARRIVAL_ORDER, as_snapshots, classify
+from tickerlake.operators.responses import as_snapshots, response_statuses
 from tickerlake.session import run_together
-from tickerlake.sources.bronze import Bronze, landed_news, landed_quotes
+from tickerlake.sources.bronze import (
+    SNAPSHOT_KEY,
+    Bronze,
+    imported_news,
+    landed_news,
+    landed_quotes,
+)
 from tickerlake.sources.scratch import materialize
+from tickerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_ARRIVAL = ("landed_at", "response_id")
+
 
 @dataclass(frozen=True)
 class QuoteLanding:
@@ -30,59 +44,86 @@ def land_quotes(responses: DataFrame, location: str) -> QuoteLanding:
 
     Failed responses are skipped and logged. All other snapshots stay as they are.
     """
-    bronze = landed_quotes(responses.sparkSession, location)
     admitted = F.col("admitted")
-    # Each failed response keeps a key of its own, so one pass finds winners and failures alike.
-    contenders = classify(responses).withColumns(
-        {
-            "body": F.when(admitted, F.col("body")),
-            "failure_id": F.when(~admitted, F.col("response_id")),
-        }
-    )
-    outcomes = materialize(
-        latest_per_key(contenders, ["symbol", "ingest_date", "failure_id"], ARRIVAL_ORDER)
-    )
-    snapshots = as_snapshots(outcomes.where(admitted))
-    skipped = outcomes.where(~admitted).select("response_id", "symbol", "ingest_date", "status")
-
-    existing = bronze.read(bronze.partitions_of(snapshots)).select(
-        *bronze.keys, F.lit("replaced").alias("action")
-    )
-    landed = materialize(
-        snapshots.select(*bronze.keys).join(existing, list(bronze.keys), "left").fillna("added")
-    )
-    bronze.upsert(snapshots)
+    statuses = materialize(response_statuses(responses))
+    contenders = as_snapshots(statuses.where(admitted).withColumn("body", F.lit(None)))
+    bronze = landed_quotes(responses.sparkSession, location)
+    landed = store_winners(bronze, contenders, as_snapshots(responses), replaces=ne)
+    skipped = statuses.where(~admitted).select("response_id", "symbol", "ingest_date", "status")
     for status, count in skipped.groupBy("status").count().collect():
         log.warning("Skipped %d quote responses with status %s.", count, status)
     return QuoteLanding(landed, skipped)
 
 
+def store_winners(
+    bronze: Table,
+    contenders: DataFrame,
+    snapshots: DataFrame,
+    replaces: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Store each path's last contender, and return those paths with their ``action``.
+
+    The contest is decided on keys and arrival alone; ``replaces(new, held)`` compares a winner's
+    arrival with that of the stored snapshot. Only then is the content of those that must be
+    written taken from ``snapshots``. A new path is appended, and a replaced one rewrites its bucket.
+    """
+    keys, arrival, held = list(SNAPSHOT_KEY), F.struct(*_ARRIVAL), F.col("held")
+    contenders = contenders.select(*keys, *_ARRIVAL)
+    stored = bronze.read(bronze.partitions_of(contenders)).select(*keys, arrival.alias("held"))
+    winners = materialize(
+        latest_per_key(contenders, keys, _ARRIVAL)
+        .join(stored, keys, "left")
+        .withColumn("action", F.when(held.isNull(), "added").otherwise("replaced"))
+    )
+    due = winners.where(held.isNull() | replaces(arrival, held)).select("response_id", "action")
+    rows = join_lookup(snapshots, due, "response_id").dropDuplicates(keys)
+    bronze.upsert(rows, is_stored=F.col("action") == "replaced")
+    return winners.select(*keys, "action")
+
+
 def export_news(collection: DataFrame, location: str, day: date) -> int:
     """Store the whole collection as the snapshot of ``day`` and return its number of documents.
 
-    An earlier snapshot of that day is replaced, unless the collection is empty.
+    Earlier snapshots of that day are replaced, unless the collection is empty.
     """
-    count = collection.count()
+    spark, count = collection.sparkSession, collection.count()
     if count:
         snapshot = as_documents(collection).withColumn("ingest_date", F.lit(day))
-        landed_news(collection.sparkSession, location).overwrite_partitions(snapshot)
+        landed_news(spark, location).overwrite_partitions(snapshot)
+        imported_news(spark, location).clear([day.isoformat()])
         log.info("Exported %d news documents for %s.", count, day)
     else:
         log.warning("The news collection is empty; nothing was exported for %s.", day)
     return count
 
 
+def land_both_feeds(
+    responses: DataFrame, collection: DataFrame, bronze: Bronze, export_day: date
+) -> DataFrame:
+    """Land quotes and news side by side. Returns each new snapshot's feed, ingest day and path."""
+    spark = responses.sparkSession
+    quotes, exported = run_together(
+        spark,
+        lambda: land_quotes(responses, bronze.quotes),
+        lambda: export_news(collection, bronze.news, export_day),
+    )
+    day = F.lit(export_day)
+    export = spark.range(min(exported, 1)).select(day, news_export_path(day)).toDF(*SNAPSHOT_KEY)
+    return both_feeds(quotes.landed.select(*SNAPSHOT_KEY), export)
+
+
 def import_bronze(spark: SparkSession, source: Bronze, root: str) -> Bronze:
-    """Copy bronze from another layout into the landed layout below ``root``, day by day.
+    """Copy bronze from another layout into the landed layout below ``root``.
 
-    Quote snapshots are copied verbatim. Of news exports, the readable documents are copied.
+    Every file is copied verbatim, corrupt and empty ones too. A quote file replaces the snapshot
+    with its path, and a day's news files replace that day's news.
     """
     target = Bronze.under(root)
-    quote_files, news_documents = source.quote_files(spark), source.news_documents(spark)
+    quote_files, news_files = source.quote_files(spark), source.news_files(spark)
     run_together(
         spark,
         lambda: import_quote_files(quote_files, target.quotes),
-        lambda: landed_news(spark, target.news).overwrite_partitions(news_documents),
+        lambda: import_news_files(news_files, target.news),
     )
     return target
 
@@ -90,4 +131,16 @@ def import_bronze(spark: SparkSession, source: Bronze, root: str) -> Bronze:
 def import_quote_files(quote_files: DataFrame, location: str) -> None:
     """The quote half of ``import_bronze``."""
     snapshots = quote_files.withColumn("response_id", F.lit(None))
-    landed_quotes(quote_files.sparkSession, location).overwrite_partitions(snapshots)
+    bronze = landed_quotes(quote_files.sparkSession, location)
+    if bronze.exists():
+        bronze.upsert(snapshots)
+    else:
+        bronze.append(snapshots)
+
+
+def import_news_files(news_files: DataFrame, location: str) -> None:
+    """The news half of ``import_bronze``."""
+    imported_news(news_files.sparkSession, location).overwrite_partitions(news_files)
+    exports = landed_news(news_files.sparkSession, location)
+    if exports.exists():
+        exports.clear(exports.partitions_of(news_files))

@@ -1,18 +1,19 @@
 """Jobs that check and repair the lake: validation, backfill and compaction."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators.bronze_quality import both_feeds, file_verdicts, fingerprints
+from tickerlake.operators.bronze_quality import FEED_KEY, both_feeds, file_verdicts, fingerprints
 from tickerlake.operators.quote_quality import BAR_FLAGS, flag_bars
 from tickerlake.operators.quotes import silver_quotes
 from tickerlake.session import run_together
 from tickerlake.sources import lake
-from tickerlake.sources.bronze import Bronze, Layout
-from tickerlake.sources.partitioning import Partitioning, day_partitions
+from tickerlake.sources.bronze import BY_INGEST_DAY, SNAPSHOT_KEY, Bronze, Layout
+from tickerlake.sources.partitioning import day_partitions
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
@@ -22,7 +23,7 @@ class CompactionError(RuntimeError):
 
 
 def validate_bronze(spark: SparkSession, bronze: Bronze, quarantine: str) -> DataFrame:
-    """Give every file a verdict, and make the quarantine a copy of those that are not "ok"."""
+    """Give each snapshot a verdict, and make the quarantine a copy of those that are not "ok"."""
     failed = F.col("verdict") != "ok"
     verdicts = materialize(
         file_verdicts(bronze.quote_files(spark), bronze.news_files(spark)).withColumn(
@@ -31,7 +32,7 @@ def validate_bronze(spark: SparkSession, bronze: Bronze, quarantine: str) -> Dat
     )
     schema = f"feed string, {schemas.RAW_FILES}, verdict string"
     Table(spark, quarantine, schema).overwrite(verdicts.where(failed))
-    return verdicts.select("feed", "path", "ingest_date", "verdict", "record_count")
+    return verdicts.groupBy(*FEED_KEY, "verdict").agg(F.sum("record_count").alias("record_count"))
 
 
 def validate_bars(history: DataFrame, clean: str, quarantine: str) -> DataFrame:
@@ -62,28 +63,39 @@ def compact_bronze(spark: SparkSession, bronze: Bronze, store: str) -> DataFrame
     """Pack raw files into Parquet by feed and ingest day, and return their stored fingerprints.
 
     Files that earlier runs packed stay, and the originals are left alone. The days that were
-    written are read back and compared with the originals by length and SHA-256.
+    written are read back and compared with the originals by length and SHA-256. A news export that
+    is stored as many rows has their total length and no single hash.
     """
     packed = Bronze.under(store, Layout.PACKED)
     quote_files, news_files = bronze.quote_files(spark), bronze.news_files(spark)
+    # A landed day is complete: an export takes the place of that day's files under other paths.
+    pack = partial(_pack, unit=("ingest_date",)) if bronze.layout == Layout.LANDED else _pack
     written = run_together(
-        spark, lambda: _pack(quote_files, packed.quotes), lambda: _pack(news_files, packed.news)
+        spark, lambda: pack(quote_files, packed.quotes), lambda: pack(news_files, packed.news)
     )
     stored = materialize(fingerprints(both_feeds(*written)))
-    stored_once = stored.groupBy(stored.columns).count().where(F.col("count") == 1).drop("count")
-    if lost := fingerprints(both_feeds(quote_files, news_files)).exceptAll(stored_once).first():
+    if lost := _mismatches(fingerprints(both_feeds(quote_files, news_files)), stored).first():
         raise CompactionError(f"{lost.path} is missing, altered or doubled in {store}.")
-    return stored
+    return stored.groupBy(*FEED_KEY, "landed_at").agg(
+        F.sum("byte_count").alias("byte_count"),
+        F.when(F.count("*") == 1, F.max("content_sha256")).alias("content_sha256"),
+    )
 
 
-def _pack(files: DataFrame, location: str) -> DataFrame:
-    table = Table(
-        files.sparkSession,
-        location,
-        schemas.RAW_FILES,
-        Partitioning.by_value("ingest_date"),
-        keys=("ingest_date", "path"),
-        always_rebalance=True,
+def _mismatches(originals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The originals that are not stored exactly as often as they occur."""
+    is_original = F.col("is_original").isNotNull()
+    return (
+        originals.withColumn("is_original", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(stored.columns)
+        .agg(F.count_if(is_original).alias("wanted"), F.count_if(~is_original).alias("found"))
+        .where((F.col("wanted") > 0) & (F.col("wanted") != F.col("found")))
     )
+
+
+def _pack(files: DataFrame, location: str, unit: tuple[str, ...] = SNAPSHOT_KEY) -> DataFrame:
+    spark, schema = files.sparkSession, schemas.RAW_FILES
+    table = Table(spark, location, schema, BY_INGEST_DAY, unit, always_rebalance=True)
     table.upsert(files)
     return table.read(table.partitions_of(files))

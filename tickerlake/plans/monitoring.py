@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import volumes
-from tickerlake.operators.keyed import changed_rows
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.operators.keyed import changed_rows, replaces_stored_row
+from tickerlake.sources.connectors import Connector, ExternalTable
+from tickerlake.sources.partitioning import Partitioning, month_partitions
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_SYMBOLS_IN_MESSAGE = 20
-
 
 class FailedProbeError(RuntimeError):
     """A strict run found a symbol whose last answer was an error."""
@@ -33,9 +32,19 @@ class Measurement:
     failed_probes: DataFrame
 
 
-def metric_log(spark: SparkSession, location: str, table_format: str = "parquet") -> Table:
-    """Every count that any run recorded, with that run's id."""
-    return Table(spark, location, f"{schemas.VOLUME_METRICS}, run_id string", format=table_format)
+def metric_log(spark: SparkSession, location: str, connector: Connector | None = None) -> Table:
+    """Every count that any run recorded, with that run's id, in files or in a database."""
+    schema, names = f"{schemas.VOLUME_METRICS}, run_id string", schemas.METRIC_FIELDS
+    if connector is None:
+        return Table(spark, location, schema)
+    return ExternalTable(spark, location, schema, connector=connector, field_names=names)
+
+
+def failed_probe_log(spark: SparkSession, metrics_location: str) -> Table:
+    """Per run date, every symbol that its latest run could not count. It lies beside the metrics."""
+    schema = "reference_date date, symbol string, response_id bigint, status string"
+    location = metrics_location.rstrip("/") + "_failed_probes"
+    return Table(spark, location, schema, Partitioning.by_value("reference_date"))
 
 
 def current_metrics(spark: SparkSession, location: str) -> Table:
@@ -44,18 +53,10 @@ def current_metrics(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.VOLUME_METRICS, by_month, volumes.METRIC_KEY)
 
 
-def measure_volumes(
-    responses: DataFrame, collection: DataFrame, run_date: date, strict: bool = False
-) -> Measurement:
-    """Count both sources for a logical run date. With ``strict``, a failed probe raises."""
+def measure_volumes(responses: DataFrame, collection: DataFrame, run_date: date) -> Measurement:
+    """Count both sources for a logical run date."""
     probes = materialize(volumes.latest_probes(responses))
     failed = probes.where("failed").select("symbol", "response_id", "status")
-    if named := failed.orderBy("symbol").take(_SYMBOLS_IN_MESSAGE):
-        examples = ", ".join(f"{probe.symbol} ({probe.status})" for probe in named)
-        message = f"{failed.count()} quote probes failed, among them: {examples}"
-        if strict:
-            raise FailedProbeError(message)
-        log.warning(message)
     metrics = volumes.quote_volumes(probes, run_date).unionByName(
         volumes.news_volumes(collection, run_date)
     )
@@ -68,15 +69,23 @@ def append_volumes(
     location: str,
     run_date: date,
     strict: bool = False,
-    table_format: str = "parquet",
+    connector: Connector | None = None,
 ) -> Measurement:
-    """Append both sources' counts to the metric log in one write. A rerun appends them again."""
-    run = measure_volumes(responses, collection, run_date, strict)
-    rows = run.metrics.withColumn("run_id", F.lit(run.run_id)).hint("rebalance")
-    metric_log(responses.sparkSession, location, table_format).append(rows)
+    """Append both sources' counts to the metric log in one write. A rerun appends them again.
+
+    All failed probes are stored first. With ``strict``, any of them then ends the run.
+    """
+    run = measure_volumes(responses, collection, run_date)
+    _report_failures(run.failed_probes, location, run_date, strict)
+    append_metrics(metric_log(responses.sparkSession, location, connector), run.metrics, run.run_id)
     return run
 
 
+def append_metrics(table: Table, metrics: DataFrame, run_id: str) -> None:
+    """Append one run's counts to a metric log."""
+    table.append(metrics.withColumn("run_id", F.lit(run_id)).hint("rebalance"))
+
+
 def upsert_volumes(
     responses: DataFrame, collection: DataFrame, location: str, run_date: date, strict: bool = False
 ) -> Measurement:
@@ -86,8 +95,23 @@ def upsert_volumes(
     probe failed keeps whatever an earlier attempt recorded.
     """
     table = current_metrics(responses.sparkSession, location)
-    run = measure_volumes(responses, collection, run_date, strict)
-    stored = table.read().where(F.col("reference_date") == run_date)
+    run = measure_volumes(responses, collection, run_date)
+    _report_failures(run.failed_probes, location, run_date, strict)
+    stored = table.read(month_partitions(run_date, run_date))
     changes = materialize(changed_rows(stored, run.metrics, table.keys, lambda _, new: new))
-    table.upsert(changes)
+    table.upsert(changes, replaces_stored_row())
     return replace(run, metrics=changes)
+
+
+def _report_failures(failed: DataFrame, location: str, run_date: date, strict: bool) -> None:
+    table, run = failed_probe_log(failed.sparkSession, location), [run_date.isoformat()]
+    table.rewrite(lambda _: failed.withColumn("reference_date", F.lit(run_date)), run)
+    count, first = failed.agg(F.count("*"), F.min(F.struct("symbol", "status"))).first()
+    if count:
+        message = (
+            f"{count} quote probes failed, such as {first.symbol} ({first.status}). "
+            f"All are listed in {table.location}."
+        )
+        if strict:
+            raise FailedProbeError(message)
+        log.warning(message)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators.gold import daily_news, weekly_quotes
 from tickerlake.operators.news import silver_news
 from tickerlake.operators.quotes import silver_quotes
-from tickerlake.plans.landing import export_news, land_quotes
+from tickerlake.plans.landing import land_both_feeds
 from tickerlake.session import run_together
 from tickerlake.sources import lake
 from tickerlake.sources.bronze import Bronze
 from tickerlake.sources.filesystem import child
+from tickerlake.sources.scratch import discard, materialize_counted
 from tickerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -61,22 +62,27 @@ def bronze_to_gold(
 ) -> Gold:
     """Rebuild all four tables. Gold is built from the written silver, so bronze is parsed once.
 
-    A row of each feed is read first: if either is missing or unreadable, nothing is written.
+    Both feeds are parsed to their end, into scratch tables, before the first table is written. So
+    if any part of bronze is missing or unreadable, all four stay as they were.
     """
     files, documents = bronze.quote_files(spark), bronze.news_documents(spark)
-    for location, rows in ((bronze.quotes, files), (bronze.news, documents)):
-        if rows.isEmpty():
-            log.warning("The bronze at %s is empty.", location)
+    bars, news = run_together(
+        spark,
+        lambda: _parse(silver_quotes(files), bronze.quotes),
+        lambda: _parse(silver_news(documents), bronze.news),
+    )
 
     def quote_tables() -> DataFrame:
-        bars = build_silver_quotes(files, silver, table_format)
-        return build_weekly_quotes(bars, gold, table_format)
+        stored = _store(bars, lake.silver_quotes(spark, silver, table_format))
+        return build_weekly_quotes(stored, gold, table_format)
 
     def news_tables() -> DataFrame:
-        news = build_silver_news(documents, silver, table_format)
-        return build_daily_news(news, gold, table_format)
+        stored = _store(news, lake.silver_news(spark, silver, table_format))
+        return build_daily_news(stored, gold, table_format)
 
-    return Gold(*run_together(spark, quote_tables, news_tables))
+    tables = run_together(spark, quote_tables, news_tables)
+    discard(bars, news)
+    return Gold(*tables)
 
 
 def daily_elt(
@@ -89,15 +95,18 @@ def daily_elt(
     """Land both feeds in the lake's bronze and, once both have succeeded, rebuild the rest."""
     spark = responses.sparkSession
     bronze = Bronze.under(child(lake_root, "bronze"))
-    run_together(
-        spark,
-        lambda: land_quotes(responses, bronze.quotes),
-        lambda: export_news(collection, bronze.news, export_day),
-    )
+    land_both_feeds(responses, collection, bronze, export_day)
     silver, gold = child(lake_root, "silver"), child(lake_root, "gold")
     return bronze_to_gold(spark, bronze, silver, gold, table_format)
 
 
+def _parse(rows: DataFrame, origin: str) -> DataFrame:
+    parsed, count = materialize_counted(rows)
+    if not count:
+        log.warning("The bronze at %s holds no rows.", origin)
+    return parsed
+
+
 def _store(rows: DataFrame, table: Table) -> DataFrame:
     table.overwrite(rows)
     return table.read()

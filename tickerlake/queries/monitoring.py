@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import volumes
 from tickerlake.operators.keyed import with_actions
+from tickerlake.operators.reconciliation import reconcile_volumes
 from tickerlake.plans import monitoring
-from tickerlake.queries.shared_sql import CLASSIFIED
+from tickerlake.queries.shared_sql import CLASSIFIED, DOCUMENTS, bars_of
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.inputs import read_input
 from tickerlake.sources.scratch import new_workspace
@@ -154,6 +155,44 @@ WHERE weeks.row_count IS DISTINCT FROM 1
 """
 
 
+def reconcile_source_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the counts measured at the sources with the records that reached bronze."""
+    names = ("volume_metrics", "quote_files", "news_files")
+    return reconcile_volumes(*(read_input(spark, folder, name) for name in names))
+
+
+RECONCILE_SOURCE_VOLUMES_SQL = f"""
+WITH {bars_of("quote_files")}, {DOCUMENTS}, {_RECORDED},
+file_days AS (SELECT ingest_date AS day FROM quote_files UNION SELECT ingest_date FROM news_files),
+offers AS (
+    SELECT * FROM recorded
+    WHERE reference_date BETWEEN (SELECT min(day) FROM file_days) AND (SELECT max(day) FROM file_days)
+),
+records AS (
+    SELECT 'api_acoes' AS source, coalesce(symbol, 'unknown') AS subject, ingest_date FROM bars
+    UNION ALL
+    SELECT 'mongodb_noticias', coalesce(source, 'unknown'), ingest_date FROM documents
+),
+arrivals AS (
+    SELECT reference_date, source, subject, ingest_date, count(*) AS records
+    FROM records JOIN (SELECT DISTINCT reference_date FROM offers)
+        ON reference_date - ingest_date BETWEEN 0 AND 6
+    GROUP BY 1, 2, 3, 4
+    QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY reference_date, source, subject)
+)
+SELECT reference_date, source, subject, record_count AS offered, ingest_date,
+    coalesce(records, 0) AS landed,
+    CASE
+        WHEN offered IS NULL THEN 'unmonitored'
+        WHEN landed = offered THEN 'match'
+        WHEN landed = 0 THEN 'not_landed'
+        WHEN landed < offered THEN 'short'
+        ELSE 'excess'
+    END AS state
+FROM offers FULL JOIN arrivals USING (reference_date, source, subject)
+"""
+
+
 def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     responses = read_input(spark, folder, "quote_responses")
     return responses, read_input(spark, folder, "news_collection")

@@ -69,6 +69,10 @@ NEWS = (
 # Gold.
 WEEKLY_QUOTES = "symbol string, year int, week int, avg_close double, total_volume bigint"
 DAILY_NEWS = "partition_day string, category string, news_count bigint"
+SYMBOL_FIGURES = (
+    "symbol string, day_count bigint, revised_days bigint, trade_date date, close double, "
+    "daily_return double, sma_50 double, volatility_20 double, rsi_14 double, max_drawdown double"
+)
 
 VOLUME_METRICS = "reference_date date, source string, subject string, record_count bigint"
 WATCHLIST = "symbol string, company string, sector string, industry string"

@@ -1,22 +1,32 @@
 """The bronze layer: both feeds as raw JSON, in any of three layouts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.identifiers import snapshot_day
+from tickerlake.functions.identifiers import news_export_path, snapshot_day
 from tickerlake.operators.news import unpack_exports
-from tickerlake.sources.filesystem import child
-from tickerlake.sources.inputs import input_location, read_table
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.filesystem import child, listed_files, visible_files
+from tickerlake.sources.inputs import input_location, read_table, stream_options
+from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.table import Table
 
 QUOTE_FOLDER = "stock_data"
 NEWS_FOLDER = "news_data"
 
+SNAPSHOT_KEY = ("ingest_date", "path")
+BY_INGEST_DAY = Partitioning.by_value("ingest_date")
+
+# Compressed JSON cannot be split, so a file holds no more than one task should read.
+_SNAPSHOTS_PER_FILE = 5000
+
+
+class WrongLayoutError(ValueError):
+    """Bronze is stored in another layout than the one in which it was to be read."""
+
 
 class Layout(StrEnum):
     """How bronze is stored."""
@@ -31,31 +41,24 @@ class Layout(StrEnum):
 
 def landed_quotes(spark: SparkSession, location: str) -> Table:
     """Quote snapshots with their JSON text verbatim. Imported ones have no ``response_id``."""
-    return Table(
-        spark,
-        location,
-        f"{schemas.RAW_FILES}, response_id bigint",
-        Partitioning.by_value("ingest_date"),
-        keys=("ingest_date", "path"),
-        format="json",
-        compression="lz4",
-    )
+    schema = f"{schemas.RAW_FILES}, response_id bigint"
+    return _verbatim_table(spark, location, schema, Buckets("path"))
 
 
 def landed_news(spark: SparkSession, location: str) -> Table:
     """Daily snapshots of the news collection, as Extended JSON documents."""
-    return Table(
-        spark,
-        location,
-        f"{schemas.NEWS_DOCUMENT}, ingest_date date",
-        Partitioning.by_value("ingest_date"),
-        format="json",
-    )
+    schema = f"{schemas.NEWS_DOCUMENT}, ingest_date date"
+    return Table(spark, location, schema, BY_INGEST_DAY, format="json")
+
+
+def imported_news(spark: SparkSession, location: str) -> Table:
+    """Export files from before the landing jobs, verbatim, beside the news at ``location``."""
+    return _verbatim_table(spark, location.rstrip("/") + "_imported", schemas.RAW_FILES)
 
 
 @dataclass(frozen=True)
 class Bronze:
-    """Where both feeds are and how they are stored. Reading a missing location raises."""
+    """Where and how both feeds are stored. A missing location or wrong layout raises."""
 
     quotes: str
     news: str
@@ -74,38 +77,99 @@ class Bronze:
 
     def quote_files(self, spark: SparkSession) -> DataFrame:
         """One row per quote snapshot: path, ingest_date, landed_at and content."""
+        self._check_layout(spark, self.quotes)
         if self.layout == Layout.FILES:
             return _whole_files(spark, self.quotes, path_depth=3)
         if self.layout == Layout.PACKED:
             return read_table(spark, self.quotes, "quote_files")
         return landed_quotes(spark, self.quotes).read_existing().drop("response_id")
 
+    def landing_quote_files(self, spark: SparkSession) -> DataFrame:
+        """The landed quote snapshots as a stream, in which a snapshot may come several times."""
+        replace(self, layout=Layout.LANDED)._check_layout(spark, self.quotes)
+        return landed_quotes(spark, self.quotes).stream(**stream_options(spark)).drop("response_id")
+
     def news_files(self, spark: SparkSession) -> DataFrame:
-        """One row per news export file, with the same columns as ``quote_files``."""
+        """The news exports, with the same columns as ``quote_files``.
+
+        A landed export of the whole collection would not fit a row. It comes as many rows with
+        one path, each an array of one document, and compaction packs it like that too.
+        """
+        self._check_layout(spark, self.news)
         if self.layout == Layout.FILES:
             return _whole_files(spark, self.news, path_depth=2)
         if self.layout == Layout.PACKED:
             return read_table(spark, self.news, "news_files")
-        raise ValueError("Landed news is stored as documents, not as export files.")
+        documents, imported = self._landed_news(spark)
+        document = F.struct(*schemas.DOCUMENT_FIELDS.values())
+        exported = documents.select(
+            news_export_path(F.col("ingest_date")).alias("path"),
+            "ingest_date",
+            F.to_json(F.array(document), {"ignoreNullFields": "false"}).alias("content"),
+        )
+        return imported.unionByName(exported, allowMissingColumns=True)
 
     def news_documents(self, spark: SparkSession) -> DataFrame:
         """One row per exported document, still in Extended JSON form, with its ingest_date."""
-        if self.layout == Layout.LANDED:
-            return landed_news(spark, self.news).read_existing()
-        return unpack_exports(self.news_files(spark), "ingest_date")
+        if self.layout != Layout.LANDED:
+            return unpack_exports(self.news_files(spark), "ingest_date")
+        self._check_layout(spark, self.news)
+        documents, imported = self._landed_news(spark)
+        return documents.unionByName(unpack_exports(imported, "ingest_date"))
+
+    def _landed_news(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        exports, imported = landed_news(spark, self.news), imported_news(spark, self.news)
+        return exports.read() if imported.exists() else exports.read_existing(), imported.read()
+
+    def _check_layout(self, spark: SparkSession, location: str) -> None:
+        """Go by the first data file. Read in the wrong layout, bronze can look empty or corrupt."""
+        found = next(filter(None, map(_layout_of, visible_files(spark, location))), self.layout)
+        if found != self.layout:
+            raise WrongLayoutError(f"The layout of {location} is {found}, not {self.layout}.")
+
+
+def _verbatim_table(
+    spark: SparkSession, location: str, schema: str, buckets: Buckets | None = None
+) -> Table:
+    return Table(
+        spark,
+        location,
+        schema,
+        BY_INGEST_DAY,
+        SNAPSHOT_KEY,
+        format="json",
+        compression="lz4",
+        buckets=buckets,
+        max_rows_per_file=_SNAPSHOTS_PER_FILE,
+    )
+
+
+def _layout_of(file: str) -> Layout | None:
+    if file.endswith(".parquet"):
+        return Layout.PACKED
+    if "/ingest_date=" in file and file.endswith((".json", ".json.lz4")):
+        return Layout.LANDED
+    return Layout.FILES if file.endswith(".json") else None
 
 
 def _whole_files(spark: SparkSession, folder: str, path_depth: int) -> DataFrame:
-    """Every JSON file below ``folder``, named by the last ``path_depth`` parts of its path."""
-    files = spark.read.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    uri_tail = F.substring_index("_metadata.file_path", "/", -path_depth)
-    # url_decode reads form data, in which a plus sign stands for a space.
-    path = F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        path.alias("path"),
-        snapshot_day(path).alias("ingest_date"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
+    """Every JSON file below ``folder``, named by the last ``path_depth`` parts of its path.
+
+    No scan returns a file of zero bytes. Those come from the listing, without a ``landed_at``.
+    """
+
+    def path_of(uri: str) -> Column:
+        uri_tail = F.substring_index(uri, "/", -path_depth)
+        # url_decode reads form data, in which a plus sign stands for a space.
+        return F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B"))).alias("path")
+
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    filled = scan.select(
+        path_of("_metadata.file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string"),
     )
+    empty = listed_files(scan).select(path_of("uri")).join(filled, "path", "left_anti")
+    files = filled.unionByName(empty.withColumn("content", F.lit("")), allowMissingColumns=True)
+    ingest_date = snapshot_day(F.col("path")).alias("ingest_date")
+    return files.select("path", ingest_date, "landed_at", "content")

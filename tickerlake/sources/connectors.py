@@ -1,24 +1,64 @@
 """The two databases around the lake, reached through whichever Spark connector serves them."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake import schemas
+from tickerlake.sources.table import Partitions, Table
 
 
-def read_document_store(
-    spark: SparkSession, connector: str, options: Mapping[str, str]
-) -> DataFrame:
-    """The whole news collection of a document store, such as "mongodb", as news rows."""
-    reader = spark.read.format(connector).options(**options).schema(schemas.STORED_DOCUMENT)
-    return reader.load().withColumnsRenamed(
-        {field: column for column, field in schemas.DOCUMENT_FIELDS.items()}
-    )
+@dataclass(frozen=True)
+class Connector:
+    """A Spark data source by name, such as "mongodb", "jdbc" or "parquet", with its options."""
+
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ExternalTable(Table):
+    """A table behind a connector, which may call some columns by other ``field_names``.
+
+    Its ``location`` only names where a rewrite is staged, so that a job which stops while the
+    store is being overwritten loses nothing.
+    """
+
+    connector: Connector
+    field_names: Mapping[str, str]
+
+    def exists(self) -> bool:
+        return self._load() is not None or bool(self._unpublished())
+
+    def _published_rows(self, partitions: Partitions) -> DataFrame:
+        rows = self._load()
+        return self._no_rows if rows is None else rows
+
+    def _write(
+        self, rows: DataFrame, mode: str, partitions: Partitions = None, **options: str
+    ) -> None:
+        writer = self._conform(rows).withColumnsRenamed(dict(self.field_names)).write
+        writer.options(**{**options, **self.connector.options}).save(None, self.connector.name, mode)
+
+    def _load(self) -> DataFrame | None:
+        """The store's rows, or None if it is a folder of files that was never written."""
+        fields = self._no_rows.withColumnsRenamed(dict(self.field_names)).schema
+        reader = self.spark.read.format(self.connector.name).options(**self.connector.options)
+        # A relational table knows its schema and refuses to be given one.
+        if self.connector.name != "jdbc":
+            reader.schema(fields)
+        try:
+            return reader.load().select(fields.names).toDF(*self._no_rows.columns)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
 
 def append_to_database(totals: DataFrame, connector: str, options: Mapping[str, str]) -> None:
-    """Append a run's two source totals to a database's metrics table, such as by "jdbc".
+    """Append a run's two source totals to a metrics table that has no column for the subject.
 
     Spark commits once per partition, so one partition makes the two rows one transaction.
     """

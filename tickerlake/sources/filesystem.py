@@ -1,9 +1,10 @@
 """Small operations on whichever Hadoop file system a location names."""
 
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(location: str, *names: str) -> str:
@@ -17,6 +18,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def existing(spark: SparkSession, root: str, locations: Iterable[str]) -> list[str]:
+    """Those of many locations at or below ``root`` that are there."""
+    filesystem, path = resolve(spark, root)
+    if not filesystem.exists(path):
+        return []
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return [location for location in locations if filesystem.exists(as_path(location))]
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a single file is there."""
     filesystem, path = resolve(spark, location)
@@ -29,6 +39,33 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return filesystem.getFileStatus(path).getLen()
 
 
+def visible_children(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names in a folder, without those that Spark's readers skip. A missing one has none."""
+    filesystem, path = resolve(spark, location)
+    if filesystem.isDirectory(path):
+        entries = filesystem.listStatusIterator(path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def visible_files(spark: SparkSession, location: str) -> Iterator[str]:
+    """The files at or below a location. Folders are listed only as far as the caller reads."""
+    if is_file(spark, location):
+        yield location
+    for name in visible_children(spark, location):
+        yield from visible_files(spark, child(location, name))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, even the empty ones that it skips."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).toDF("uri")
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if there is none."""
     filesystem, path = resolve(spark, location)

@@ -1,9 +1,10 @@
 """Readers for the input tables: captures, raw files, stored silver, metrics and the watchlist."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerlake import schemas
-from tickerlake.sources.filesystem import child, is_file
+from tickerlake.sources.filesystem import child, is_file, visible_files
 
 INPUT_SCHEMAS = {
     "quote_responses": schemas.QUOTE_RESPONSES,
@@ -23,6 +24,10 @@ _DOCUMENT_TABLES = frozenset({"quote_responses", "quote_files", "listing_pages",
 _BYTES_PER_CORE = 128 << 20
 
 
+class MissingColumnError(ValueError):
+    """An input lacks a column that jobs rely on, and that Spark would silently read as null."""
+
+
 def input_location(folder: str, name: str) -> str:
     """Where a folder of input tables keeps one of them."""
     return child(folder, f"{name}.parquet")
@@ -39,23 +44,40 @@ def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet at ``location``, with the declared schema of the input table ``name``."""
+    """The declared columns of the input table ``name``, from the Parquet at ``location``."""
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
+    rows = rows.select(_required_columns(spark, location, name))
     return _use_idle_cores(rows) if name in _DOCUMENT_TABLES else rows
 
 
 def stream_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet files at ``location`` as they arrive, in batches sized to the cluster."""
+    columns = _required_columns(spark, location, name)
     if is_file(spark, location):
         # The file source insists on a folder or a pattern, but a pattern may match a single file.
         location = f"{location[:-1]}[{location[-1]}]"
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**stream_options(spark))
+    return reader.parquet(location).select(columns)
+
+
+def stream_options(spark: SparkSession) -> dict[str, object]:
+    """The options with which every stream of files is read."""
+    return {
+        "maxBytesPerTrigger": _BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         # By default, a file is ignored if it is dated a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .parquet(location)
-    )
+        "maxFileAge": "36500d",
+    }
+
+
+def _required_columns(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The table's declared columns, once a stored file has shown that it has them all."""
+    declared = StructType.fromDDL(INPUT_SCHEMAS[name]).names
+    if file := next(visible_files(spark, location), None):
+        base = {} if file == location else {"basePath": location}
+        stored = {column.lower() for column in spark.read.options(**base).parquet(file).columns}
+        if missing := [column for column in declared if column not in stored]:
+            raise MissingColumnError(f"As {name}, {location} lacks {', '.join(missing)}.")
+    return declared
 
 
 def _use_idle_cores(documents: DataFrame) -> DataFrame:

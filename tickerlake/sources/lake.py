@@ -1,6 +1,7 @@
 """The silver and gold tables."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.sources.filesystem import child
@@ -18,6 +19,19 @@ def silver_quotes(spark: SparkSession, silver: str, table_format: str = "parquet
     return Table(spark, child(silver, "quotes"), schema, BY_TRADING_DAY, format=table_format)
 
 
+def silver_history(spark: SparkSession, silver: str) -> Table:
+    """Every copy of a bar with its load order, as the price analytics read it.
+
+    Bars from bronze have their file's ``path`` and are partitioned by its ingest day. Earlier
+    history has no path and lies in the null partition.
+    """
+    by_load = Partitioning(
+        "loaded_day", ("path", "ingest_date"), lambda path, day: F.when(path.isNotNull(), day)
+    )
+    schema = f"{schemas.QUOTE_HISTORY}, path string"
+    return Table(spark, child(silver, "quote_history.parquet"), schema, by_load)
+
+
 def silver_news(spark: SparkSession, silver: str, table_format: str = "parquet") -> Table:
     """One row per document and export, partitioned by collection day."""
     schema = f"{schemas.NEWS}, partition_day string"
@@ -29,6 +43,11 @@ def gold_weekly_quotes(spark: SparkSession, gold: str, table_format: str = "parq
     return Table(spark, child(gold, "weekly_quotes"), schemas.WEEKLY_QUOTES, format=table_format)
 
 
+def gold_symbol_figures(spark: SparkSession, gold: str) -> Table:
+    """Each symbol's latest price and risk figures."""
+    return Table(spark, child(gold, "symbol_figures"), schemas.SYMBOL_FIGURES)
+
+
 def gold_daily_news(spark: SparkSession, gold: str, table_format: str = "parquet") -> Table:
     """Headline counts per collection day and category."""
     return Table(spark, child(gold, "daily_news"), schemas.DAILY_NEWS, format=table_format)

@@ -1,4 +1,4 @@
-"""How stored tables are divided into folders. Every scheme follows time, as the updates do."""
+"""How stored tables are divided into folders: by time, as updates are, and by a hash of a key."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -48,6 +48,24 @@ class Partitioning:
         return self.derive(*map(F.col, self.sources))
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A further division by the hash of a key column, so that an update rewrites little.
+
+    A new table gets ``count`` times the session's ``spark.tickerlake.bucketFactor`` buckets, and
+    keeps that number. Choose the factor so that a bucket holds about one large file.
+    """
+
+    column: str
+    count: int = 8
+
+    def partitioning(self, count: int) -> Partitioning:
+        """The division into ``count`` buckets."""
+        return Partitioning(
+            "bucket", (self.column,), lambda key: F.pmod(F.hash(key), F.lit(count))
+        )
+
+
 def day_partitions(first: date, last: date) -> list[str]:
     """The daily partitions from one date to another, inclusive."""
     return [(first + timedelta(days)).isoformat() for days in range((last - first).days + 1)]

@@ -2,6 +2,7 @@
 
 import json
 import random
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -13,15 +14,19 @@ from pyspark.sql import functions as F
 from tickerlake.session import default_settings
 from tickerlake.sources import filesystem
 from tickerlake.sources.filesystem import child
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.partitioning import Buckets, Partitioning
+from tickerlake.sources.scratch import materialize
 
-# Partition values as text. The calendar bounds their number; None stands for the whole table.
+# Partition values as text, followed by "/" and a bucket if just that bucket is meant. The calendar
+# and the bucket count bound their number. None in place of the list stands for the whole table.
 Partitions = Sequence[str | None] | None
 Edit = Callable[[DataFrame], DataFrame]
 
 # A partitioned write pays per file, so it should keep all cores busy even with few bytes.
 PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+BUCKET_FACTOR = "spark.tickerlake.bucketFactor"
+
 _FEW_PARTITIONS = 8
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -54,6 +59,9 @@ class Table:
     compression: str | None = None
     # For rows that are read from many small files, and would be written as many again.
     always_rebalance: bool = False
+    buckets: Buckets | None = None
+    # For files that cannot be split between tasks.
+    max_rows_per_file: int | None = None
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the given partitions, or all. A table not yet written is empty."""
@@ -64,16 +72,33 @@ class Table:
 
     def read_existing(self) -> DataFrame:
         """All rows, for a job to which this table is an input: a table never written raises."""
-        if not filesystem.exists(self.spark, self.location) and not self._unpublished():
+        if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.location}")
         return self.read()
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return filesystem.exists(self.spark, self.location) or bool(self._unpublished())
+
+    def stream(self, **options: object) -> DataFrame:
+        """The rows of each new data file, as a stream. A rewrite sends a partition's rows again."""
+        reader = self.spark.readStream.schema(self._arrange(self._no_rows).schema)
+        options |= {"ignoreMissingFiles": True, **_FILE_FORMAT_OPTIONS[self.format]}
+        return reader.load(self.location, self.format, **options).select(self._no_rows.columns)
+
+    def stored_partitions(self) -> list[str]:
+        """The non-null values of the first partition column that have a folder."""
+        folders = filesystem.visible_children(self.spark, self.location)
+        values = {folder.partition("=")[2] for folder in folders}
+        staged = (self._unpublished() or {}).get("partitions") or ()
+        values |= {partition.partition("/")[0] for partition in staged if partition}
+        return sorted(values - {"", _NULL_PARTITION_FOLDER})
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions to which ``rows`` belong."""
-        if self.partitioning is None:
+        if not self._levels:
             return None
-        values = rows.select(self.partitioning.value().cast("string")).distinct()
-        return [row[0] for row in values.collect()]
+        return [row[0] for row in rows.select(self._partition_of_row()).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
@@ -81,16 +106,22 @@ class Table:
         self._replace_all(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave the others."""
+        """Replace the partitions, or buckets of them, in which ``rows`` fall."""
         self._finish_stopped_rewrite()
         self._replace_partitions(rows)
 
-    def append(self, rows: DataFrame) -> None:
+    def clear(self, partitions: Sequence[str | None]) -> None:
+        """Leave the given partitions without rows."""
+        self._finish_stopped_rewrite()
+        for partition in partitions:
+            self._empty_partition(partition)
+
+    def append(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Add rows in one Spark write, which shows none of them if it fails."""
         self._finish_stopped_rewrite()
         # Hadoop commits all task output under the attempt's number, even that of a killed job.
         attempt = str(random.SystemRandom().randrange(1, 2**31))
-        self._write(rows, "append", **{"mapreduce.job.application.attempt.id": attempt})
+        self._write(rows, "append", partitions, **{"mapreduce.job.application.attempt.id": attempt})
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the distinct rows whose keys are not stored yet, rewriting nothing.
@@ -117,33 +148,77 @@ class Table:
         if partitions is not None and not any(map(self._has_partition, partitions)):
             self._replace_partitions(edited, partitions)
             return
-        self._arrange(edited).write.mode("overwrite").parquet(self._staging("rows"))
-        self._set_note(json.dumps({"partitions": partitions}))
+        own_copy = f"rows-{uuid.uuid4().hex}"
+        self._arrange(edited).write.parquet(self._staging(own_copy))
+        self._set_note(json.dumps({"partitions": partitions, "rows": own_copy}))
         self._publish(partitions)
+        system, path = filesystem.resolve(self.spark, self._staging(own_copy))
+        system.delete(path, True)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store rows with unique keys, replacing those stored under the same keys.
+    def upsert(self, rows: DataFrame, is_stored: Column | None = None) -> None:
+        """Store rows in place of those that are stored under the same keys.
 
-        Only the partitions that gain or lose a row are rewritten. ``rows`` is read several
-        times, so it should be cheap to compute.
+        Only a partition that loses a row is rewritten; the others are appended to. ``is_stored``
+        tells which rows have a stored key, if the caller knows. ``rows`` is read several times, so
+        it should be cheap to compute. If the keys do not determine the partition, the whole table
+        is searched for them.
         """
+        self._finish_stopped_rewrite()
+        if not self._levels or any(set(level.sources) - set(self.keys) for level in self._levels):
+            replaced = self._join_on_keys(self.read(), rows, "left_semi")
+            self._replace_keys(rows, self.partitions_of(self._conform(rows).unionByName(replaced)))
+            return
+        if is_stored is None:
+            touched = self.partitions_of(rows)
+            losing = self.partitions_of(self._join_on_keys(self.read(touched), rows, "left_semi"))
+        else:
+            touched = dict(rows.groupBy(self._partition_of_row()).agg(F.some(is_stored)).collect())
+            losing = [partition for partition, loses in touched.items() if loses]
+        is_rewritten = self._partition_of_row().isin(losing)
+        self._replace_keys(rows.where(is_rewritten), losing)
+        if growing := sorted(set(touched) - set(losing)):
+            self.append(rows.where(~is_rewritten), growing)
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Like ``upsert``, for rows of which many may be stored just as they are."""
         rows = self._conform(rows)
-        affected = rows
-        if self.partitioning and not set(self.partitioning.sources) <= set(self.keys):
-            affected = rows.unionByName(self._join_on_keys(self.read(), rows, "left_semi"))
+        self.upsert(materialize(rows.subtract(self.read(self.partitions_of(rows)))))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with these keys, which must determine the partition."""
         self.rewrite(
-            lambda stored: self._join_on_keys(stored, rows, "left_anti").unionByName(rows),
-            self.partitions_of(affected),
+            lambda stored: self._join_on_keys(stored, keys, "left_anti"), self.partitions_of(keys)
         )
 
+    def _replace_keys(self, rows: DataFrame, partitions: Partitions) -> None:
+        def replace(stored: DataFrame) -> DataFrame:
+            return self._join_on_keys(stored, rows, "left_anti").unionByName(self._conform(rows))
+
+        self.rewrite(replace, partitions)
+
+    @cached_property
+    def _levels(self) -> list[Partitioning]:
+        """The partition columns, outermost first."""
+        levels = [self.partitioning] if self.partitioning else []
+        return levels + ([self.buckets.partitioning(self._bucket_count)] if self.buckets else [])
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        recorded = filesystem.read_note(self.spark, child(self.location, "_buckets"))
+        return int(recorded or self.buckets.count * int(self.spark.conf.get(BUCKET_FACTOR, "1")))
+
+    def _record_bucket_count(self) -> None:
+        note = child(self.location, "_buckets")
+        if self.buckets and not filesystem.read_note(self.spark, note):
+            filesystem.write_note(self.spark, note, str(self._bucket_count))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._no_rows.columns).to(self._no_rows.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are stored: with the table's columns and its partition column."""
-        if self.partitioning is None:
-            return self._conform(rows)
-        return self._conform(rows).withColumn(self.partitioning.name, self.partitioning.value())
+        """``rows`` as they are stored: with the table's columns and its partition columns."""
+        derived = {level.name: level.value() for level in self._levels}
+        return self._conform(rows).withColumns(derived) if derived else self._conform(rows)
 
     def _write(
         self, rows: DataFrame, mode: str, partitions: Partitions = None, **options: str
@@ -155,15 +230,19 @@ class Table:
         options |= _FILE_FORMAT_OPTIONS.get(self.format, {})
         if self.compression:
             options["compression"] = self.compression
+        if self.max_rows_per_file:
+            options["maxRecordsPerFile"] = str(self.max_rows_per_file)
         rows = self._arrange(rows)
-        if self.partitioning is None:
+        if not self._levels:
             rows.write.options(**options).save(self.location, self.format, mode)
             return
-        name = self.partitioning.name
-        if self.always_rebalance or partitions is None or len(partitions) > _FEW_PARTITIONS:
-            rows = rows.hint("rebalance", name)
+        names = [level.name for level in self._levels]
+        is_few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
+        if self.always_rebalance or self.buckets or not is_few:
+            rows = rows.hint("rebalance", *names)
         with default_settings(self.spark, PARALLEL_WRITES):
-            rows.write.partitionBy(name).options(**options).save(self.location, self.format, mode)
+            rows.write.partitionBy(names).options(**options).save(self.location, self.format, mode)
+        self._record_bucket_count()
 
     def _replace_all(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -177,21 +256,25 @@ class Table:
             self._replace_all(staged)
         else:
             self._replace_partitions(staged, partitions)
-            for value in set(partitions) - set(self.partitions_of(staged)):
-                self._empty_partition(value)
+            filled = set(self.partitions_of(staged))
+            for partition in partitions:
+                if (partition or "") not in filled:
+                    self._empty_partition(partition)
         self._set_note("")
 
-    def _empty_partition(self, value: str | None) -> None:
+    def _empty_partition(self, partition: str | None) -> None:
         """A dynamic overwrite leaves a partition alone if it has no rows for it."""
-        if self._has_partition(value):
-            writer = self._no_rows.drop(self.partitioning.name).write.format(self.format)
-            writer.mode("overwrite").save(self._partition_folder(value))
+        if self._has_partition(partition):
+            no_rows = self._no_rows.drop(*(level.name for level in self._levels))
+            no_rows.write.save(self._partition_folder(partition), self.format, "overwrite")
 
-    def _has_partition(self, value: str | None) -> bool:
-        return filesystem.exists(self.spark, self._partition_folder(value))
+    def _has_partition(self, partition: str | None) -> bool:
+        return filesystem.exists(self.spark, self._partition_folder(partition))
 
-    def _partition_folder(self, value: str | None) -> str:
-        return child(self.location, f"{self.partitioning.name}={value or _NULL_PARTITION_FOLDER}")
+    def _partition_folder(self, partition: str | None) -> str:
+        values = zip(self._levels, (partition or "").split("/"), strict=False)
+        folders = (f"{level.name}={value or _NULL_PARTITION_FOLDER}" for level, value in values)
+        return child(self.location, *folders)
 
     def _finish_stopped_rewrite(self) -> None:
         if note := self._unpublished():
@@ -209,13 +292,13 @@ class Table:
 
     def _staged_rows(self) -> DataFrame:
         schema = self._arrange(self._no_rows).schema
-        return self.spark.read.schema(schema).parquet(self._staging("rows"))
+        return self.spark.read.schema(schema).parquet(self._staging(self._unpublished()["rows"]))
 
     def _published_rows(self, partitions: Partitions) -> DataFrame:
         """Only the folders of the given partitions are listed, however many the table has."""
         no_rows = self._arrange(self._no_rows)
         wanted = [self.location] if partitions is None else map(self._partition_folder, partitions)
-        folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
+        folders = filesystem.existing(self.spark, self.location, wanted)
         if not folders:
             return no_rows
         reader = self.spark.read.format(self.format)
@@ -233,12 +316,21 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _partition_of_row(self) -> Column:
+        return _partition_text([level.value() for level in self._levels])
+
     def _within(self, partitions: Partitions) -> Column:
-        if partitions is None:
-            return F.lit(True)
-        value = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(""))
-        return value.isin([partition or "" for partition in partitions])
+        """Whether a stored row lies in the partitions, which must all name a bucket, or none."""
+        if not partitions:
+            return F.lit(partitions is None)
+        depth = (partitions[0] or "").count("/") + 1
+        stored = _partition_text([F.col(level.name) for level in self._levels[:depth]])
+        return stored.isin([partition or "" for partition in partitions])
 
     def _join_on_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in self.keys]
         return rows.alias("rows").join(others.alias("others"), reduce(and_, same_key), how)
+
+
+def _partition_text(values: Sequence[Column]) -> Column:
+    return F.concat_ws("/", *(F.coalesce(value.cast("string"), F.lit("")) for value in values))

@@ -1,14 +1,15 @@
 """Lands quote API answers in bronze as they arrive."""
 
 from dataclasses import dataclass
+from operator import gt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
-from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.responses import as_snapshots, classify
+from tickerlake.plans.landing import store_winners
 from tickerlake.session import run_together
 from tickerlake.sources.bronze import Bronze, landed_quotes
 from tickerlake.sources.filesystem import child
@@ -73,13 +74,7 @@ class QuoteLandingStream:
         )
 
     def _land(self, arrived: DataFrame) -> None:
-        bronze = self.snapshots
-
-        def keep_newest(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(arrived)
-            return latest_per_key(both, bronze.keys, ["landed_at", "response_id"])
-
-        bronze.rewrite(keep_newest, bronze.partitions_of(arrived))
+        store_winners(self.snapshots, arrived, arrived, replaces=gt)
 
     def _response_table(self, name: str, schema: str) -> Table:
         by_day = Partitioning.by_value("ingest_date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardLayout
-from tickerlake.functions.dates import micros, utc_day
+from tickerlake.functions.dates import micros, month_start, utc_day
 from tickerlake.operators.coverage import bursts, with_next_quote
 from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.mentions import TickerMatcher
@@ -46,7 +46,7 @@ class MentionBurstStream:
             "symbol string, burst_start timestamp, burst_end timestamp, "
             "document_count bigint, link_count bigint"
         )
-        by_month = Partitioning.by_utc_month("burst_start")
+        by_month = Partitioning.by_utc_month("burst_end")
         return Table(self.spark, child(self.location, "bursts"), schema, by_month)
 
     @property
@@ -101,7 +101,7 @@ class MentionBurstStream:
             F.unix_micros("burst_start") <= F.unix_micros("until") + micros(self.gap)
         )
         return (
-            new.join(self.table.read(), "symbol", "left")
+            new.join(self._bursts_ending_after(arrived), "symbol", "left")
             .groupBy("symbol")
             .agg(
                 F.min(F.least("since", F.when(in_reach, F.col("burst_start")))).alias("since"),
@@ -109,6 +109,13 @@ class MentionBurstStream:
             )
         )
 
+    def _bursts_ending_after(self, arrived: DataFrame) -> DataFrame:
+        """Bursts are stored by their end, so the months before a batch's reach are not read."""
+        reach = F.timestamp_micros(F.unix_micros(F.min("collected_at")) - micros(self.gap))
+        first = arrived.agg(month_start(utc_day(reach)).cast("string")).first()[0]
+        table = self.table
+        return table.read([month for month in table.stored_partitions() if first and month >= first])
+
 
 @dataclass(frozen=True)
 class NextQuoteStream:

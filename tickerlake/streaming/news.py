@@ -12,7 +12,7 @@ from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardLayout
 from tickerlake.operators.news import exported_news
 from tickerlake.operators.scraping import FETCH_ORDER, scrape
 from tickerlake.sources.filesystem import child
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.table import Table
 from tickerlake.streaming.repeats import first_copies
 from tickerlake.streaming.runner import start_batches
@@ -48,7 +48,7 @@ class DailyNewsStream:
                 F.count_if("is_new").alias("document_count"),
             )
         )
-        return start_batches(counts, self.table.upsert, self.location, every)
+        return start_batches(counts, self.table.upsert_changed, self.location, every)
 
     def read(self) -> DataFrame:
         """The stored counts."""
@@ -70,8 +70,8 @@ class SightingStream:
             "source string, link string, first_seen timestamp, last_seen timestamp, "
             "page_count bigint, best_position int, latest_title string"
         )
-        by_month, keys = Partitioning.by_utc_month("first_seen"), ("source", "link")
-        return Table(self.spark, child(self.location, "links"), schema, by_month, keys)
+        folder, keys = child(self.location, "links"), ("source", "link")
+        return Table(self.spark, folder, schema, keys=keys, buckets=Buckets("link", 32))
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of listing pages."""

@@ -9,15 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerlake import schemas
 from tickerlake.functions.dates import monday_of
 from tickerlake.operators.gold import weekly_figures
-from tickerlake.operators.keyed import latest_per_key
+from tickerlake.operators.keyed import changed_rows, latest_per_key, replaces_stored_row
 from tickerlake.operators.quotes import BAR_KEY, LOAD_ORDER, has_bar_key, silver_quotes
 from tickerlake.operators.responses import ARRIVAL_ORDER, classify
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.lake import BY_TRADING_DAY
-from tickerlake.sources.partitioning import Partitioning
+from tickerlake.sources.partitioning import Buckets, Partitioning
+from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 from tickerlake.streaming.runner import start, start_batches
 
+_BAR_ORDER = (*ARRIVAL_ORDER, "date_key")
+_BY_SYMBOL = Buckets("symbol")
+
 
 @dataclass(frozen=True)
 class SilverQuoteStream:
@@ -51,7 +55,8 @@ class SilverQuoteStream:
 class CurrentQuoteStream:
     """Keeps the newest known bar per symbol and day, straight from the API's answers.
 
-    The stored table is the only state: each batch is merged into the months that it touches.
+    The stored table is the only state: a batch reads the buckets of its symbols and months, and
+    rewrites those in which a bar really changes.
     """
 
     spark: SparkSession
@@ -61,8 +66,8 @@ class CurrentQuoteStream:
     def table(self) -> Table:
         """The bars, each with the answer and the date key that it came from."""
         schema = f"{schemas.BAR}, response_id bigint, fetched_at timestamp, date_key string"
-        by_month = Partitioning.by_month("trade_date")
-        return Table(self.spark, child(self.location, "bars"), schema, by_month, BAR_KEY)
+        folder, by_month = child(self.location, "bars"), Partitioning.by_month("trade_date")
+        return Table(self.spark, folder, schema, by_month, BAR_KEY, buckets=_BY_SYMBOL)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of quote responses."""
@@ -76,11 +81,14 @@ class CurrentQuoteStream:
         return self.table.read().drop("date_key")
 
     def _store(self, bars: DataFrame) -> None:
-        def keep_newest(stored: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(bars), BAR_KEY, [*ARRIVAL_ORDER, "date_key"])
+        def newer(old: Column, new: Column) -> Column:
+            old_order, new_order = (F.struct(*(bar[n] for n in _BAR_ORDER)) for bar in (old, new))
+            return F.when(new_order > old_order, new).otherwise(old)
 
         table = self.table
-        table.rewrite(keep_newest, table.partitions_of(bars))
+        stored = table.read(table.partitions_of(bars))
+        changes = changed_rows(stored, latest_per_key(bars, BAR_KEY, _BAR_ORDER), BAR_KEY, newer)
+        table.upsert(materialize(changes), replaces_stored_row())
 
 
 @dataclass(frozen=True)
@@ -102,7 +110,8 @@ class WeeklyGoldStream:
             "total_volume bigint"
         )
         by_month, keys = Partitioning.by_month("week_start"), ("symbol", "week_start")
-        return Table(self.spark, child(self.location, "weeks"), schema, by_month, keys)
+        folder = child(self.location, "weeks")
+        return Table(self.spark, folder, schema, by_month, keys, buckets=_BY_SYMBOL)
 
     def start(self, history: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of silver bars with their ``ingest_date`` and ``bar_id``."""
@@ -123,7 +132,7 @@ class WeeklyGoldStream:
         return self.table.read()
 
     def _store(self, weeks: DataFrame) -> None:
-        self.table.upsert(
+        self.table.upsert_changed(
             weeks.select("symbol", "week_start", F.inline(F.array_compact("days")))
             .groupBy("symbol", "week_start")
             .agg(F.count("*").alias("trading_days"), *weekly_figures())
