@@ -1,14 +1,18 @@
 """A shared session, and the sample tables with odd rows added."""
 
-import os
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tests.compare import assert_same_rows, records, sample_folder
 from tests.odd_rows import ODD_ROWS
+from tickerlake.queries.catalog import Query
 from tickerlake.session import build_session
 from tickerlake.sources.inputs import INPUT_SCHEMAS
 
@@ -62,8 +66,33 @@ def sql():
     return run
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Runs a query on the given input rows, and compares its result with tuples worked by hand.
+
+    Dates and times are spelt in ISO form, without zero seconds; doubles may differ by rounding.
+    """
+
+    def plain(value: object) -> object:
+        if isinstance(value, datetime):
+            return f"{value.astimezone(UTC):%Y-%m-%dT%H:%M:%S}".removesuffix(":00")
+        return value.isoformat() if isinstance(value, date) else value
+
+    def check(query: Query, expected: list[tuple], where: str = "true", **tables: list[dict]):
+        for name, rows in tables.items():
+            schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
+            pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
+        result = query(spark, str(tmp_path)).where(where)
+        assert_same_rows(
+            [{name: plain(value) for name, value in row.items()} for row in records(result)],
+            [dict(zip(result.columns, row, strict=True)) for row in expected],
+        )
+
+    return check
+
+
 def _with_odd_rows(scale: str, folder: Path) -> str:
-    samples = Path(os.environ["TEST_DATA_DIR"], scale)
+    samples = Path(sample_folder(scale))
     for name in INPUT_SCHEMAS:
         sample = pq.read_table(samples / f"{name}.parquet")
         odd = pa.Table.from_pylist(ODD_ROWS[name], sample.schema)
