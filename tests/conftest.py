@@ -26,6 +26,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs: keep their generated code, and start Hadoop's chmod cheaply.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             # A zone far from UTC, with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
