@@ -9,6 +9,7 @@ from tickerlake.sources.inputs import input_location
 
 _BYTES_WORTH_A_TASK = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(tasks, rows.columns[0]).sortWithinPartitions(rows.columns[0])
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session's owner chose a size.
+
+    Spark's default batches are tens of times larger, and both sides keep several copies of one.
+    The setting stays, because it is read only when a plan is run.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def document_key(documents: DataFrame) -> Column:
     """What identifies a document in joins: its id or, if that is null, a hash of its text."""
     text = F.coalesce(documents["text"], F.lit(""))
@@ -30,6 +41,7 @@ def document_key(documents: DataFrame) -> Column:
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """The documents' ``key``, ``doc_id`` and ``text``, with an empty text in place of null."""
+    bound_text_batches(documents.sparkSession)
     return documents.select(
         document_key(documents).alias("key"),
         F.col("doc_id").cast("long"),

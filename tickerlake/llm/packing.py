@@ -24,7 +24,7 @@ from tickerlake.llm.tokenizing import TextEncoder, WordEncoder
 
 CONTEXT_SIZES = (1024, 2048, 4096)
 
-_POOL_BYTES = 4 << 20
+_POOL_BYTES = 2 << 20
 _PIECES = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")),

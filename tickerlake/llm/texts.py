@@ -20,12 +20,17 @@ CHUNK_BYTES = 1 << 20
 def text_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into whole rows with about ``size`` bytes of ``text``, to bound task memory."""
+    """Cut batches into whole rows with about ``size`` bytes of ``text``, to bound task memory.
+
+    Workers outlive their tasks, so what a batch has freed is handed back to the system.
+    """
     for batch in filter(len, batches):
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
