@@ -4,17 +4,18 @@ Patterns propose spans. Well-formed e-mail addresses, IP addresses, card numbers
 phone numbers are the base and always count. On all proposals the labelers vote, and a classifier
 trained on those votes adds further spans: disguised addresses, local phone numbers, national ids,
 credentials and names.
+
+Training shuffles only votes and hashes, and the classifier is applied within each row. So no text
+is shuffled, and none is left unredacted in a scratch table.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.binding import let
+from tickerlake.functions.binding import let, once
 from tickerlake.llm import spans
-from tickerlake.llm.corpus import keyed_texts, with_findings
 from tickerlake.llm.pii_labelers import FINDERS, KINDS, LABELERS, Finder, votes
 from tickerlake.llm.weak_supervision import WeakClassifier
-from tickerlake.sources.scratch import discard, materialize
 
 MARKER = "[REDACTED]"
 THRESHOLD = 0.5
@@ -24,99 +25,112 @@ _CHANCE_WITHOUT_VOTES = 0.3
 _TRAITS = (*(f"is_{kind}" for kind in KINDS), "is_assigned", "is_long")
 
 
-def find_personal_data(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def train_span_classifier(documents: DataFrame) -> WeakClassifier:
+    """Learn from the proposals in all texts. One that recurs in the same context counts once."""
+    return _fit(_with_proposals(documents))
+
+
+def find_personal_data(
+    documents: DataFrame, classifier: WeakClassifier | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per row its ``doc_id`` and ``spans``, ordered by start and then as in ``KINDS``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the classifier's
     ``score``, and says whether it ``is_base``. Base spans of different kinds may overlap. Another
-    span is added if it scores ``threshold`` and touches no base span's characters.
+    span is added if it scores ``threshold`` and touches no base span's characters. Without a
+    ``classifier``, one is trained on the documents; with one, they may be a stream.
 
-    A null or empty text has no spans. A null id changes nothing. A repeated row gets its result
-    again and is learned from once. An empty table gives no rows.
+    A null or empty text has no spans, and a very long one is read whole. Each row is judged by its
+    own text, also if its id is null or repeated. An empty table gives no rows.
     """
-    found = with_findings(documents.select("doc_id", "text"), _spans_by_key(documents, threshold))
-    return found.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    found = _with_spans(documents.select("doc_id", "text"), classifier, threshold)
+    return found.select("document.doc_id", "spans")
 
 
 def redact_personal_data(
-    documents: DataFrame, marker: str = MARKER, threshold: float = THRESHOLD
+    documents: DataFrame,
+    classifier: WeakClassifier | None = None,
+    threshold: float = THRESHOLD,
+    marker: str = MARKER,
 ) -> DataFrame:
     """All rows, with ``marker`` in place of each run of spans. A null text stays null."""
     text = F.col("document.text")
-    redacted = let(
-        spans.merged(F.col("spans")),
-        lambda runs: F.array_join(spans.parts_between(text, runs), marker),
-    )
-    document = F.col("document").withField("text", F.coalesce(redacted, text))
-    found = with_findings(documents, _spans_by_key(documents, threshold))
-    return found.select(document.alias("document")).select("document.*")
-
-
-def _spans_by_key(documents: DataFrame, threshold: float) -> DataFrame:
-    candidates = materialize(_candidates(keyed_texts(documents)))
-    classifier = WeakClassifier.fit(candidates, LABELERS, _TRAITS, _CHANCE_WITHOUT_VOTES)
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    ordered = F.sort_array(F.collect_list(F.struct("start", rank, "end", "kind", "is_base", "score")))
-    found = materialize(
-        candidates.withColumn("score", classifier.probability())
-        .where(F.col("is_base") | (F.col("score") >= threshold) & ~F.col("overlaps_base"))
-        .groupBy("key")
-        .agg(F.transform(ordered, lambda one: one.dropFields("rank")).alias("spans"))
-    )
-    discard(candidates)
-    return found
-
-
-def _candidates(texts: DataFrame) -> DataFrame:
-    """One row per proposal, with its place, votes and traits but none of its text."""
-    proposals = F.flatten(F.array(*(_proposals(finder, F.col("text")) for finder in FINDERS)))
-    start, end, base = F.col("start"), F.col("end"), F.col("is_base")
-    in_document = Window.partitionBy("key")
-    last_base_end = F.max(F.when(base, end)).over(in_document.orderBy(start))
-    next_base_start = F.min(F.when(base, start)).over(in_document.orderBy(start.desc()))
-    overlaps_base = ((last_base_end > start) | (next_base_start < end)).eqNullSafe(True)
-    return (
-        texts.select("key", F.inline_outer(proposals))
-        .where(F.col("kind").isNotNull())
-        .distinct()
-        .repartition("key")
-        .withColumn("end", F.sum("advance").over(Window.partitionBy("key", "finder").orderBy("i")))
-        .withColumn("start", end - F.col("length"))
-        .select("*", "votes.*")
-        .withColumn("is_base", F.col("may_be_base") & (F.col("form") > 0))
-        .withColumn("overlaps_base", overlaps_base)
-        .withColumns({f"is_{kind}": (F.col("kind") == kind).cast("int") for kind in KINDS})
-        .withColumn("is_long", (F.col("length") > _CONTEXT_CHARS).cast("int"))
-        .select("key", "kind", start, end, base, "overlaps_base", *LABELERS, *_TRAITS)
-    )
+    redacted = let(spans.merged(F.col("spans")), lambda runs: spans.replaced(text, runs, marker))
+    new_text = F.when(F.size("spans") > 0, redacted).otherwise(text)
+    found = _with_spans(documents, classifier, threshold)
+    return found.select(F.col("document").withField("text", new_text).alias("row")).select("row.*")
+
+
+def _with_spans(
+    documents: DataFrame, classifier: WeakClassifier | None, threshold: float
+) -> DataFrame:
+    """Each whole row as the struct ``document``, beside its ``spans``."""
+    rows = _with_proposals(documents)
+    classifier = classifier or _fit(rows)
+
+    def score(proposal: Column) -> Column:
+        fields = (proposal[name].alias(name) for name in ("start", "rank", "end", "kind", "is_base"))
+        return F.struct(*fields, classifier.probability(proposal["evidence"]).alias("score"))
+
+    def is_base(span: Column) -> Column:
+        return span["is_base"]
+
+    scored = F.transform("proposals", score)
+    accepted = F.sort_array(F.filter(scored, lambda one: is_base(one) | (one["score"] >= threshold)))
+    chosen = F.transform(spans.giving_way(accepted, is_base), lambda one: one.dropFields("rank"))
+    return rows.select("document", once(chosen).alias("spans"))
+
+
+def _fit(rows: DataFrame) -> WeakClassifier:
+    distinct = rows.select(F.inline("proposals")).select("fingerprint", "evidence.*").distinct()
+    return WeakClassifier.fit(distinct, LABELERS, _TRAITS, _CHANCE_WITHOUT_VOTES)
+
+
+def _with_proposals(documents: DataFrame) -> DataFrame:
+    proposals = F.concat(*(_proposals(finder, F.col("text")) for finder in FINDERS))
+    return documents.select(F.struct("*").alias("document"), once(proposals).alias("proposals"))
 
 
 def _proposals(finder: Finder, text: Column) -> Column:
-    """A finder's matches, each with how far its end lies past that of the one before.
+    """A finder's matches with their places and evidence.
 
     Spark's regex functions give no positions, but splitting at the pattern gives the gaps.
     """
 
-    def describe(match: Column, i: Column, gap: Column) -> Column:
-        return let(
-            F.right(gap, F.lit(_CONTEXT_CHARS)),
-            lambda before: F.struct(
-                F.lit(FINDERS.index(finder)).alias("finder"),
-                F.lit(finder.kind).alias("kind"),
-                F.lit(finder.base).alias("may_be_base"),
-                i.alias("i"),
-                F.length(match).alias("length"),
-                (F.length(gap) + F.length(match)).alias("advance"),
-                votes(finder, match, before).alias("votes"),
-                before.rlike(r"""[:=] ?["']?$""").cast("int").alias("is_assigned"),
-            ),
+    def with_gap(gaps: Column, match: Column, i: Column) -> Column:
+        return F.struct(
+            match.alias("match"),
+            F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
+            (F.length(gaps[i]) + F.length(match)).alias("advance"),
         )
 
-    def describe_all(matches: Column) -> Column:
+    def with_gaps(matches: Column) -> Column:
         return let(
             F.when(F.size(matches) > 0, F.split(text, finder.pattern)),
-            lambda gaps: F.transform(matches, lambda match, i: describe(match, i, gaps[i])),
+            lambda gaps: F.transform(matches, lambda match, i: with_gap(gaps, match, i)),
         )
 
+    def place(found: Column) -> Column:
+        ends = spans.running(found["advance"], lambda one, other: one + other)
+        return F.zip_with(found, ends, lambda f, end: _describe(finder, f["match"], f["before"], end))
+
     matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
-    return let(F.when(text.rlike(finder.trigger), matches).otherwise(F.array()), describe_all)
+    proposals = let(let(matches, with_gaps), place)
+    return F.when(text.rlike(finder.trigger), proposals).otherwise(F.array())
+
+
+def _describe(finder: Finder, match: Column, before: Column, end: Column) -> Column:
+    evidence = votes(finder, match, before) | {
+        **{f"is_{kind}": F.lit(int(kind == finder.kind)) for kind in KINDS},
+        "is_assigned": before.rlike(r"""[:=] ?["']?$""").cast("int"),
+        "is_long": (F.length(match) > _CONTEXT_CHARS).cast("int"),
+    }
+    return F.struct(
+        (end - F.length(match)).alias("start"),
+        end.alias("end"),
+        F.lit(finder.kind).alias("kind"),
+        F.lit(KINDS.index(finder.kind)).alias("rank"),
+        (finder.check(match) if finder.base else F.lit(False)).alias("is_base"),
+        F.xxhash64(before, match).alias("fingerprint"),
+        F.struct(*(value.alias(name) for name, value in evidence.items())).alias("evidence"),
+    )

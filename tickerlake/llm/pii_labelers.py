@@ -170,8 +170,8 @@ KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 LABELERS = ("form", "placeholder", "gazetteer", "context")
 
 
-def votes(finder: Finder, match: Column, before: Column) -> Column:
-    """A struct with each labeler's vote on a match that follows the text ``before``."""
+def votes(finder: Finder, match: Column, before: Column) -> dict[str, Column]:
+    """Each labeler's vote on a match that follows the text ``before``."""
 
     def announced_by(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\pL){_any_of(cues)}(?: (?:at|is|me|number|on|to))*\PL*$")
@@ -185,4 +185,4 @@ def votes(finder: Finder, match: Column, before: Column) -> Column:
         vote(match.rlike(finder.unlisted), match.rlike(finder.listed)),
         vote(announced_by(IMPERSONAL_CUES), announced_by(finder.cues)),
     )
-    return F.struct(*(one.alias(name) for name, one in zip(LABELERS, cast, strict=True)))
+    return dict(zip(LABELERS, cast, strict=True))

@@ -1,10 +1,14 @@
 """Expressions over arrays of spans: structs with a ``start`` and an exclusive ``end``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
 
+_FIXED_WIDTH, _BYTES_PER_CHARACTER, _BYTE_ORDER_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
+
 
 def span(start: Column, end: Column) -> Column:
     """The span from ``start`` up to ``end``."""
@@ -27,6 +31,43 @@ def merged(spans: Column) -> Column:
     return let(edges, lambda both: runs(both[0], both[1]))
 
 
+def giving_way(ordered: Column, has_priority: Callable[[Column], Column]) -> Column:
+    """Of spans ordered by start, those with priority and the others that overlap none of them."""
+
+    def choose(spans: Column) -> Column:
+        starts, ends = (
+            F.transform(spans, lambda one: F.when(has_priority(one), one))[edge]
+            for edge in ("start", "end")
+        )
+        room = span(running(ends, F.greatest), F.reverse(running(F.reverse(starts), F.least)))
+
+        def stays(one: Column, i: Column, free: Column) -> Column:
+            overlaps = (one["start"] < free["start"][i]) | (one["end"] > free["end"][i])
+            return has_priority(one) | ~overlaps.eqNullSafe(True)
+
+        return let(room, lambda free: F.filter(spans, lambda one, i: stays(one, i, free)))
+
+    return let(ordered, choose)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it.
+
+    The reach doubles in each pass; appending one result at a time would take quadratic time.
+    """
+
+    def widen(totals: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own))
+        )
+
+    def levels(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.log2(F.size(array) + 0.5).cast("int"))
+
+    return let(values, lambda array: F.aggregate(levels(array), array, widen))
+
+
 def covered(runs: Column) -> Column:
     """The total length of spans that do not overlap."""
     zero = F.lit(0).cast("long")
@@ -34,10 +75,30 @@ def covered(runs: Column) -> Column:
 
 
 def parts_between(text: Column, runs: Column) -> Column:
-    """What lies before, between and after ordered spans of a string or of bytes."""
+    """What lies before, between and after ordered spans of bytes."""
     starts = F.concat(F.array(F.lit(0)), runs["end"])
     ends = F.concat(runs["start"], F.array(F.length(text)))
     return let(
         text,
         lambda whole: F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a)),
     )
+
+
+def replaced(text: Column, runs: Column, marker: str) -> Column:
+    """A string with ``marker`` in place of each of its ordered spans of code points.
+
+    It is cut in a fixed-width encoding, because each cut in UTF-8 would scan it from its start.
+    """
+
+    def in_bytes(run: Column) -> Column:
+        return span(*(run[edge] * _BYTES_PER_CHARACTER for edge in ("start", "end")))
+
+    parts = parts_between(F.encode(text, _FIXED_WIDTH), F.transform(runs, in_bytes))
+    joined = joined_bytes(parts, F.encode(F.lit(marker), _FIXED_WIDTH))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), joined), _FIXED_WIDTH)
+
+
+def joined_bytes(parts: Column, separator: Column) -> Column:
+    """An array of byte strings as one. The casts only relabel the bytes."""
+    joined = F.call_function("array_join", parts.cast("array<string>"), separator.cast("string"))
+    return joined.cast("binary")

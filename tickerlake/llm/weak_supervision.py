@@ -47,9 +47,9 @@ class WeakClassifier:
         weights = fit_logistic(np.insert(table[:, :-1], 0, 1, axis=1), soft_labels, counts)
         return cls(dict(zip(labelers, reliabilities.tolist(), strict=True)), columns, weights)
 
-    def probability(self) -> Column:
-        """The chance that a row is positive."""
-        return logistic_probability(self.weights, [F.lit(1), *map(F.col, self.columns)])
+    def probability(self, row: Column) -> Column:
+        """The chance that a row, given as a struct of its votes and traits, is positive."""
+        return logistic_probability(self.weights, [F.lit(1), *(row[name] for name in self.columns)])
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
