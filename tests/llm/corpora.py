@@ -1,21 +1,19 @@
 """Small corpora for the tests. All their text is made up."""
 
-import os
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.compare import input_records
+from tests.compare import input_records, sample_folder
 
 Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "key count size spans start end group label score kept words document component shingle "
-    "stratum quality toxic kind host verdict ids offset"
+    "stratum quality toxic kind host verdict ids offset proposals row"
 ).split()
 
 
@@ -40,10 +38,6 @@ def corpus(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
     return documents.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def sample_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
-
-
 def sample_rows(scale: str, table: str = "documents", key: str = "doc_id") -> list[Row]:
     return [(row[key], row["text"]) for row in input_records(sample_folder(scale), table)]
 

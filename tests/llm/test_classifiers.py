@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import input_records, records, values
-from tests.llm.corpora import corpus, odd_rows, prose, sample_folder
+from tests.compare import input_records, records, sample_folder, values
+from tests.llm.corpora import corpus, odd_rows, prose
 from tickerlake.llm import quality_classifier, toxicity
 from tickerlake.llm.queries import quality_scores, toxicity_scores
 from tickerlake.llm.sampling import labelled_sample

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.compare import records
-from tests.llm.corpora import odd_rows, prose, sample_folder, sample_rows
+from tests.compare import records, sample_folder
+from tests.llm.corpora import odd_rows, prose, sample_rows
 from tickerlake.sources.scratch import materialize
 
 LETTERS = "bfgjkvwxyz"

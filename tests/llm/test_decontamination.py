@@ -7,8 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.compare import assert_same_rows, values
-from tests.llm.corpora import ascii_lower, corpus, odd_rows, prose, sample_folder, sample_rows
+from tests.compare import assert_same_rows, sample_folder, values
+from tests.llm.corpora import ascii_lower, corpus, odd_rows, prose, sample_rows
 from tickerlake.llm import bloom
 from tickerlake.llm.decontamination import Matching, drop_contaminated, find_benchmark_text
 from tickerlake.llm.queries import benchmark_overlap
@@ -58,7 +58,7 @@ def test_long_short_and_odd_items(spark):
     items += [(3, "two words"), (4, "É a b"), (5, None), (6, "?!"), (None, "nameless item")]
     texts = [" ".join(item[:9]), " ".join(item[9:19]), " -\n".join(item).upper(), "two", "words"]
     texts += ["x two_words, two words", "é a b", "É A b", "a nameless item", " ".join(item[20:])]
-    assert_overlap(spark, [*enumerate(texts), *odd_rows()], items)
+    assert_overlap(spark, [*enumerate(texts), *odd_rows(), (1, "another text"), (3, "one")], items)
 
 
 def test_a_tiny_vocabulary_with_an_overfull_filter(spark, nothing_broadcast, monkeypatch):

@@ -8,8 +8,8 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.compare import input_records, records
-from tests.llm.corpora import corpus, odd_rows, prose, sample_folder
+from tests.compare import input_records, records, sample_folder
+from tests.llm.corpora import corpus, odd_rows, prose
 from tickerlake.llm.language_id import train_language_model
 from tickerlake.llm.queries import document_languages
 

@@ -7,8 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, values
-from tests.llm.corpora import ascii_lower, corpus, odd_rows, prose, sample_folder, sample_rows
+from tests.compare import assert_same_rows, sample_folder, values
+from tests.llm.corpora import ascii_lower, corpus, odd_rows, prose, sample_rows
 from tickerlake.llm.arrays import bounds_of
 from tickerlake.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tickerlake.llm.queries import near_duplicate_groups
@@ -75,10 +75,11 @@ def test_query_on_the_sample_corpus(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose("text", 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (7, None), (8, ""), (None, text)]
-    documents = corpus(spark, rows)
+    shared_ids = [(5, "goes with its id"), (9, f"{text} more"), (9, "outlasts an exact copy")]
+    documents = corpus(spark, rows + shared_ids)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert values(kept, "doc_id") == [(3,), (7,), (8,), (None,)]
+    assert values(kept, "doc_id") == [(3,), (7,), (8,), (9,), (None,)]
 
 
 def test_empty_corpus(spark):

@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.compare import records
-from tests.llm.corpora import corpus, odd_rows, prose, sample_folder, sample_rows
+from tests.compare import records, sample_folder
+from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
 from tickerlake.llm import tokenizing
 from tickerlake.llm.packing import Piece, TieredPacker, pack_documents
 from tickerlake.llm.queries import TOKENIZER_FILE, packed_sequences, training_sequences

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, input_records, records, values
-from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_folder, sample_rows
+from tests.compare import assert_same_rows, input_records, records, sample_folder, values
+from tests.llm.corpora import corpus, odd_rows, prose, runs_python, sample_rows
 from tickerlake.llm.quality_rules import (
     QualityPolicy,
     apply_quality_rules,

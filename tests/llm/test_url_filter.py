@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import records, values
-from tests.llm.corpora import corpus, prose, runs_python, sample_folder
+from tests.compare import records, sample_folder, values
+from tests.llm.corpora import corpus, prose, runs_python
 from tickerlake.llm.queries import URL_RULES, url_verdicts
 from tickerlake.llm.url_filter import judge_urls
 

@@ -1,8 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take documents with a ``doc_id`` and a ``text``. Rows that share a ``doc_id`` are expected to
-be copies of each other. An operator reads only the columns that it names, so other columns cannot
-disturb it, whatever they are called.
+They take documents with an integer ``doc_id`` and a ``text``, and read every text whole. An operator
+reads only the columns that it names, so other columns cannot disturb it, whatever they are called.
 """
 
 import sys

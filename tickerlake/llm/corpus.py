@@ -34,9 +34,9 @@ def bound_text_batches(spark: SparkSession) -> None:
 
 
 def document_key(documents: DataFrame) -> Column:
-    """What identifies a document in joins: its id or, if that is null, a hash of its text."""
-    text = F.coalesce(documents["text"], F.lit(""))
-    return F.coalesce(documents["doc_id"].cast("long"), F.xxhash64(text))
+    """The bytes that identify a document in joins: a hash of its text, and its id if it has one."""
+    parts = (F.xxhash64(F.coalesce(documents["text"], F.lit(""))), documents["doc_id"].cast("long"))
+    return F.unhex(F.concat_ws("", *(F.lpad(F.hex(part), 16, "0") for part in parts)))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -54,13 +54,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each whole row as the struct ``document``, beside the stored findings for its ``key``."""
-    rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("document"))
-    return rows.join(broadcast_if_small(findings), "key", "left")
-
-
 def without_keys(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in a stored table."""
-    keys = broadcast_if_small(stored.select("key"))
-    return documents.join(keys, document_key(documents) == keys["key"], "anti")
+    return _join_keys(documents, stored, "anti").select("document.*")
+
+
+def one_per_key(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """One of the documents for each ``key`` in a stored table."""
+    return _join_keys(documents, stored, "semi").dropDuplicates(["key"]).select("document.*")
+
+
+def _join_keys(documents: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("document"))
+    return rows.join(broadcast_if_small(stored.select("key")), "key", how)

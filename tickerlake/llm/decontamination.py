@@ -50,8 +50,8 @@ def find_benchmark_text(
     maximal runs of word positions that lie in an occurrence of a window.
 
     A null or empty text has no words, on either side. An item with a null id hits words but is
-    not listed. A repeated document row gets its result again, and a repeated item changes nothing.
-    An empty benchmark hits nothing, and an empty corpus gives no rows.
+    not listed, and a repeated item changes nothing. Each document is judged by its own text, also
+    if its id is null or repeated. An empty benchmark hits nothing; an empty corpus gives no rows.
     """
     scanned, hits = _join_with_benchmark(documents, benchmark, matching)
     return scanned.join(broadcast_if_small(hits), "key", "left").select(
@@ -177,7 +177,7 @@ def _scan(texts: DataFrame, wanted: BloomFilter, widths: list[int], reach: int)
 
     probe = "struct<shingle long, position long, context_start long, context array<string>>"
     return texts.mapInArrow(
-        probe_texts, f"key long, doc_id long, n_words long, probes array<{probe}>"
+        probe_texts, f"key binary, doc_id long, n_words long, probes array<{probe}>"
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.arrays import mix, sum_lists
-from tickerlake.llm.corpus import broadcast_if_small, keyed_texts, without_keys
+from tickerlake.llm.corpus import broadcast_if_small, keyed_texts, one_per_key, without_keys
 from tickerlake.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
 from tickerlake.llm.texts import as_lists, text_chunks
 from tickerlake.operators.graphs import connected_components
@@ -57,9 +57,27 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     The component's id is the least ``doc_id`` that links lead to, and that document is kept.
 
     A null or wordless text is linked with nothing. A row with a null id takes no part: it has a
-    null component and is kept. A repeated row gets its result again. An empty table gives no rows.
+    null component and is kept. A repeated row gets its result again. Different texts under one id
+    are each compared, and a near copy of either is linked with both. An empty table gives no rows.
     """
-    texts = keyed_texts(documents).drop("key")
+    return _groups_by_key(documents, similarity).drop("key")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The whole rows that ``group_near_duplicates`` keeps, and of a repeated row only one."""
+    surplus, repeated_keys = materialize_counted(
+        _groups_by_key(documents, similarity)
+        .groupBy("key", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1)),
+        weight=F.col("kept").cast("int"),
+    )
+    single = without_keys(documents, surplus)
+    return single.union(one_per_key(documents, surplus.where("kept"))) if repeated_keys else single
+
+
+def _groups_by_key(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = keyed_texts(documents)
     sketched = materialize(_sketch(texts, similarity))
     originals = materialize(
         sketched.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
@@ -70,7 +88,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
             F.first("buckets").alias("buckets"),
         )
     )
-    components = _least_members(_link(texts, originals, similarity))
+    components = _least_members(_link(texts.drop("key"), originals, similarity))
     component_id = F.coalesce("component_id", "doc_id")
     groups = materialize(
         originals.join(broadcast_if_small(components), "doc_id", "left")
@@ -81,24 +99,11 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     return (
         join_lookup(sketched, groups, *_DIGEST, how="left", counts=groups)
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component_id))
-        .select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+        .select("key", "doc_id", F.col("size").alias("n_shingles"), "component_id")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The whole rows that ``group_near_duplicates`` keeps, and of a repeated row only one."""
-    surplus = materialize(
-        group_near_duplicates(documents, similarity)
-        .groupBy(F.col("doc_id").alias("key"), "kept")
-        .count()
-        .where(~F.col("kept") | (F.col("count") > 1))
-    )
-    repeated = broadcast_if_small(surplus.where("kept"))
-    one_of_each = documents.join(repeated, documents["doc_id"] == repeated["key"], "semi")
-    return without_keys(documents, surplus).union(one_of_each.dropDuplicates(["doc_id"]))
-
-
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width, bands, rows = similarity.shingle_words, similarity.bands, similarity.band_rows
 
@@ -108,6 +113,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             keys = band_keys(sketch_sets(shingles, bounds, bands * rows), bands)
             yield pa.record_batch(
                 {
+                    "key": chunk["key"],
                     "doc_id": chunk["doc_id"],
                     "size": np.diff(bounds),
                     "digest_high": sum_lists(shingles, bounds).view(np.int64),
@@ -116,8 +122,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, size long, digest_high long, digest_low long, buckets array<long>"
-    return texts.mapInArrow(sketch_texts, schema)
+    sketch = "size long, digest_high long, digest_low long, buckets array<long>"
+    return texts.mapInArrow(sketch_texts, f"key binary, doc_id long, {sketch}")
 
 
 def _link(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:

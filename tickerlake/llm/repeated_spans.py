@@ -68,17 +68,17 @@ def remove_repeated_spans(documents: DataFrame, search: Search = Search()) -> Da
     byte offsets. A cut may fall inside a character, so ``kept`` is binary.
 
     A null text is empty, and a text shorter than ``min_bytes`` is kept whole. A repeated row is a
-    copy like any other, and a null id changes nothing. An empty table gives no rows.
+    copy like any other. Each row is judged by its own text, also if its id is null or repeated. An
+    empty table gives no rows.
     """
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     repeats = _find_repeats(texts.select("key", "text", F.lit(1).alias("copies")), search)
     removed = F.coalesce("spans", F.array())
-    kept_parts = spans.parts_between(F.col("text"), removed).cast("array<string>")
     return texts.join(broadcast_if_small(repeats), "key", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         removed.alias("removed"),
-        F.array_join(kept_parts, "").cast("binary").alias("kept"),
+        spans.joined_bytes(spans.parts_between(F.col("text"), removed), F.lit(b"")).alias("kept"),
     )
 
 
@@ -194,8 +194,7 @@ def _segments(texts: DataFrame, search: Search) -> DataFrame:
                 }
             )
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, start int, windows int, anchor long, recurs boolean"
+    schema = "key binary, start int, windows int, anchor long, recurs boolean"
     return texts.mapInArrow(cut_segments, schema)
 
 
