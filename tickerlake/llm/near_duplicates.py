@@ -2,11 +2,11 @@
 
 1. Documents with equal shingle sets collapse into one before anything is compared.
 2. Each band of a sketch names a bucket, whose members are compared with its leader alone.
-3. A bucket whose other members now lie in one component is settled. The members of the remaining
+3. A bucket whose other members now lie in one component is settled. Members of several remaining
    buckets are searched exactly, by prefix filtering, for links between different components.
 
-So no bucket is capped, gathered in one task or expanded into pairs, and the components are those
-that comparing all pairs in all buckets would give.
+So no bucket is capped, gathered in one task or expanded into pairs, yet every similar pair that
+shares two buckets ends up in one component. A common passage seldom fills more than one band.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,8 +33,8 @@ _DIGEST = ("digest_high", "digest_low")
 class Similarity:
     """Documents are linked if their shingle sets have a Jaccard similarity of ``min_percent``.
 
-    A pair of similarity ``s`` shares no bucket with probability about
-    ``(1 - s ** band_rows) ** bands``: by default one in twenty million at the threshold.
+    A pair of similarity ``s`` shares each of the ``bands`` with probability ``s ** band_rows``. By
+    default, about one pair in a million that lies right at the threshold shares fewer than two.
     """
 
     shingle_words: int = 5
@@ -155,7 +155,9 @@ def _followers(originals: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
     )
     led = join_lookup(members, leaders, "bucket", counts=leaders)
-    return materialize(led.where(F.col("doc_id") != F.col("leader")))
+    followers = materialize(led.where(F.col("doc_id") != F.col("leader")))
+    discard(leaders)
+    return followers
 
 
 def _full_sets(texts: DataFrame, followers: DataFrame, width: int) -> DataFrame:
@@ -189,7 +191,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The followers, with their ``component``, of buckets whose followers lie in several."""
+    """The documents, with their ``component``, that follow in two or more buckets of mixed ones."""
     placed = (
         followers.where(F.col("count") > 2)
         .join(broadcast_if_small(components.toDF("doc_id", "component")), "doc_id", "left")
@@ -199,7 +201,8 @@ def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
     buckets = placed.groupBy("bucket").agg(F.count("*").alias("count"), is_mixed.alias("is_mixed"))
     mixed = materialize(buckets.where("is_mixed"))
     members = join_lookup(placed, mixed, "bucket", how="semi", counts=mixed)
-    return materialize(members.select("doc_id", "component").distinct())
+    memberships = members.groupBy("doc_id", "component").count()
+    return materialize(memberships.where(F.col("count") > 1).drop("count"))
 
 
 def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
