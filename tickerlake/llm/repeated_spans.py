@@ -3,7 +3,7 @@
 No machine could index the whole corpus, and none has to:
 
 1. Texts are cut into segments by anchor (``minimizers``). A segment whose anchor occurs nowhere
-   else holds no repeat and is left out; its text is never moved.
+   else holds no repeat and is never indexed.
 2. All segments of an anchor go to one group, named after one block of text that has the anchor.
    Neighbouring segments of a copy then share their group and travel as one passage.
 3. Equal passages collapse into one with a count. Groups are dealt into shards of bounded size, and
@@ -17,6 +17,7 @@ Hashes only route text. Whether two strings are equal is decided on their bytes.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,19 +96,20 @@ def _find_repeats(texts: DataFrame, search: Search) -> DataFrame:
     too_large = (F.col("bytes") > search.shard_bytes) & F.lit(not search.is_finest)
     crowded, crowded_count = materialize_counted(sizes.where(too_large))
     ordinary = join_lookup(passages, crowded, "group", how="anti")
-    found = materialize(_index_shards(ordinary, total_bytes // search.shard_bytes + 1, search))
+    found = [materialize(_index_shards(ordinary, total_bytes // search.shard_bytes + 1, search))]
     if crowded_count:
         finest = replace(search, anchor_bytes=search.min_bytes)
         again = join_lookup(passages, crowded, "group", how="semi").drop("group")
-        found = found.unionByName(_find_repeats(again, finest))
+        found.append(_find_repeats(again, finest))
+    by_passage = reduce(DataFrame.unionByName, found).withColumnRenamed("key", "passage")
     in_text = spans.span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
     repeats = materialize(
-        join_lookup(occurrences, found.withColumnRenamed("key", "passage"), "passage")
+        join_lookup(occurrences, by_passage, "passage")
         .select("key", "offset", F.inline("spans"))
         .groupBy("key")
         .agg(spans.merged(F.collect_set(in_text)).alias("spans"))
     )
-    discard(occurrences, passages, crowded)
+    discard(occurrences, passages, crowded, *found)
     return repeats
 
 
