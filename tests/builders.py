@@ -132,6 +132,11 @@ def page(page_id: int, source: str, time: str, html: str | None, status=200) ->
     }
 
 
+def rating(label_id: int, title: str | None, tone: int | None, symbol="ODD3.SA") -> dict:
+    time = at("2025-10-01")
+    return dict(label_id=label_id, title=title, symbol=symbol, tone=tone, labelled_at=time)
+
+
 def metric(run_date: str, subject: str, count: int, source: str = "api_acoes") -> dict:
     return {
         "reference_date": day(run_date),

@@ -16,6 +16,7 @@ from tests.builders import (
     page,
     payload,
     quote_file,
+    rating,
     raw_bar,
     response,
     series,
@@ -123,6 +124,7 @@ ODD_ROWS = {
         metric("2026-01-11", "ODD3.SA", 0),
         metric("2026-01-11", "Example", 9, "mongodb_noticias"),
     ],
+    "tone_labels": [rating(-1, "", 0), rating(-2, None, 1), rating(-3, "ODD3", None, None)],
     "watchlist": [
         {"symbol": "ODD3.SA", "sector": "unknown"},
         {"symbol": "FLAT3.SA", "industry": "Odd"},

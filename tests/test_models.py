@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, news, series
+from tests.builders import day, frame, news, rating, series
 from tests.compare import assert_same_rows, records, sample_folder, values
 from tickerlake.functions.tone import clauses_naming, tone
-from tickerlake.models import categories, segments, topics, volume_forecast
+from tickerlake.models import categories, rated_tone, segments, topics, volume_forecast
 from tickerlake.operators.mentions import sentiment_index
 from tickerlake.queries import models
 from tickerlake.queries.shared_sql import ARTICLES, PRICED_BARS
@@ -57,7 +57,10 @@ def made_up_word(number):
 
 
 def test_thousands_of_labels_each_keep_their_own_words(spark, tmp_path):
-    rows = [{"title": f"{made_up_word(n)} {made_up_word(n // 9)}x", "label": f"{n}"} for n in range(9000)]
+    rows = [
+        {"title": f"{made_up_word(n)} {made_up_word(n // 9)}x", "label": f"{n}"}
+        for n in range(9000)
+    ]
     examples = frame(spark, "title string, label string", rows)
     predicted = categories.predict(categories.train(examples, str(tmp_path / "model")), examples)
     assert predicted.where("predicted = label").count() == len(rows)
@@ -160,7 +163,9 @@ def test_topics_recover_planted_themes_under_stock_phrases(spark):
 
 
 def test_every_worded_title_gets_a_topic_however_large_the_vocabulary(spark):
-    titles = [f"{made_up_word(2 * number)} {made_up_word(2 * number + 1)}" for number in range(9000)]
+    titles = [
+        f"{made_up_word(2 * number)} {made_up_word(2 * number + 1)}" for number in range(9000)
+    ]
     headlines = frame(spark, "category string, title string", [{"title": t} for t in titles])
     found = topics.assign_topics(headlines, ["category"], 3)
     assert found.dropna(subset=["topic", "top_terms"]).count() == len(titles)
@@ -190,6 +195,21 @@ def test_clauses_agree_with_hand_ratings_more_often_than_whole_titles(spark):
     assert by_clause > max(0.75, by_title + 0.05)
 
 
+def test_the_commonest_rating_wins_and_on_a_tie_the_later_one(spark):
+    rows = [rating(1, "a", 1), rating(2, "a", 1), *[rating(3, "a", -1)] * 3]
+    rows += [rating(4, "b", 1), rating(5, "b", 0), rating(6, "b", None), rating(7, None, 1)]
+    agreed = rated_tone.agreed_ratings(frame(spark, "tone_labels", rows))
+    assert values(agreed, "title", "rated") == [("a", 1), ("b", 0)]
+
+
+def test_learned_tone_beats_the_lexicon_on_later_ratings(spark, inputs):
+    later = records(models.predict_headline_tone(spark, inputs).where("split = 'test'"))
+    learned, listed = (
+        np.mean([row[name] == row["rated"] for row in later]) for name in ("predicted", "lexicon")
+    )
+    assert len(later) > 300 and learned > max(0.75, listed)
+
+
 def test_weekly_topic_shares_cover_every_article(spark, small_inputs, sql):
     weeks = models.headline_topics(spark, small_inputs).groupBy("week_start")
     statement = f"""

@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.models import categories, segments, topics, volume_forecast
+from tickerlake.models import categories, rated_tone, segments, topics, volume_forecast
 from tickerlake.sources.inputs import read_input
 from tickerlake.sources.scratch import new_workspace
 
 CATEGORY_TEST_START = date(2025, 12, 1)
 FORECAST_TEST_START = date(2025, 7, 1)
+TONE_TEST_START = date(2025, 12, 1)
 
 
 def predict_headline_category(
@@ -21,6 +22,14 @@ def predict_headline_category(
     return run.predictions.select("link", "split", "label", "predicted")
 
 
+def predict_headline_tone(
+    spark: SparkSession, folder: str, test_from: date = TONE_TEST_START
+) -> DataFrame:
+    """Learn from hand ratings what a headline means for a symbol, beside the lexicon's verdict."""
+    ratings = read_input(spark, folder, "tone_labels")
+    return rated_tone.train_and_predict(ratings, new_workspace(spark, "tone-model"), test_from)
+
+
 def forecast_trading_volume(
     spark: SparkSession, folder: str, test_from: date = FORECAST_TEST_START
 ) -> DataFrame:

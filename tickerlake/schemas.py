@@ -76,3 +76,4 @@ SYMBOL_FIGURES = (
 
 VOLUME_METRICS = "reference_date date, source string, subject string, record_count bigint"
 WATCHLIST = "symbol string, company string, sector string, industry string"
+TONE_LABELS = "label_id bigint, title string, symbol string, tone int, labelled_at timestamp"

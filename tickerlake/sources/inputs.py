@@ -16,6 +16,7 @@ INPUT_SCHEMAS = {
     "news_history": schemas.NEWS,
     "volume_metrics": schemas.VOLUME_METRICS,
     "watchlist": schemas.WATCHLIST,
+    "tone_labels": schemas.TONE_LABELS,
 }
 
 # Tables whose rows hold a whole JSON or HTML document.
