@@ -13,11 +13,14 @@ HOT_KEY_ROWS = 1000
 HOT_KEYS = 1000
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the files of a stored table, read at most filtered and projected, are small."""
+def fits_broadcast(lookup: DataFrame, allowance: int = 1) -> bool:
+    """Whether the files of a stored table, read at most filtered and projected, are small.
+
+    ``allowance`` multiplies the bound, for joins whose other side is costly to shuffle.
+    """
     files = lookup.inputFiles()
     running_total = accumulate(file_size(lookup.sparkSession, file) for file in files)
-    return bool(files) and all(total <= BROADCAST_BYTES for total in running_total)
+    return bool(files) and all(total <= allowance * BROADCAST_BYTES for total in running_total)
 
 
 def join_lookup(
