@@ -75,7 +75,8 @@ def test_upkeep_accounts_for_every_snapshot_that_the_daily_run_left(spark, tmp_p
     landed = data_files(locations[0])
     account = upkeep.maintain_bronze(spark, *locations)
     name = F.substring_index("path", "/", -1)
-    assert values(account.withColumn("path", name), "path", "verdict", "record_count", "silver_rows") == [
+    columns = ("path", "verdict", "record_count", "silver_rows")
+    assert values(account.withColumn("path", name), *columns) == [
         ("A_2026-01-04.json", "ok", 1, 1),
         ("A_2026-01-05.json", "ok", 1, 1),
         ("B_2026-01-05.json", "no_series", 0, 0),
@@ -158,7 +159,8 @@ def test_symbol_figures_equal_the_single_queries_on_a_history_built_in_sql(
         FROM quote_history UNION ALL BY NAME
         SELECT 1e12::BIGINT + row_number() OVER (ORDER BY path, date_key) AS bar_id, * FROM bars
     """
-    spark.createDataFrame(sql(small_inputs, statement)).write.parquet(f"{tmp_path}/quote_history.parquet")
+    history = spark.createDataFrame(sql(small_inputs, statement))
+    history.write.parquet(f"{tmp_path}/quote_history.parquet")
     counts = f"""
         WITH quote_history AS (FROM '{tmp_path}/quote_history.parquet/*.parquet'), {CURRENT_BARS}
         SELECT symbol, count(DISTINCT trade_date) AS day_count,
@@ -195,14 +197,16 @@ def test_each_incremental_stage_matches_sql(spark, small_inputs, sql):
     def given(inputs, statement):
         return f"WITH {inputs} FROM ({statement})"
 
-    nothing = "quote_files AS (FROM main.quote_files LIMIT 0), news_files AS (FROM main.news_files LIMIT 0)"
+    nothing = ", ".join(f"{t} AS (FROM main.{t} LIMIT 0)" for t in ("quote_files", "news_files"))
     landed = f"""{LANDED}, quote_files AS (
         FROM main.quote_files ANTI JOIN landed USING (path)
         UNION ALL BY NAME SELECT path, ingest_date, body AS content FROM landed)"""
     tables = {
         "current_quotes": ("symbol", "sum(volume)", "NULL", incremental.UPSERT_CURRENT_QUOTES_SQL),
         "articles": ("source", "NULL", "max(last_seen)", incremental.MERGE_NEWS_ARTICLES_SQL),
-        "weekly_gold": ("symbol", "sum(total_volume)", "NULL", incremental.INCREMENTAL_WEEKLY_GOLD_SQL),
+        "weekly_gold": (
+            "symbol", "sum(total_volume)", "NULL", incremental.INCREMENTAL_WEEKLY_GOLD_SQL
+        ),
     }
     found = end_to_end.incremental_elt(spark, small_inputs)
     for name, (subject, volume, seen, statement) in tables.items():

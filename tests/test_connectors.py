@@ -21,8 +21,12 @@ def test_stored_documents_become_news_rows(spark, tmp_path):
 
 
 def test_a_refresh_that_stopped_after_emptying_the_store_loses_no_site(spark, tmp_path):
-    store = collection_table(spark, f"{tmp_path}/work", Connector("orc", {"path": f"{tmp_path}/db"}))
-    store.overwrite(frame(spark, "news_collection", [news(1, "kept", "2026-01-05", source="Other")]))
+    store = collection_table(
+        spark, f"{tmp_path}/work", Connector("orc", {"path": f"{tmp_path}/db"})
+    )
+    store.overwrite(
+        frame(spark, "news_collection", [news(1, "kept", "2026-01-05", source="Other")])
+    )
     pages = frame(spark, "listing_pages", [page(1, "Example", "2026-01-06", card("new"))])
 
     def lose_old_rows(table, _partitions):
@@ -58,7 +62,8 @@ def test_the_commands_work_through_both_connectors(spark, small_inputs, tmp_path
     assert days.groupBy().sum("news_count").first()[0] == 2 * stored > 0
     for folder, runs in (("counts", 2), ("totals", 1)):
         sites = spark.read.orc(f"{tmp_path}/{folder}").where("fonte = 'mongodb_noticias'")
-        assert [row[1] for row in sites.groupBy("data_referencia").sum().collect()] == [stored] * runs
+        totals = [row[1] for row in sites.groupBy("data_referencia").sum().collect()]
+        assert totals == [stored] * runs
     assert not (tmp_path / "lake/collection").exists()
 
 

@@ -63,7 +63,9 @@ def test_snapshots_lost_to_notices(expect):
         response(5, "B", "2026-01-05T10:00", NOTICE),
         response(6, "B", "2026-01-05T11:00", GOOD),
     ]
-    expected = [("A", "2026-01-05", 2, 1, 2, "restore"), ("A", "2026-01-06", 4, None, None, "refetch")]
+    expected = [
+        ("A", "2026-01-05", 2, 1, 2, "restore"), ("A", "2026-01-06", 4, None, None, "refetch")
+    ]
     expect(ingestion.snapshots_lost_to_notices, expected, quote_responses=answers)
 
 
@@ -115,7 +117,9 @@ def test_superseded_snapshots(expect):
 
 def test_news_export_changes(expect):
     def export(prefix, ingested, *numbers, **fields):
-        return news_file(prefix, ingested, json.dumps([document(n, None, **fields) for n in numbers]))
+        return news_file(
+            prefix, ingested, json.dumps([document(n, None, **fields) for n in numbers])
+        )
 
     files = [
         export("a", "2026-01-01", 1, 2, 2),
@@ -159,7 +163,9 @@ def test_volume_anomaly_flags(expect):
 
 
 def test_metric_run_gaps(expect):
-    rows = [metric("2025-01-05", "A", 5), metric("2025-01-11", "A", 5), metric("2025-01-12", "A", 6)]
+    rows = [
+        metric("2025-01-05", "A", 5), metric("2025-01-11", "A", 5), metric("2025-01-12", "A", 6)
+    ]
     rows += [metric("2025-01-19", "B", 1), metric("2025-01-19", "B", 2)]
     expected = [
         (QUOTES, "A", "2025-01-05", 2, "repeated", 5, 5),

@@ -120,7 +120,9 @@ def test_a_replaced_file_counts_with_its_new_content_only(spark, tmp_path, stop)
     revised = snapshot("2025-12-23", d01="6", d22="8")
     with stop():
         add(revised)
-    assert add(revised, other) == [(23, 1, 1.0, 0), (49, 3, 4.0, 2), (51, 1, 7.0, 2), (52, 1, 8.0, 2)]
+    assert add(revised, other) == [
+        (23, 1, 1.0, 0), (49, 3, 4.0, 2), (51, 1, 7.0, 2), (52, 1, 8.0, 2)
+    ]
     notice = quote_file("A", "2025-12-23", NOTICE)
     assert add(notice) == [(23, 1, 1.0, 0), (49, 2, 3.0, 3), (51, 1, 7.0, 2)]
 

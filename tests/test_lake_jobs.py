@@ -126,7 +126,9 @@ def test_bad_bronze_fails_the_rebuild_before_any_write(spark, tmp_path, small_in
 
 
 @pytest.mark.parametrize("feed", ["stock_data", "news_data"])
-def test_a_cut_off_last_line_in_landed_bronze_leaves_all_four_tables(spark, tmp_path, folders, feed):
+def test_a_cut_off_last_line_in_landed_bronze_leaves_all_four_tables(
+    spark, tmp_path, folders, feed
+):
     bronze = landing.import_bronze(spark, folders, str(tmp_path / "bronze"))
     locations = f"{tmp_path}/out/silver", f"{tmp_path}/out/gold"
     rebuild.bronze_to_gold(spark, bronze, *locations)

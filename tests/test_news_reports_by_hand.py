@@ -36,8 +36,26 @@ def test_headline_edit_history(expect):
     rows = [news(n, title, f"2025-10-{d}", link="a") for n, (d, title) in enumerate(versions)]
     elsewhere = news(9, "Cai", "2025-10-05", link="a", source="Other")
     expected = [
-        (rows[3]["news_id"], "Example", "a", 1, "Sobe", "sobe", "2025-10-02T00:00", "2025-10-04T00:00"),
-        (rows[4]["news_id"], "Example", "a", 2, "sobe", "Sobe", "2025-10-04T00:00", "2025-10-04T00:00"),
+        (
+            rows[3]["news_id"],
+            "Example",
+            "a",
+            1,
+            "Sobe",
+            "sobe",
+            "2025-10-02T00:00",
+            "2025-10-04T00:00",
+        ),
+        (
+            rows[4]["news_id"],
+            "Example",
+            "a",
+            2,
+            "sobe",
+            "Sobe",
+            "2025-10-04T00:00",
+            "2025-10-04T00:00",
+        ),
     ]
     expect(headlines.headline_edit_history, expected, news_history=[*rows, *rows, elsewhere])
 
@@ -89,7 +107,10 @@ def test_weekly_quotes_with_news(expect):
 def test_headline_price_reaction(expect):
     closes = {"01-02": 4.0, "10-05": 0.0, "10-06": 99.0, "10-20": 5.0}
     history = [bar(1, SYMBOL, f"2025-{traded}", close) for traded, close in closes.items()]
-    rows = [news(1, "AAAA3 BBBB4", "2025-10-06T23:00", link="a"), news(2, "AAAA3", "2025-10-20", link="b")]
+    rows = [
+        news(1, "AAAA3 BBBB4", "2025-10-06T23:00", link="a"),
+        news(2, "AAAA3", "2025-10-20", link="b"),
+    ]
     expected = [
         ("a", SYMBOL, "2025-10-06", "2025-01-02", 4.0, "2025-10-20", 5.0, 0.25),
         ("a", "BBBB4.SA", "2025-10-06", *[None] * 5),
@@ -105,7 +126,9 @@ def test_quote_known_at_headline(expect):
         bar(number, SYMBOL, f"2025-10-0{traded}", close, ingest_date=day(f"2025-10-0{ingested}"))
         for number, (traded, ingested, close) in enumerate(copies)
     ]
-    rows = [news(1, "AAAA3", "2025-10-06T23:00", link="a"), news(2, "AAAA3", "2025-10-03", link="b")]
+    rows = [
+        news(1, "AAAA3", "2025-10-06T23:00", link="a"), news(2, "AAAA3", "2025-10-03", link="b")
+    ]
     expected = [
         ("a", SYMBOL, "2025-10-06", "2025-10-02", 3.0, "2025-10-03", 4),
         ("b", SYMBOL, "2025-10-03", None, None, None, None),

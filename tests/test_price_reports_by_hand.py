@@ -24,7 +24,9 @@ def swinging(size, returns):
 def test_latest_bars(expect):
     # The 101st bar falls on 28 November, the last day that counts.
     history = series(1, "A", [1.0] * 102, start="2025-08-20")
-    history += [bar(200, "A", "2025-11-28", None), bar(201, "A", "2025-11-28", 5.0, ingest_date=EARLIER)]
+    history += [
+        bar(200, "A", "2025-11-28", None), bar(201, "A", "2025-11-28", 5.0, ingest_date=EARLIER)
+    ]
     history += [bar(202, None, "2025-11-28", 1.0), bar(203, "A", None, 1.0)]
     expected = [
         ("A", "2025-11-28", 1, None, None, None, None, 100),
@@ -77,7 +79,8 @@ def test_quote_refetch_plan(expect):
         return [0.0 if number == place else 1.0 for number in range(102)]
 
     # Of 102 market days, the compact output reaches back to the third.
-    history = series(0, "A", without(None)) + series(200, "B", without(2)) + series(400, "C", without(1))
+    history = series(0, "A", without(None)) + series(200, "B", without(2))
+    history += series(400, "C", without(1))
     expected = [
         ("A", 0, None, None, "none"),
         ("B", 1, "2025-01-03", 100, "compact"),
@@ -89,8 +92,11 @@ def test_quote_refetch_plan(expect):
 
 
 def test_suspect_price_ticks(expect):
-    history = series(0, "A", [30.0, 3150.0, 32.0]) + series(10, "B", [10.0, 2.0, 10.0, 49.0, 10.0, 900.0])
-    expected = [("A", "2025-01-02", 3150.0, 30.0, 32.0, 31.5), ("B", "2025-01-02", 2.0, 10.0, 10.0, 20.0)]
+    history = series(0, "A", [30.0, 3150.0, 32.0])
+    history += series(10, "B", [10.0, 2.0, 10.0, 49.0, 10.0, 900.0])
+    expected = [
+        ("A", "2025-01-02", 3150.0, 30.0, 32.0, 31.5), ("B", "2025-01-02", 2.0, 10.0, 10.0, 20.0)
+    ]
     expect(quote_quality.suspect_price_ticks, expected, quote_history=history)
 
 
@@ -177,7 +183,9 @@ def test_sector_turnover_rollup(expect):
 def test_benchmark_beta(expect):
     history = series(0, BENCHMARK, swinging(0.1, 20)) + series(100, "A", swinging(-0.2, 25))
     history += series(200, "FLAT", [5.0] * 21) + series(300, "SHORT", swinging(0.1, 19))
-    expected = [(BENCHMARK, 2025, 20, 1.0, 1.0), ("A", 2025, 20, -2.0, -1.0), ("FLAT", 2025, 20, 0.0, None)]
+    expected = [
+        (BENCHMARK, 2025, 20, 1.0, 1.0), ("A", 2025, 20, -2.0, -1.0), ("FLAT", 2025, 20, 0.0, None)
+    ]
     expect(prices.benchmark_beta, expected, quote_history=history)
 
 
@@ -186,5 +194,7 @@ def test_peer_correlations(expect):
     history += series(200, "FLAT", [5.0] * 31) + series(300, "ALONE", swinging(0.1, 30))
     history += series(400, "LATE", swinging(0.1, 30), start=str(EARLIER + timedelta(1)))
     watchlist = watching("A", "B", "FLAT", "LATE", industry="Aço") + watching("ALONE")
-    expected = [("A", "B", "Aço", 30, -1.0), ("A", "FLAT", "Aço", 30, None), ("B", "FLAT", "Aço", 30, None)]
+    expected = [
+        ("A", "B", "Aço", 30, -1.0), ("A", "FLAT", "Aço", 30, None), ("B", "FLAT", "Aço", 30, None)
+    ]
     expect(prices.peer_correlations, expected, quote_history=history, watchlist=watchlist)

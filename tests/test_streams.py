@@ -135,7 +135,9 @@ def test_next_quotes(spark, replay, small_inputs, inputs, sql):
     assert_same_rows(at_once, expected_next_quotes(inputs, sql))
 
 
-@pytest.mark.parametrize(("job_name", "table"), [("current-quotes", "bars"), ("land-quotes", "stock_data")])
+@pytest.mark.parametrize(
+    ("job_name", "table"), [("current-quotes", "bars"), ("land-quotes", "stock_data")]
+)
 def test_a_batch_rewrites_only_the_bucket_that_it_changes(spark, tmp_path, job_name, table):
     job = STREAMS[job_name][0](spark, str(tmp_path / "job"))
 

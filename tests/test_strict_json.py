@@ -21,7 +21,9 @@ def test_trailing_text_and_strings_that_hold_json(spark):
         (json.dumps(meta_as_text), "ok", 1, "symbol_mismatch", [7.0]),
     ]
     answers = [response(n, "A", "2026-01-05", case[0]) for n, case in enumerate(cases)]
-    statuses = values(classify(frame(spark, "quote_responses", answers)), "response_id", "status", "series_days")
+    statuses = values(
+        classify(frame(spark, "quote_responses", answers)), "response_id", "status", "series_days"
+    )
     assert statuses == [(n, *case[1:3]) for n, case in enumerate(cases)]
 
     rows = [quote_file("A", f"2026-01-0{n}", case[0]) for n, case in enumerate(cases, 1)]

@@ -106,7 +106,8 @@ def test_a_table_keeps_its_bucket_count_and_rewrites_only_a_changed_bucket(spark
     assert data_files(tmp_path) == before
     bucketed().upsert_changed(rows(spark, *start[1:], ("name0", JANUARY, 99), ("new", None, 7)))
     assert len(before - data_files(tmp_path)) == 1
-    assert sorted(amount for *_, amount in contents(bucketed())) == sorted([*range(1, 60), 4, 7, 99])
+    amounts = [amount for *_, amount in contents(bucketed())]
+    assert sorted(amounts) == sorted([*range(1, 60), 4, 7, 99])
 
 
 def test_a_missing_input_table_raises(spark, tmp_path):

@@ -63,5 +63,6 @@ def _records_per_day(quote_files: DataFrame, news_files: DataFrame) -> DataFrame
 
     bars = unpivot_series(quote_files, "ingest_date").where(F.col("bar").isNotNull())
     documents = exported_news(news_files, "ingest_date")
-    records = labelled(bars, QUOTE_SOURCE, "symbol").union(labelled(documents, NEWS_SOURCE, "source"))
+    quotes = labelled(bars, QUOTE_SOURCE, "symbol")
+    records = quotes.union(labelled(documents, NEWS_SOURCE, "source"))
     return records.groupBy(records.columns).count()

@@ -12,7 +12,9 @@ from tickerlake.sources.ledger import SnapshotLedger
 from tickerlake.sources.scratch import discard, materialize
 
 
-def load_quote_history(files: DataFrame, silver: str, earlier: DataFrame | None = None) -> DataFrame:
+def load_quote_history(
+    files: DataFrame, silver: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """Bring the silver history up to date with raw snapshots, and return it as stored.
 
     Every copy of a bar is kept, with its ``ingest_date`` and a ``bar_id`` that rises in the order
@@ -25,7 +27,8 @@ def load_quote_history(files: DataFrame, silver: str, earlier: DataFrame | None
     ledger = SnapshotLedger(spark, f"{table.location}_loaded")
     if earlier is not None or not table.exists():
         ledger.table.overwrite(ledger.table.read([]))
-        table.overwrite(table.read([]) if earlier is None else earlier.withColumn("path", F.lit(None)))
+        start = table.read([]) if earlier is None else earlier.withColumn("path", F.lit(None))
+        table.overwrite(start)
     if pending := ledger.pending(files):
         last_id = table.read().agg(F.max("bar_id")).first()[0] or 0
         bars = silver_quotes(pending.on_these_days(files), "ingest_date", "path", "date_key")

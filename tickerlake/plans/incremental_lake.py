@@ -54,7 +54,9 @@ class IncrementalLake:
         applied only at the end, so a run that stopped is simply run again.
         """
         run_together(
-            self.spark, lambda: self._apply_quotes(quote_files), lambda: self._apply_news(news_files)
+            self.spark,
+            lambda: self._apply_quotes(quote_files),
+            lambda: self._apply_news(news_files),
         )
 
     def _apply_quotes(self, files: DataFrame) -> None:

@@ -65,7 +65,7 @@ def store_winners(
 
     The contest is decided on keys and arrival alone; ``replaces(new, held)`` compares a winner's
     arrival with that of the stored snapshot. Only then is the content of those that must be
-    written taken from ``snapshots``. A new path is appended, and a replaced one rewrites its bucket.
+    written taken from ``snapshots``. A new path is appended; a replaced one rewrites its bucket.
     """
     keys, arrival, held = list(SNAPSHOT_KEY), F.struct(*_ARRIVAL), F.col("held")
     contenders = contenders.select(*keys, *_ARRIVAL)

@@ -41,7 +41,7 @@ def metric_log(spark: SparkSession, location: str, connector: Connector | None =
 
 
 def failed_probe_log(spark: SparkSession, metrics_location: str) -> Table:
-    """Per run date, every symbol that its latest run could not count. It lies beside the metrics."""
+    """Per run date, every symbol that its latest run could not count, beside the metrics."""
     schema = "reference_date date, symbol string, response_id bigint, status string"
     location = metrics_location.rstrip("/") + "_failed_probes"
     return Table(spark, location, schema, Partitioning.by_value("reference_date"))

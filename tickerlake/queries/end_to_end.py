@@ -48,9 +48,10 @@ WITH {LANDED},
 snapshots AS (
     SELECT 'quotes' AS feed, path, ingest_date, true AS is_new, body AS content FROM landed
     UNION ALL
-    SELECT 'quotes', path, ingest_date, false, content FROM quote_files ANTI JOIN landed USING (path)
+    SELECT 'quotes', path, ingest_date, false, content
+    FROM quote_files ANTI JOIN landed USING (path)
     UNION ALL
-    SELECT 'news', 'news_data/all_news_{EXPORT_DAY}.json', '{EXPORT_DAY}', true,
+    SELECT 'news', 'news_data/all_news_{EXPORT_DAY}.json', DATE '{EXPORT_DAY}', true,
         to_json(list(news_id))::VARCHAR
     FROM news_collection HAVING count(*) > 0
     UNION ALL

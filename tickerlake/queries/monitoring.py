@@ -166,7 +166,8 @@ WITH {bars_of("quote_files")}, {DOCUMENTS}, {_RECORDED},
 file_days AS (SELECT ingest_date AS day FROM quote_files UNION SELECT ingest_date FROM news_files),
 offers AS (
     SELECT * FROM recorded
-    WHERE reference_date BETWEEN (SELECT min(day) FROM file_days) AND (SELECT max(day) FROM file_days)
+    WHERE reference_date BETWEEN (SELECT min(day) FROM file_days)
+        AND (SELECT max(day) FROM file_days)
 ),
 records AS (
     SELECT 'api_acoes' AS source, coalesce(symbol, 'unknown') AS subject, ingest_date FROM bars

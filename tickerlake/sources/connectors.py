@@ -40,7 +40,8 @@ class ExternalTable(Table):
         self, rows: DataFrame, mode: str, partitions: Partitions = None, **options: str
     ) -> None:
         writer = self._conform(rows).withColumnsRenamed(dict(self.field_names)).write
-        writer.options(**{**options, **self.connector.options}).save(None, self.connector.name, mode)
+        options |= self.connector.options
+        writer.options(**options).save(None, self.connector.name, mode)
 
     def _load(self) -> DataFrame | None:
         """The store's rows, or None if it is a folder of files that was never written."""

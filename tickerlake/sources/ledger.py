@@ -23,7 +23,8 @@ class Pending:
 
     def on_these_days(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``ingest_date`` has a pending snapshot. Other days are not read."""
-        return rows.where(F.coalesce(F.col("ingest_date").cast("string"), F.lit("")).isin(self.days))
+        day = F.coalesce(F.col("ingest_date").cast("string"), F.lit(""))
+        return rows.where(day.isin(self.days))
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to pending snapshots."""

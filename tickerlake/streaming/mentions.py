@@ -114,7 +114,8 @@ class MentionBurstStream:
         reach = F.timestamp_micros(F.unix_micros(F.min("collected_at")) - micros(self.gap))
         first = arrived.agg(month_start(utc_day(reach)).cast("string")).first()[0]
         table = self.table
-        return table.read([month for month in table.stored_partitions() if first and month >= first])
+        months = [month for month in table.stored_partitions() if first and month >= first]
+        return table.read(months)
 
 
 @dataclass(frozen=True)
