@@ -66,13 +66,17 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     documents = corpus(spark, rows)
     labels = documents.select("doc_id", (F.col("doc_id") % 100 == 0).alias("label"))
     sample = values(labelled_sample(documents, labels, 40_000), "label", "text")
-    assert sample == values(labelled_sample(documents.repartition(5), labels, 40_000), "label", "text")
+    assert sample == values(
+        labelled_sample(documents.repartition(5), labels, 40_000), "label", "text"
+    )
     assert 12_000 < sum(len(text.encode()) for _, text in sample) <= 40_000
     assert sum(is_rare for is_rare, _ in sample) == 30
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "threshold"), [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)]
+    ("query", "column", "threshold"), [
+        (quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)
+    ]
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, query, column, threshold):
     folder = sample_folder("sf0.1")

@@ -38,7 +38,9 @@ def plain_backoff(training, text):
 
     def word_scores(word):
         for level in (0, 5, 4, 3, 2, 1):
-            known = [f for f in features(word, level) if any(counts[a, level][f] for a in ALPHABETS)]
+            known = [
+                f for f in features(word, level) if any(counts[a, level][f] for a in ALPHABETS)
+            ]
             if known:
                 return np.mean([log_frequencies(feature, level) for feature in known], axis=0)
 

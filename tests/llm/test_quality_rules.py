@@ -27,7 +27,9 @@ def base_counts(doc_id, text):
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeats = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     return {
         "doc_id": doc_id,
         "n_words": len(words),
@@ -68,7 +70,7 @@ def test_only_strata_with_enough_labels_get_cutoffs(spark):
 
 
 def test_no_stratum_exceeds_its_risk_where_good_and_bad_overlap(spark):
-    """Good documents have 1 to 100 symbols per 100 words, so a cutoff of c loses 100 - c percent."""
+    """Good texts have 1 to 100 symbols per 100 words, so a cutoff of c loses 100 - c percent."""
     draw = random.Random(5)
     rows = [(number, number % 20, draw.randint(1, 100), 100, False) for number in range(60_000)]
     schema = "doc_id long, stratum int, n_symbols long, n_words long, base_failed boolean"

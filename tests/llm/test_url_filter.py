@@ -21,7 +21,7 @@ def pages(spark, rows):
 
 def made_up_url(number):
     name = prose(number, 1, "aeioubdklmnrst")
-    lure = random.Random(number).choice(["-jackpot", "-freespins", "4win"]) if number % 3 == 0 else ""
+    lure = "" if number % 3 else random.Random(number).choice(["-jackpot", "-freespins", "4win"])
     return f"https://{name}{lure}.example/{prose(-number, 1)}"
 
 
@@ -50,7 +50,13 @@ def test_rules_and_odd_urls_without_examples(spark):
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),
         ("http://planet/", "planet", "/", None, "allow"),
-        ("x://example.com/de/a://b.org/", "example.com", "/de/a://b.org/", "example.com/de/", "block"),
+        (
+            "x://example.com/de/a://b.org/",
+            "example.com",
+            "/de/a://b.org/",
+            "example.com/de/",
+            "block",
+        ),
         ("://É.org/fr/\n😀", "É.org", "/fr/\n😀", "org/fr/", "allow"),
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
         ("http://a.org/" + "é" * 50_000, "a.org", "/" + "é" * 50_000, None, "allow"),
@@ -66,7 +72,9 @@ def test_rules_and_odd_urls_without_examples(spark):
 
 def test_the_model_equals_a_plain_one_and_judges_new_hosts(spark, nothing_broadcast):
     labelled = [(made_up_url(number), number % 3 == 0) for number in range(1, 600)]
-    examples = spark.createDataFrame(labelled + labelled[:9] + [(None, True), ("a", None)], EXAMPLES)
+    examples = spark.createDataFrame(
+        labelled + labelled[:9] + [(None, True), ("a", None)], EXAMPLES
+    )
     new = pages(spark, [(number, made_up_url(number)) for number in range(1000, 1200)])
     found = records(judge_urls(new, examples))
     assert sum((row["verdict"] == "block") == (row["page_id"] % 3 == 0) for row in found) >= 190

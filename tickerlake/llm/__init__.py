@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take documents with an integer ``doc_id`` and a ``text``, and read every text whole. An operator
+They take documents with an integer ``doc_id`` and a ``text``, and read every text whole. Each
 reads only the columns that it names, so other columns cannot disturb it, whatever they are called.
 """
 

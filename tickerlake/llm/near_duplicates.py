@@ -110,7 +110,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, bounds = shingle_sets(chunk["text"], width)
-            keys = band_keys(sketch_sets(shingles, bounds, bands * rows), bands)
+            keys = band_keys(sketch_sets(shingles, bounds, bands * rows), bands).view(np.int64)
             yield pa.record_batch(
                 {
                     "key": chunk["key"],
@@ -118,7 +118,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "size": np.diff(bounds),
                     "digest_high": sum_lists(shingles, bounds).view(np.int64),
                     "digest_low": sum_lists(mix(shingles), bounds).view(np.int64),
-                    "buckets": as_lists(keys.view(np.int64).ravel(), np.arange(len(bounds)) * bands),
+                    "buckets": as_lists(keys.ravel(), np.arange(len(bounds)) * bands),
                 }
             )
 
@@ -131,7 +131,8 @@ def _link(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Dat
     followers = _followers(originals)
     sets = _full_sets(texts, followers, similarity.shingle_words)
     size, leader_size = F.col("size"), F.col("leader_size")
-    plausible = followers.where(similarity.is_reached(F.least(size, leader_size), size, leader_size))
+    most_overlap = F.least(size, leader_size)
+    plausible = followers.where(similarity.is_reached(most_overlap, size, leader_size))
     links = materialize(_confirm(plausible.select("doc_id", "leader"), sets, similarity))
     components = connected_components(links)
     unsettled = sets.join(broadcast_if_small(_unsettled(followers, components)), "doc_id")
@@ -191,7 +192,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents, with their ``component``, that follow in two or more buckets of mixed ones."""
+    """The documents, with their ``component``, in two or more buckets of unlinked followers."""
     placed = (
         followers.where(F.col("count") > 2)
         .join(broadcast_if_small(components.toDF("doc_id", "component")), "doc_id", "left")

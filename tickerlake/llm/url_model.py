@@ -66,7 +66,7 @@ def _grams(url: Column, order: int) -> Column:
 
 
 def _gram_ratios(characters: DataFrame, order: int) -> DataFrame:
-    """For every gram that any URL has, its ``count`` and the ``log_ratio`` of its last character."""
+    """For every gram of any URL, its ``count`` and the ``log_ratio`` of its last character."""
     label = F.when(~F.col("calibrates"), F.col("rejected"))
     grams = materialize(
         characters.groupBy("gram").agg(
@@ -116,8 +116,9 @@ def _blend(levels: Column) -> Column:
 
 def _calibrated(held_out: DataFrame) -> Column:
     ratio = F.col("log_ratio")
-    nearest = F.greatest(F.least(F.round(ratio * _BINS_PER_UNIT), F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
-    histogram = held_out.groupBy(nearest / _BINS_PER_UNIT, "rejected").count().collect()
+    nearest = F.round(ratio * _BINS_PER_UNIT)
+    bounded = F.greatest(F.least(nearest, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
+    histogram = held_out.groupBy(bounded / _BINS_PER_UNIT, "rejected").count().collect()
     if len({row.rejected for row in histogram}) < 2:
         return F.lit(None).cast("double")
     ratios, rejected, counts = np.array(sorted(histogram), float).T
