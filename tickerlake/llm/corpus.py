@@ -9,6 +9,7 @@ from tickerlake.sources.inputs import input_location
 
 _BYTES_WORTH_A_TASK = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
+_BROADCAST_ALLOWANCE = 2
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
@@ -50,8 +51,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its files are small; otherwise joins shuffle it."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    """A stored table, marked for broadcast if its files are small; otherwise joins shuffle it.
+
+    The bound is above the library's usual one, because the other side is mostly whole texts.
+    """
+    return F.broadcast(stored) if fits_broadcast(stored, _BROADCAST_ALLOWANCE) else stored
 
 
 def without_keys(documents: DataFrame, stored: DataFrame) -> DataFrame:
