@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.binding import let
@@ -37,6 +37,8 @@ _BLOCK_NUMBER_BITS = 20
 _PASSAGE_BYTES = 4 * BLOCK_BYTES
 # An anchor with more segments than this is a group of its own, so that no block's group overflows.
 _SEGMENTS_PER_ANCHOR = 64
+# One text in so many shows which anchors are hot, and at most so many of those are broadcast.
+_TEXTS_PER_SCOUT, _SIGHTINGS_IF_HOT, _HOT_ANCHORS = 32, 8, 100_000
 
 
 @dataclass(frozen=True)
@@ -138,29 +140,48 @@ def _cut_passages(texts: DataFrame, search: Search) -> DataFrame:
 def _shared_stretches(texts: DataFrame, search: Search) -> DataFrame:
     """Per key, the ``stretches`` of windows whose anchors occur again, each with its group."""
     segments = materialize(_segments(texts, search))
-    text_number = F.shiftleft(F.xxhash64("key"), _BLOCK_NUMBER_BITS)
-    block = text_number + F.floor(F.col("start") / BLOCK_BYTES)
-    is_common = (F.count("*") > _SEGMENTS_PER_ANCHOR) & F.lit(not search.is_finest)
-    anchors = materialize(
-        segments.groupBy("anchor")
-        .agg(
-            F.count("*").alias("count"),
-            F.bool_or("recurs").alias("recurs"),
-            F.when(is_common, F.col("anchor")).otherwise(F.min(block)).alias("group"),
-        )
-        .where((F.col("count") > 1) | F.col("recurs"))
-        .drop("recurs")
-    )
     segment = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "group")
     stretches = materialize(
-        join_lookup(segments, anchors, "anchor", counts=anchors)
+        _recurring(segments, search)
         .groupBy("key")
         .agg(let(F.sort_array(F.collect_set(segment)), _join_neighbours).alias("stretches"))
     )
-    discard(segments, anchors)
+    discard(segments)
     return stretches
 
 
+def _recurring(segments: DataFrame, search: Search) -> DataFrame:
+    """The segments whose anchor occurs again, each with its anchor's ``group``.
+
+    Those of the hottest anchors are not shuffled. All others are shuffled once, and none of their
+    anchors holds more than a tiny share of them. Which way a segment takes changes no result.
+    """
+    text_number = F.shiftleft(F.xxhash64("key"), _BLOCK_NUMBER_BITS)
+    least_block = F.min(text_number + F.floor(F.col("start") / BLOCK_BYTES))
+
+    def group(count: Column, block: Column) -> Column:
+        is_common = (count > _SEGMENTS_PER_ANCHOR) & F.lit(not search.is_finest)
+        return F.when(is_common, F.col("anchor")).otherwise(block).alias("group")
+
+    hottest = materialize(
+        segments.where("is_scout")
+        .groupBy("anchor")
+        .agg(F.count("*").alias("count"), least_block.alias("block"))
+        .where(F.col("count") >= _SIGHTINGS_IF_HOT)
+        .orderBy(F.desc("count"))
+        .limit(_HOT_ANCHORS)
+        .select("anchor", group(F.col("count") * _TEXTS_PER_SCOUT, F.col("block")))
+    )
+    hot, of_anchor = F.broadcast(hottest), Window.partitionBy("anchor")
+    count = F.count("*").over(of_anchor)
+    others = (
+        segments.join(hot, "anchor", "anti")
+        .select("*", group(count, least_block.over(of_anchor)), count.alias("count"))
+        .where((F.col("count") > 1) | F.col("recurs"))
+    )
+    return segments.join(hot, "anchor").unionByName(others.drop("count"))
+
+
 def _join_neighbours(segments: Column) -> Column:
     """Join ordered segments that touch and have one group, up to a bounded length."""
 
@@ -193,11 +214,13 @@ def _segments(texts: DataFrame, search: Search) -> DataFrame:
                     "windows": segments.windows.astype(np.int32),
                     "anchor": segments.anchor,
                     "recurs": segments.places * chunk["copies"].to_numpy()[segments.text] > 1,
+                    "is_scout": chunk["is_scout"].take(segments.text),
                 }
             )
 
-    schema = "key binary, start int, windows int, anchor long, recurs boolean"
-    return texts.mapInArrow(cut_segments, schema)
+    schema = "key binary, start int, windows int, anchor long, recurs boolean, is_scout boolean"
+    is_scout = F.rand(0) * _TEXTS_PER_SCOUT < 1
+    return texts.withColumn("is_scout", is_scout).mapInArrow(cut_segments, schema)
 
 
 def _index_shards(passages: DataFrame, shards: int, search: Search) -> DataFrame:
