@@ -153,15 +153,15 @@ def _shared_stretches(texts: DataFrame, search: Search) -> DataFrame:
 def _recurring(segments: DataFrame, search: Search) -> DataFrame:
     """The segments whose anchor occurs again, each with its anchor's ``group``.
 
-    Those of the hottest anchors are not shuffled. All others are shuffled once, and none of their
-    anchors holds more than a tiny share of them. Which way a segment takes changes no result.
+    Segments are shuffled once, by anchor. The hottest anchors get their group beforehand and are
+    salted, so no window holds more than a tiny share. Which ones count as hot changes no result.
     """
     text_number = F.shiftleft(F.xxhash64("key"), _BLOCK_NUMBER_BITS)
     least_block = F.min(text_number + F.floor(F.col("start") / BLOCK_BYTES))
 
     def group(count: Column, block: Column) -> Column:
         is_common = (count > _SEGMENTS_PER_ANCHOR) & F.lit(not search.is_finest)
-        return F.when(is_common, F.col("anchor")).otherwise(block).alias("group")
+        return F.when(is_common, F.col("anchor")).otherwise(block)
 
     hottest = materialize(
         segments.where("is_scout")
@@ -170,16 +170,17 @@ def _recurring(segments: DataFrame, search: Search) -> DataFrame:
         .where(F.col("count") >= _SIGHTINGS_IF_HOT)
         .orderBy(F.desc("count"))
         .limit(_HOT_ANCHORS)
-        .select("anchor", group(F.col("count") * _TEXTS_PER_SCOUT, F.col("block")))
+        .select("anchor", group(F.col("count") * _TEXTS_PER_SCOUT, F.col("block")).alias("preset"))
     )
-    hot, of_anchor = F.broadcast(hottest), Window.partitionBy("anchor")
+    is_hot, of_anchor = F.col("preset").isNotNull(), Window.partitionBy("anchor", "salt")
     count = F.count("*").over(of_anchor)
-    others = (
-        segments.join(hot, "anchor", "anti")
-        .select("*", group(count, least_block.over(of_anchor)), count.alias("count"))
-        .where((F.col("count") > 1) | F.col("recurs"))
+    own_group = F.coalesce("preset", group(count, least_block.over(of_anchor)))
+    return (
+        segments.join(F.broadcast(hottest), "anchor", "left")
+        .withColumn("salt", F.when(is_hot, F.spark_partition_id()))
+        .withColumns({"count": count, "group": own_group})
+        .where(is_hot | (F.col("count") > 1) | F.col("recurs"))
     )
-    return segments.join(hot, "anchor").unionByName(others.drop("count"))
 
 
 def _join_neighbours(segments: Column) -> Column:
