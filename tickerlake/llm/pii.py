@@ -22,6 +22,7 @@ THRESHOLD = 0.5
 
 _CONTEXT_CHARS = 40
 _CHANCE_WITHOUT_VOTES = 0.3
+_ORDER = ("start", "rank", "end", "kind", "is_base")
 _TRAITS = (*(f"is_{kind}" for kind in KINDS), "is_assigned", "is_long")
 
 
@@ -69,15 +70,16 @@ def _with_spans(
     classifier = classifier or _fit(rows)
 
     def score(proposal: Column) -> Column:
-        fields = (proposal[name].alias(name) for name in ("start", "rank", "end", "kind", "is_base"))
-        return F.struct(*fields, classifier.probability(proposal["evidence"]).alias("score"))
+        chance = classifier.probability(proposal["evidence"])
+        return F.struct(*(proposal[name].alias(name) for name in _ORDER), chance.alias("score"))
 
     def is_base(span: Column) -> Column:
         return span["is_base"]
 
     scored = F.transform("proposals", score)
-    accepted = F.sort_array(F.filter(scored, lambda one: is_base(one) | (one["score"] >= threshold)))
-    chosen = F.transform(spans.giving_way(accepted, is_base), lambda one: one.dropFields("rank"))
+    accepted = F.filter(scored, lambda one: is_base(one) | (one["score"] >= threshold))
+    ordered = spans.giving_way(F.sort_array(accepted), is_base)
+    chosen = F.transform(ordered, lambda one: one.dropFields("rank"))
     return rows.select("document", once(chosen).alias("spans"))
 
 
@@ -87,7 +89,14 @@ def _fit(rows: DataFrame) -> WeakClassifier:
 
 
 def _with_proposals(documents: DataFrame) -> DataFrame:
-    proposals = F.concat(*(_proposals(finder, F.col("text")) for finder in FINDERS))
+    """Finders with one trigger share the scan that tells whether a text has it."""
+    text = F.col("text")
+
+    def triggered_by(trigger: str) -> Column:
+        found = (_proposals(finder, text) for finder in FINDERS if finder.trigger == trigger)
+        return F.when(text.rlike(trigger), F.concat(*found)).otherwise(F.array())
+
+    proposals = F.concat(*map(triggered_by, sorted({finder.trigger for finder in FINDERS})))
     return documents.select(F.struct("*").alias("document"), once(proposals).alias("proposals"))
 
 
@@ -112,14 +121,14 @@ def _proposals(finder: Finder, text: Column) -> Column:
 
     def place(found: Column) -> Column:
         ends = spans.running(found["advance"], lambda one, other: one + other)
-        return F.zip_with(found, ends, lambda f, end: _describe(finder, f["match"], f["before"], end))
+        return F.zip_with(found, ends, lambda one, end: _describe(finder, one, end))
 
     matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
-    proposals = let(let(matches, with_gaps), place)
-    return F.when(text.rlike(finder.trigger), proposals).otherwise(F.array())
+    return let(let(matches, with_gaps), place)
 
 
-def _describe(finder: Finder, match: Column, before: Column, end: Column) -> Column:
+def _describe(finder: Finder, found: Column, end: Column) -> Column:
+    match, before = found["match"], found["before"]
     evidence = votes(finder, match, before) | {
         **{f"is_{kind}": F.lit(int(kind == finder.kind)) for kind in KINDS},
         "is_assigned": before.rlike(r"""[:=] ?["']?$""").cast("int"),

@@ -36,6 +36,7 @@ TITLES = "dear dr frau herr madame monsieur mr mrs ms prof señor señora sr sra
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _DIGIT = "[0-9]"
+_AT_SIGN_OR_BRACKET = r"[@(\[]"
 _NEVER = "(?!)"
 
 
@@ -89,7 +90,7 @@ FINDERS = (
     Finder(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++",
-        trigger="@",
+        trigger=_AT_SIGN_OR_BRACKET,
         check=lambda _: F.lit(True),
         cues=_MAIL_CUES,
         listed=rf"(?i)@{_any_of(MAIL_PROVIDERS)}\.|^{_any_of(GIVEN_NAMES)}\b",
@@ -99,7 +100,7 @@ FINDERS = (
     Finder(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        trigger=r"\.[0-9]",
+        trigger=_DIGIT,
         check=_is_ip,
         cues="address client host ip login",
         unlisted=rf"^{_any_of(PRIVATE_NETWORKS)}\.",
@@ -117,7 +118,7 @@ FINDERS = (
     Finder(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        trigger=r"\+[0-9]",
+        trigger=_DIGIT,
         check=lambda match: F.length(_digits(match)).between(10, 15),
         cues=_PHONE_CUES,
         listed=rf"^\+{_any_of(CALLING_CODES)}[ .(-]",
@@ -127,7 +128,7 @@ FINDERS = (
         "email",
         rf"(?<!{_MAILBOX}){_MAILBOX}++ ?[(\[]at[)\]] ?{_LABEL}"
         rf"(?:(?:\.| ?[(\[]dot[)\]] ?){_LABEL})++",
-        trigger=r"[(\[]at",
+        trigger=_AT_SIGN_OR_BRACKET,
         check=lambda _: F.lit(True),
         cues=_MAIL_CUES,
         listed=rf"(?i)\b{_any_of(MAIL_PROVIDERS)}\b",
@@ -142,7 +143,7 @@ FINDERS = (
     Finder(
         "national_id",
         r"(?<![0-9-])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9-])",
-        trigger="-[0-9]",
+        trigger=_DIGIT,
         check=lambda match: ~match.rlike("^(?:000|666|9..)-|-00-|-0000"),
         cues="cpf security ssn taxpayer",
     ),
