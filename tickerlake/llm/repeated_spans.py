@@ -154,7 +154,8 @@ def _recurring(segments: DataFrame, search: Search) -> DataFrame:
     """The segments whose anchor occurs again, each with its anchor's ``group``.
 
     Segments are shuffled once, by anchor. The hottest anchors get their group beforehand and are
-    salted, so no window holds more than a tiny share. Which ones count as hot changes no result.
+    salted: by text, as a few anchors can fill a whole partition, and by partition, as one row can
+    be repeated throughout a table. Which ones count as hot changes no result.
     """
     text_number = F.shiftleft(F.xxhash64("key"), _BLOCK_NUMBER_BITS)
     least_block = F.min(text_number + F.floor(F.col("start") / BLOCK_BYTES))
@@ -177,7 +178,7 @@ def _recurring(segments: DataFrame, search: Search) -> DataFrame:
     own_group = F.coalesce("preset", group(count, least_block.over(of_anchor)))
     return (
         segments.join(F.broadcast(hottest), "anchor", "left")
-        .withColumn("salt", F.when(is_hot, F.spark_partition_id()))
+        .withColumn("salt", F.when(is_hot, F.hash("key", F.spark_partition_id())))
         .withColumns({"count": count, "group": own_group})
         .where(is_hot | (F.col("count") > 1) | F.col("recurs"))
     )
