@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BITS = 1 << 28
+# With so many members, the largest filter lets one stranger in seven through.
+USEFUL_MEMBERS = MAX_BITS // 4
 
-_BITS_PER_ENTRY = 128
 _PROBE_SHIFTS = (0, 18, 36)
 
 
@@ -19,9 +21,9 @@ class BloomFilter:
     cells: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "BloomFilter":
+    def of(cls, rows: DataFrame, column: str, bits_per_member: int = 128) -> "BloomFilter":
         """The filter for a column of well-mixed 64-bit hashes. Spark sets the bits."""
-        bits = min(MAX_BITS, _BITS_PER_ENTRY << rows.count().bit_length())
+        bits = min(MAX_BITS, 64 << (rows.count() * bits_per_member // 64).bit_length())
         probes = (F.shiftrightunsigned(column, by).bitwiseAND(bits - 1) for by in _PROBE_SHIFTS)
         used = (
             rows.select(F.explode(F.array(*probes)).alias("bit"))
@@ -40,3 +42,13 @@ class BloomFilter:
             bit = (hashes[found] >> shift).view(np.int64) & (len(self.cells) * 64 - 1)
             found = found[(self.cells[bit >> 6] >> (bit & 63)) & 1 == 1]
         return found
+
+    def may_hold(self, hashes: Column) -> Column:
+        """Whether each hash of a column may be a member. Only the hashes are sent to Python."""
+
+        def probe(batch: pa.Array) -> pa.Array:
+            passes = np.zeros(len(batch), bool)
+            passes[self.find(batch.to_numpy().view(np.uint64))] = True
+            return pa.array(passes)
+
+        return F.arrow_udf(probe, "boolean")(hashes)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.bloom import USEFUL_MEMBERS, BloomFilter
 from tickerlake.operators.lookups import fits_broadcast
 from tickerlake.sources.filesystem import file_size, is_file
 from tickerlake.sources.inputs import input_location
@@ -10,6 +11,7 @@ from tickerlake.sources.inputs import input_location
 _BYTES_WORTH_A_TASK = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
 _BROADCAST_ALLOWANCE = 2
+_BITS_PER_FINDING = 16
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
@@ -58,6 +60,26 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored, _BROADCAST_ALLOWANCE) else stored
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of whole texts to a stored table about some of them.
+
+    Small findings are broadcast. Of larger ones only a Bloom filter is, and just the texts that
+    pass it are shuffled; a left or anti join reads the others in a second scan. All texts are
+    shuffled only if the findings would fill up the filter too. The rows are the same each way.
+    """
+    if fits_broadcast(findings, _BROADCAST_ALLOWANCE):
+        return texts.join(F.broadcast(findings), key, how)
+    if findings.count() > USEFUL_MEMBERS:
+        return texts.join(findings, key, how)
+    hashed = F.xxhash64(F.col(key).cast(texts.schema[key].dataType))
+    known = BloomFilter.of(findings.select(hashed.alias("hash")), "hash", _BITS_PER_FINDING)
+    may_match = known.may_hold(hashed)
+    joined = texts.where(may_match).join(findings, key, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(texts.where(~may_match), allowMissingColumns=True)
+
+
 def without_keys(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in a stored table."""
     return _join_keys(documents, stored, "anti").select("document.*")
@@ -70,4 +92,4 @@ def one_per_key(documents: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _join_keys(documents: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("document"))
-    return rows.join(broadcast_if_small(stored.select("key")), "key", how)
+    return join_findings(rows, stored.select("key"), "key", how)

@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.arrays import mix, sum_lists
-from tickerlake.llm.corpus import broadcast_if_small, keyed_texts, one_per_key, without_keys
+from tickerlake.llm.corpus import (
+    broadcast_if_small,
+    join_findings,
+    keyed_texts,
+    one_per_key,
+    without_keys,
+)
 from tickerlake.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
 from tickerlake.llm.texts import as_lists, text_chunks
 from tickerlake.operators.graphs import connected_components
@@ -171,7 +177,7 @@ def _full_sets(texts: DataFrame, followers: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": lists})
 
     ids = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    wanted = texts.join(broadcast_if_small(materialize(ids)), "doc_id", "semi").distinct()
+    wanted = join_findings(texts, materialize(ids), "doc_id", "semi").distinct()
     return materialize(wanted.mapInArrow(list_shingles, "doc_id long, shingles array<long>"))
 
 

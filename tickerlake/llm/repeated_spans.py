@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.binding import let
 from tickerlake.llm import spans
 from tickerlake.llm.burrows_wheeler import repeated_ranges
-from tickerlake.llm.corpus import broadcast_if_small, keyed_texts
+from tickerlake.llm.corpus import join_findings, keyed_texts
 from tickerlake.llm.minimizers import BLOCK_BYTES, anchored_segments
 from tickerlake.llm.texts import as_lists, flat_bytes, text_chunks
 from tickerlake.operators.lookups import join_lookup
@@ -77,7 +77,7 @@ def remove_repeated_spans(documents: DataFrame, search: Search = Search()) -> Da
     texts = keyed_texts(documents).withColumn("text", F.col("text").cast("binary"))
     repeats = _find_repeats(texts.select("key", "text", F.lit(1).alias("copies")), search)
     removed = F.coalesce("spans", F.array())
-    return texts.join(broadcast_if_small(repeats), "key", "left").select(
+    return join_findings(texts, repeats, "key", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         removed.alias("removed"),
@@ -129,7 +129,7 @@ def _cut_passages(texts: DataFrame, search: Search) -> DataFrame:
 
     pieces = let(F.col("text"), lambda text: F.transform("stretches", lambda one: cut(text, one)))
     occurrences = materialize(
-        texts.join(broadcast_if_small(stretches), "key")
+        join_findings(texts, stretches, "key")
         .select("key", "copies", F.inline(pieces))
         .withColumn("passage", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     )
