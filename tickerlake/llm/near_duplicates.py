@@ -141,11 +141,13 @@ def _link(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Dat
     plausible = followers.where(similarity.is_reached(most_overlap, size, leader_size))
     links = materialize(_confirm(plausible.select("doc_id", "leader"), sets, similarity))
     components = connected_components(links)
-    unsettled = sets.join(broadcast_if_small(_unsettled(followers, components)), "doc_id")
+    unsettled = materialize(join_findings(sets, _unsettled(followers, components), "doc_id"))
+    discard(followers, sets)
+    pairs = _pairs_across_components(unsettled, similarity)
     bridges, bridge_count = materialize_counted(
-        _confirm(_pairs_across_components(unsettled, similarity), sets, similarity)
+        _confirm(pairs, unsettled.drop("component"), similarity)
     )
-    discard(followers, sets)
+    discard(unsettled)
     return connected_components(links.union(bridges)) if bridge_count else components
 
 
