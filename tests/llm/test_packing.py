@@ -63,6 +63,12 @@ def test_round_trip_with_odd_rows(spark):
     assert sum(length < size for length, size in sequence_lengths(pieces)) <= 3
 
 
+def test_sequences_keep_their_ids_when_partitions_are_merged_for_writing(spark):
+    documents = corpus(spark, [(number, prose(number, 40)) for number in range(60)])
+    pieces = training_sequences(documents)
+    assert records(pieces.coalesce(1)) == records(pieces)
+
+
 def test_a_tokenizer_that_keeps_white_space(spark):
     rows = [(1, "two  spaces\n\nand lines"), (2, prose(2, 300)), (3, None)]
     name = "byte_bpe_50k.json"

@@ -9,13 +9,13 @@ import os
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerlake.llm.corpus import keyed_texts
@@ -68,13 +68,16 @@ def pack_documents(
         kept = per_worker.value
         if "encoder" not in kept:
             kept["encoder"] = (WordEncoder if word_level else TextEncoder)(kept["definition"])
-        packer = TieredPacker(sizes, step_tokens, first_id=TaskContext.get().partitionId() << 32)
-        for chunk in text_chunks(batches, _POOL_BYTES):
-            ids = kept["encoder"].encode(chunk["text"])
-            yield packer.pack(_whole_documents(chunk["doc_id"], ids, end_id))
-        yield packer.finish()
-
-    texts = keyed_texts(documents).drop("key")
+        chunks = text_chunks(batches, _POOL_BYTES)
+        for number, own_chunks in groupby(chunks, lambda chunk: chunk["partition"][0].as_py()):
+            packer = TieredPacker(sizes, step_tokens, first_id=number << 32)
+            for chunk in own_chunks:
+                ids = kept["encoder"].encode(chunk["text"])
+                yield packer.pack(_whole_documents(chunk["doc_id"], ids, end_id))
+            yield packer.finish()
+
+    # The task's own number would not do: after a coalesce, one task packs several partitions.
+    texts = keyed_texts(documents).drop("key").withColumn("partition", F.spark_partition_id())
     return texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
 
 
