@@ -2,8 +2,14 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder with the other
 corpus tables. All but the last return the columns of ``documents``.
+
+As a command, ``python corpus_pipeline.py --inputs IN --output OUT`` keeps every stage's result, and
+goes on after the last finished one if it is started again.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +18,9 @@ from tickerlake.llm.decontamination import drop_contaminated
 from tickerlake.llm.near_duplicates import drop_near_duplicates
 from tickerlake.llm.pii import MARKER, redact_personal_data
 from tickerlake.llm.queries import training_labels, training_sequences
+from tickerlake.llm.stages import run_resumably
 from tickerlake.llm.toxicity import drop_toxic, train_toxicity_classifier
+from tickerlake.session import build_session
 from tickerlake.sources.scratch import discard, materialize
 
 
@@ -59,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*spent)
         spent = (docs,)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print how many rows each one stored, and where."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--inputs", required=True, help="the folder of corpus tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    options = parser.parse_args(arguments)
+    for receipt in run_resumably(build_session(), STAGES, options.inputs, options.output):
+        print(receipt.stage, receipt.rows, receipt.location, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
