@@ -1,6 +1,7 @@
 """Jobs that take what other jobs stored, on files small enough to work out by hand."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, values
 from tests.stops import data_files, stop_at
 from tickerlake.cli import main
+from tickerlake.operators import quotes
 from tickerlake.operators.quotes import latest_bars
 from tickerlake.plans import analytics, landing, maintenance, rebuild, upkeep
 from tickerlake.plans.incremental_lake import IncrementalLake
@@ -151,6 +153,16 @@ def test_the_incremental_tables_take_in_only_what_changed(spark, tmp_path, bronz
     assert values(lake.articles.read(), "title", "last_seen") == [("first", at("2026-01-05T08:00"))]
 
 
+def test_a_batch_is_parsed_once_for_both_quote_tables(spark, tmp_path, bronze, monkeypatch):
+    decode = Mock(wraps=quotes.decode_snapshots)
+    monkeypatch.setattr(quotes, "decode_snapshots", decode)
+    lake = IncrementalLake(spark, f"{tmp_path}/tables")
+    lake.catch_up(bronze.quote_files(spark), frame(spark, "news_files", []))
+    assert decode.call_count == 1
+    assert values(lake.current_quotes.read(), "close") == [(30.0,), (31.5,)]
+    assert values(lake.weekly_gold.read(), "row_count", "close_sum") == [(3, 3211.5)]
+
+
 def test_symbol_figures_equal_the_single_queries_on_a_history_built_in_sql(
     spark, small_inputs, sql, tmp_path
 ):

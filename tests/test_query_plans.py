@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.builders import day
-from tickerlake.operators import gold, news, quotes, responses, scraping
+from tests.builders import day, frame, quote_file
+from tests.compare import values
+from tickerlake.operators import gold, lookups, news, quotes, responses, scraping
 from tickerlake.queries import prices
 from tickerlake.sources.inputs import read_input
+from tickerlake.sources.ledger import SnapshotLedger
 
 
 def plan_of(rows) -> str:
@@ -39,6 +41,31 @@ def test_filters_do_not_repeat_the_parsing(table):
         assert plan_of(rows.where(condition)).count("from_json") == plan_of(rows).count("from_json")
 
 
+def test_statuses_without_day_counts_parse_each_answer_once(table):
+    answers = table("quote_responses")
+    brief = responses.classify(answers, count_days=False)
+    assert plan_of(brief).count("from_json") == 1
+    columns = ("response_id", "status", "admitted")
+    assert values(brief, *columns) == values(responses.classify(answers), *columns)
+
+
+def test_a_long_backlog_is_picked_without_shuffling_its_content(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger = SnapshotLedger(session, f"{tmp_path}/applied")
+    applied = [quote_file("A", "2026-01-04", "{}"), quote_file("A", "2026-01-05", "{}")]
+    earlier = frame(session, "quote_files", [*applied, quote_file("S0", "2026-01-05", "[]")])
+    ledger.record(ledger.pending(earlier))
+    backlog = [quote_file(f"S{number}", "2026-01-05", "{}") for number in range(3000)]
+    files = frame(session, "quote_files", applied + backlog)
+    pending = ledger.pending(files)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 10_000)
+    assert not lookups.fits_broadcast(pending.versions)
+    batch = pending.among_compared(files)
+    assert "hashpartitioning" not in plan_of(batch)
+    assert values(batch, "path") == values(backlog, "path")
+
+
 def test_each_page_is_scanned_once(table):
     scrapes = scraping.scrape(table("listing_pages"))
     for rows in (scraping.headlines(scrapes), scraping.layout_alerts(scrapes)):

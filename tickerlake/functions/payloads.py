@@ -1,5 +1,8 @@
 """Decoding of the quote API's JSON payloads."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,7 +53,10 @@ def keep_number_text(text: Column) -> Column:
     The JSON parser would hand ``12345678.90`` over as ``1.23456789E7``.
     """
     quoted = F.regexp_replace(text, _UNQUOTED_BAR_VALUE, '$1"$2"')
-    return F.when(text.rlike(_ANY_UNQUOTED_FRACTION), quoted).otherwise(text)
+    # A pattern that starts with a whole key skips through the text, so these cost less than one
+    # that tries every character.
+    has_number = reduce(or_, (text.rlike(rf'"\Q{key}\E"\s*:\s*-?\d') for key in BAR_KEYS.values()))
+    return F.when(has_number & text.rlike(_ANY_UNQUOTED_FRACTION), quoted).otherwise(text)
 
 
 def has_key(members: Column, key: str) -> Column:

@@ -14,6 +14,7 @@ from tickerlake.schemas import BAR_KEYS, PRICE_COLUMNS, VALUE_COLUMNS
 
 BAR_KEY = ("symbol", "trade_date")
 LOAD_ORDER = ("ingest_date", "bar_id")
+SNAPSHOT_ORDER = ("ingest_date", "path", "date_key")
 
 
 def decode_snapshots(files: DataFrame, *carried: str) -> DataFrame:
@@ -52,6 +53,11 @@ def silver_quotes(files: DataFrame, *carried: str) -> DataFrame:
     return with_partition_day(bars)
 
 
+def snapshot_bars(files: DataFrame) -> DataFrame:
+    """Typed bars, each with the file and the date key from which it came."""
+    return silver_quotes(files, *SNAPSHOT_ORDER).drop("partition_day")
+
+
 def with_partition_day(bars: DataFrame) -> DataFrame:
     """Add the trading day as text, by which silver is partitioned."""
     return bars.withColumn("partition_day", day_text(F.col("trade_date")))

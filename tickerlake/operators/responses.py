@@ -19,11 +19,12 @@ ADMITTED_STATUSES = ("ok", "no_series")
 ARRIVAL_ORDER = ("fetched_at", "response_id")
 
 
-def classify(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame, count_days: bool = True) -> DataFrame:
     """Add ``status``, ``admitted`` and ``series_days`` to every response, repeats included.
 
     A rate-limit notice has status "no_series" and is admitted to bronze like a good answer.
-    ``series_days`` is null for the error statuses.
+    ``series_days`` is null for the error statuses. Without ``count_days`` it is always null, which
+    spares parsing each body a second time.
     """
     answered = fetch_succeeded(F.col("http_status"))
 
@@ -37,7 +38,7 @@ def classify(responses: DataFrame) -> DataFrame:
             .when(~has_key(members, SERIES_KEY), "no_series")
             .otherwise("ok")
         )
-        series_days = F.when(~refused, series_length(F.col("body")))
+        series_days = F.when(F.lit(count_days) & ~refused, series_length(F.col("body")))
         return F.struct(status.alias("status"), series_days.alias("series_days"))
 
     verdict = let(object_members(F.when(answered, F.col("body"))), assess)
@@ -48,9 +49,9 @@ def classify(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_statuses(responses: DataFrame) -> DataFrame:
+def response_statuses(responses: DataFrame, count_days: bool = True) -> DataFrame:
     """One classified row per distinct response. Bodies are dropped before the shuffle."""
-    return classify(responses).drop("body", "http_status").distinct()
+    return classify(responses, count_days).drop("body", "http_status").distinct()
 
 
 def as_snapshots(admitted: DataFrame) -> DataFrame:

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators.keyed import changed_rows, latest_per_key, replaces_stored_row
-from tickerlake.operators.quotes import BAR_KEY, current_bars, has_bar_key, silver_quotes
+from tickerlake.operators.lookups import fits_broadcast
+from tickerlake.operators.quotes import (
+    BAR_KEY,
+    SNAPSHOT_ORDER,
+    current_bars,
+    has_bar_key,
+    snapshot_bars,
+)
 from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 
-_SNAPSHOT_ORDER = ("ingest_date", "path", "date_key")
-
 
 def current_quotes_table(spark: SparkSession, location: str) -> Table:
     """The bars, each with the day on which its values were first ingested."""
@@ -23,7 +28,7 @@ def current_quotes_table(spark: SparkSession, location: str) -> Table:
 def unkeyed_bars_table(spark: SparkSession, location: str) -> Table:
     """Bars that lack a symbol or a readable date, with where they came from."""
     schema = f"ingest_date date, path string, date_key string, {schemas.BAR}"
-    return Table(spark, location, schema, Partitioning.by_month("ingest_date"), _SNAPSHOT_ORDER)
+    return Table(spark, location, schema, Partitioning.by_month("ingest_date"), SNAPSHOT_ORDER)
 
 
 def load_current_quotes(history: DataFrame, location: str) -> None:
@@ -32,27 +37,42 @@ def load_current_quotes(history: DataFrame, location: str) -> None:
     current_quotes_table(history.sparkSession, location).overwrite(bars)
 
 
-def merge_snapshots(files: DataFrame, location: str, unkeyed_location: str) -> DataFrame:
+def merge_snapshots(
+    files: DataFrame, location: str, unkeyed_location: str, bars: DataFrame | None = None
+) -> DataFrame:
     """Merge raw snapshots into the table and return the bars that were inserted or updated.
 
     Snapshots mostly repeat what is stored, so only buckets with a revised bar are rewritten.
-    Applying the same files again changes nothing.
+    Applying the same files again changes nothing. A caller that has stored the files'
+    ``snapshot_bars`` passes them as ``bars``, and the files are not parsed again.
     """
     spark = files.sparkSession
     table = current_quotes_table(spark, location)
+    bars = snapshot_bars(files) if bars is None else bars
     # An unkeyed bar is grouped by its origin, so that one pass keeps each of them.
-    bars = silver_quotes(files, *_SNAPSHOT_ORDER).drop("partition_day")
     bars = bars.withColumn("origin", F.when(~has_bar_key(), F.struct("path", "date_key")))
-    newest = materialize(latest_per_key(bars, [*BAR_KEY, "origin"], _SNAPSHOT_ORDER))
+    newest = materialize(latest_per_key(bars, [*BAR_KEY, "origin"], SNAPSHOT_ORDER))
     unkeyed_bars_table(spark, unkeyed_location).upsert_changed(newest.where(~has_bar_key()))
 
     incoming = newest.where(has_bar_key())
-    stored = table.read(table.partitions_of(incoming))
+    stored = _within_reach(table.read(table.partitions_of(incoming)), incoming)
     changes = materialize(changed_rows(stored, incoming, BAR_KEY, _revised_bar))
     table.upsert(changes, replaces_stored_row())
     return changes
 
 
+def _within_reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Drop stored bars from before their symbol's first incoming day, if that takes no shuffle.
+
+    One full history in a batch touches every month, though most symbols bring only recent days.
+    """
+    reach = materialize(incoming.groupBy("symbol").agg(F.min("trade_date").alias("first_day")))
+    if not fits_broadcast(reach):
+        return stored
+    paired = stored.join(F.broadcast(reach), "symbol")
+    return paired.where(F.col("trade_date") >= F.col("first_day")).select(stored.columns)
+
+
 def _revised_bar(old: Column, new: Column) -> Column:
     differs = new.dropFields("ingest_date") != old.dropFields("ingest_date")
     return F.when(differs & (new["ingest_date"] >= old["ingest_date"]), new).otherwise(old)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.gold import gold_week
 from tickerlake.operators.lookups import join_lookup
-from tickerlake.operators.quotes import silver_quotes
+from tickerlake.operators.quotes import snapshot_bars
 from tickerlake.sources.filesystem import child, read_note, write_note
 from tickerlake.sources.partitioning import Buckets, Partitioning
 from tickerlake.sources.scratch import materialize
@@ -56,10 +56,11 @@ def load_weekly_gold(bars: DataFrame, location: str) -> None:
     weekly_table(spark, location).overwrite(_as_gold(ledger.read(), 0))
 
 
-def add_snapshots(files: DataFrame, location: str) -> int | None:
+def add_snapshots(files: DataFrame, location: str, bars: DataFrame | None = None) -> int | None:
     """Apply the files that are new or have new content. Returns their load, or None without any.
 
-    New content takes the place of all that its path contributed before.
+    New content takes the place of all that its path contributed before. A caller that has stored
+    the files' ``snapshot_bars`` passes them as ``bars``, and the files are not parsed again.
     """
     spark = files.sparkSession
     ledger, load = ledger_table(spark, location), last_load(spark, location) + 1
@@ -80,8 +81,9 @@ def add_snapshots(files: DataFrame, location: str) -> int | None:
     if not days:
         return None
     # Applied files are dropped by day and then as sums, so that raw content is never shuffled.
-    day = F.col("ingest_date")
-    sums = _week_sums(silver_quotes(files.where(day.isin(days) | day.isNull()), "path"), "path")
+    is_due = F.col("ingest_date").isin(days) | F.col("ingest_date").isNull()
+    bars = snapshot_bars(files.where(is_due)) if bars is None else bars.where(is_due)
+    sums = _week_sums(bars, "path")
     entries = sums.join(changed, "path", "semi").unionByName(changed, allowMissingColumns=True)
     ledger.overwrite_partitions(_as_load(ledger, load, entries))
     _apply_load(spark, location, load)

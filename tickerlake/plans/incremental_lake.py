@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators.news import exported_news
+from tickerlake.operators.quotes import snapshot_bars
 from tickerlake.plans import article_register, current_quotes, incremental_gold
 from tickerlake.session import run_together
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.ledger import SnapshotLedger
+from tickerlake.sources.scratch import discard, materialize, quick_encoding
 from tickerlake.sources.table import Table
 
 
@@ -62,18 +64,21 @@ class IncrementalLake:
     def _apply_quotes(self, files: DataFrame) -> None:
         ledger = self._ledger("quotes")
         if pending := ledger.pending(files):
-            batch, bars = pending.among(files), self.current_quotes.location
+            batch, current = pending.among_compared(files), self.current_quotes.location
+            parsed, unkeyed = snapshot_bars(batch), self._folder("unkeyed_bars")
+            bars = materialize(parsed, **quick_encoding(parsed))
             run_together(
                 self.spark,
-                lambda: current_quotes.merge_snapshots(batch, bars, self._folder("unkeyed_bars")),
-                lambda: incremental_gold.add_snapshots(batch, self._folder("weekly_gold")),
+                lambda: current_quotes.merge_snapshots(batch, current, unkeyed, bars),
+                lambda: incremental_gold.add_snapshots(batch, self._folder("weekly_gold"), bars),
             )
+            discard(bars)
             ledger.record(pending)
 
     def _apply_news(self, files: DataFrame) -> None:
         ledger = self._ledger("news")
         if pending := ledger.pending(files):
-            news = exported_news(pending.among(files))
+            news = exported_news(pending.among_compared(files))
             article_register.merge_articles(news, self.articles.location)
             ledger.record(pending)
 

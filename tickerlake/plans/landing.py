@@ -45,7 +45,7 @@ def land_quotes(responses: DataFrame, location: str) -> QuoteLanding:
     Failed responses are skipped and logged. All other snapshots stay as they are.
     """
     admitted = F.col("admitted")
-    statuses = materialize(response_statuses(responses))
+    statuses = materialize(response_statuses(responses, count_days=False))
     contenders = as_snapshots(statuses.where(admitted).withColumn("body", F.lit(None)))
     bronze = landed_quotes(responses.sparkSession, location)
     landed = store_winners(bronze, contenders, as_snapshots(responses), replaces=ne)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.lookups import join_lookup
+from tickerlake.operators.lookups import fits_broadcast, join_lookup
 from tickerlake.sources.bronze import BY_INGEST_DAY, SNAPSHOT_KEY
 from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
@@ -13,10 +13,14 @@ from tickerlake.sources.table import Table
 
 @dataclass(frozen=True)
 class Pending:
-    """The stored ``versions`` of snapshots that are new or were replaced, and their ``days``."""
+    """The stored ``versions`` of snapshots that are new or were replaced, and their ``days``.
+
+    ``present`` has all snapshots that were compared, pending or not.
+    """
 
     versions: DataFrame
     days: list[str]
+    present: DataFrame
 
     def __bool__(self) -> bool:
         return bool(self.days)
@@ -30,6 +34,19 @@ class Pending:
         """The rows that belong to pending snapshots."""
         return join_lookup(self.on_these_days(rows), self.versions, "path", how="semi")
 
+    def among_compared(self, files: DataFrame) -> DataFrame:
+        """``among`` for the very files that were compared with the ledger.
+
+        A long backlog is told by the few paths that it lacks, so its content is not shuffled.
+        """
+        if not fits_broadcast(self.versions):
+            paths = self.on_these_days(self.present).select("path")
+            applied = materialize(paths.join(self.versions, "path", "anti"))
+            if fits_broadcast(applied):
+                named = self.on_these_days(files).where(F.col("path").isNotNull())
+                return named.join(F.broadcast(applied), "path", "anti")
+        return self.among(files)
+
 
 @dataclass(frozen=True)
 class SnapshotLedger:
@@ -50,7 +67,7 @@ class SnapshotLedger:
         version = F.sum(F.xxhash64("content", "landed_at").cast("decimal(28)")).alias("version")
         present = materialize(files.groupBy(*SNAPSHOT_KEY).agg(version))
         versions = materialize(present.subtract(table.read(table.partitions_of(present))))
-        return Pending(versions, table.partitions_of(versions))
+        return Pending(versions, table.partitions_of(versions), present)
 
     def record(self, pending: Pending) -> None:
         """Note that the snapshots have been applied."""

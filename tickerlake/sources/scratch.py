@@ -27,16 +27,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return child(_temporary_root.get() or _shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once, as a scratch table, and read it in their own or the given session.
 
     Unlike a cache, the table survives lost executors. It also cuts the lineage and tells the
-    planner the rows' real size.
+    planner the rows' real size. ``options`` go to the Parquet writer.
     """
     spark = reader or rows.sparkSession
     location = new_workspace(spark, "rows")
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
     stored = spark.read.schema(rows.schema).parquet(location)
     _own_tables[stored] = location
     return stored
@@ -49,6 +49,12 @@ def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[
     return materialize(rows.observe(seen, total.alias("total"))), seen.get["total"] or 0
 
 
+def quick_encoding(rows: DataFrame) -> dict[str, str]:
+    """Parquet options for a short-lived copy, which is not worth dictionaries of its numbers."""
+    numbers = (name for name, kind in rows.dtypes if kind in ("double", "bigint"))
+    return {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned, once nothing reads them."""
     for table in tables:

@@ -15,7 +15,7 @@ from tickerlake.session import default_settings
 from tickerlake.sources import filesystem
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Buckets, Partitioning
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, quick_encoding
 
 # Partition values as text, followed by "/" and a bucket if just that bucket is meant. The calendar
 # and the bucket count bound their number. None in place of the list stands for the whole table.
@@ -98,7 +98,9 @@ class Table:
         """The partitions to which ``rows`` belong."""
         if not self._levels:
             return None
-        return [row[0] for row in rows.select(self._partition_of_row()).distinct().collect()]
+        found = rows.select(*(level.value().alias(level.name) for level in self._levels)).distinct()
+        text = _partition_text([F.col(level.name) for level in self._levels])
+        return list(dict.fromkeys(row[0] for row in found.select(text).collect()))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
@@ -149,7 +151,8 @@ class Table:
             self._replace_partitions(edited, partitions)
             return
         own_copy = f"rows-{uuid.uuid4().hex}"
-        self._arrange(edited).write.parquet(self._staging(own_copy))
+        staged = self._arrange(edited)
+        staged.write.options(**quick_encoding(staged)).parquet(self._staging(own_copy))
         self._set_note(json.dumps({"partitions": partitions, "rows": own_copy}))
         self._publish(partitions)
         system, path = filesystem.resolve(self.spark, self._staging(own_copy))
@@ -175,7 +178,7 @@ class Table:
             touched = dict(rows.groupBy(self._partition_of_row()).agg(F.some(is_stored)).collect())
             losing = [partition for partition, loses in touched.items() if loses]
         is_rewritten = self._partition_of_row().isin(losing)
-        self._replace_keys(rows.where(is_rewritten), losing)
+        self._replace_keys(rows.where(is_rewritten), losing, is_stored)
         if growing := sorted(set(touched) - set(losing)):
             self.append(rows.where(~is_rewritten), growing)
 
@@ -190,9 +193,13 @@ class Table:
             lambda stored: self._join_on_keys(stored, keys, "left_anti"), self.partitions_of(keys)
         )
 
-    def _replace_keys(self, rows: DataFrame, partitions: Partitions) -> None:
+    def _replace_keys(
+        self, rows: DataFrame, partitions: Partitions, is_stored: Column | None = None
+    ) -> None:
+        lost = rows if is_stored is None else rows.where(is_stored)
+
         def replace(stored: DataFrame) -> DataFrame:
-            return self._join_on_keys(stored, rows, "left_anti").unionByName(self._conform(rows))
+            return self._join_on_keys(stored, lost, "left_anti").unionByName(self._conform(rows))
 
         self.rewrite(replace, partitions)
 

@@ -39,7 +39,7 @@ class LandedSilverStream(SilverQuoteStream):
         ledger = SnapshotLedger(self.spark, child(self.location, "loaded"))
         if pending := ledger.pending(files):
             self._withdraw(pending)
-            bars = materialize(silver_quotes(pending.among(files), *SNAPSHOT_KEY))
+            bars = materialize(silver_quotes(pending.among_compared(files), *SNAPSHOT_KEY))
             days = F.collect_set(F.struct("trade_date")).alias("days")
             self.attempts.append(bars.groupBy(*SNAPSHOT_KEY).agg(days))
             self.table.append(bars)
