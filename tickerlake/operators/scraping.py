@@ -14,6 +14,7 @@ from tickerlake.functions.identifiers import document_id
 from tickerlake.functions.web import absolute_link, fetch_succeeded, site_origin
 from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.ordered import SlicedRows
+from tickerlake.session import bound_text_batches
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -22,8 +23,9 @@ def scrape(pages: DataFrame, layout: CardLayout = LATEST_NEWS_LAYOUT) -> DataFra
     """One scrape per page row: whether it was ``fetched``, its ``headlines`` and ``rejects``.
 
     A card gives a headline if it has a non-empty title and a category element, even an empty one.
-    The cards on an error page do not count.
+    The cards on an error page do not count. Pages reach Python whole, a few megabytes at a time.
     """
+    bound_text_batches(pages.sparkSession)
     fetched = fetch_succeeded(F.col("http_status"))
     scanned = pages.select(
         "page_id",
