@@ -59,3 +59,8 @@ def test_a_scanner_is_freed_as_soon_as_its_batch_ends():
 def test_the_refresh_reads_pages_in_small_batches(in_small_batches):
     stored = in_small_batches(scraping.refresh_news_collection)
     assert values(stored, "title", "is_new") == [("Oil", True)]
+
+
+def test_layout_alerts_read_pages_in_small_batches(in_small_batches, page_count):
+    days = in_small_batches(scraping.scraper_layout_alerts)
+    assert values(days, "page_count", "headline_count") == [(page_count, page_count)]
