@@ -64,3 +64,8 @@ def test_the_refresh_reads_pages_in_small_batches(in_small_batches):
 def test_layout_alerts_read_pages_in_small_batches(in_small_batches, page_count):
     days = in_small_batches(scraping.scraper_layout_alerts)
     assert values(days, "page_count", "headline_count") == [(page_count, page_count)]
+
+
+def test_the_yield_report_reads_pages_in_small_batches(in_small_batches, page_count):
+    report = in_small_batches(scraping.extraction_yield)
+    assert values(report, "cards_kept", "outcome") == [(1, "ok")] * page_count
