@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import card, frame, page
 from tests.compare import values
 from tickerlake.functions.cards import LATEST_NEWS_LAYOUT, CardScanner, find_cards
-from tickerlake.queries import scraping
+from tickerlake.queries import end_to_end, scraping
 
 PAGE_BYTES = 200_000
 LARGEST_BATCH = 5_000_000
@@ -69,3 +69,9 @@ def test_layout_alerts_read_pages_in_small_batches(in_small_batches, page_count)
 def test_the_yield_report_reads_pages_in_small_batches(in_small_batches, page_count):
     report = in_small_batches(scraping.extraction_yield)
     assert values(report, "cards_kept", "outcome") == [(1, "ok")] * page_count
+
+
+def test_the_news_feed_reads_pages_in_small_batches(in_small_batches):
+    rows = in_small_batches(end_to_end.scrape_to_gold)
+    expected = [("daily_news", 1), ("volume_metrics", 1)]
+    assert values(rows, "result_table", "record_count") == expected
