@@ -127,6 +127,28 @@ def test_a_replaced_file_counts_with_its_new_content_only(spark, tmp_path, stop)
     assert add(notice) == [(23, 1, 1.0, 0), (49, 2, 3.0, 3), (51, 1, 7.0, 2)]
 
 
+def test_weeks_that_lose_and_gain_bars_are_written_together(spark, tmp_path, monkeypatch):
+    location, publish, published = str(tmp_path), Table._publish, []
+
+    def add(*files):
+        incremental_gold.add_snapshots(frame(spark, "quote_files", list(files)), location)
+
+    def count_publishing(table, partitions):
+        published.append(table.location)
+        publish(table, partitions)
+
+    add(snapshot("2025-12-23", d01="2", d99="5"), snapshot("2025-12-24", d08="4"))
+    monkeypatch.setattr(Table, "_publish", count_publishing)
+    nameless = quote_file("B", "2025-12-25", payload(None, {"2025-12-01": raw_bar("1")}))
+    undated = nameless | {"ingest_date": None}
+    add(snapshot("2025-12-23", d01="3", d08="6", d99="7"), undated)
+    table = incremental_gold.weekly_table(spark, location)
+    assert values(table.read(), "symbol", "week", "row_count", "avg_close", "last_load") == [
+        ("A", 49, 1, 3.0, 2), ("A", 50, 2, 5.0, 2), ("A", None, 1, 7.0, 2), (None, 49, 1, 1.0, 2)
+    ]
+    assert published == [table.location]
+
+
 def test_a_backfill_replaces_its_range_and_no_other_day(spark, tmp_path):
     table = lake.silver_quotes(spark, str(tmp_path))
     history = frame(spark, "quote_history", [*HISTORY, bar(4, "A", None, 8.0)])

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,28 @@ def test_a_rewrite_that_stopped_is_read_whole_and_finished_by_the_next_write(spa
     assert values(spark.read.parquet(table.location), "amount") == [(1,), (3,), (4,), (5,), (20,)]
 
 
+def test_computed_rows_are_upserted_without_a_search_for_partitions(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, Partitioning.by_month("day"), KEYS)
+    table.overwrite(rows(spark, *START))
+    before = data_files(table.location)
+    monkeypatch.setattr(Table, "partitions_of", Mock(side_effect=AssertionError("read again")))
+    is_stored = F.col("amount") >= 20
+    assert table.upsert_computed(rows(spark), is_stored).isEmpty()
+    assert data_files(table.location) == before
+    changes = rows(spark, ("b", FEBRUARY, 20), (None, None, 40), ("d", JANUARY, 5))
+    table.upsert_computed(changes, is_stored)
+    assert [amount for *_, amount in contents(table)] == [1, 20, 3, 5, 40]
+    untouched = before & data_files(table.location)
+    assert {Path(name).parent.name for name in untouched} == {"partition_month=2025-01-01"}
+
+
+def test_a_table_without_partitions_takes_changed_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, keys=KEYS)
+    table.overwrite(rows(spark, *START))
+    table.upsert_changed(rows(spark, START[0], *[(None, None, 40)] * 2))
+    assert [amount for *_, amount in contents(table)] == [1, 2, 3, 40]
+
+
 def test_a_finished_rewrite_leaves_no_staged_copy(spark, table):
     table.upsert(rows(spark, ("b", FEBRUARY, 20)))
     assert not data_files(f"{table.location}_staging")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerlake.operators.keyed import changed_rows, group_by_long_text, replaces_stored_row
 from tickerlake.operators.news import is_sighting
 from tickerlake.sources.partitioning import Buckets
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize_observed
 from tickerlake.sources.table import Table
 
 # What the register keeps of an article's first sighting, in the order in which ties are broken.
@@ -34,11 +34,9 @@ def merge_articles(news: DataFrame, location: str) -> DataFrame:
     again changes nothing. Only the buckets of the incoming links are read.
     """
     table = register_table(news.sparkSession, location)
-    incoming = materialize(_summarise(news))
-    stored = table.read(table.partitions_of(incoming))
-    changes = materialize(changed_rows(stored, incoming, table.keys, _combine, ["first_news_id"]))
-    table.upsert(changes, replaces_stored_row())
-    return changes
+    incoming, touched = materialize_observed(_summarise(news), table.partition_list())
+    changes = changed_rows(table.read(touched), incoming, table.keys, _combine, ["first_news_id"])
+    return table.upsert_computed(changes, replaces_stored_row())
 
 
 def _summarise(news: DataFrame) -> DataFrame:

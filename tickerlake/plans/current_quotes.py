@@ -14,7 +14,7 @@ from tickerlake.operators.quotes import (
     snapshot_bars,
 )
 from tickerlake.sources.partitioning import Buckets, Partitioning
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, materialize_observed
 from tickerlake.sources.table import Table
 
 
@@ -48,17 +48,22 @@ def merge_snapshots(
     """
     spark = files.sparkSession
     table = current_quotes_table(spark, location)
+    unkeyed = unkeyed_bars_table(spark, unkeyed_location)
     bars = snapshot_bars(files) if bars is None else bars
     # An unkeyed bar is grouped by its origin, so that one pass keeps each of them.
     bars = bars.withColumn("origin", F.when(~has_bar_key(), F.struct("path", "date_key")))
-    newest = materialize(latest_per_key(bars, [*BAR_KEY, "origin"], SNAPSHOT_ORDER))
-    unkeyed_bars_table(spark, unkeyed_location).upsert_changed(newest.where(~has_bar_key()))
+    newest, touched, unkeyed_months = materialize_observed(
+        latest_per_key(bars, [*BAR_KEY, "origin"], SNAPSHOT_ORDER),
+        table.partition_list(has_bar_key()),
+        unkeyed.partition_list(~has_bar_key()),
+    )
+    if unkeyed_months:
+        unkeyed.upsert_changed(newest.where(~has_bar_key()), unkeyed_months)
 
     incoming = newest.where(has_bar_key())
-    stored = _within_reach(table.read(table.partitions_of(incoming)), incoming)
-    changes = materialize(changed_rows(stored, incoming, BAR_KEY, _revised_bar))
-    table.upsert(changes, replaces_stored_row())
-    return changes
+    stored = _within_reach(table.read(touched), incoming)
+    changes = changed_rows(stored, incoming, BAR_KEY, _revised_bar)
+    return table.upsert_computed(changes, replaces_stored_row())
 
 
 def _within_reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.quotes import snapshot_bars
 from tickerlake.sources.filesystem import child, read_note, write_note
 from tickerlake.sources.partitioning import Buckets, Partitioning
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, materialize_observed
 from tickerlake.sources.table import Table
 
 _WEEK_KEY = ("symbol", "year", "week")
@@ -72,12 +72,14 @@ def add_snapshots(files: DataFrame, location: str, bars: DataFrame | None = None
         .groupBy("path")
         .agg(F.max("load").alias("replaces"), F.max_by("digest", "load").alias("applied"))
     )
-    changed = materialize(
+    changed, ingested = materialize_observed(
         files.select("path", "ingest_date", F.sha2("content", 256).alias("digest"))
         .join(applied, "path", "left")
-        .where(~F.col("digest").eqNullSafe(F.col("applied")))
+        .where(~F.col("digest").eqNullSafe(F.col("applied"))),
+        # The struct keeps a null day in the set.
+        F.collect_set(F.struct("ingest_date")),
     )
-    days = [row.ingest_date for row in changed.select("ingest_date").distinct().collect()]
+    days = [row.ingest_date for row in ingested]
     if not days:
         return None
     # Applied files are dropped by day and then as sums, so that raw content is never shuffled.
@@ -95,26 +97,35 @@ def _apply_load(spark: SparkSession, location: str, load: int) -> None:
     if load <= int(read_note(spark, progress) or 0):
         return
     weekly, ledger = weekly_table(spark, location), ledger_table(spark, location)
-    entries = ledger.read([str(load)])
-    _recount_losing_weeks(weekly, ledger, entries, load)
-    additions = entries.where(F.col("digest").isNull())
+    entries, is_sum = ledger.read([str(load)]), F.col("digest").isNull()
+    gaining, earlier_loads = entries.agg(
+        weekly.partition_list(is_sum), F.collect_set(F.col("replaces").cast("string"))
+    ).first()
+    recounted = _recount_losing_weeks(weekly, ledger, entries, earlier_loads)
     outstanding = (
-        weekly.read(weekly.partitions_of(additions))
-        .unionByName(additions, allowMissingColumns=True)
+        weekly.read(gaining)
+        .unionByName(entries.where(is_sum), allowMissingColumns=True)
         .groupBy(*_WEEK_KEY)
         .agg(*_totals(), F.max("load").alias("load"), F.max("last_load").alias("seen"))
         .where(F.col("load") > F.coalesce("seen", F.lit(0)))
+        .select(F.struct(*_WEEK_KEY).alias("key"), *_SUMS, F.isnotnull("seen").alias("is_stored"))
     )
-    weekly.upsert(materialize(_as_gold(outstanding, load)), is_stored=F.col("seen").isNotNull())
+    if recounted is not None:
+        only_gaining = outstanding.join(recounted, "key", "anti")
+        outstanding = only_gaining.unionByName(recounted.withColumn("is_stored", F.lit(True)))
+    weeks = outstanding.select("key.*", *_SUMS, "is_stored")
+    weekly.upsert_computed(_as_gold(weeks, load), F.col("is_stored"))
     write_note(spark, progress, str(load))
 
 
-def _recount_losing_weeks(weekly: Table, ledger: Table, entries: DataFrame, load: int) -> None:
+def _recount_losing_weeks(
+    weekly: Table, ledger: Table, entries: DataFrame, earlier_loads: list[str]
+) -> DataFrame | None:
     """Sum the weeks of replaced files anew from the ledger, and drop those that have nothing left.
 
     Subtracting instead would be cheaper, but one absurd close would wipe out the other digits.
+    The sums include ``entries``. They are returned, to be stored along with the load's other weeks.
     """
-    earlier_loads = ledger.partitions_of(_superseded(entries))
     if not earlier_loads:
         return
     is_sum, version, week = F.col("digest").isNull(), ["path", "load"], F.struct(*_WEEK_KEY)
@@ -126,8 +137,8 @@ def _recount_losing_weeks(weekly: Table, ledger: Table, entries: DataFrame, load
         .groupBy("key")
         .agg(*_totals())
     )
-    weekly.upsert(_as_gold(recounted.select("key.*", *_SUMS), load))
     weekly.delete(losing.join(recounted, "key", "anti").select("key.*"))
+    return recounted
 
 
 def _superseded(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.lookups import fits_broadcast, join_lookup
 from tickerlake.sources.bronze import BY_INGEST_DAY, SNAPSHOT_KEY
-from tickerlake.sources.scratch import materialize
+from tickerlake.sources.scratch import materialize, materialize_observed
 from tickerlake.sources.table import Table
 
 
@@ -65,10 +65,11 @@ class SnapshotLedger:
         """Compare raw files with the ledger. They are read and hashed, but not parsed."""
         table = self.table
         version = F.sum(F.xxhash64("content", "landed_at").cast("decimal(28)")).alias("version")
-        present = materialize(files.groupBy(*SNAPSHOT_KEY).agg(version))
-        versions = materialize(present.subtract(table.read(table.partitions_of(present))))
-        return Pending(versions, table.partitions_of(versions), present)
+        hashed, days = files.groupBy(*SNAPSHOT_KEY).agg(version), table.partition_list()
+        present, all_days = materialize_observed(hashed, days)
+        versions, due_days = materialize_observed(present.subtract(table.read(all_days)), days)
+        return Pending(versions, due_days, present)
 
     def record(self, pending: Pending) -> None:
         """Note that the snapshots have been applied."""
-        self.table.upsert(pending.versions)
+        self.table.upsert(pending.versions, touched=pending.days)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,6 +50,13 @@ def materialize_counted(rows: DataFrame, weight: Column | None = None) -> tuple[
     return materialize(rows.observe(seen, total.alias("total"))), seen.get["total"] or 0
 
 
+def materialize_observed(rows: DataFrame, *figures: Column) -> tuple[Any, ...]:
+    """``materialize(rows)``, followed by small aggregates that are taken while they are written."""
+    seen, named = Observation(), {f"figure_{n}": figure for n, figure in enumerate(figures)}
+    stored = materialize(rows.observe(seen, *(named[name].alias(name) for name in named)))
+    return stored, *(seen.get[name] for name in named)
+
+
 def quick_encoding(rows: DataFrame) -> dict[str, str]:
     """Parquet options for a short-lived copy, which is not worth dictionaries of its numbers."""
     numbers = (name for name, kind in rows.dtypes if kind in ("double", "bigint"))

@@ -15,7 +15,7 @@ from tickerlake.session import default_settings
 from tickerlake.sources import filesystem
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.partitioning import Buckets, Partitioning
-from tickerlake.sources.scratch import materialize, quick_encoding
+from tickerlake.sources.scratch import materialize_observed, quick_encoding
 
 # Partition values as text, followed by "/" and a bucket if just that bucket is meant. The calendar
 # and the bucket count bound their number. None in place of the list stands for the whole table.
@@ -102,6 +102,13 @@ class Table:
         text = _partition_text([F.col(level.name) for level in self._levels])
         return list(dict.fromkeys(row[0] for row in found.select(text).collect()))
 
+    def partition_list(self, where: Column | None = None) -> Column:
+        """``partitions_of`` all rows, or some, as an aggregate for a pass that is made anyway."""
+        if not self._levels:
+            return F.lit(None)
+        partition = self._partition_of_row()
+        return F.collect_set(partition if where is None else F.when(where, partition))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self._finish_stopped_rewrite()
@@ -135,13 +142,16 @@ class Table:
         stored = self.read(self.partitions_of(rows))
         self.append(self._join_on_keys(rows.distinct(), stored, "left_anti"))
 
-    def rewrite(self, edit: Edit, partitions: Partitions = None) -> None:
+    def rewrite(self, edit: Edit, partitions: Partitions = None, all_filled: bool = False) -> None:
         """Replace the rows of ``partitions`` with ``edit(those rows)``, which must stay in them.
 
         Overwriting files is not atomic, and the rows that an edit carries over exist nowhere
         else. So the result is staged next to the table first, with a note that it awaits
         publishing. If the job stops after that, ``read`` uses the staged rows and the next write
         publishes them. Partitions that are all new hold nothing to lose and are written directly.
+
+        ``all_filled`` promises that the edit leaves a row in each of the partitions, which spares
+        searching its result for emptied ones.
         """
         self._finish_stopped_rewrite()
         if partitions is not None and not partitions:
@@ -153,39 +163,60 @@ class Table:
         own_copy = f"rows-{uuid.uuid4().hex}"
         staged = self._arrange(edited)
         staged.write.options(**quick_encoding(staged)).parquet(self._staging(own_copy))
-        self._set_note(json.dumps({"partitions": partitions, "rows": own_copy}))
+        note = {"partitions": partitions, "rows": own_copy, "all_filled": all_filled}
+        self._set_note(json.dumps(note))
         self._publish(partitions)
         system, path = filesystem.resolve(self.spark, self._staging(own_copy))
         system.delete(path, True)
 
-    def upsert(self, rows: DataFrame, is_stored: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        is_stored: Column | None = None,
+        touched: Partitions = None,
+        losing: Partitions = None,
+    ) -> None:
         """Store rows in place of those that are stored under the same keys.
 
         Only a partition that loses a row is rewritten; the others are appended to. ``is_stored``
         tells which rows have a stored key, if the caller knows. ``rows`` is read several times, so
         it should be cheap to compute. If the keys do not determine the partition, the whole table
         is searched for them.
+
+        A caller that has the partitions of all rows passes them as ``touched``, and those of the
+        rows with a stored key as ``losing``. They are then not looked for again.
         """
         self._finish_stopped_rewrite()
         if not self._levels or any(set(level.sources) - set(self.keys) for level in self._levels):
             replaced = self._join_on_keys(self.read(), rows, "left_semi")
             self._replace_keys(rows, self.partitions_of(self._conform(rows).unionByName(replaced)))
             return
-        if is_stored is None:
-            touched = self.partitions_of(rows)
-            losing = self.partitions_of(self._join_on_keys(self.read(touched), rows, "left_semi"))
-        else:
+        if is_stored is not None and losing is None:
             touched = dict(rows.groupBy(self._partition_of_row()).agg(F.some(is_stored)).collect())
             losing = [partition for partition, loses in touched.items() if loses]
+        if touched is None:
+            touched = self.partitions_of(rows)
+        if losing is None:
+            losing = self.partitions_of(self._join_on_keys(self.read(touched), rows, "left_semi"))
         is_rewritten = self._partition_of_row().isin(losing)
-        self._replace_keys(rows.where(is_rewritten), losing, is_stored)
+        self._replace_keys(rows.where(is_rewritten), losing, is_stored, all_filled=True)
         if growing := sorted(set(touched) - set(losing)):
             self.append(rows.where(~is_rewritten), growing)
 
-    def upsert_changed(self, rows: DataFrame) -> None:
+    def upsert_computed(self, rows: DataFrame, is_stored: Column) -> DataFrame:
+        """Like ``upsert``, for rows that are costly to compute. Returns them as a scratch table."""
+        rows, touched, losing = materialize_observed(
+            rows, self.partition_list(), self.partition_list(is_stored)
+        )
+        self.upsert(rows, is_stored, touched, losing)
+        return rows
+
+    def upsert_changed(self, rows: DataFrame, touched: Partitions = None) -> None:
         """Like ``upsert``, for rows of which many may be stored just as they are."""
         rows = self._conform(rows)
-        self.upsert(materialize(rows.subtract(self.read(self.partitions_of(rows)))))
+        stored = self.read(self.partitions_of(rows) if touched is None else touched)
+        changed, touched = materialize_observed(rows.subtract(stored), self.partition_list())
+        self.upsert(changed, touched=touched)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys, which must determine the partition."""
@@ -194,14 +225,18 @@ class Table:
         )
 
     def _replace_keys(
-        self, rows: DataFrame, partitions: Partitions, is_stored: Column | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions,
+        is_stored: Column | None = None,
+        all_filled: bool = False,
     ) -> None:
         lost = rows if is_stored is None else rows.where(is_stored)
 
         def replace(stored: DataFrame) -> DataFrame:
             return self._join_on_keys(stored, lost, "left_anti").unionByName(self._conform(rows))
 
-        self.rewrite(replace, partitions)
+        self.rewrite(replace, partitions, all_filled)
 
     @cached_property
     def _levels(self) -> list[Partitioning]:
@@ -263,10 +298,11 @@ class Table:
             self._replace_all(staged)
         else:
             self._replace_partitions(staged, partitions)
-            filled = set(self.partitions_of(staged))
-            for partition in partitions:
-                if (partition or "") not in filled:
-                    self._empty_partition(partition)
+            if not self._unpublished().get("all_filled"):
+                filled = set(self.partitions_of(staged))
+                for partition in partitions:
+                    if (partition or "") not in filled:
+                        self._empty_partition(partition)
         self._set_note("")
 
     def _empty_partition(self, partition: str | None) -> None:
