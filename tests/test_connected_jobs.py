@@ -22,6 +22,7 @@ from tests.builders import (
     write_files,
 )
 from tests.compare import assert_same_rows, values
+from tests.scans import counted
 from tests.stops import data_files, stop_at
 from tickerlake.cli import main
 from tickerlake.operators import quotes
@@ -95,6 +96,30 @@ def test_upkeep_accounts_for_every_snapshot_that_the_daily_run_left(spark, tmp_p
     assert data_files(locations[0]) == landed
 
 
+def test_upkeep_reads_bronze_once_to_judge_and_once_to_pack(spark, tmp_path, bronze, monkeypatch):
+    read, quote_files = spark.sparkContext.accumulator(0), Bronze.quote_files
+    snapshots = bronze.quote_files(spark).count()
+    monkeypatch.setattr(Bronze, "quote_files", lambda *given: counted(quote_files(*given), read))
+    locations = [f"{tmp_path}/{name}" for name in ("lake/bronze", "bad", "packed", "silver")]
+    upkeep.maintain_bronze(spark, *locations).collect()
+    assert read.value == 2 * snapshots
+
+
+def test_an_inspection_changes_no_result_on_null_and_repeated_files(spark, tmp_path):
+    good = quote_file("A", "2026-01-05", body("A", d02="3"))
+    nulls = [good | {"path": name} | {name: None} for name in good]
+    bronze = Bronze.under(f"{tmp_path}/bronze")
+    landing.import_quote_files(frame(spark, "quote_files", [good, good, *nulls]), bronze.quotes)
+    landing.import_news_files(frame(spark, "news_files", []), bronze.news)
+    inspection = maintenance.inspect_bronze(spark, bronze)
+    tables = {maintenance.validate_bronze: "", maintenance.compact_bronze: "stock_data"}
+    for job, table in tables.items():
+        alone, shared = (f"{tmp_path}/{job.__name__}/{name}" for name in ("alone", "shared"))
+        assert_same_rows(job(spark, bronze, shared, inspection), job(spark, bronze, alone))
+        assert_same_rows(*(spark.read.parquet(f"{root}/{table}") for root in (shared, alone)))
+    assert spark.read.parquet(f"{shared}/stock_data").count() == 6
+
+
 def test_bronze_in_another_layout_raises(spark, tmp_path, bronze):
     for root, layout in (("lake/bronze", "files"), ("lake/bronze", "packed"), ("files", "landed")):
         mistaken = Bronze.under(f"{tmp_path}/{root}", Layout(layout))

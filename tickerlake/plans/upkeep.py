@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bronze_quality import FEED_KEY, QUOTE_FEED
-from tickerlake.plans.maintenance import compact_bronze, validate_bronze
+from tickerlake.plans.maintenance import compact_bronze, inspect_bronze, validate_bronze
 from tickerlake.session import run_together
 from tickerlake.sources.bronze import Bronze
 from tickerlake.streaming.landed_silver import LandedSilverStream
@@ -19,10 +19,11 @@ def maintain_bronze(
     quotes its rows in silver. All three steps may be repeated.
     """
     bronze, stream = Bronze.under(bronze_root), LandedSilverStream(spark, silver)
+    inspection = inspect_bronze(spark, bronze)
     verdicts, packed = run_together(
         spark,
-        lambda: validate_bronze(spark, bronze, quarantine),
-        lambda: compact_bronze(spark, bronze, store),
+        lambda: validate_bronze(spark, bronze, quarantine, inspection),
+        lambda: compact_bronze(spark, bronze, store, inspection),
     )
     stream.start(bronze.landing_quote_files(spark)).awaitTermination()
     silver_rows = F.when(F.col("feed") == QUOTE_FEED, F.coalesce("count", F.lit(0)))
