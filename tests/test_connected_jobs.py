@@ -4,6 +4,7 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -34,6 +35,7 @@ from tickerlake.queries.shared_sql import CURRENT_BARS, LANDED, bars_of
 from tickerlake.sources.bronze import Bronze, Layout, WrongLayoutError
 from tickerlake.sources.inputs import MissingColumnError, read_table
 from tickerlake.sources.ledger import SnapshotLedger
+from tickerlake.streaming.landed_silver import LandedSilverStream
 
 MONDAY = day("2026-01-05")
 
@@ -120,6 +122,45 @@ def test_an_inspection_changes_no_result_on_null_and_repeated_files(spark, tmp_p
     assert spark.read.parquet(f"{shared}/stock_data").count() == 6
 
 
+def test_odd_bars_reach_silver_without_a_scratch_copy_and_can_be_withdrawn(
+    spark, tmp_path, monkeypatch
+):
+    # Made up for the test, and misshapen or cut off on purpose.
+    series = '"Time Series (Daily)"'
+    contents = [
+        payload("A", {"2026-01-01": raw_bar("1"), "2026-01-01 16:00": {}, "2026-01-02": None}),
+        payload(None, {"someday": raw_bar("2")}),
+        payload("B", {"2026-01-03": 7, "2026-01-04": [raw_bar("3")], "2026-01-05": ""}),
+        f'{{{series}: {{"2026-01-06": {{}}}}, {series}: {{"\\u0032026-01-07": {{}}}}}}',
+        f'{{"Meta Data": 1, {series}: {{"2026-01-08": {{"4. close": 1.50}}}}}}',
+        body("C", d09="4")[:-1],
+        NOTICE,
+        None,
+    ]
+    files = [quote_file(f"S{n}", "2026-01-05", text) for n, text in enumerate(contents)]
+    bronze, stream = Bronze.under(f"{tmp_path}/bronze"), LandedSilverStream(spark, f"{tmp_path}/s")
+    landing.import_quote_files(frame(spark, "quote_files", [*files, files[1]]), bronze.quotes)
+    parquet, scratch_columns = DataFrameWriter.parquet, set()
+
+    def note_columns(writer, location):
+        scratch_columns.update(writer._df.columns)
+        parquet(writer, location)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_columns)
+        stream.start(bronze.landing_quote_files(spark)).awaitTermination()
+    assert "content" in scratch_columns and "close" not in scratch_columns
+    assert_same_rows(stream.read(), quotes.silver_quotes(bronze.quote_files(spark), "path"))
+    stored = values(stream.read(), "path", "trade_date")
+    attempted = stream.attempts.read().select("path", F.inline("days"))
+    assert len(stored) == 9 and set(stored) <= set(values(attempted, "path", "trade_date"))
+
+    notices = [file | {"content": NOTICE} for file in files]
+    landing.import_quote_files(frame(spark, "quote_files", notices), bronze.quotes)
+    stream.start(bronze.landing_quote_files(spark)).awaitTermination()
+    assert stream.read().isEmpty()
+
+
 def test_bronze_in_another_layout_raises(spark, tmp_path, bronze):
     for root, layout in (("lake/bronze", "files"), ("lake/bronze", "packed"), ("files", "landed")):
         mistaken = Bronze.under(f"{tmp_path}/{root}", Layout(layout))

maintain_landed_bronze: stream bars into silver without a scratch copy

Symptom: The silver stream wrote every bar to scratch and read it twice, once only to regroup the bars into each snapshot's list of trading days.
Evidence: At 10 times sf0.1 those two reads were 5.3 of the run's 8.8 million rows, and the regrouping alone took 15 task CPU seconds.
Fix: Take a snapshot's days from its date keys while the batch is read from bronze, skipping the bars' values, record them first as before, and append the parsed bars directly.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1637 -> 1330 s, shuffle 5.18 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 13.22 -> 8.82 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 6912 -> 5870 s, shuffle 32.03 -> 31.53 GB, spill 0.00 -> 0.00 GB, read 80.33 -> 53.54 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 431 -> 431 MB; with hot keys, at 1 GB of input CPU 1546 -> 1397 s, shuffle 5.02 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 8.60 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -77,6 +77,17 @@ def trade_dates(series: Column) -> Column:
     return F.coalesce(dates, F.array())
 
 
+def bar_days(text: Column) -> Column:
+    """The distinct days on which a payload's bars can fall, with a null for unreadable dates.
+
+    In a series of the usual shape only the date keys are read, and the bars' values are skipped.
+    """
+    outline = parse_strict(text, f"struct<`{SERIES_KEY}`: map<string, struct<>>>")[SERIES_KEY]
+    whole = decode_payload(keep_number_text(text))["series"]
+    date_keys = F.coalesce(F.map_keys(outline), F.map_keys(whole), F.array())
+    return F.array_distinct(F.transform(date_keys, parse_trade_date))
+
+
 def _decode_members(members: Column) -> Column:
     series = members_of(members[SERIES_KEY])
     payload = F.struct(

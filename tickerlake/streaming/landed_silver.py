@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerlake.functions.payloads import bar_days
 from tickerlake.operators.lookups import join_lookup
 from tickerlake.operators.quotes import silver_quotes
-from tickerlake.sources.bronze import BY_INGEST_DAY, SNAPSHOT_KEY
+from tickerlake.sources.bronze import BY_INGEST_DAY
 from tickerlake.sources.filesystem import child
 from tickerlake.sources.ledger import Pending, SnapshotLedger
-from tickerlake.sources.scratch import materialize
 from tickerlake.sources.table import Table
 from tickerlake.streaming.quotes import SilverQuoteStream
 from tickerlake.streaming.runner import start_batches
@@ -33,16 +33,16 @@ class LandedSilverStream(SilverQuoteStream):
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of landed quote files."""
-        return start_batches(files, self._store, self.location, every)
+        days = F.transform(bar_days(F.col("content")), lambda on: F.struct(on.alias("trade_date")))
+        return start_batches(files.withColumn("days", days), self._store, self.location, every)
 
     def _store(self, files: DataFrame) -> None:
         ledger = SnapshotLedger(self.spark, child(self.location, "loaded"))
         if pending := ledger.pending(files):
             self._withdraw(pending)
-            bars = materialize(silver_quotes(pending.among_compared(files), *SNAPSHOT_KEY))
-            days = F.collect_set(F.struct("trade_date")).alias("days")
-            self.attempts.append(bars.groupBy(*SNAPSHOT_KEY).agg(days))
-            self.table.append(bars)
+            batch = pending.among_compared(files)
+            self.attempts.append(batch.where(F.size("days") > 0))
+            self.table.append(silver_quotes(batch, "path"))
             ledger.record(pending)
 
     def _withdraw(self, pending: Pending) -> None:
