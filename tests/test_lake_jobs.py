@@ -1,6 +1,7 @@
 """Landing, the full rebuild and the daily run, on files small enough to work out by hand."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,43 @@ def test_a_cut_off_last_line_in_landed_bronze_leaves_all_four_tables(
     assert data_files(tmp_path / "out") == written
 
 
+def test_a_rebuild_keeps_no_scratch_copy_of_the_bars(spark, tmp_path, folders, monkeypatch):
+    odd = quote_file("B", "2025-01-08", payload(None, {"someday": raw_bar("2", None)}))
+    files = [odd, odd, quote_file("C", "2025-01-08", None)]
+    bronze = Bronze.under(f"{tmp_path}/bronze")
+    landing.import_quote_files(frame(spark, "quote_files", files), bronze.quotes)
+    landing.import_news_files(folders.news_files(spark), bronze.news)
+    copy = Mock(wraps=rebuild.materialize_counted)
+    monkeypatch.setattr(rebuild, "materialize_counted", copy)
+    gold = rebuild.bronze_to_gold(spark, bronze, f"{tmp_path}/silver", f"{tmp_path}/gold")
+    assert summaries(gold) == ([(None, None, 2.0, None)], DAYS)
+    assert spark.read.parquet(f"{tmp_path}/silver/quotes").count() == 2
+    assert not any("close" in call.args[0].columns for call in copy.call_args_list)
+
+
+def test_bronze_without_bars_empties_the_quote_tables_and_warns(spark, tmp_path, folders, caplog):
+    rebuild.build_silver_quotes(folders.quote_files(spark), f"{tmp_path}/silver")
+    write_files(tmp_path / "files", *(file | {"content": NOTICE} for file in FILES[:2]))
+    gold = rebuild.bronze_to_gold(spark, folders, f"{tmp_path}/silver", f"{tmp_path}/gold")
+    assert summaries(gold) == ([], DAYS)
+    assert f"{folders.quotes} holds no rows" in caplog.text
+
+
+@pytest.mark.parametrize("feature", ["adaptive", "optimizer.plannedWrite"])
+def test_unreadable_quotes_leave_silver_without_adaptive_writes(spark, tmp_path, folders, feature):
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.{feature}.enabled", "false")
+    bronze = landing.import_bronze(spark, folders, str(tmp_path / "bronze"))
+    rebuild.build_silver_quotes(bronze.quote_files(spark), f"{tmp_path}/out/silver")
+    written = data_files(tmp_path / "out")
+    # Cut off on purpose.
+    path = "bronze/stock_data/ingest_date=2026-01-01/bucket=0/part-0.json"
+    write_files(tmp_path, {"path": path, "content": '{"content": '})
+    with pytest.raises(Exception, match="part-0.json"):
+        rebuild.bronze_to_gold(session, bronze, f"{tmp_path}/out/silver", f"{tmp_path}/out/gold")
+    assert data_files(tmp_path / "out") == written
+
+
 def test_a_read_that_fails_later_leaves_the_old_silver(spark, tmp_path, folders):
     files = folders.quote_files(spark)
     rebuild.build_silver_quotes(files, str(tmp_path / "silver"))

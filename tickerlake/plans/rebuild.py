@@ -23,6 +23,8 @@ from tickerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_EMPTY_BRONZE = "The bronze at %s holds no rows."
+
 
 @dataclass(frozen=True)
 class Gold:
@@ -62,26 +64,21 @@ def bronze_to_gold(
 ) -> Gold:
     """Rebuild all four tables. Gold is built from the written silver, so bronze is parsed once.
 
-    Both feeds are parsed to their end, into scratch tables, before the first table is written. So
-    if any part of bronze is missing or unreadable, all four stay as they were.
+    Both feeds are parsed to their end before the first table is written: the news into a scratch
+    table, and then the quotes into the shuffle of their own write. So if any part of bronze is
+    missing or unreadable, all four tables stay as they were.
     """
     files, documents = bronze.quote_files(spark), bronze.news_documents(spark)
-    bars, news = run_together(
-        spark,
-        lambda: _parse(silver_quotes(files), bronze.quotes),
-        lambda: _parse(silver_news(documents), bronze.news),
-    )
-
-    def quote_tables() -> DataFrame:
-        stored = _store(bars, lake.silver_quotes(spark, silver, table_format))
-        return build_weekly_quotes(stored, gold, table_format)
+    news = _parse(silver_news(documents), bronze.news)
+    quote_table = lake.silver_quotes(spark, silver, table_format)
+    bars = _parse_and_store(silver_quotes(files), bronze.quotes, quote_table)
 
     def news_tables() -> DataFrame:
         stored = _store(news, lake.silver_news(spark, silver, table_format))
         return build_daily_news(stored, gold, table_format)
 
-    tables = run_together(spark, quote_tables, news_tables)
-    discard(bars, news)
+    tables = run_together(spark, lambda: build_weekly_quotes(bars, gold, table_format), news_tables)
+    discard(news)
     return Gold(*tables)
 
 
@@ -103,10 +100,23 @@ def daily_elt(
 def _parse(rows: DataFrame, origin: str) -> DataFrame:
     parsed, count = materialize_counted(rows)
     if not count:
-        log.warning("The bronze at %s holds no rows.", origin)
+        log.warning(_EMPTY_BRONZE, origin)
     return parsed
 
 
+def _parse_and_store(rows: DataFrame, origin: str, table: Table) -> DataFrame:
+    """Overwrite the table once all rows are parsed, with a scratch copy only if that needs one."""
+    if not table.computes_before_overwriting():
+        parsed = _parse(rows, origin)
+        stored = _store(parsed, table)
+        discard(parsed)
+        return stored
+    stored = _store(rows, table)
+    if not table.stored_partitions() and stored.isEmpty():
+        log.warning(_EMPTY_BRONZE, origin)
+    return stored
+
+
 def _store(rows: DataFrame, table: Table) -> DataFrame:
     table.overwrite(rows)
     return table.read()

@@ -27,6 +27,7 @@ PARALLEL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16
 
 BUCKET_FACTOR = "spark.tickerlake.bucketFactor"
 
+_ADAPTIVE_WRITES = ("spark.sql.adaptive.enabled", "spark.sql.optimizer.plannedWrite.enabled")
 _FEW_PARTITIONS = 8
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -114,6 +115,14 @@ class Table:
         self._finish_stopped_rewrite()
         self._replace_all(rows)
 
+    def computes_before_overwriting(self) -> bool:
+        """Whether ``overwrite`` leaves the table as it was if computing one of the rows fails.
+
+        Adaptive execution finishes the shuffle of a partitioned write before it touches a file.
+        """
+        is_adaptive = all(self.spark.conf.get(name).lower() == "true" for name in _ADAPTIVE_WRITES)
+        return is_adaptive and bool(self._levels) and self.format in _FILE_FORMAT_OPTIONS
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions, or buckets of them, in which ``rows`` fall."""
         self._finish_stopped_rewrite()
