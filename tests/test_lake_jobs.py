@@ -20,6 +20,7 @@ from tests.builders import (
     write_files,
 )
 from tests.compare import assert_same_rows, records, values
+from tests.scans import counted
 from tests.stops import data_files, stop_at, stop_while_publishing
 from tickerlake.operators.news import silver_news
 from tickerlake.operators.quotes import silver_quotes
@@ -215,6 +216,30 @@ def test_landing_replaces_only_its_own_symbol_days(spark, tmp_path, caplog):
     assert first_day < data_files(bronze.quotes)
 
 
+def test_landing_reads_responses_again_only_for_content_that_it_writes(spark, tmp_path):
+    bronze, first = Bronze.under(str(tmp_path)), response(1, "A", "2026-01-05", NOTICE)
+    answers = [
+        first,
+        first,
+        response(2, None, "2026-01-05", NOTICE),
+        response(3, "B", "2026-01-05", NOTICE) | {"fetched_at": None},
+        response(4, "C", "2026-01-05", None),
+    ]
+
+    def rows_read(rows):
+        read = spark.sparkContext.accumulator(0)
+        landing.land_quotes(counted(frame(spark, "quote_responses", rows), read), bronze.quotes)
+        return read.value
+
+    assert (rows_read([]), rows_read(answers[-1:])) == (0, 1)
+    assert not data_files(tmp_path)
+    assert rows_read(answers) == 2 * len(answers)
+    written = data_files(tmp_path)
+    assert rows_read(answers) == len(answers)
+    assert data_files(tmp_path) == written
+    assert values(bronze.quote_files(spark), "content") == [(NOTICE,)] * 3
+
+
 def test_an_export_replaces_its_day_unless_the_collection_is_empty(spark, tmp_path):
     bronze = Bronze.under(str(tmp_path))
     rows = [news(1, "Ac\u0327o\u0303es\n", "2026-01-05T04:25:37.390"), news(2, None, None)]

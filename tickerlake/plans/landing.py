@@ -9,7 +9,7 @@ from operator import ne
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.functions.identifiers import news_export_path
+from tickerlake.functions.identifiers import news_export_path, quote_snapshot_path
 from tickerlake.operators.bronze_quality import both_feeds
 from tickerlake.operators.keyed import latest_per_key
 from tickerlake.operators.lookups import join_lookup
@@ -23,8 +23,8 @@ from tickerlake.sources.bronze import (
     landed_news,
     landed_quotes,
 )
-from tickerlake.sources.scratch import materialize
-from tickerlake.sources.table import Table
+from tickerlake.sources.scratch import materialize_observed
+from tickerlake.sources.table import Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +44,15 @@ def land_quotes(responses: DataFrame, location: str) -> QuoteLanding:
 
     Failed responses are skipped and logged. All other snapshots stay as they are.
     """
-    admitted = F.col("admitted")
-    statuses = materialize(response_statuses(responses, count_days=False))
-    contenders = as_snapshots(statuses.where(admitted).withColumn("body", F.lit(None)))
+    admitted, path = F.col("admitted"), quote_snapshot_path(F.col("symbol"), F.col("ingest_date"))
     bronze = landed_quotes(responses.sparkSession, location)
-    landed = store_winners(bronze, contenders, as_snapshots(responses), replaces=ne)
+    statuses, contested = materialize_observed(
+        response_statuses(responses, count_days=False).withColumn("path", path),
+        bronze.partition_list(admitted),
+    )
+    contenders = as_snapshots(statuses.where(admitted).withColumn("body", F.lit(None)))
+    snapshots = as_snapshots(responses)
+    landed = store_winners(bronze, contenders, snapshots, replaces=ne, contested=contested)
     skipped = statuses.where(~admitted).select("response_id", "symbol", "ingest_date", "status")
     for status, count in skipped.groupBy("status").count().collect():
         log.warning("Skipped %d quote responses with status %s.", count, status)
@@ -60,24 +64,30 @@ def store_winners(
     contenders: DataFrame,
     snapshots: DataFrame,
     replaces: Callable[[Column, Column], Column],
+    contested: Partitions = None,
 ) -> DataFrame:
     """Store each path's last contender, and return those paths with their ``action``.
 
     The contest is decided on keys and arrival alone; ``replaces(new, held)`` compares a winner's
     arrival with that of the stored snapshot. Only then is the content of those that must be
     written taken from ``snapshots``. A new path is appended; a replaced one rewrites its bucket.
+    ``contested`` lists the contenders' partitions, if the caller knows them.
     """
     keys, arrival, held = list(SNAPSHOT_KEY), F.struct(*_ARRIVAL), F.col("held")
     contenders = contenders.select(*keys, *_ARRIVAL)
-    stored = bronze.read(bronze.partitions_of(contenders)).select(*keys, arrival.alias("held"))
-    winners = materialize(
+    contested = bronze.partitions_of(contenders) if contested is None else contested
+    stored = bronze.read(contested).select(*keys, arrival.alias("held"))
+    is_due, is_stored = held.isNull() | replaces(arrival, held), F.col("action") == "replaced"
+    winners, touched, losing = materialize_observed(
         latest_per_key(contenders, keys, _ARRIVAL)
         .join(stored, keys, "left")
-        .withColumn("action", F.when(held.isNull(), "added").otherwise("replaced"))
+        .withColumn("action", F.when(held.isNull(), "added").otherwise("replaced")),
+        bronze.partition_list(is_due),
+        bronze.partition_list(is_due & is_stored),
     )
-    due = winners.where(held.isNull() | replaces(arrival, held)).select("response_id", "action")
+    due = winners.where(is_due).select("response_id", "action")
     rows = join_lookup(snapshots, due, "response_id").dropDuplicates(keys)
-    bronze.upsert(rows, is_stored=F.col("action") == "replaced")
+    bronze.upsert(rows, is_stored, touched, losing)
     return winners.select(*keys, "action")
 
 
